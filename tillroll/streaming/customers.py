@@ -1,0 +1,137 @@
+"""Live views of the customers: their value, their shopping sessions and their quick cancellations.
+
+State keyed by customer would put the largest account into one task. These jobs keep their memory in
+tables instead, and each batch redoes only the customers that it touches, with ordinary joins.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.analytics.cancellations import PURCHASE_KEYS, with_reversed_sale
+from tillroll.analytics.sessions import SESSION_GAP_MINUTES, order_slots, sessions_of_slots
+from tillroll.functions import measures
+from tillroll.functions.money import pounds
+from tillroll.operators.cleaning import (
+    cancellations,
+    enrich,
+    first_deliveries,
+    identified,
+    is_sale,
+    timed,
+    valid_sales,
+)
+from tillroll.operators.joins import lookup
+from tillroll.scratch import materialize
+from tillroll.session import run_together
+from tillroll.streaming.ingest import unique_sales
+from tillroll.streaming.runner import StreamJob, StreamTarget
+
+_VALUE_SCHEMA = "customer_id bigint, last_purchase timestamp, frequency bigint, pence bigint"
+_ORDER_PART_SCHEMA = "customer_id bigint, invoice_no string, last_purchase timestamp, pence bigint"
+_SLOT_SCHEMA = (
+    "customer_id bigint, slot bigint, invoice_no string, first timestamp, last timestamp, pence bigint"
+)
+_SESSION_SCHEMA = (
+    "customer_id bigint, session_start timestamp, session_end timestamp, orders bigint, revenue double"
+)
+_REVERSAL_SCHEMA = (
+    "line_id bigint, customer_id bigint, stock_code string, sale_line_id bigint, seconds_after bigint"
+)
+
+
+def start_customer_rfm(feed: DataFrame, history: DataFrame, target: StreamTarget) -> StreamJob:
+    """Fill a customer table from the raw ``history`` once, then keep it current from the feed.
+
+    Invoices that the history holds are skipped, and an order spanning batches counts as one.
+    """
+    spark = feed.sparkSession
+    customers = target.table(spark, "customers", _VALUE_SCHEMA, ["customer_id"])
+    stored_invoices = target.table(spark, "history_invoices", "invoice_no string")
+    order_parts = target.table(spark, "order_parts", _ORDER_PART_SCHEMA)
+    last_purchase = F.max("invoice_timestamp").alias("last_purchase")
+    order = ["customer_id", "invoice_no"]
+
+    lines = enrich(history)
+    opening = identified(valid_sales(lines)).groupBy("customer_id")
+    seeds = [
+        (customers, opening.agg(last_purchase, measures.orders("frequency"), measures.pence())),
+        (stored_invoices, lines.select("invoice_no").distinct()),
+    ]
+    run_together(spark, [partial(t.replace, rows) for t, rows in seeds if t.next_version() == 0])
+
+    def update(sales: DataFrame, batch: int) -> None:
+        version = batch + 1
+        arrived = sales.groupBy(*order).agg(last_purchase, measures.pence())
+        parts = order_parts.write(arrived, version).join(stored_invoices.read(), "invoice_no", "anti")
+        seen = order_parts.read(before=version).select(*order, F.lit(0).alias("frequency")).distinct()
+        gains = materialize(parts.join(seen, order, "left").fillna({"frequency": 1}).drop("invoice_no"))
+        current = customers.read(before=version).join(gains.select("customer_id").distinct(), "customer_id", "semi")
+        totals = current.unionByName(gains).groupBy("customer_id").agg(
+            F.max("last_purchase").alias("last_purchase"),
+            F.sum("frequency").alias("frequency"),
+            measures.pence(),
+        )
+        customers.write(totals, version)
+
+    def read() -> DataFrame:
+        return customers.read().withColumn("monetary", pounds(F.col("pence"))).drop("pence")
+
+    sales = unique_sales(identified(feed), *order, "invoice_timestamp", "pence")
+    return StreamJob([target.each_batch(sales, "customers", update)], read)
+
+
+def start_order_sessions(
+    feed: DataFrame, target: StreamTarget, gap_minutes: int = SESSION_GAP_MINUTES
+) -> StreamJob:
+    """Keep each customer's sessions current. However late a line is, it can still join two of them."""
+    spark = feed.sparkSession
+    slots = target.table(spark, "order_slots", _SLOT_SCHEMA)
+    sessions = target.table(spark, "order_sessions", _SESSION_SCHEMA, ["customer_id"])
+
+    def update(sales: DataFrame, batch: int) -> None:
+        arrived = slots.write(order_slots(sales, gap_minutes), batch)
+        if batch:
+            touched = arrived.select("customer_id").distinct()
+            arrived = materialize(lookup(slots.read(), touched, "customer_id", "semi"))
+        sessions.write(sessions_of_slots(arrived, gap_minutes), batch)
+
+    sales = unique_sales(identified(feed), "customer_id", "invoice_no", "invoice_timestamp", "pence")
+    return StreamJob([target.each_batch(sales, "order_sessions", update)], sessions.read)
+
+
+def start_quick_cancellations(
+    feed: DataFrame, target: StreamTarget, within_hours: int = 168
+) -> StreamJob:
+    """Link cancellations to a sale of the preceding hours, whichever of the two arrives first.
+
+    A sale that comes late can only give a cancellation a first or a closer match, never take one
+    away, so upserting the matches of the purchases in each batch is enough.
+    """
+    spark = feed.sparkSession
+    lines = (
+        timed(enrich(feed))
+        .where(is_sale() | F.col("is_cancellation"))
+        .dropna(subset=PURCHASE_KEYS)
+        .select("line_id", *PURCHASE_KEYS, "invoice_timestamp", "is_cancellation")
+    )
+    ledger = target.table(spark, "purchase_ledger", lines.schema)
+    reversals = target.table(spark, "quick_cancellations", _REVERSAL_SCHEMA, ["line_id"])
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        related = ledger.write(arrived, batch)
+        if batch:
+            touched = related.select(*PURCHASE_KEYS).distinct()
+            related = materialize(lookup(ledger.read(), touched, PURCHASE_KEYS, "semi"))
+        cancelled = first_deliveries(cancellations(related))
+        matched = with_reversed_sale(cancelled, related.where(~F.col("is_cancellation")), "line_id")
+        linked = matched.withColumns(
+            {
+                "sale_line_id": F.col("match.line_id"),
+                "seconds_after": F.col("second") - F.col("match.second"),
+            }
+        )
+        reversals.write(linked.where(F.col("seconds_after") <= within_hours * 3600), batch)
+
+    return StreamJob([target.each_batch(lines, "quick_cancellations", update)], reversals.read)
