@@ -13,6 +13,7 @@ from tillroll.plans import (
     lines,
     loading,
     markets,
+    predictions,
     products,
     publishing,
     quality,
@@ -31,6 +32,7 @@ _MODULES = (
     customers,
     baskets,
     estimates,
+    predictions,
     streams,
 )
 
