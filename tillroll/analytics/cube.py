@@ -1,16 +1,72 @@
-"""Revenue, units, orders and customers for every combination of month, country and product."""
+"""Revenue, units, orders and customers for every combination of month, country and product.
 
-from pyspark.sql import DataFrame
+Distinct counts do not add up, so a plain cube with two of them copies every sale 24 times. Here an
+order or customer that occurs in several (month, country) cells is counted, for each subtotal, only in
+the first of its cells. Such counts do add up, and the subtotals are sums over the finished cells.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 
-_DIMENSIONS = ("year_month", "country", "stock_code")
+_CELL = ["year_month", "country"]
+_DIMENSIONS = [*_CELL, "stock_code"]
+_COUNTED = {"orders": "invoice_no", "customers": "customer_id"}
+# The dimensions that each level keeps, apart from the product.
+_SUBTOTALS = {0: _CELL, 2: ["year_month"], 4: ["country"], 6: []}
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
-    """All eight groupings with exact distinct counts."""
-    return sales.cube(*_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("level"),
-        measures.revenue(), measures.units(), measures.orders(), measures.customers()
-    ).select("level", *_DIMENSIONS, "revenue", "quantity", "orders", "customers")
+    """All eight groupings, with exact distinct counts, from one scan of the sales.
+
+    A dimension that is summed over is null, and adds 4 (month), 2 (country) or 1 (product) to
+    ``level``, which keeps subtotals apart from months and countries that are really unknown.
+    """
+    cells = _additive_cells(sales)
+    counts = [f"{name}_{level}" for name in _COUNTED for level in _SUBTOTALS]
+    totals = cells.groupingSets([[*kept, "stock_code"] for kept in _SUBTOTALS.values()], *_DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("subtotal"),
+        measures.revenue(),
+        measures.units(),
+        *(F.sum(count).alias(count) for count in counts),
+    )
+
+    def at_own_level(name: str) -> Column:
+        choices = (F.when(F.col("subtotal") == level, F.col(f"{name}_{level}")) for level in _SUBTOTALS)
+        return F.coalesce(*choices).alias(name)
+
+    level = F.col("subtotal") + F.col("stock_code").isNull().cast("int")
+    return totals.select(
+        level.alias("level"), *_DIMENSIONS, "revenue", "quantity", *map(at_own_level, _COUNTED)
+    )
+
+
+def _additive_cells(sales: DataFrame) -> DataFrame:
+    """Totals per cell and product, and per cell over all products, where the code is null."""
+    groupings = [[*kept, column] for kept in (_DIMENSIONS, _CELL) for column in _COUNTED.values()]
+    occurrences = sales.groupingSets(groupings, *_DIMENSIONS, *_COUNTED.values()).agg(
+        measures.pence(), measures.units()
+    )
+    # A window holds the cells of one order or customer: at most one row per month and country.
+    own_cells = Window.partitionBy("stock_code", *_COUNTED.values())
+    by_month, by_country = own_cells.orderBy("year_month"), own_cells.orderBy("country")
+    firsts = {
+        "first_0": F.lit(True),
+        "first_2": F.row_number().over(by_month) == F.rank().over(by_month),
+        "first_4": F.row_number().over(by_country) == F.rank().over(by_country),
+        "first_6": F.row_number().over(by_month) == 1,
+    }
+    is_order = F.col("invoice_no").isNotNull()
+    return (
+        occurrences.withColumns(firsts)
+        .groupBy(*_DIMENSIONS)
+        .agg(
+            *(F.sum(F.when(is_order, F.col(name))).alias(name) for name in ("pence", "quantity")),
+            *(
+                F.count_if(F.col(column).isNotNull() & F.col(f"first_{level}")).alias(f"{name}_{level}")
+                for name, column in _COUNTED.items()
+                for level in _SUBTOTALS
+            ),
+        )
+    )

@@ -32,8 +32,8 @@ def refresh_dashboard(
 
 def publish_series(spark: SparkSession, folder: str, home_market: str = HOME_MARKET) -> DataFrame:
     """Store the series of the reports in ``folder`` beside them. A missing report has no points."""
-    series = chart_series(reporting.load_reports(spark, folder, CHARTED_REPORTS), home_market)
-    return replace_table(series.coalesce(1), f"{folder}/chart_series")
+    saved = {name: reporting.load_report(spark, folder, name) for name in CHARTED_REPORTS}
+    return replace_table(chart_series(saved, home_market).coalesce(1), f"{folder}/chart_series")
 
 
 def headline_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def workbook_to_dashboard(workbook: DataFrame, folder: str, top: int = DEFAULT_T
     spark = workbook.sparkSession
     csv, landed, reports = (f"{folder}/{stage}" for stage in ("invoices.csv", "landed", "reports"))
     convert_workbook(workbook, csv)
-    raw = land_dataset(spark, csv, landed, multi_line=True)
+    raw = land_dataset(spark, csv, landed, "multi-line-csv")
     reporting.run_reports(enrich(raw), reports, top)
     try:
         publish_series(spark, reports)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.schema import LINE_COLUMNS, LINE_TYPES
-from tillroll.sources import filesystem, invoice_csv
+from tillroll.sources import filesystem
+from tillroll.sources.formats import read_raw_lines
 from tillroll.sources.tables import replace_table
 
 _PREVIEW_ROWS = 5
@@ -17,14 +18,14 @@ def land_dataset(
     spark: SparkSession,
     source: str,
     target: str,
+    source_format: str = "csv",
     partition_by: Sequence[str] = (),
-    multi_line: bool = False,
 ) -> DataFrame:
     """Store every record of ``source``, uncleaned, in place of any older copy, and read it back.
 
     The copy is Parquet, so the text is parsed once and later jobs read only the columns they need.
     """
-    raw = invoice_csv.read_export(spark, source, multi_line)
+    raw = read_raw_lines(spark, source, source_format)
     if filesystem.contains(spark, target, source):
         raise ValueError(f"Landing in {target} would overwrite the source {source}")
     stored = replace_table(raw, target, partition_by)

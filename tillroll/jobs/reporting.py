@@ -1,6 +1,6 @@
 """The main batch job: the KPI file and the eight standard reports, from one scan of the lines."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -77,39 +77,38 @@ REPORTS = {
 }
 
 
-def run_reports(lines: DataFrame, folder: str, top: int = reports.DEFAULT_TOP) -> None:
-    """Write the KPIs and all reports of the enriched lines to ``folder``, and print them."""
-    spark = lines.sparkSession
+def run_reports(lines: DataFrame, folder: str, top: int = reports.DEFAULT_TOP) -> dict[str, DataFrame]:
+    """Write and print the KPIs and all reports of the enriched lines; returns the saved reports."""
     rollup = materialize(roll_up(lines))
-    run_together(
-        spark,
+    _, saved = run_together(
+        lines.sparkSession,
         [
-            lambda: save_kpis(kpis.kpis_of_rollup(rollup), folder),
-            lambda: save_reports(rollup, folder, REPORTS, top),
+            lambda: publish_kpis(kpis.kpis_of_rollup(rollup), folder),
+            lambda: save_reports(rollup, folder, list(REPORTS), top),
         ],
     )
-    show_kpis(spark, folder)
-    for name, report in load_reports(spark, folder).items():
-        report_csv.show_report(report, name)
+    for name, report in saved.items():
+        report_csv.show_report(report, name, max(top, report_csv.PRINTED_ROWS))
+    return saved
 
 
-def save_reports(rollup: DataFrame, folder: str, names: Iterable[str], top: int) -> None:
-    """Write the named reports side by side; each is too small to fill the cluster alone."""
+def save_reports(rollup: DataFrame, folder: str, names: Sequence[str], top: int) -> dict[str, DataFrame]:
+    """Write the named reports side by side, as each is too small to fill the cluster, and reload them."""
+    spark = rollup.sparkSession
 
-    def save(name: str) -> None:
+    def save(name: str) -> DataFrame:
         report_csv.save_report(REPORTS[name].of(rollup, top), folder, name)
+        return load_report(spark, folder, name)
 
-    run_together(rollup.sparkSession, [partial(save, name) for name in names])
+    return dict(zip(names, run_together(spark, [partial(save, name) for name in names])))
 
 
-def load_reports(
-    spark: SparkSession, folder: str, names: Iterable[str] = tuple(REPORTS)
-) -> dict[str, DataFrame]:
-    return {name: report_csv.load_report(spark, folder, name, REPORTS[name].schema) for name in names}
+def load_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return report_csv.load_report(spark, folder, name, REPORTS[name].schema)
 
 
-def report_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every saved report row as (report, position, label, value): its first key and main measure."""
+def report_digest(saved: Mapping[str, DataFrame]) -> DataFrame:
+    """Every report row as (report, position, label, value): its first key and its main measure."""
     digests = (
         report.select(
             F.lit(name).alias("report"),
@@ -117,19 +116,19 @@ def report_digest(spark: SparkSession, folder: str) -> DataFrame:
             label(report[1]).alias("label"),
             F.col(REPORTS[name].measure).alias("value"),
         )
-        for name, report in load_reports(spark, folder).items()
+        for name, report in saved.items()
     )
     return reduce(DataFrame.unionByName, digests)
 
 
-def save_kpis(summary: DataFrame, folder: str) -> None:
+def publish_kpis(summary: DataFrame, folder: str) -> DataFrame:
+    """Write the indicators as the labelled KPI file, then print and return what it holds."""
     report_csv.save_report(kpis.kpi_rows(summary).withColumnsRenamed(_KPI_HEADER), folder, KPI_TITLE)
+    saved = load_kpis(summary.sparkSession, folder)
+    report_csv.show_report(saved, KPI_TITLE)
+    return saved
 
 
 def load_kpis(spark: SparkSession, folder: str) -> DataFrame:
     saved = report_csv.load_report(spark, folder, KPI_TITLE, "indicator string, value double")
     return saved.withColumn("position", F.col("position").cast("int"))
-
-
-def show_kpis(spark: SparkSession, folder: str) -> None:
-    report_csv.show_report(load_kpis(spark, folder), KPI_TITLE)

@@ -11,61 +11,83 @@ from tillroll.operators.cleaning import identified
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.ranking import top_per_group, with_running_total
 from tillroll.scratch import materialize
+from tillroll.session import run_together
+
+_OFFER = ["customer_id", "stock_code"]
+# Confidences are kept as whole thousandths, so that their sums are exact and ties are stable.
+_PER_MILLE = 1_000
 
 
 def product_recommendations(
-    sales: DataFrame, cutoff: date, n: int = 10, min_orders: int = 3, min_confidence: float = 0.1
+    sales: DataFrame,
+    cutoff: date,
+    n: int = 10,
+    min_orders: int = 3,
+    min_confidence: float = 0.1,
+    affinity_weight: float = 10,
 ) -> DataFrame:
     """The ``n`` best codes per customer, learned from identified sales before the cutoff.
 
-    A code scores its share of all buyers, raised by the confidence of every association rule that
-    leads to it from something the customer has bought. A code that no rule reaches can only win by
-    popularity, so the ``n`` most popular unbought ones stand in for all of them: the result is the
-    exact top of the whole catalog, without scoring every customer against every product.
+    A code scores its share of all buyers, plus its weighted affinity: how likely association rules
+    make it to come along with an average purchase of this customer. A code that no rule reaches can
+    only win by popularity, so the most popular unbought ones stand in for all of them. The result is
+    the exact top of the whole catalog, without scoring every customer against every product.
     """
-    past = identified(sales).where(F.col("day") < cutoff)
-    past = materialize(past.select("invoice_no", "customer_id", "stock_code"))
-    bought = materialize(past.drop("invoice_no").distinct())
-    buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-    popular = materialize(
-        with_running_total(buyers, [F.desc("buyers"), "stock_code"], "buyers").select(
-            "stock_code",
-            F.col("position").alias("rank"),
-            (F.col("buyers") / bought.select(measures.customers()).scalar()).alias("popularity"),
-        )
+    past = materialize(identified(sales).where(F.col("day") < cutoff).select("invoice_no", *_OFFER))
+    (bought, customers, popular), rules = run_together(
+        sales.sparkSession,
+        [lambda: _histories(past), lambda: _rules(basket_items(past), min_orders, min_confidence)],
+    )
+    suggested = (
+        bought.withColumnRenamed("stock_code", "because")
+        .join(rules, "because")
+        .select(*_OFFER, (F.col("times") * F.col("confidence")).alias("evidence"))
     )
-
-    rules = materialize(_rules(basket_items(past), min_orders, min_confidence))
-    suggested = bought.withColumnRenamed("stock_code", "because").join(rules, "because")
     # However many of the leaders a customer owns, this many ranks leave n that they do not.
-    depth = bought.groupBy("customer_id").agg((F.count("*") + n).alias("depth"))
-    leaders = depth.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth"))).join(popular, "rank")
-
-    offer = ["customer_id", "stock_code"]
+    ranks = F.explode(F.sequence(F.lit(1), F.col("codes") + n))
+    leaders = customers.withColumn("rank", ranks).join(popular, "rank").select(*_OFFER)
     candidates = (
-        suggested.select(*offer, "confidence")
-        .unionByName(leaders.select(*offer), allowMissingColumns=True)
-        .unionByName(bought.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*offer)
-        .agg(measures.total("confidence").alias("evidence"), F.count("owned").alias("owned"))
+        suggested.unionByName(leaders, allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
+        .groupBy(*_OFFER)
+        .agg(measures.total("evidence").alias("evidence"), F.count("times").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    score = F.col("popularity") * (1 + F.col("evidence") / 1_000 / min_confidence)
-    scored = candidates.join(popular, "stock_code").withColumn("score", score)
+    affinity = F.col("evidence") / _PER_MILLE / F.col("purchases")
+    scored = (
+        candidates.join(popular, "stock_code")
+        .join(customers, "customer_id")
+        .withColumn("score", F.col("popularity") + affinity_weight * affinity)
+    )
     best = top_per_group(scored, ["customer_id"], n, [F.desc("score"), "stock_code"])
     return best.select("customer_id", "position", "stock_code", "score")
 
 
+def _histories(past: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """How often each customer bought each code, each customer's totals, and the codes by buyers."""
+    bought = materialize(past.groupBy(*_OFFER).agg(measures.orders("times")))
+    customers = materialize(
+        bought.groupBy("customer_id").agg(F.count("*").alias("codes"), F.sum("times").alias("purchases"))
+    )
+    buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+    popular = with_running_total(buyers, [F.desc("buyers"), "stock_code"], "buyers").select(
+        "stock_code",
+        F.col("position").alias("rank"),
+        F.try_divide("buyers", F.lit(customers.count())).alias("popularity"),
+    )
+    return bought, customers, materialize(popular)
+
+
 def _rules(items: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
-    """Rows of (because, stock_code, confidence in thousandths, so that sums are exact).
+    """Rows of (because, stock_code, confidence).
 
     The confidences of one code add up to its mean basket size, so the threshold bounds its rules.
     """
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "baskets_a", "item_b", "item_a", "baskets_b")
     confidence = F.col("together") / F.col("baskets")
-    return (
+    return materialize(
         frequent_pairs(items, min_orders)
         .select("together", both_ways.alias("because", "stock_code", "baskets"))
         .where(confidence >= min_confidence)
-        .select("because", "stock_code", F.floor(confidence * 1_000).alias("confidence"))
+        .select("because", "stock_code", F.floor(confidence * _PER_MILLE).alias("confidence"))
     )

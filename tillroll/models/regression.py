@@ -8,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.scratch import materialize
+
 # The last digits of a fit depend on the order in which tasks finish. Dropping them makes the same
 # examples give the same scores.
 _DIGITS = 6
@@ -22,24 +24,28 @@ def fit(
 ) -> Column:
     """Learn ``label`` from ``features`` and return the expression that predicts it.
 
-    Where there is nothing to learn, because there are no examples or the label or all features are
-    constant, the prediction is ``fallback``, or by default the mean label.
+    Examples with equal features are merged into one weighted row, which gives the same fit; with
+    coarse features the iterations then cost the same at any scale. Where there is nothing to learn,
+    because no two rows differ in their label, the prediction is ``fallback`` or else the mean label.
     """
-    values = F.array(*(feature.cast("double") for feature in features))
-    table = examples.select(label.cast("double").alias("label"), values.alias("values")).persist()
-    try:
-        columns = [F.col("label"), *(F.col("values")[i] for i in range(len(features)))]
-        varying = (F.min(column) < F.max(column) for column in columns)
-        count, mean, label_varies, *varies = table.agg(F.count("*"), F.avg("label"), *varying).first()
-        used = [i for i in range(len(features)) if varies[i]]
-        if not (label_varies and used):
-            return F.lit(mean or 0.0) if fallback is None else fallback
-        vector = array_to_vector(F.array(*(F.col("values")[i] for i in used)))
-        # A weak ridge keeps the fit finite when a feature separates the labels perfectly.
-        learner = GeneralizedLinearRegression(family=family, regParam=1 / count, tol=1e-3)
-        model = learner.fit(table.withColumn("features", vector))
-    finally:
-        table.unpersist()
+    names = [f"x{i}" for i in range(len(features))]
+    table = materialize(
+        examples.groupBy(*(x.cast("double").alias(name) for name, x in zip(names, features))).agg(
+            F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight")
+        )
+    )
+    count, label_sum, label_varies, *varies = table.agg(
+        F.sum("weight"),
+        F.sum(F.col("label") * F.col("weight")),
+        *(F.min(name) < F.max(name) for name in ("label", *names)),
+    ).first()
+    if not label_varies:
+        return F.lit(label_sum / count if count else 0.0) if fallback is None else fallback
+    used = [i for i in range(len(features)) if varies[i]]
+    vector = array_to_vector(F.array(*(names[i] for i in used)))
+    # A weak ridge keeps the fit finite when a feature separates the labels perfectly.
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / count, tol=1e-3)
+    model = learner.fit(table.withColumn("features", vector))
     terms = (round(float(w), _DIGITS) * features[i] for i, w in zip(used, model.coefficients))
     linear = sum(terms, F.lit(round(model.intercept, _DIGITS)))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.cancellations import PURCHASE_KEYS
@@ -43,10 +43,11 @@ def cancellation_risk(
     rated = purchases
     for key in PURCHASE_KEYS:
         rated = lookup(rated, _rates_outside_fold(purchases, key, overall), [key, "fold"])
+    # Rates in steps of a tenth, and sizes in powers of two, leave a few thousand distinct examples.
     features = [
-        *(F.log(F.col(f"{key}_rate") / overall) for key in PURCHASE_KEYS),
-        F.log("quantity"),
-        F.log1p(F.col("pence") / F.col("quantity")),
+        *(F.rint(10 * F.log(F.col(f"{key}_rate") / overall)) / 10 for key in PURCHASE_KEYS),
+        F.rint(F.log2("quantity")),
+        F.rint(F.log2(1 + F.col("pence") / F.col("quantity"))),
     ]
     larger_is_riskier = overall * F.col("quantity") / (F.col("quantity") + 1)
     risk = regression.fit(
@@ -55,7 +56,7 @@ def cancellation_risk(
     return rated.where(~F.col("is_example")).select(*_ORDERED, risk.alias("risk"), "cancelled")
 
 
-def _purchases(sales: DataFrame, start) -> DataFrame:
+def _purchases(sales: DataFrame, start: Column) -> DataFrame:
     # An order that began before the cutoff is described by its lines from before it.
     sizes = (
         F.coalesce(F.sum(F.when(F.col("second") < start, F.col(name))), F.sum(name), F.lit(0)).alias(name)
@@ -66,12 +67,13 @@ def _purchases(sales: DataFrame, start) -> DataFrame:
 
 def _with_outcome(purchases: DataFrame, reversals: DataFrame, within_seconds: int) -> DataFrame:
     """Add ``cancelled``. With time negated, the as-of join finds the next cancellation."""
-    at_stake = lookup(purchases, reversals.select(*PURCHASE_KEYS).distinct(), PURCHASE_KEYS, "semi")
+    ever_cancelled = reversals.select(*PURCHASE_KEYS).distinct()
+    at_stake = materialize(lookup(purchases, ever_cancelled, PURCHASE_KEYS, "semi"))
     probes, events = (rows.withColumn("back", -F.col("second")) for rows in (at_stake, reversals))
     followed = latest_before(probes, events, PURCHASE_KEYS, "back", "second")
     in_time = F.col("match.second") - F.col("second") <= within_seconds
     hits = followed.where(in_time).select(*_ORDERED, F.lit(True).alias("cancelled"))
-    return purchases.join(hits, _ORDERED, "left").fillna({"cancelled": False})
+    return lookup(purchases, hits, _ORDERED, "left").fillna({"cancelled": False})
 
 
 def _rates_outside_fold(purchases: DataFrame, key: str, overall: float) -> DataFrame:

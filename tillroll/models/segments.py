@@ -1,21 +1,16 @@
 """Customer segments learned from recency, frequency and monetary value."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import rfm
-from tillroll.session import run_together
 
 _MEASURES = ("recency_days", "frequency", "monetary")
-# K-means can settle in a poor local optimum, so the best of a few starts is kept.
-_STARTS = 3
 
 
-def customer_clusters(sales: DataFrame, k: int = 4) -> DataFrame:
+def customer_clusters(sales: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     """K-means over the standardised logarithms of the three measures.
 
     Clusters are numbered from the lowest to the highest spend, so that a number keeps its meaning
@@ -27,20 +22,11 @@ def customer_clusters(sales: DataFrame, k: int = 4) -> DataFrame:
     if not any(deviation for _, deviation in moments):
         return customers.withColumn("cluster", F.lit(0))
     point = [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)]
-    centres = sorted(_centres(customers, point, k), key=lambda centre: centre[::-1])
+    points = customers.select(array_to_vector(F.array(*point)).alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=60, tol=0.005).fit(points)
+    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
     distances = [sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres]
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     return customers.withColumn("distances", F.array(*distances)).select(
         *customers.columns, nearest.cast("int").alias("cluster")
     )
-
-
-def _centres(customers: DataFrame, point: list[Column], k: int) -> list[list[float]]:
-    points = customers.select(array_to_vector(F.array(*point)).alias("features")).persist()
-    learners = [KMeans(k=k, seed=seed, maxIter=60, tol=0.005) for seed in range(_STARTS)]
-    try:
-        models = run_together(customers.sparkSession, [partial(one.fit, points) for one in learners])
-    finally:
-        points.unpersist()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import slice_of
 from tillroll.scratch import materialize
+from tillroll.session import shuffle_partitions
 
-_STEPS_PER_CUT = 14
+_STEPS_PER_CUT = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,59 +42,64 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     edges_per_task: int = 100_000,
 ) -> DataFrame:
     """Rows of (``node``, ``neighbours``, ``score``) from edges (a, b, weight), each given once.
 
-    On an undirected graph the transition matrix has real eigenvalues, so Chebyshev acceleration
-    applies (Golub and Varga, 1961). It needs a third of the steps of plain power iteration, and
+    On an undirected graph the transition matrix has real eigenvalues, so second-order Richardson
+    iteration applies (Golub and Varga, 1961). It needs a third of the steps of power iteration, and
     their number follows from ``tolerance`` alone. The edges are shuffled once and then stay put; a
     hub's edges are cut into slices of ``edges_per_task``.
     """
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "target")
-    arcs = materialize(edges.toDF("a", "b", "weight").select(both_ways, "weight"))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other")
+    arcs = materialize(edges.toDF("a", "b", "weight")).select(both_ways, "weight")
     nodes = materialize(
-        arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        arcs.groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("slices", F.ceil(F.col("neighbours") / edges_per_task))
     )
-    node_count, most_neighbours = nodes.agg(F.count("*"), F.max("neighbours")).first()
-    has_hubs = (most_neighbours or 0) > edges_per_task
-    slices = F.ceil(F.col("neighbours") / edges_per_task)
-    route = ["node", "slice"] if has_hubs else ["node"]
-    moves = arcs.join(nodes, "node").select(
-        "node",
-        slice_of("target", slices).alias("slice"),
-        "target",
-        (F.col("weight") / F.col("strength")).alias("share"),
+    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("slices") > 1)).first()
+    moves = (
+        arcs.join(nodes, "node")
+        .join(nodes.select("node", "id").toDF("other", "target"), "other")
+        .select("id", slice_of("target", F.col("slices")), "target", F.col("weight") / F.col("strength"))
     )
     # A weightless loop hands each node its own last scores, so a step reads them only once.
-    loops = nodes.select("node", F.lit(0), "node", F.lit(0.0))
-    links = moves.union(loops).repartition(*route).persist()
+    loops = nodes.select("id", F.lit(0), "id", F.lit(0.0))
+    route = ["id", "slice"] if hubs else ["id"]
+    links = moves.union(loops).toDF("id", "slice", "target", "share")
+    links = links.repartition(shuffle_partitions(edges.sparkSession), *route).persist()
 
     # Scores are kept at a mean of 1 and scaled down at the end.
-    scores = nodes.select("node", "neighbours", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
-    stays = F.col("share") == 0
-    weights = _chebyshev_weights(damping, tolerance) if node_count else []
+    scores = nodes.select("id", "slices", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
     try:
-        for step, weight in enumerate(weights, 1):
-            if has_hubs:
-                scores = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-            spread = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))
-            before = F.max(F.when(stays, F.col("before")))
-            scores = (
-                links.join(scores.hint("shuffle_hash"), route)
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.max(F.when(stays, F.col("neighbours"))).alias("neighbours"),
-                    (before + weight * (spread - before)).alias("score"),
-                    F.max(F.when(stays, F.col("score"))).alias("before"),
-                )
-            )
-            if step % _STEPS_PER_CUT == 0 or step == len(weights):
-                scores = materialize(scores)
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        links.count()
+        for steps in itertools.batched(range(_steps_needed(damping, tolerance)), _STEPS_PER_CUT):
+            for _ in steps:
+                scores = _pagerank_step(links, scores, route, damping)
+            scores = materialize(scores)
     finally:
         links.unpersist()
-    return scores.select("node", "neighbours", F.try_divide("score", F.lit(node_count)).alias("score"))
+    share = F.try_divide("score", F.lit(node_count))
+    return nodes.join(scores, "id").select("node", "neighbours", share.alias("score"))
+
+
+def _pagerank_step(links: DataFrame, scores: DataFrame, route: list[str], damping: float) -> DataFrame:
+    if "slice" in route:
+        scores = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    is_loop = F.col("share") == 0
+    own = {name: F.max(F.when(is_loop, F.col(name))) for name in ("slices", "score", "before")}
+    plain = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))
+    stride = 2 / (1 + math.sqrt(1 - damping**2))
+    return (
+        links.join(scores.hint("shuffle_hash"), route)
+        .groupBy("target")
+        .agg(own["slices"], own["before"] + stride * (plain - own["before"]), own["score"])
+        .toDF("id", "slices", "score", "before")
+    )
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -110,9 +116,8 @@ def _follow(merges: list[DataFrame]) -> DataFrame:
     return labels
 
 
-def _chebyshev_weights(damping: float, tolerance: float) -> list[float]:
-    """The weight of each step; after n steps the error has shrunk by cosh(n * rate)."""
-    rate = math.acosh(1 / damping)
-    steps = math.ceil(math.acosh(1 / tolerance) / rate)
-    later = (2 * math.cosh(n * rate) / math.cosh((n + 1) * rate) / damping for n in range(1, steps))
-    return [1.0, *later]
+def _steps_needed(damping: float, tolerance: float) -> int:
+    """The number of accelerated steps after which any error has shrunk to ``tolerance`` of itself."""
+    slack = math.sqrt(1 - damping**2)
+    rate = damping / (1 + slack)
+    return next(n for n in itertools.count(1) if (1 + n * slack) * rate**n <= tolerance)

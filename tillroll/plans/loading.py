@@ -44,7 +44,8 @@ FROM invoice_lines"""
 def land_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV export on shared storage; returns control totals per file of the stored copy."""
     source = table_path(data_dir, "export_lines")
-    return landing.control_totals(landing.land_dataset(spark, source, new_path(spark, "landed")))
+    stored = landing.land_dataset(spark, source, new_path(spark, "landed"), "text-table")
+    return landing.control_totals(stored)
 
 
 LAND_DATASET_SQL = f"""

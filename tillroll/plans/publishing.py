@@ -11,7 +11,8 @@ from tillroll.plans import inputs, sql
 from tillroll.plans.loading import WORKBOOK_TO_CSV_SQL
 from tillroll.plans.reports import KPIS_OF_LINES, REPORTS_OF_SALES
 from tillroll.scratch import materialize, new_path
-from tillroll.sources import invoice_csv, report_csv
+from tillroll.sources import report_csv
+from tillroll.sources.formats import read_raw_lines
 from tillroll.sources.tables import read_table, table_path
 
 PRODUCT_LIST_TITLE = "Produits - Chiffre d'affaires / article"
@@ -20,9 +21,8 @@ PRODUCT_LIST_TITLE = "Produits - Chiffre d'affaires / article"
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main batch job on the CSV export; returns a digest of the eight written reports."""
     folder = new_path(spark, "reports")
-    raw = invoice_csv.read_export(spark, table_path(data_dir, "export_lines"))
-    reporting.run_reports(enrich(raw), folder)
-    return reporting.report_digest(spark, folder)
+    raw = read_raw_lines(spark, table_path(data_dir, "export_lines"), "text-table")
+    return reporting.report_digest(reporting.run_reports(enrich(raw), folder))
 
 
 BATCH_REPORT_SQL = f"""
@@ -86,10 +86,8 @@ FROM ({KPIS_OF_LINES})"""
 
 def kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and print the eleven indicators as the labelled file that the dashboard reads."""
-    folder = new_path(spark, "reports")
-    reporting.save_kpis(kpis.kpi_summary(inputs.lines(spark, data_dir)), folder)
-    reporting.show_kpis(spark, folder)
-    return reporting.load_kpis(spark, folder)
+    summary = kpis.kpi_summary(inputs.lines(spark, data_dir))
+    return reporting.publish_kpis(summary, new_path(spark, "reports"))
 
 
 KPI_TABLE_SQL = f"""

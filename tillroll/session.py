@@ -6,12 +6,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that cannot be changed once a session runs.
+_AT_START = {
+    # Recording the Python call site of every column expression dominates the planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job with many steps would push its own compiled code out of the default 100 entries.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 # Applied only where the session has no value of its own.
 _DEFAULTS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per day or per month and country; Spark would start sorting at 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Without the stage number in it, the steps of an iteration share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # By default a batch of many small files is listed with one task for each file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Unlike the default INT96, these timestamps carry the statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Feed jobs remember every line id, which outgrows the default on-heap state store.
@@ -33,10 +44,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str = "tillroll", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shared folder come from spark-submit or ``settings``."""
-    builder = SparkSession.builder.appName(name)
-    # Recording the Python call site of every column expression dominates the planning time.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return configure(builder.config(map=settings or {}).getOrCreate())
+    builder = SparkSession.builder.appName(name).config(map=_AT_START | (settings or {}))
+    return configure(builder.getOrCreate())
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

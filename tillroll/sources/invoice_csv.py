@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import parse_number
 from tillroll.schema import LINE_COLUMNS, LINE_TYPES, heading
 from tillroll.session import configure
-from tillroll.sources import filesystem, tables
+from tillroll.sources import tables
 
 # A quote inside a quoted field is doubled, backslashes mean nothing, and nothing is trimmed.
 DIALECT = {
@@ -28,13 +28,10 @@ _FIELDS = ", ".join(f"{name} string" for name in LINE_COLUMNS)
 _QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 
 
-def read_export(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Raw lines with their ``file_name``, from CSV files or a ``.parquet`` table of their lines."""
-    filesystem.require(spark, path, "CSV export")
-    if path.rstrip("/").endswith(".parquet"):
-        text_lines = tables.read_as(spark, path, "export_lines")
-        return parse_records(records(text_lines)).select("file_name", *LINE_COLUMNS)
-    return read_files(spark, path, multi_line)
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines with their ``file_name``, from a Parquet table of the lines of CSV files."""
+    text_lines = tables.read_as(spark, path, "export_lines")
+    return parse_records(records(text_lines)).select("file_name", *LINE_COLUMNS)
 
 
 def read_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from tillroll.sources import filesystem, invoice_csv
 from tillroll.sources.tables import empty_table
 
 ROWS_PER_FILE = 5_000_000
+PRINTED_ROWS = 1_000
 
 # What a file name makes of a title's spaces, slashes and apostrophes.
 _TITLE_TO_NAME = str.maketrans({" ": "_", "/": "_", "'": None})
@@ -67,7 +68,7 @@ def load_report(spark: SparkSession, folder: str, title: str, schema: Schema) ->
     return rows.select("position", *map(_typed, fields))
 
 
-def show_report(report: DataFrame, title: str, rows: int = 1000) -> None:
+def show_report(report: DataFrame, title: str, rows: int = PRINTED_ROWS) -> None:
     """Print the first rows of a numbered report, with no value cut short."""
     print(f"\n{title}")
     _readable(report.orderBy("position").limit(rows + 1)).show(rows, truncate=False)
@@ -90,13 +91,12 @@ def _typed(field: StructField) -> Column:
 
 
 def _with_position(rows: DataFrame, parts: int) -> DataFrame:
-    # A multi-line file is never split, so the generated ids rise in file order.
-    rows = rows.withColumns(
-        {"_part": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
-    )
-    place = F.row_number().over(Window.partitionBy("_part").orderBy("_id")).cast("bigint")
+    # A multi-line file is never split, so its rows get consecutive ids in file order.
+    row_id = F.monotonically_increasing_id()
     if parts == 1:
-        return rows.withColumn("position", place)
+        return rows.withColumn("position", row_id + 1)
+    rows = rows.withColumns({"_part": F.col("_metadata.file_name"), "_id": row_id})
     before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
     offsets = rows.groupBy("_part").count().select("_part", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("_id"))
     return rows.join(offsets, "_part").withColumn("position", F.col("_before") + place)
