@@ -1,22 +1,26 @@
-"""Every named query that has SQL returns exactly what that SQL says."""
+"""Every named query returns what its SQL says, on ordinary, awkward and empty tables."""
 
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql
 from tillroll.plans.catalog import named_queries
 
 QUERIES = named_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"))
-    return str(data_root / request.param)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
+def test_query_matches_its_sql(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(QUERIES[name].run(spark, data_dir), data_dir, QUERIES[name].sql)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query.run(spark, data_dir), data_dir, query.sql)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
+def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
+    awkward, empty = (QUERIES[name].run(spark, data_dir) for data_dir in (awkward_dir, empty_dir))
+    assert awkward.dtypes == empty.dtypes
+    rows = awkward.collect()
+    assert rows
+    doubles = [name for name, kind in awkward.dtypes if kind == "double"]
+    assert all(abs(row[name]) < float("inf") for row in rows for name in doubles)
+    assert len(empty.collect()) == {"stream_kpis": 1, "daily_revenue_forecast": 28}.get(name, 0)

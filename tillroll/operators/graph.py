@@ -10,7 +10,7 @@ from tillroll.operators.joins import slice_of
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
-_STEPS_PER_CUT = 7
+_STEPS_PER_CUT = 9
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -118,6 +118,5 @@ def _follow(merges: list[DataFrame]) -> DataFrame:
 
 def _steps_needed(damping: float, tolerance: float) -> int:
     """The number of accelerated steps after which any error has shrunk to ``tolerance`` of itself."""
-    slack = math.sqrt(1 - damping**2)
-    rate = damping / (1 + slack)
-    return next(n for n in itertools.count(1) if (1 + n * slack) * rate**n <= tolerance)
+    rate = damping / (1 + math.sqrt(1 - damping**2))
+    return next(n for n in itertools.count(1) if (1 + n * (1 + rate)) * rate**n <= tolerance)

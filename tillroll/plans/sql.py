@@ -37,7 +37,7 @@ def cleaned(source: str, prefix: str = "") -> str:
     ts::DATE AS sale_date,
     strftime(ts, '%Y-%m') AS year_month,
     starts_with(trim(invoice_no, ' '), 'C') AS is_cancellation,
-    round(quantity * unit_price::DECIMAL(28, 4), 2) AS amount,
+    round(quantity * try_cast(unit_price AS DECIMAL(18, 4))::DECIMAL(28, 4), 2) AS amount,
     coalesce(NOT is_cancellation AND quantity > 0 AND unit_price > 0 AND stock_code IS NOT NULL,
              false) AS is_sale
   FROM {source}),

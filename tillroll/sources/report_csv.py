@@ -86,7 +86,8 @@ def _readable(rows: DataFrame) -> DataFrame:
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == DoubleType():
-        return F.coalesce(parse_number(F.trim(text), "double"), F.lit(0.0)).alias(field.name)
+        number = parse_number(F.btrim(text, F.lit(" \t\r")), "double")
+        return F.coalesce(number, F.lit(0.0)).alias(field.name)
     return text.try_cast(field.dataType).alias(field.name)
 
 
