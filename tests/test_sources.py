@@ -164,6 +164,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(filesystem.contains(spark, shared, name) for name in stored.inputFiles())
 
 
+def test_only_the_tables_of_a_short_lived_block_are_removed(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived(spark):
+        passing = scratch.materialize(spark.range(3)).inputFiles()
+    assert passing and not any(filesystem.exists(spark, name) for name in passing)
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

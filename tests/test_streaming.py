@@ -6,13 +6,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import HEADER
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, settings, tuples
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    line,
+    run_sql,
+    settings,
+    tuples,
+)
 from tillroll.analytics.kpis import kpi_summary
 from tillroll.operators.cleaning import enrich
 from tillroll.plans import inputs, sql, streams
 from tillroll.sources.invoice_csv import watch_folder
+from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming import customers, ingest, products, totals
+from tillroll.streaming import cancellations, customer_value, ingest, products, sessions, totals
 from tillroll.streaming.runner import StreamTarget, read_feed
 
 JOBS = {
@@ -23,11 +32,11 @@ JOBS = {
     totals.start_feed_health: streams.STREAM_FEED_HEALTH_SQL,
     products.start_trending_products: streams.STREAM_TRENDING_PRODUCTS_SQL,
     products.start_price_alerts: streams.STREAM_PRICE_ALERTS_SQL,
-    customers.start_customer_rfm: streams.STREAM_CUSTOMER_RFM_SQL,
-    customers.start_order_sessions: streams.STREAM_ORDER_SESSIONS_SQL,
-    customers.start_quick_cancellations: streams.STREAM_QUICK_CANCELLATIONS_SQL,
+    customer_value.start_customer_rfm: streams.STREAM_CUSTOMER_RFM_SQL,
+    sessions.start_order_sessions: streams.STREAM_ORDER_SESSIONS_SQL,
+    cancellations.start_quick_cancellations: streams.STREAM_QUICK_CANCELLATIONS_SQL,
 }
-NEED_HISTORY = {products.start_price_alerts, customers.start_customer_rfm}
+NEED_HISTORY = {products.start_price_alerts, customer_value.start_customer_rfm}
 
 DROPS = [
     ["1,A,HEART,6,2024-01-01 08:00:00,2.55,7,United Kingdom"],
@@ -84,6 +93,7 @@ def test_batches_restarts_and_a_replay_do_not_change_the_result(spark, awkward_d
         commit.unlink()
         commit.with_name(".1.crc").unlink(missing_ok=True)
     deliver(awkward_dir, inbox, 2, 3)
+    pq.write_table(arrow_table([], SCHEMAS["feed_lines"]), inbox / "empty.parquet")
     assert_matches_sql(run(), awkward_dir, JOBS[start])
     assert_matches_sql(run(), awkward_dir, JOBS[start])
 
@@ -142,6 +152,27 @@ def test_a_restart_reads_no_file_again_and_a_new_target_starts_from_zero(spark,
     assert run(fresh) == [(1, "United Kingdom", 20.34, 1, 6), FINAL_RANKING[1]]
 
 
+def test_a_new_checkpoint_is_refused_on_an_old_output(spark, tmp_path, inbox, target):
+    drop(inbox, "0.csv", DROPS[0])
+    ingest.start_raw_ingest(watch_folder(spark, str(inbox)), target).wait()
+    mixed = StreamTarget(target.output, f"{tmp_path}/new-progress", drain=True)
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        ingest.start_raw_ingest(watch_folder(spark, str(inbox)), mixed)
+
+
+def test_a_late_line_joins_two_sessions(spark, inbox, target):
+    def send(line_id, time):
+        sale = line(line_id=line_id, invoice_no=str(line_id), invoice_date=f"2024-01-01 {time}")
+        pq.write_table(arrow_table([sale], SCHEMAS["feed_lines"]), inbox / f"{line_id}.parquet")
+        stored = sessions.start_order_sessions(read_feed(spark, str(inbox)), target).wait()
+        return sorted((f"{row.session_start:%H:%M}", row.orders) for row in stored.collect())
+
+    assert send(1, "11:00:00") == [("11:00", 1)]
+    assert send(2, "10:00:00") == [("10:00", 1), ("11:00", 1)]
+    assert send(3, "11:30:01") == [("10:00", 1), ("11:00", 1), ("11:30", 1)]
+    assert send(4, "10:30:00") == [("10:00", 3), ("11:30", 1)]
+
+
 def test_the_limit_on_files_sets_the_batches(spark, inbox, target):
     for number, records in enumerate(DROPS):
         drop(inbox, f"{number}.csv", records)

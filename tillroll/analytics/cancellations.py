@@ -48,7 +48,8 @@ def net_product_revenue(lines: DataFrame) -> DataFrame:
 def cancellation_matching(lines: DataFrame) -> DataFrame:
     """Each cancellation line with the customer's latest earlier purchase of that product, if any."""
     details = ["invoice_no", "stock_code", "customer_id", "quantity"]
-    cancelled = materialize(cancellations(lines).select(*details, "invoice_timestamp"))
+    lines = with_second(lines)
+    cancelled = materialize(cancellations(lines).select(*details, "invoice_timestamp", "second"))
     matched = with_reversed_sale(cancelled, valid_sales(lines), "invoice_no")
     sold_at = F.timestamp_seconds("match.second")
     return matched.select(
@@ -60,12 +61,14 @@ def cancellation_matching(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_second(lines: DataFrame) -> DataFrame:
+    """Add ``second``, the invoice time as the whole number that the as-of join works on."""
+    return lines.withColumn("second", F.unix_seconds("invoice_timestamp"))
+
+
 def with_reversed_sale(cancelled: DataFrame, sales: DataFrame, sale_id: str) -> DataFrame:
-    """Add each cancellation's time as ``second``, and as ``match`` the latest sale up to then."""
-    second = F.unix_seconds("invoice_timestamp")
+    """Give each cancellation as ``match`` the ``second`` and id of the latest sale up to then."""
     # Few purchases are ever cancelled; the others need not enter the timeline.
     wanted = cancelled.select(*PURCHASE_KEYS).distinct()
-    candidates = lookup(sales, wanted, PURCHASE_KEYS, "semi").withColumn("second", second)
-    return latest_before(
-        cancelled.withColumn("second", second), candidates, PURCHASE_KEYS, "second", sale_id
-    )
+    candidates = lookup(sales, wanted, PURCHASE_KEYS, "semi")
+    return latest_before(cancelled, candidates, PURCHASE_KEYS, "second", sale_id)

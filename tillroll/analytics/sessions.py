@@ -9,25 +9,30 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.operators.cleaning import identified, timed
+from tillroll.scratch import materialize
 
 SESSION_GAP_MINUTES = 30
 
 
-def order_slots(sales: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Sales summed per customer, slot and order. Such rows from several loads can simply be joined up."""
-    time = F.col("invoice_timestamp")
-    slot = F.floor(F.unix_seconds(time) / (gap_minutes * 60)).alias("slot")
+def order_sessions(sales: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per session: a run of one customer's sales with no pause longer than the gap."""
+    return sessions_of_slots(materialize(order_slots(sales, gap_minutes)), gap_minutes)
+
+
+def order_slots(sales: DataFrame, gap_minutes: int) -> DataFrame:
+    """Per customer, slot and order: the revenue, and the seconds of the first and the last sale."""
+    second = F.unix_seconds("invoice_timestamp")
     return (
         identified(timed(sales))
-        .groupBy("customer_id", slot, "invoice_no")
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"), measures.pence())
+        .groupBy("customer_id", F.floor(second / (gap_minutes * 60)).alias("slot"), "invoice_no")
+        .agg(F.min(second).alias("opens"), F.max(second).alias("closes"), measures.pence())
     )
 
 
-def sessions_of_slots(slots: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per session: a run of sales with no pause longer than the gap."""
+def sessions_of_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions in stored order slots, which may come from any number of loads."""
     spans = slots.groupBy("customer_id", "slot").agg(
-        F.unix_seconds(F.min("first")).alias("opens"), F.unix_seconds(F.max("last")).alias("closes")
+        F.min("opens").alias("opens"), F.max("closes").alias("closes")
     )
     in_order = Window.partitionBy("customer_id").orderBy("slot")
     pause = F.col("opens") - F.lag("closes").over(in_order)
@@ -38,8 +43,8 @@ def sessions_of_slots(slots: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
         slots.join(numbered, ["customer_id", "slot"])
         .groupBy("customer_id", "session")
         .agg(
-            F.min("first").alias("session_start"),
-            F.max("last").alias("session_end"),
+            F.timestamp_seconds(F.min("opens")).alias("session_start"),
+            F.timestamp_seconds(F.max("closes")).alias("session_end"),
             measures.orders(),
             measures.revenue(),
         )

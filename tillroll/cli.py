@@ -22,7 +22,7 @@ from tillroll.sources.filesystem import require
 from tillroll.sources.formats import FORMATS, read_raw_lines
 from tillroll.sources.report_csv import show_report
 from tillroll.sources.tables import read_as
-from tillroll.streaming import customers, ingest, products, totals
+from tillroll.streaming import cancellations, customer_value, ingest, products, sessions, totals
 from tillroll.streaming.runner import StreamTarget, read_feed
 
 FEED_JOBS = {
@@ -33,12 +33,12 @@ FEED_JOBS = {
     "order-totals": totals.start_order_totals,
     "feed-health": totals.start_feed_health,
     "trending-products": products.start_trending_products,
-    "order-sessions": customers.start_order_sessions,
-    "quick-cancellations": customers.start_quick_cancellations,
+    "order-sessions": sessions.start_order_sessions,
+    "quick-cancellations": cancellations.start_quick_cancellations,
 }
 FEED_JOBS_WITH_HISTORY = {
     "price-alerts": products.start_price_alerts,
-    "customer-rfm": customers.start_customer_rfm,
+    "customer-rfm": customer_value.start_customer_rfm,
 }
 
 
@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{args.job} needs --history")
     try:
         args.run(build_session(f"tillroll {args.command}"), args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
 
 

@@ -1,10 +1,9 @@
 """Gather the many small files of the watched folder into one compact table."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup
 from tillroll.schema import LINE_SCHEMA
 from tillroll.scratch import materialize
 from tillroll.sources import invoice_csv
@@ -12,18 +11,19 @@ from tillroll.sources.versioned import VersionedTable
 
 LOG_COLUMNS = ("file_id", "file_name", "status", "duplicate_of", "records")
 
+_RECORD_SCHEMA = f"file_id bigint, {LINE_SCHEMA}"
 _LOG_SCHEMA = (
     "file_id bigint, file_name string, status string, duplicate_of bigint, records bigint, "
     "digest string"
 )
 
 
-@dataclass(frozen=True)
 class DropFolderArchive:
     """The ``records`` of all dropped files and the ``log`` of each file's fate, under one folder."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._records = VersionedTable(spark, f"{folder}/records", _RECORD_SCHEMA, compact_every=None)
+        self._log = VersionedTable(spark, f"{folder}/log", _LOG_SCHEMA)
 
     def load(self, files: DataFrame) -> None:
         """Store the records of the files that are not logged yet.
@@ -31,11 +31,12 @@ class DropFolderArchive:
         Unfinished files are skipped, and so is any file whose text was dropped before. The log is
         written last and numbers the loads, so a load that stopped halfway is simply redone.
         """
-        number = self._log.next_version()
-        logged = self._log.read()
-        fresh = files.join(logged, "file_id", "anti")
-        fates = _decide_fates(fresh, logged)
-        chosen = fresh.join(fates.where(F.col("status") == "loaded"), "file_id", "semi")
+        number, logged = self._log.next_version(), self._log.read()
+        if number > 0:
+            unlogged = files.select("file_id").join(logged, "file_id", "anti")
+            files = lookup(files, unlogged, "file_id", "semi")
+        fates = _decide_fates(files, logged)
+        chosen = files.join(fates.where(F.col("status") != "loaded"), "file_id", "anti")
         # Rebalancing lines spreads the parsing of one huge file and merges the output of tiny ones.
         lines = invoice_csv.records(invoice_csv.split_lines(chosen)).hint("rebalance")
         stored = self._records.write(invoice_csv.parse_records(lines), number)
@@ -48,19 +49,11 @@ class DropFolderArchive:
     def log(self) -> DataFrame:
         return self._log.read().select(*LOG_COLUMNS)
 
-    @property
-    def _records(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/records", f"file_id bigint, {LINE_SCHEMA}")
-
-    @property
-    def _log(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/log", _LOG_SCHEMA)
-
 
-def _decide_fates(fresh: DataFrame, logged: DataFrame) -> DataFrame:
-    # Files are compared by digest, so their text is never shuffled.
+def _decide_fates(files: DataFrame, logged: DataFrame) -> DataFrame:
+    """Each file's status, found by comparing digests so that no text has to be shuffled for it."""
     digest = F.when(~F.col("file_name").startswith("_"), F.sha2("csv_text", 256)).alias("digest")
-    listed = materialize(fresh.select("file_id", "file_name", "dropped_at", digest))
+    listed = materialize(files.select("file_id", "file_name", "dropped_at", digest))
     # Files of earlier loads get no drop time here, which sorts them first.
     earlier = logged.where(F.col("status") == "loaded").select("file_id", "digest")
     originals = (
@@ -73,6 +66,6 @@ def _decide_fates(fresh: DataFrame, logged: DataFrame) -> DataFrame:
         .when(F.col("original") == F.col("file_id"), "loaded")
         .otherwise("duplicate")
     )
-    return listed.join(materialize(originals), "digest", "left").withColumns(
+    return lookup(listed, originals, "digest", "left").withColumns(
         {"status": status, "duplicate_of": F.nullif("original", "file_id")}
     )

@@ -22,7 +22,7 @@ class InvoiceStore:
 
     def initialise(self, history: DataFrame) -> None:
         """Store the history, unless the table exists already."""
-        if self._table.next_version() == 0:
+        if not self._table.exists():
             self._table.replace(_keyed(history, "history", F.lit(None)))
 
     def merge(self, feed: DataFrame) -> None:

@@ -11,6 +11,7 @@ from tillroll.sources import filesystem
 from tillroll.sources.formats import read_raw_lines
 from tillroll.sources.tables import replace_table
 
+_LISTED_FILES = 50
 _PREVIEW_ROWS = 5
 
 
@@ -29,8 +30,8 @@ def land_dataset(
     if filesystem.contains(spark, target, source):
         raise ValueError(f"Landing in {target} would overwrite the source {source}")
     stored = replace_table(raw, target, partition_by)
-    print(f"Stored in {target}:")
-    for entry in filesystem.entries(spark, target):
+    print(f"Stored in {target}: {filesystem.total_bytes(spark, target):,} bytes, including")
+    for entry in filesystem.entries(spark, target, _LISTED_FILES):
         print(f"{entry.size:>15,}  {entry.name}")
     stored.show(_PREVIEW_ROWS, truncate=False)
     return stored

@@ -30,11 +30,11 @@ def export_csv(raw: DataFrame, path: str) -> int | None:
     if filesystem.exists(spark, path):
         print(f"Keeping the existing CSV dataset {path}")
         return None
-    staging = filesystem.make_temporary_folder(spark, filesystem.parent_of(spark, path), "_export")
     written = Observation()
     counted = raw.select(*LINE_COLUMNS).observe(written, measures.line_count("rows"))
-    invoice_csv.write_files(counted, f"{staging}/csv")
-    filesystem.rename(spark, f"{staging}/csv", path)
+    with filesystem.temporary_folder(spark, filesystem.parent_of(spark, path), "_export") as staging:
+        invoice_csv.write_files(counted, f"{staging}/csv")
+        filesystem.rename(spark, f"{staging}/csv", path)
     rows = written.get["rows"]
     print(f"Wrote {rows:,} rows to {path}")
     return rows

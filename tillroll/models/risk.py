@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analytics.cancellations import PURCHASE_KEYS
+from tillroll.analytics.cancellations import PURCHASE_KEYS, with_second
 from tillroll.models import regression
 from tillroll.operators.cleaning import cancellations, identified, timed, valid_sales
 from tillroll.operators.joins import latest_before, lookup, slice_of
@@ -27,7 +27,7 @@ def cancellation_risk(
     cutoff. Their rates are taken from the other folds of orders, so no label predicts itself.
     """
     start = F.unix_seconds(F.lit(cutoff).cast("timestamp"))
-    lines = identified(timed(lines)).withColumn("second", F.unix_seconds("invoice_timestamp"))
+    lines = with_second(identified(timed(lines)))
     is_example = F.col("second") + within_hours * 3600 < start
     is_scored = F.timestamp_seconds("second").cast("date").between(cutoff, last_day)
     purchases = _with_outcome(

@@ -115,7 +115,10 @@ def identified(lines: DataFrame) -> DataFrame:
 
 def timed(lines: DataFrame) -> DataFrame:
     """Leave out lines whose date cannot be read."""
-    return lines.where(F.col("invoice_timestamp").isNotNull())
+    time = F.col("invoice_timestamp")
+    # Spark would push a plain filter below the parsing, and so parse every date twice.
+    parsed = lines.withColumn("invoice_timestamp", F.explode(F.array(time)))
+    return add_calendar_columns(parsed.where(time.isNotNull()))
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

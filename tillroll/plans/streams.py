@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import sql
 from tillroll.plans.inputs import feed_stream, history, one_off_target
 from tillroll.plans.sql import DELIVERIES, ORDERS, REVENUE, UNIQUE_FEED, UNITS
-from tillroll.streaming import customers, ingest, products, totals
+from tillroll.streaming import cancellations, customer_value, ingest, products, sessions, totals
 
 
 def stream_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ FROM sales LEFT JOIN medians m USING (stock_code) WHERE alert IS NOT NULL"""
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's last purchase, frequency and monetary value, from history and feed."""
     feed, stored = feed_stream(spark, data_dir), history(spark, data_dir)
-    return customers.start_customer_rfm(feed, stored, one_off_target(spark)).wait()
+    return customer_value.start_customer_rfm(feed, stored, one_off_target(spark)).wait()
 
 
 STREAM_CUSTOMER_RFM_SQL = f"""
@@ -120,7 +120,7 @@ FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sessions: runs of sales with no pause longer than 30 minutes."""
-    return customers.start_order_sessions(feed_stream(spark, data_dir), one_off_target(spark)).wait()
+    return sessions.start_order_sessions(feed_stream(spark, data_dir), one_off_target(spark)).wait()
 
 
 STREAM_ORDER_SESSIONS_SQL = f"""
@@ -138,7 +138,7 @@ FROM numbered GROUP BY customer_id, n"""
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations in the feed that reverse a sale of the week before them."""
     feed = feed_stream(spark, data_dir)
-    return customers.start_quick_cancellations(feed, one_off_target(spark)).wait()
+    return cancellations.start_quick_cancellations(feed, one_off_target(spark)).wait()
 
 
 STREAM_QUICK_CANCELLATIONS_SQL = f"""

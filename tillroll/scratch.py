@@ -1,21 +1,26 @@
 """Intermediate tables on the storage that the whole cluster shares.
 
 Everything lives in one folder per application under ``spark.checkpoint.dir``, so losing an executor
-loses nothing. That folder is removed when the application ends.
+loses nothing. The library makes that folder itself and removes it when the application ends.
 """
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import filesystem
 
+_application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """A path in this application's scratch folder that does not exist yet."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A path in the scratch folder that does not exist yet."""
+    return f"{_step_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,6 +35,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in this block at its end, so an endless job piles none up."""
+    with filesystem.temporary_folder(spark, _application_folder(spark), "step") as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -42,6 +58,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    return filesystem.make_temporary_folder(spark, shared, "tillroll")
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_folders:
+        _application_folders[key] = filesystem.folder_until_exit(spark, shared, "tillroll")
+    return _application_folders[key]

@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Settings that cannot be changed once a session runs.
+# Only for sessions that this library starts itself.
 _AT_START = {
     # Recording the Python call site of every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job with many steps would push its own compiled code out of the default 100 entries.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Unlike the default INT96, these timestamps carry the statistics that time filters prune by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 # Applied only where the session has no value of its own.
 _DEFAULTS = {
@@ -23,8 +25,6 @@ _DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # By default a batch of many small files is listed with one task for each file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Unlike the default INT96, these timestamps carry the statistics that time filters prune by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Feed jobs remember every line id, which outgrows the default on-heap state store.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,12 @@
-"""The few file operations that jobs need, on any storage that Hadoop can reach."""
+"""The few file operations that jobs need, on any storage that Hadoop can reach.
+
+There is no general delete: only the two kinds of temporary folder made here are ever removed.
+"""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -29,19 +35,30 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return inner.startswith(outer)
 
 
-def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What Spark sees at ``path``, by name: hidden names are skipped and a missing path is empty."""
+def entries(spark: SparkSession, path: str, limit: int) -> list[Entry]:
+    """Up to ``limit`` of the names that Spark sees at ``path``; none if the path is missing."""
     storage, location = _locate(spark, path)
     if not storage.exists(location):
         return []
     found = (Entry(item.getPath().getName(), item.getLen()) for item in storage.listStatus(location))
-    return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+    return sorted(islice((entry for entry in found if not entry.name.startswith(("_", "."))), limit))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
 
+def finished_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the folders under ``path`` whose write was committed, from the last name back.
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders under ``path`` whose write was committed."""
-    storage, markers = _locate(spark, f"{path}/*/_SUCCESS")
-    return sorted(item.getPath().getParent().getName() for item in storage.globStatus(markers) or [])
+    They are looked at one by one, so a caller that stops early does not pay for the old ones.
+    """
+    storage, children = _locate(spark, f"{path}/*")
+    for child in reversed(storage.globStatus(children) or []):
+        folder = child.getPath()
+        if storage.exists(folder.suffix("/_SUCCESS")):
+            yield folder.getName()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -49,13 +66,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     storage.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a fresh name under ``parent`` that lasts until the application ends."""
-    path = _qualified(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    storage, location = _locate(spark, path)
-    storage.mkdirs(location)
-    storage.deleteOnExit(location)
-    return path
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new folder under ``parent`` that is removed at the end of the block."""
+    storage, made = _make_unique_folder(spark, parent, prefix)
+    try:
+        yield made.toString()
+    finally:
+        storage.delete(made, True)
+
+
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """A new folder under ``parent`` that is removed when the application ends."""
+    storage, made = _make_unique_folder(spark, parent, prefix)
+    storage.deleteOnExit(made)
+    return made.toString()
 
 
 def parent_of(spark: SparkSession, path: str) -> str:
@@ -70,6 +95,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def _make_unique_folder(spark: SparkSession, parent: str, prefix: str):
+    storage, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    storage.mkdirs(location)
+    return storage, storage.makeQualified(location)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     storage, location = _locate(spark, path)
     return storage.makeQualified(location).toString()

@@ -59,10 +59,10 @@ def load_report(spark: SparkSession, folder: str, title: str, schema: Schema) ->
     path = f"{folder}/{file_name(title)}"
     fields = as_struct(schema).fields
     as_text = ", ".join(f"{field.name} string" for field in fields)
-    parts = len(filesystem.entries(spark, path))
+    parts = len(filesystem.entries(spark, path, limit=2))
     if parts:
         reader = spark.read.options(**invoice_csv.DIALECT, **invoice_csv.MULTI_LINE)
-        rows = _with_position(reader.csv(path, as_text, header=True), parts)
+        rows = _with_position(reader.csv(path, as_text, header=True), is_one_file=parts == 1)
     else:
         rows = empty_table(spark, f"position bigint, {as_text}")
     return rows.select("position", *map(_typed, fields))
@@ -91,10 +91,10 @@ def _typed(field: StructField) -> Column:
     return text.try_cast(field.dataType).alias(field.name)
 
 
-def _with_position(rows: DataFrame, parts: int) -> DataFrame:
+def _with_position(rows: DataFrame, is_one_file: bool) -> DataFrame:
     # A multi-line file is never split, so its rows get consecutive ids in file order.
     row_id = F.monotonically_increasing_id()
-    if parts == 1:
+    if is_one_file:
         return rows.withColumn("position", row_id + 1)
     rows = rows.withColumns({"_part": F.col("_metadata.file_name"), "_id": row_id})
     before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")

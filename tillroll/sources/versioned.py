@@ -19,22 +19,22 @@ class VersionedTable:
     """Numbered folders of rows. With ``keys``, the newest version of a key holds all of its rows.
 
     A write costs as much as the change, not the table. A version counts only once it is committed,
-    and writing it again replaces it, so a stopped job can simply repeat its last step. A keyed table
-    is written whole every ``compact_every`` versions to keep reading cheap. Nothing is deleted here:
-    folders before the last two whole copies can be left to the storage's retention rules.
+    and writing it again replaces it, so a stopped job can simply repeat its last step. To keep reading
+    cheap, the table is written whole every ``compact_every`` versions, if that is set. Nothing is
+    deleted here: folders before the last two whole copies can be left to the storage's retention rules.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: Sequence[str] = ()
-    compact_every: int = 32
+    compact_every: int | None = 32
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows``, replacing the older rows of their keys, and return them as read back."""
         version = self.next_version() if version is None else version
         written = self._store(rows, version, _CHANGES)
-        if self.keys and len(self._live_folders()) > self.compact_every:
+        if self.compact_every and len(self._live_folders()) > self.compact_every:
             self.replace(self.read(), version)
         return written
 
@@ -55,16 +55,22 @@ class VersionedTable:
             rows = rows.join(newest.alias("newest"), outdated, "anti")
         return rows.drop("_version")
 
+    def exists(self) -> bool:
+        return bool(self._live_folders())
+
     def next_version(self) -> int:
         """The version after the last committed one; 0 for a table that was never written."""
         return max(map(_version_of, self._live_folders()), default=-1) + 1
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        # By name, the whole copy of a version sorts after that version's changes.
-        folders = filesystem.finished_folders(self.spark, self.path)
-        folders = [name for name in folders if before is None or _version_of(name) < before]
-        start = max((i for i, name in enumerate(folders) if name.endswith(_WHOLE)), default=0)
-        return folders[start:]
+        """The last whole copy and the changes since. By name, a copy follows its version's changes."""
+        live = []
+        for name in filesystem.finished_folders(self.spark, self.path):
+            if before is None or _version_of(name) < before:
+                live.append(name)
+                if name.endswith(_WHOLE):
+                    break
+        return live[::-1]
 
     def _store(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         folder = f"{version:012d}-{kind}"

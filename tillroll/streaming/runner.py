@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll import scratch
 from tillroll.schema import Schema
 from tillroll.session import configure
+from tillroll.sources import filesystem
 from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.versioned import VersionedTable
 
@@ -83,9 +85,18 @@ class StreamTarget:
         action: Callable[[DataFrame, int], object],
         mode: str = "append",
     ) -> StreamingQuery:
-        return self._writer(rows, name, mode).foreachBatch(action).start()
+        """Hand each batch and its number to ``action``, which writes the table ``name``."""
+
+        def run(batch: DataFrame, number: int) -> None:
+            with scratch.short_lived(rows.sparkSession):
+                action(batch, number)
+
+        return self._writer(rows, name, mode).foreachBatch(run).start()
 
     def _writer(self, rows: DataFrame, name: str, mode: str) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode(mode)
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
+        spark, table, progress = rows.sparkSession, f"{self.output}/{name}", f"{self.checkpoint}/{name}"
+        # Batches would be numbered from zero again and be mixed up with those already stored.
+        if filesystem.entries(spark, table, 1) and not filesystem.exists(spark, progress):
+            raise FileExistsError(f"{table} belongs to another checkpoint; choose a new output too.")
+        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress)
         return writer.trigger(availableNow=True) if self.drain else writer
