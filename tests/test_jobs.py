@@ -108,7 +108,7 @@ def test_the_full_run_survives_a_chart_failure_and_can_be_repeated(spark, tmp_pa
         first = tuples(dashboard.workbook_to_dashboard(sheet(spark, SHEET_ROW), str(tmp_path)))
     assert first[:2] == [(1, "revenue", 3.0), (2, "orders", 1.0)]
     assert tuples(dashboard.workbook_to_dashboard(sheet(spark, SHEET_ROW), str(tmp_path))) == first
-    assert (tmp_path / "reports" / "chart_series").exists()
+    assert (tmp_path / "reports" / "chart_series.json").exists()
 
 
 def test_the_full_run_stops_when_landing_fails(spark, tmp_path, monkeypatch):

@@ -1,11 +1,11 @@
 """What comes back, and which sale it reverses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.functions.money import pounds
-from tillroll.operators.cleaning import cancellations, is_sale, valid_sales
+from tillroll.operators.cleaning import cancellations, identified, is_sale, valid_sales
 from tillroll.operators.joins import latest_before, lookup
 from tillroll.scratch import materialize
 
@@ -45,6 +45,23 @@ def net_product_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+def excess_returns(lines: DataFrame) -> DataFrame:
+    """Where a customer had, at the end of some day, returned more units of a product than bought.
+
+    ``excess_units`` is the largest such shortfall. In the customer's favour, an untimed sale counts
+    as the earliest and an untimed return does not count.
+    """
+    moves = identified(lines).where(is_sale() | (is_return() & F.col("day").isNotNull()))
+    daily = moves.groupBy(*PURCHASE_KEYS, "day").agg(measures.units())
+    balance = F.sum("quantity").over(Window.partitionBy(*PURCHASE_KEYS).orderBy("day"))
+    return (
+        daily.withColumn("balance", balance)
+        .where(F.col("balance") < 0)
+        .groupBy(*PURCHASE_KEYS)
+        .agg(F.min("day").alias("first_excess_on"), (-F.min("balance")).alias("excess_units"))
+    )
+
+
 def cancellation_matching(lines: DataFrame) -> DataFrame:
     """Each cancellation line with the customer's latest earlier purchase of that product, if any."""
     details = ["invoice_no", "stock_code", "customer_id", "quantity"]

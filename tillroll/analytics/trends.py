@@ -1,10 +1,10 @@
-"""Revenue over time and across markets. Windows here run over days, months or countries only."""
+"""Revenue over time and across markets. Windows here hold only days, months or countries."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, measures
-from tillroll.functions.money import pounds
+from tillroll.functions.money import divide_down, pounds
 from tillroll.operators.cleaning import timed
 from tillroll.operators.series import fill_days, trailing
 
@@ -72,3 +72,42 @@ def weekday_hour_heatmap(sales: DataFrame) -> DataFrame:
             F.max(F.when(pooled, 0).otherwise(F.col("orders"))).alias("peak_orders"),
         )
     )
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Explain each month's change in revenue since the calendar month before.
+
+    Products sold in both months contribute a ``volume_effect``, their change in units at the earlier
+    mean price, and a ``price_effect``, the rest. The others are ``gained`` or ``lost``. The four add
+    up exactly to ``revenue`` minus ``previous_revenue``.
+    """
+    month = F.trunc("day", "month").alias("month")
+    monthly = timed(sales).groupBy("stock_code", month).agg(measures.pence(), measures.units())
+    # Each total is used in its own month and, one month on, as the earlier figure.
+    both_roles = monthly.withColumn("age", F.explode(F.lit([0, 1])))
+
+    def figure(name: str, age: int) -> Column:
+        return F.sum(F.when(F.col("age") == age, F.col(name)))
+
+    compared = both_roles.groupBy("stock_code", F.add_months("month", "age").alias("month")).agg(
+        figure("pence", 0).alias("now"),
+        figure("pence", 1).alias("before"),
+        divide_down(
+            figure("pence", 1).cast("decimal(19,0)") * figure("quantity", 0), figure("quantity", 1)
+        ).alias("at_old_price"),
+    )
+    now, before, at_old_price = F.col("now"), F.col("before"), F.col("at_old_price")
+    steps = {
+        "previous_revenue": before,
+        "volume_effect": at_old_price - before,
+        "price_effect": now - at_old_price,
+        "gained": F.when(before.isNull(), now),
+        "lost": F.when(now.isNull(), -before),
+        "revenue": now,
+    }
+    return (
+        compared.groupBy("month")
+        .agg(F.count(now).alias("sold"), *(pounds(F.sum(step)).alias(n) for n, step in steps.items()))
+        .where(F.col("sold") > 0)
+        .select(dates.year_month(F.col("month")).alias("year_month"), *steps)
+    )

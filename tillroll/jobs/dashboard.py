@@ -15,7 +15,6 @@ from tillroll.jobs.workbook import convert_workbook
 from tillroll.operators.cleaning import enrich
 from tillroll.schema import HOME_MARKET
 from tillroll.scratch import materialize
-from tillroll.sources.tables import replace_table
 
 HEADLINES = ("revenue", "orders", "customers", "avg_order_value", "products", "cancellation_pct")
 
@@ -31,9 +30,11 @@ def refresh_dashboard(
 
 
 def publish_series(spark: SparkSession, folder: str, home_market: str = HOME_MARKET) -> DataFrame:
-    """Store the series of the reports in ``folder`` beside them. A missing report has no points."""
+    """Write the series of the reports in ``folder`` as JSON lines. A missing report has no points."""
     saved = {name: reporting.load_report(spark, folder, name) for name in CHARTED_REPORTS}
-    return replace_table(chart_series(saved, home_market).coalesce(1), f"{folder}/chart_series")
+    series, path = chart_series(saved, home_market), f"{folder}/chart_series.json"
+    series.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(series.schema).json(path)
 
 
 def headline_figures(spark: SparkSession, folder: str) -> DataFrame:

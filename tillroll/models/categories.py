@@ -31,16 +31,7 @@ def product_categories(sales: DataFrame, min_products: int = 3) -> DataFrame:
 
     A noun needs ``min_products`` codes to be a category. Codes without such a noun are 'Other'.
     """
-    variants = materialize(
-        sales.groupBy("stock_code", "description").agg(measures.line_count(), measures.pence())
-    )
-    totals = variants.groupBy("stock_code").agg(measures.pence())
-    products = materialize(totals.join(agreed_labels(variants), "stock_code", "left"))
-    assigned = materialize(
-        products.join(categorise(products, min_products), "stock_code", "left").fillna(
-            {"category": UNCATEGORISED}
-        )
-    )
+    assigned = materialize(_categorised_totals(sales, [], min_products))
     categories = assigned.groupBy("category").agg(
         F.count("*").alias("category_products"), measures.revenue("category_revenue")
     )
@@ -54,6 +45,15 @@ def product_categories(sales: DataFrame, min_products: int = 3) -> DataFrame:
     )
 
 
+def category_revenue(sales: DataFrame, min_products: int = 3) -> DataFrame:
+    """Revenue, units and the number of codes sold, per month and category."""
+    return (
+        _categorised_totals(sales, ["year_month"], min_products)
+        .groupBy("year_month", "category")
+        .agg(measures.revenue(), measures.units(), F.count("*").alias("products"))
+    )
+
+
 def categorise(labels: DataFrame, min_products: int) -> DataFrame:
     """Rows of (stock_code, category) for the codes whose one ``description`` holds a known noun."""
     tokens = materialize(_tokens(labels))
@@ -72,6 +72,21 @@ def categorise(labels: DataFrame, min_products: int) -> DataFrame:
     return lookup(chosen, _names(chosen, usage), "noun").select("stock_code", "category")
 
 
+def _categorised_totals(sales: DataFrame, by: list[str], min_products: int) -> DataFrame:
+    """Pence and units per code and ``by``, with the code's agreed description and its category."""
+    sums = measures.pence(), measures.units()
+    variants = sales.groupBy("stock_code", "description", *by).agg(measures.line_count(), *sums)
+    variants = materialize(variants)
+    labels = materialize(agreed_labels(variants))
+    return (
+        variants.groupBy("stock_code", *by)
+        .agg(*sums)
+        .join(labels, "stock_code", "left")
+        .join(categorise(labels, min_products), "stock_code", "left")
+        .fillna({"category": UNCATEGORISED})
+    )
+
+
 def _tokens(labels: DataFrame) -> DataFrame:
     """One row per word, with the ``phrase`` that runs backwards from it. Sizes and counts are left out."""
     clauses = F.posexplode(F.split(F.upper("description"), _CLAUSE_BREAK)).alias("clause", "text")

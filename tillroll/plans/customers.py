@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import cancellations, customers
+from tillroll.analytics import cancellations, customers, sessions
 from tillroll.plans import inputs
 from tillroll.plans.sql import CUSTOMERS, HISTORY, ORDERS, REVENUE
 from tillroll.scratch import new_path
@@ -115,3 +115,38 @@ SELECT c.invoice_no, c.stock_code, c.customer_id, c.quantity, c.ts AS cancelled_
 FROM cancelled c
 LEFT JOIN sales s ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.ts <= c.ts
 QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY s.ts DESC, s.invoice_no DESC) = 1"""
+
+
+def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who sent back more of a product than they had bought by then."""
+    return cancellations.excess_returns(inputs.lines(spark, data_dir))
+
+
+EXCESS_RETURNS_SQL = f"""
+WITH {HISTORY},
+balances AS (
+  SELECT *, sum(quantity) OVER (PARTITION BY customer_id, stock_code
+                                ORDER BY sale_date NULLS FIRST) AS balance
+  FROM lines
+  WHERE customer_id IS NOT NULL AND stock_code IS NOT NULL
+    AND (is_sale OR (is_cancellation AND quantity < 0 AND unit_price > 0 AND ts IS NOT NULL)))
+SELECT customer_id, stock_code, min(sale_date) AS first_excess_on,
+  (-min(balance))::BIGINT AS excess_units
+FROM balances WHERE balance < 0 GROUP BY ALL"""
+
+
+def order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's sessions, which show how many orders could have shipped together."""
+    return sessions.order_sessions(inputs.sales(spark, data_dir))
+
+
+SESSIONS_OF_SALES = f"""
+paused AS (
+  SELECT *, ts > lag(ts) OVER (PARTITION BY customer_id ORDER BY ts) + INTERVAL 30 MINUTES AS opens
+  FROM sales WHERE customer_id IS NOT NULL AND ts IS NOT NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY ts) AS n FROM paused)
+SELECT customer_id, min(ts) AS session_start, max(ts) AS session_end, {ORDERS} AS orders,
+  {REVENUE} AS revenue
+FROM numbered GROUP BY customer_id, n"""
+ORDER_SESSIONS_SQL = f"WITH {HISTORY}, {SESSIONS_OF_SALES}"

@@ -104,3 +104,29 @@ placed AS (
 SELECT day_of_week, hour, {REVENUE} AS revenue, {ORDERS} AS orders,
   count(DISTINCT sale_date) AS active_days, coalesce(max(that_day), 0) AS peak_orders
 FROM slots LEFT JOIN placed USING (day_of_week, hour) GROUP BY ALL"""
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue split into volume, price, gained and lost products."""
+    return trends.revenue_bridge(inputs.sales(spark, data_dir))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH {HISTORY},
+monthly AS (
+  SELECT stock_code, date_trunc('month', ts) AS month, (sum(amount) * 100)::HUGEINT AS pence,
+    sum(quantity) AS units
+  FROM sales WHERE ts IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT month, a.pence AS later, b.pence AS earlier, b.pence * a.units // b.units AS at_old_price
+  FROM monthly a
+  FULL JOIN (SELECT * REPLACE (month + INTERVAL 1 MONTH AS month) FROM monthly) b
+    USING (stock_code, month))
+SELECT strftime(month, '%Y-%m') AS year_month,
+  coalesce(sum(earlier), 0) / 100 AS previous_revenue,
+  coalesce(sum(at_old_price - earlier), 0) / 100 AS volume_effect,
+  coalesce(sum(later - at_old_price), 0) / 100 AS price_effect,
+  coalesce(sum(later) FILTER (earlier IS NULL), 0) / 100 AS gained,
+  coalesce(-sum(earlier) FILTER (later IS NULL), 0) / 100 AS lost,
+  sum(later) / 100 AS revenue
+FROM compared GROUP BY month HAVING count(later) > 0"""

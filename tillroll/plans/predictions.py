@@ -64,3 +64,8 @@ def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product in a category discovered from the descriptions, with the category's revenue."""
     return categories.product_categories(inputs.sales(spark, data_dir))
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and products per month and discovered category."""
+    return categories.category_revenue(inputs.sales(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics import charts, customers, kpis, reports
+from tillroll.analytics import charts, kpis, reports
 from tillroll.analytics.rollup import roll_up
 from tillroll.jobs import dashboard, reporting
 from tillroll.operators.cleaning import enrich
@@ -116,26 +116,3 @@ SELECT 'produits_-_chiffre_daffaires___article.csv' AS file_name,
   nullif(stock_code, '') AS stock_code, nullif(description, '') AS description,
   {sql.REVENUE} AS revenue
 FROM sales GROUP BY sales.stock_code, sales.description"""
-
-
-def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the full customer list and reload it with an earlier edition that does not exist.
-
-    An unknown recency is written as 'n/a' and, like any measure that is no number, reads as 0.
-    """
-    folder = new_path(spark, "reports")
-    recency = F.coalesce(F.col("recency_days").cast("string"), F.lit("n/a"))
-    listing = customers.rfm(inputs.sales(spark, data_dir)).withColumn("recency_days", recency)
-    report_csv.save_listing(listing, ["customer_id"], folder, "Customers")
-    schema = "customer_id bigint, recency_days double, frequency double, monetary double"
-    current = report_csv.load_report(spark, folder, "Customers", schema)
-    earlier = report_csv.load_report(spark, folder, "Earlier customers", schema)
-    return current.unionByName(earlier).drop("position")
-
-
-REPORT_CSV_SCAN_SQL = f"""
-WITH {sql.HISTORY}
-SELECT customer_id,
-  coalesce((SELECT max(sale_date) FROM sales) - max(sale_date), 0)::DOUBLE AS recency_days,
-  {sql.ORDERS}::DOUBLE AS frequency, {sql.REVENUE} AS monetary
-FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id"""

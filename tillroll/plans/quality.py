@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import quality
+from tillroll.analytics import quality, repairs
 from tillroll.jobs.quarantine import quarantine_export
 from tillroll.plans import inputs, sql
 from tillroll.schema import LINE_COLUMNS
@@ -101,3 +101,39 @@ SELECT invoice_no,
        ELSE 'changed' END AS status,
   feed_count, stored_count, added, removed
 FROM counts WHERE feed_count > 0 AND invoice_no <> ''"""
+
+
+def recovered_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that sales with an unreadable date really belong to, and how that is known."""
+    return repairs.recovered_dates(inputs.sales(spark, data_dir))
+
+
+RECOVERED_DATES_SQL = rf"""
+WITH {sql.HISTORY},
+rewritten AS (
+  SELECT *, min(ts) FILTER (invoice_no <> '') OVER (PARTITION BY invoice_no) AS sibling,
+    trim(invoice_date, ' ')
+      .regexp_replace('^(.{{10}})T', '\1 ')
+      .regexp_replace('^(..)/(..)/(....) (..:..)$', '\3-\2-\1 \4:00')
+      .regexp_replace('^(.{{10}})$', '\1 00:00:00') AS standard
+  FROM sales),
+reread AS (SELECT *, {sql.time_of("standard")} AS reread FROM rewritten WHERE ts IS NULL)
+SELECT strftime(coalesce(reread, sibling), '%Y-%m') AS year_month,
+  CASE WHEN reread IS NOT NULL THEN 'other_format' WHEN sibling IS NOT NULL THEN 'same_invoice'
+       ELSE 'unknown' END AS method,
+  count(*) AS line_count, {sql.REVENUE} AS revenue
+FROM reread GROUP BY ALL"""
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt country names, with the usual spelling and the revenue that is reported apart."""
+    return repairs.country_spellings(inputs.sales(spark, data_dir))
+
+
+COUNTRY_SPELLINGS_SQL = rf"""
+WITH {sql.HISTORY}
+SELECT country,
+  first(country) OVER (PARTITION BY regexp_extract_all(lower(country), '[^\s\v\x85\pZ]+')
+                       ORDER BY count(*) DESC, country) AS usual_spelling,
+  count(*) AS line_count, {sql.REVENUE} AS revenue
+FROM sales GROUP BY country QUALIFY country <> usual_spelling"""

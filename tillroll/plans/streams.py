@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import sql
+from tillroll.plans.customers import SESSIONS_OF_SALES
 from tillroll.plans.inputs import feed_stream, history, one_off_target
 from tillroll.plans.sql import DELIVERIES, ORDERS, REVENUE, UNIQUE_FEED, UNITS
 from tillroll.streaming import cancellations, customer_value, ingest, products, sessions, totals
@@ -123,16 +124,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.start_order_sessions(feed_stream(spark, data_dir), one_off_target(spark)).wait()
 
 
-STREAM_ORDER_SESSIONS_SQL = f"""
-WITH {UNIQUE_FEED},
-paused AS (
-  SELECT *, ts > lag(ts) OVER (PARTITION BY customer_id ORDER BY ts) + INTERVAL 30 MINUTES AS opens
-  FROM sales WHERE customer_id IS NOT NULL AND ts IS NOT NULL),
-numbered AS (
-  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY ts) AS n FROM paused)
-SELECT customer_id, min(ts) AS session_start, max(ts) AS session_end, {ORDERS} AS orders,
-  {REVENUE} AS revenue
-FROM numbered GROUP BY customer_id, n"""
+STREAM_ORDER_SESSIONS_SQL = f"WITH {UNIQUE_FEED}, {SESSIONS_OF_SALES}"
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
