@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import enrich, valid_sales
 from tillroll.sources.tables import SCHEMAS
 
+# As on a cluster: nothing is small enough to be broadcast or to fit into one partition.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

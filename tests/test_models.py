@@ -27,7 +27,10 @@ def test_clusters_explain_most_of_the_variance(spark, sample_dir):
     assert sorted(customers.cluster.unique()) == [0, 1, 2, 3]
 
 
-@pytest.mark.parametrize(("quantities", "clusters"), [([5], [0]), ([5, 5], [0, 0]), ([1, 1, 90], [0, 0, 1])])
+@pytest.mark.parametrize(
+    ("quantities", "clusters"),
+    [([5], [0]), ([5, 5], [0, 0]), ([1, 90], [0, 1]), ([1, 1, 90], [0, 0, 1])],
+)
 def test_too_few_different_customers_use_fewer_clusters(spark, quantities, clusters):
     sales = sales_of(spark, [line(customer_id=n, quantity=units) for n, units in enumerate(quantities)])
     assert [row.cluster for row in sorted(segments.customer_clusters(sales).collect())] == clusters

@@ -2,17 +2,20 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AT_SCALE, assert_matches_sql, settings
 from tillroll.plans.catalog import named_queries
 
 QUERIES = named_queries()
+# Each folder with the settings that it is read under, so that both kinds of join are covered.
+TABLES = {"sample_dir": {}, "awkward_dir": AT_SCALE, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name].run(spark, data_dir), data_dir, QUERIES[name].sql)
+    with settings(spark, TABLES[tables]):
+        assert_matches_sql(QUERIES[name].run(spark, data_dir), data_dir, QUERIES[name].sql)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])

@@ -4,37 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
 from tests.support import settings
-from tillroll.operators.joins import lookup
 from tillroll.plans import products, reports
 from tillroll.plans.catalog import named_queries
-from tillroll.sources.versioned import VersionedTable
-
-# As on a cluster: nothing is small enough to broadcast, and a hot key is far above a task's share.
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
-}
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def plan_after_running(rows: DataFrame) -> str:
-    rows.collect()
-    return plan_of(rows)
-
-
-def rows_with_a_hot_key(spark) -> DataFrame:
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, 90_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
-
-
 @pytest.mark.parametrize("name", named_queries())
 def test_no_step_pairs_all_rows_or_leaves_the_jvm(spark, awkward_dir, monkeypatch, name):
     plans = []
@@ -70,20 +49,3 @@ def test_the_sales_filter_reaches_the_scan(spark, sample_dir):
 def test_the_home_market_is_cut_to_its_leaders_before_the_shuffle(spark, sample_dir):
     plan = plan_of(products.top_products_per_market(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "semi"])
-def test_a_lookup_splits_a_hot_key(spark, how):
-    with settings(spark, AT_SCALE):
-        rows = rows_with_a_hot_key(spark)
-        joined = lookup(rows, rows.groupBy("key").count(), "key", how)
-        assert "skew=true" in plan_after_running(joined.groupBy("key").max())
-
-
-def test_reading_a_versioned_table_splits_a_hot_key(spark, tmp_path):
-    with settings(spark, AT_SCALE):
-        rows = rows_with_a_hot_key(spark)
-        table = VersionedTable(spark, str(tmp_path), rows.schema, ["key"])
-        table.write(rows)
-        table.write(rows.where("key % 10 = 1"))
-        assert "skew=true" in plan_after_running(table.read())

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.functions.money import pounds
+from tillroll.operators.asof import latest_before
 from tillroll.operators.cleaning import cancellations, identified, is_sale, valid_sales
-from tillroll.operators.joins import latest_before, lookup
+from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
 
 PURCHASE_KEYS = ["customer_id", "stock_code"]

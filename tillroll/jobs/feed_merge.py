@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import first_deliveries
+from tillroll.operators.joins import lookup
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA
 from tillroll.sources.versioned import VersionedTable
 
@@ -18,7 +19,7 @@ class InvoiceStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, keys=["invoice_key", "loose_line_id"])
+        self._table = VersionedTable(spark, path, _SCHEMA, ["invoice_key", "loose_line_id"], join=lookup)
 
     def initialise(self, history: DataFrame) -> None:
         """Store the history, unless the table exists already."""

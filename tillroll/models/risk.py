@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.cancellations import PURCHASE_KEYS, with_second
 from tillroll.models import regression
+from tillroll.operators.asof import latest_before
 from tillroll.operators.cleaning import cancellations, identified, timed, valid_sales
-from tillroll.operators.joins import latest_before, lookup, slice_of
+from tillroll.operators.joins import lookup, slice_of
 from tillroll.scratch import materialize
 
 _ORDERED = ["invoice_no", *PURCHASE_KEYS]

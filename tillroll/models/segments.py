@@ -23,7 +23,8 @@ def customer_clusters(sales: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
         return customers.withColumn("cluster", F.lit(0))
     point = [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)]
     points = customers.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=60, tol=0.005).fit(points)
+    # The block solver fails when there are fewer different points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=60, tol=0.005, solver="row").fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
     distances = [sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres]
     nearest = F.array_position("distances", F.array_min("distances")) - 1

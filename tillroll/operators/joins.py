@@ -1,69 +1,64 @@
-"""Joins that survive a hot key."""
+"""Joining many rows to a table of one row per key, when one key may hold much of them."""
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize_with_size
+from tillroll.session import broadcast_limit, shuffle_partitions
 
-_SECONDS_PER_SLICE = 86_400
+ROWS_PER_TASK = 200_000
 
+_SAMPLE_SHARE = 0.01
+# Keys below the hottest few each hold too little to stall a job; adaptive execution splits those.
+_MAX_SALTED_KEYS = 64
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a computed ``table`` that has one row per key.
 
-    The table is written out first. Spark then broadcasts it if its real size allows that. If not,
-    both sides are plain shuffles, the only shape in which adaptive execution splits a hot key over
-    many tasks; joined straight to an aggregate, all rows of that key would meet in one.
+class LookupTable:
+    """A computed table, written out once so that its real size can decide how it is joined.
+
+    Within the session's broadcast limit it is broadcast, and the rows stay where they are. Beyond
+    that both sides are shuffled, and each hot key is salted over as many tasks as its rows need.
+    Adaptive execution alone would not do: it measures skew in compressed bytes, and so overlooks a
+    flood of equal rows.
     """
-    return rows.join(materialize(table), on, how)
 
+    def __init__(self, table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
+        self._stored, self._bytes = materialize_with_size(table)
+        self._rows_per_task = rows_per_task
 
-def slice_of(value: Column | str, slices: Column) -> Column:
-    """Assign a value to one of ``slices`` parts, the same one each time a task is retried."""
-    return F.pmod(F.xxhash64(value), slices)
+    def join(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` to this table."""
+        if self._bytes <= broadcast_limit(rows.sparkSession):
+            return rows.join(F.broadcast(self._stored), on, how)
+        keys = [on] if isinstance(on, str) else on
+        # Both sides must agree on a key's salts, and so must hash it as the same type.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        salts = self._salts_per_key(rows, key_hash)
+        # The source partition tells equal rows apart, and stays the same when a task is retried.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self._stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
+    def _salts_per_key(self, rows: DataFrame, key: Column) -> Column:
+        """How many tasks share a key. The sample decides only that; every row is joined."""
+        per_task = self._rows_per_task * _SAMPLE_SHARE
+        counts = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
+        hottest = counts.where(F.col("count") > per_task).orderBy(F.desc("count"))
+        most = shuffle_partitions(rows.sparkSession)
+        hot = {k: min(math.ceil(count / per_task), most) for k, count in hottest.take(_MAX_SALTED_KEYS)}
+        if not hot:
+            return F.lit(1)
+        salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        return F.coalesce(F.try_element_at(salts, key), F.lit(1))
 
-def latest_before(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, value: str
-) -> DataFrame:
-    """As-of join: give each probe the last event with its keys that is not later than it.
 
-    Both sides have the ``keys`` and a time ``at`` in whole seconds. The probes gain ``match``, a
-    struct of the event's ``at`` and ``value``, or null. Of simultaneous events the greatest value
-    wins, and a null key or time matches nothing.
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` once to a computed ``table``, in the way of a ``LookupTable``."""
+    return LookupTable(table).join(rows, on, how)
 
-    Probes and events are never paired up. They are merged into one timeline per key, with one row
-    per second, and the latest event is carried forward first within each day and then from day to
-    day. So no window holds more than a day's seconds or one row per day, however hot the key.
-    """
-    moment = [*keys, at]
-    asked = probes.select(*moment, F.lit(True).alias("asked"))
-    happened = events.select(*moment, F.struct(at, value).alias("match"))
-    timeline = (
-        happened.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=moment)
-        .groupBy(*moment)
-        .agg(F.max("match").alias("match"), F.max("asked").alias("asked"))
-        .withColumn("slice", F.floor(F.col(at) / _SECONDS_PER_SLICE))
-    )
-    same_slice = Window.partitionBy(*keys, "slice").orderBy(at)
-    timeline = materialize(
-        timeline.withColumns(
-            {
-                "match": F.max("match").over(same_slice),
-                "closes_slice": F.lead(at).over(same_slice).isNull(),
-            }
-        ).where(F.col("asked") | F.col("closes_slice"))
-    )
-    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = timeline.where("closes_slice").select(
-        *keys, "slice", F.max("match").over(earlier).alias("carried")
-    )
-    answers = (
-        timeline.where("asked")
-        .join(carried, [*keys, "slice"])
-        .select(*moment, F.coalesce("match", "carried").alias("match"))
-    )
-    return probes.join(answers, moment, "left")
+
+def slice_of(value: Column | str, slices: Column) -> Column:
+    """Assign a value to one of ``slices`` parts, the same one each time a task is retried."""
+    return F.pmod(F.xxhash64(value), slices)

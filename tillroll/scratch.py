@@ -29,10 +29,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several steps share one computation, and tells Spark the true size,
     which it checks before it broadcasts anything.
     """
-    spark = rows.sparkSession
-    path = new_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_path(rows.sparkSession, "table"))
+
+
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A materialized table and the bytes that it takes up."""
+    path = new_path(rows.sparkSession, "table")
+    return _store(rows, path), filesystem.total_bytes(rows.sparkSession, path)
 
 
 @contextmanager
@@ -58,6 +61,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = spark.sparkContext.applicationId, shared

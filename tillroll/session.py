@@ -58,3 +58,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps that multiply their input and must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """spark.sql.autoBroadcastJoinThreshold in bytes; negative if nothing may be broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()

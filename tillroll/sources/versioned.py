@@ -1,6 +1,6 @@
 """A Parquet table that takes appends and upserts without being rewritten."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,10 @@ from tillroll.sources.tables import empty_table, replace_table
 _WHOLE, _CHANGES = "whole", "changes"
 
 
+def _plain_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
+    return rows.join(table, on, how)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Numbered folders of rows. With ``keys``, the newest version of a key holds all of its rows.
@@ -29,6 +33,8 @@ class VersionedTable:
     schema: Schema
     keys: Sequence[str] = ()
     compact_every: int | None = 32
+    # How rows meet their key's newest version; a table in which one key can be hot passes its own.
+    join: Callable[[DataFrame, DataFrame, str, str], DataFrame] = _plain_join
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows``, replacing the older rows of their keys, and return them as read back."""
@@ -47,13 +53,14 @@ class VersionedTable:
         folders = self._live_folders(before)
         if not folders:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(folders).alias("rows")
+        rows = self._scan(folders)
         if self.keys and len(folders) > 1:
-            newest = self._scan(folders[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_last"))
-            same_key = [F.col(f"rows.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in self.keys]
-            outdated = [*same_key, F.col("_version") < F.col("_last")]
-            rows = rows.join(newest.alias("newest"), outdated, "anti")
-        return rows.drop("_version")
+            # Inside a struct, null keys are equal to each other.
+            key = F.struct(*self.keys).alias("_key")
+            newest = self._scan(folders[1:]).groupBy(key).agg(F.max("_version").alias("_newest"))
+            dated = self.join(rows.select("*", key), newest, "_key", "left")
+            rows = dated.where(F.col("_newest").isNull() | (F.col("_version") == F.col("_newest")))
+        return rows.drop("_key", "_version", "_newest")
 
     def exists(self) -> bool:
         return bool(self._live_folders())

@@ -7,6 +7,7 @@ from tillroll.analytics.prices import OUTLIER_FACTOR, median_prices, price_verdi
 from tillroll.analytics.reports import DEFAULT_TOP
 from tillroll.functions import measures
 from tillroll.operators.cleaning import enrich, first_deliveries, valid_sales
+from tillroll.operators.joins import LookupTable
 from tillroll.operators.ranking import top_per_group
 from tillroll.scratch import materialize
 from tillroll.streaming.ingest import unique_sales
@@ -56,14 +57,14 @@ def start_price_alerts(
     The medians of the raw ``history`` are computed once, at the start. Redeliveries are recognised
     in the alerts themselves, which are few, so the job keeps no state for all the other lines.
     """
-    medians = materialize(median_prices(valid_sales(enrich(history))))
+    medians = LookupTable(median_prices(valid_sales(enrich(history))))
     sales = valid_sales(enrich(feed)).select("line_id", "invoice_no", "stock_code", "unit_price")
     unknown = F.col("median_price").isNull()
     alert = F.when(unknown, "unknown_product").otherwise(price_verdict(factor))
     table = target.table(feed.sparkSession, "price_alerts", _ALERT_SCHEMA)
 
     def raise_alerts(arrived: DataFrame, batch: int) -> None:
-        checked = arrived.join(medians, "stock_code", "left").withColumn("alert", alert)
+        checked = medians.join(arrived, "stock_code", "left").withColumn("alert", alert)
         alerts = first_deliveries(checked.dropna(subset="alert"))
         table.write(alerts.join(table.read(before=batch), "line_id", "anti"), batch)
 
