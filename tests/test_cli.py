@@ -7,6 +7,8 @@ from tests.support import assert_matches_sql
 from tillroll.cli import FEED_JOBS, FEED_JOBS_WITH_HISTORY, main
 from tillroll.plans.catalog import named_queries
 
+FEED_AND_HISTORY = "--input {data}/feed_lines.parquet --history {data}/invoice_lines.parquet"
+
 
 @pytest.fixture
 def run(spark, tmp_path, awkward_dir, capsys):
@@ -28,7 +30,8 @@ def test_the_stages_can_be_run_one_by_one(run):
 
 def test_report_reads_csv_in_other_conventions(run, tmp_path):
     (tmp_path / "in.csv").write_text(f"{HEADER}\nC1,A,MUG,2,31/01/2024,1.5,7,Peru\nR2,A,MUG,2,,9,7,Chad\n")
-    printed = run("report --input {out}/in.csv --output {out}/r --date-format dd/MM/yyyy --cancellation-prefix R")
+    conventions = " --date-format dd/MM/yyyy --cancellation-prefix R"
+    printed = run("report --input {out}/in.csv --output {out}/r" + conventions)
     assert "2024-01" in printed and "Peru" in printed and "Chad" not in printed
 
 
@@ -46,8 +49,8 @@ def test_the_watched_folder_is_ranked_and_ingested(spark, run, tmp_path):
         ("run-all --input {data}/workbook_rows.parquet", "avg_order_value"),
         ("quarantine --input {data}/export_lines.parquet", "too_few_fields"),
         ("load-drops --input {data}/drop_files.parquet", "duplicate"),
-        ("merge-feed --input {data}/feed_lines.parquet --history {data}/invoice_lines.parquet", ""),
-        ("refresh-monthly --input {data}/feed_lines.parquet --history {data}/invoice_lines.parquet", "2023-12"),
+        (f"merge-feed {FEED_AND_HISTORY}", ""),
+        (f"refresh-monthly {FEED_AND_HISTORY}", "2023-12"),
     ],
 )
 def test_batch_commands(run, tmp_path, command, printed):
@@ -57,8 +60,7 @@ def test_batch_commands(run, tmp_path, command, printed):
 
 @pytest.mark.parametrize("job", [*FEED_JOBS, *FEED_JOBS_WITH_HISTORY])
 def test_feed_jobs(run, tmp_path, job):
-    inputs = "--input {data}/feed_lines.parquet --history {data}/invoice_lines.parquet"
-    run(f"follow {job} {inputs} --output {{out}}/tables --checkpoint {{out}}/progress --drain")
+    run(f"follow {job} {FEED_AND_HISTORY} --output {{out}}/tables --checkpoint {{out}}/progress --drain")
     assert list(tmp_path.glob("tables/**/*.parquet"))
 
 

@@ -55,13 +55,19 @@ def test_a_failed_conversion_does_not_pass_for_the_dataset(spark, tmp_path):
 def test_landing_replaces_the_older_copy_and_shows_the_new(spark, tmp_path, capsys):
     (tmp_path / "old.csv").write_text(f"{HEADER}\n{SALE.replace('France', 'Spain')}\n")
     (tmp_path / "new.csv").write_text(f"{HEADER}\n{SALE}\n{SALE}\n")
-    for source in ("old.csv", "new.csv", "new.csv"):
-        stored = landing.land_dataset(spark, f"{tmp_path}/{source}", f"{tmp_path}/raw", "csv", ["country"])
+    for source in (f"{tmp_path}/{name}.csv" for name in ("old", "new", "new")):
+        stored = landing.land_dataset(spark, source, f"{tmp_path}/raw", partition_by=["country"])
     assert tuples(landing.control_totals(stored)) == [("new.csv", 2, 0, 60, 4)]
     printed = capsys.readouterr().out
     assert "country=France" in printed and "new.csv" in printed
 
 
+def test_a_copy_can_be_landed_as_csv(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n{SALE}\n")
+    landing.land_dataset(spark, f"{tmp_path}/export.csv", f"{tmp_path}/raw", store_as="csv")
+    assert text_in(tmp_path / "raw") == f"{HEADER}\n{SALE}\n"
+
+
 def test_landing_refuses_to_lose_data(spark, tmp_path):
     source = tmp_path / "export.csv"
     source.write_text(f"{HEADER}\n{SALE}\n")
@@ -140,7 +146,8 @@ class TestQuarantine:
 class TestDropFolderArchive:
     def files(self, spark, *numbers):
         texts = {1: [SALE, "damaged"], 2: [SALE], 3: [SALE, "damaged"]}
-        rows = [(n, f"{n}.csv", datetime(2025, 3, 9 - n), "\r\n".join([HEADER, *texts[n], ""])) for n in numbers]
+        files = {n: "\r\n".join([HEADER, *records, ""]) for n, records in texts.items()}
+        rows = [(n, f"{n}.csv", datetime(2025, 3, 9 - n), files[n]) for n in numbers]
         return frame(spark, rows, SCHEMAS["drop_files"])
 
     def test_later_loads_store_nothing_twice(self, spark, tmp_path):
@@ -158,8 +165,12 @@ class TestDropFolderArchive:
     def test_a_load_that_stopped_before_its_log_is_redone(self, spark, tmp_path, monkeypatch):
         archive = DropFolderArchive(spark, str(tmp_path))
         write = VersionedTable.write
+
+        def write_all_but_the_log(table, *args):
+            return fail() if table.path.endswith("log") else write(table, *args)
+
         with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(VersionedTable, "write", lambda t, *a: (fail if t.path.endswith("log") else write)(t, *a))
+            patch.setattr(VersionedTable, "write", write_all_but_the_log)
             archive.load(self.files(spark, 1, 2))
         assert archive.records().isEmpty()
         archive.load(self.files(spark, 1, 2))

@@ -1,8 +1,11 @@
 """Every named query returns what its SQL says, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import AT_SCALE, assert_matches_sql, settings
+from tests.support import AT_SCALE, assert_matches_sql, plan_of, settings
 from tillroll.plans.catalog import named_queries
 
 QUERIES = named_queries()
@@ -10,17 +13,34 @@ QUERIES = named_queries()
 TABLES = {"sample_dir": {}, "awkward_dir": AT_SCALE, "empty_dir": {}}
 
 
+@pytest.fixture
+def run(spark, monkeypatch):
+    """Run a query, making sure that none of its steps pairs all rows or leaves the JVM."""
+    write = DataFrameWriter.parquet
+
+    def checked(rows):
+        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(rows))
+        return rows
+
+    def checked_write(writer, *args, **options):
+        checked(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    return lambda name, data_dir: checked(QUERIES[name].run(spark, data_dir))
+
+
 @pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, request, name, tables):
+def test_query_matches_its_sql(spark, run, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     with settings(spark, TABLES[tables]):
-        assert_matches_sql(QUERIES[name].run(spark, data_dir), data_dir, QUERIES[name].sql)
+        assert_matches_sql(run(name, data_dir), data_dir, QUERIES[name].sql)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
-def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    awkward, empty = (QUERIES[name].run(spark, data_dir) for data_dir in (awkward_dir, empty_dir))
+def test_query_without_sql_copes_with_awkward_and_empty_tables(run, awkward_dir, empty_dir, name):
+    awkward, empty = run(name, awkward_dir), run(name, empty_dir)
     assert awkward.dtypes == empty.dtypes
     rows = awkward.collect()
     assert rows

@@ -65,7 +65,8 @@ def test_as_of_join_finds_the_latest_event_across_days(spark):
 
     probes, events = moments(200) * 2, moments(60)
     sides = (frame(spark, rows, "key string, at bigint, id int") for rows in (probes, events))
-    found = [(*row[:3], row.match and tuple(row.match)) for row in latest_before(*sides, ["key"], "at", "id").collect()]
+    joined = latest_before(*sides, ["key"], "at", "id").collect()
+    found = [(*row[:3], row.match and tuple(row.match)) for row in joined]
     assert_same_rows(found, [(*probe, latest(*probe[:2])) for probe in probes])
 
 

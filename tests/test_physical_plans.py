@@ -3,40 +3,22 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import settings
+from tests.support import plan_of, settings
 from tillroll.plans import products, reports
 from tillroll.plans.catalog import named_queries
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("name", named_queries())
-def test_no_step_pairs_all_rows_or_leaves_the_jvm(spark, awkward_dir, monkeypatch, name):
-    plans = []
-    write = DataFrameWriter.parquet
-
-    def recording(writer, *args, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(plan_of(named_queries()[name].run(spark, awkward_dir)))
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", "".join(plans))
-
-
-@pytest.mark.parametrize("query", [reports.top_products_revenue, reports.top_customers, reports.country_revenue])
-def test_rankings_do_not_sort_everything(spark, sample_dir, query):
-    plan = plan_of(query(spark, sample_dir))
+@pytest.mark.parametrize("name", ["top_products_revenue", "top_customers", "customer_rfm", "country_revenue"])
+def test_rankings_do_not_sort_everything(spark, sample_dir, name):
+    plan = plan_of(named_queries()[name].run(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
 @pytest.mark.parametrize("name", ["kpi_summary", "monthly_revenue", "sales_cube", "weekday_hour_heatmap"])
 def test_one_scan_that_skips_the_descriptions(spark, sample_dir, name):
-    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(named_queries()[name].run(spark, sample_dir)))
+    plan = plan_of(named_queries()[name].run(spark, sample_dir))
+    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert "description" not in columns
 
 

@@ -21,7 +21,7 @@ from tillroll.streaming.runner import StreamTarget
 WHEN = "2011-01-03 10:00:00"
 # Made up for the test, and damaged on purpose.
 RECORDS = {
-    f'10,007,"TRAY 7"", BLUE",2,{WHEN},1.50,1,France': ("10", "007", 'TRAY 7", BLUE', 2, WHEN, 1.5, 1, "France"),
+    f'10,007,"TRAY 7"", BLUE",2,{WHEN},1.50,1,Peru': ("10", "007", 'TRAY 7", BLUE', 2, WHEN, 1.5, 1, "Peru"),
     f"11,B,PEN,many,{WHEN},1.00,2,Spain": ("11", "B", "PEN", None, WHEN, 1.0, 2, "Spain"),
     f"12,B,PEN,1,{WHEN},1.00,17850.0,Spain": ("12", "B", "PEN", 1, WHEN, 1.0, None, "Spain"),
     "13,B,PEN": ("13", "B", "PEN", None, None, None, None, None),

@@ -1,5 +1,6 @@
 """Streams give the batch answer however the feed is cut, stopped, restarted or replayed."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,10 +20,10 @@ from tillroll.analytics.kpis import kpi_summary
 from tillroll.operators.cleaning import enrich
 from tillroll.plans import inputs, sql, streams
 from tillroll.sources.invoice_csv import watch_folder
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.tables import SCHEMAS, read_feed
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming import cancellations, customer_value, ingest, products, sessions, totals
-from tillroll.streaming.runner import StreamTarget, read_feed
+from tillroll.streaming.runner import StreamTarget
 
 JOBS = {
     ingest.start_valid_sales: streams.STREAM_VALID_SALES_SQL,
@@ -64,6 +65,14 @@ def target(tmp_path) -> StreamTarget:
     return StreamTarget(f"{tmp_path}/output", f"{tmp_path}/progress", drain=True)
 
 
+def feed_in(spark, inbox: Path, max_files: int | None = None):
+    return enrich(read_feed(spark, str(inbox), max_files))
+
+
+def lines_in(spark, inbox: Path):
+    return enrich(watch_folder(spark, str(inbox)))
+
+
 def deliver(data_dir: str, inbox: Path, *quarters: int) -> None:
     """Send quarters of the feed. It is in random order, so lines come late and copies far apart."""
     feed = pq.read_table(f"{data_dir}/feed_lines.parquet")
@@ -79,10 +88,10 @@ def drop(inbox: Path, name: str, records: list[str]) -> None:
 
 @pytest.mark.parametrize("start", JOBS, ids=lambda start: start.__name__)
 def test_batches_restarts_and_a_replay_do_not_change_the_result(spark, awkward_dir, inbox, target, start):
-    history = [inputs.history(spark, awkward_dir)] if start in NEED_HISTORY else []
+    history = [inputs.lines(spark, awkward_dir)] if start in NEED_HISTORY else []
 
     def run():
-        return start(read_feed(spark, str(inbox), max_files=1), *history, target).wait()
+        return start(feed_in(spark, inbox, max_files=1), *history, target).wait()
 
     deliver(awkward_dir, inbox, 0, 1)
     run()
@@ -101,7 +110,7 @@ def test_batches_restarts_and_a_replay_do_not_change_the_result(spark, awkward_d
 def test_live_indicators_equal_the_batch_ones(spark, awkward_dir, inbox, target):
     for quarters in ([0], [1, 2, 3]):
         deliver(awkward_dir, inbox, *quarters)
-        live = totals.start_kpis(read_feed(spark, str(inbox), max_files=2), target).wait()
+        live = totals.start_kpis(feed_in(spark, inbox, max_files=2), target).wait()
     exact = kpi_summary(enrich(inputs.feed(spark, awkward_dir)))
     assert tuples(live) == tuples(exact.select(live.columns))
     assert len(list(Path(target.output, "kpis").iterdir())) == 3
@@ -124,7 +133,7 @@ def test_estimated_orders_stay_close(spark, sample_dir):
 
 def test_the_ranking_runs_until_stopped_and_prints_each_batch(spark, tmp_path, inbox, capsys):
     endless = StreamTarget(f"{tmp_path}/output", f"{tmp_path}/progress")
-    job = totals.start_country_ranking(watch_folder(spark, str(inbox)), endless)
+    job = totals.start_country_ranking(lines_in(spark, inbox), endless)
     (query,) = job.queries
     try:
         assert job.read().isEmpty()
@@ -141,12 +150,14 @@ def test_the_ranking_runs_until_stopped_and_prints_each_batch(spark, tmp_path, i
 
 def test_a_restart_reads_no_file_again_and_a_new_target_starts_from_zero(spark, tmp_path, inbox, target):
     def run(where):
-        return tuples(totals.start_country_ranking(watch_folder(spark, str(inbox)), where).wait())
+        return tuples(totals.start_country_ranking(lines_in(spark, inbox), where).wait())
 
     drop(inbox, "0.csv", DROPS[0])
     assert run(target) == FIRST_RANKING
     drop(inbox, "0.csv", [])
     drop(inbox, "1.csv", DROPS[1])
+    # A file that was written long ago and moved in only now counts too.
+    os.utime(inbox / "1.csv", (1e9, 1e9))
     assert run(target) == FINAL_RANKING
     fresh = StreamTarget(f"{tmp_path}/new-output", f"{tmp_path}/new-progress", drain=True)
     assert run(fresh) == [(1, "United Kingdom", 20.34, 1, 6), FINAL_RANKING[1]]
@@ -164,7 +175,7 @@ def test_a_late_line_joins_two_sessions(spark, inbox, target):
     def send(line_id, time):
         sale = line(line_id=line_id, invoice_no=str(line_id), invoice_date=f"2024-01-01 {time}")
         pq.write_table(arrow_table([sale], SCHEMAS["feed_lines"]), inbox / f"{line_id}.parquet")
-        stored = sessions.start_order_sessions(read_feed(spark, str(inbox)), target).wait()
+        stored = sessions.start_order_sessions(feed_in(spark, inbox), target).wait()
         return sorted((f"{row.session_start:%H:%M}", row.orders) for row in stored.collect())
 
     assert send(1, "11:00:00") == [("11:00", 1)]

@@ -21,9 +21,9 @@ from tillroll.sources import invoice_csv
 from tillroll.sources.filesystem import require
 from tillroll.sources.formats import FORMATS, read_raw_lines
 from tillroll.sources.report_csv import show_report
-from tillroll.sources.tables import read_as
+from tillroll.sources.tables import read_as, read_feed
 from tillroll.streaming import cancellations, customer_value, ingest, products, sessions, totals
-from tillroll.streaming.runner import StreamTarget, read_feed
+from tillroll.streaming.runner import StreamTarget
 
 FEED_JOBS = {
     "valid-sales": ingest.start_valid_sales,
@@ -60,14 +60,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Clean the lines, then write and print the KPIs and the eight standard reports."""
     raw = read_raw_lines(spark, args.input, args.format)
-    reporting.run_reports(enrich(raw, args.date_format, args.cancellation_prefix), args.output, args.top)
+    reporting.run_reports(_enriched(raw, args), args.output, args.top)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of CSV files and keep a live ranking of countries by revenue."""
     target = StreamTarget(args.output or f"{args.checkpoint}/output", args.checkpoint, args.drain)
     raw = invoice_csv.watch_folder(spark, args.input, args.max_files)
-    totals.start_country_ranking(raw, target).wait()
+    totals.start_country_ranking(_enriched(raw, args), target).wait()
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
@@ -82,8 +82,8 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Store a CSV export as the raw Parquet dataset, replacing any older copy."""
-    landing.land_dataset(spark, args.input, args.output, args.format, args.partition_by)
+    """Store a CSV export as the raw dataset, replacing any older copy."""
+    landing.land_dataset(spark, args.input, args.output, args.format, args.store_as, args.partition_by)
 
 
 def _charts(spark: SparkSession, args: Namespace) -> None:
@@ -129,12 +129,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs over a Parquet folder that receives the feed."""
-    feed = read_feed(spark, args.input, args.max_files)
+    feed = _enriched(read_feed(spark, args.input, args.max_files), args)
     target = StreamTarget(args.output, args.checkpoint, args.drain)
     if args.job in FEED_JOBS:
         job = FEED_JOBS[args.job](feed, target)
     else:
-        history = _table(spark, args.history, "invoice_lines")
+        history = _enriched(_table(spark, args.history, "invoice_lines"), args)
         job = FEED_JOBS_WITH_HISTORY[args.job](feed, history, target)
     job.wait().show(truncate=False)
 
@@ -175,14 +175,16 @@ def build_parser() -> ArgumentParser:
     query = command("query", _query, "--data")
     commands.add_parser("list", help="List the named queries.")
 
-    report.add_argument("--date-format", default=DATE_FORMAT, help="default: %(default)s")
-    report.add_argument("--cancellation-prefix", default=CANCELLATION_PREFIX, help="default: %(default)s")
+    land.add_argument("--store-as", choices=["parquet", "csv"], default="parquet")
     land.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
     charts.add_argument("--home-market", default=HOME_MARKET, help="default: %(default)s")
     follow.add_argument("job", choices=[*FEED_JOBS, *FEED_JOBS_WITH_HISTORY])
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     for each in (report, run_all):
         each.add_argument("--top", type=_positive, default=DEFAULT_TOP, help="length of the rankings")
+    for each in (report, stream, follow):
+        each.add_argument("--date-format", default=DATE_FORMAT, help="default: %(default)s")
+        each.add_argument("--cancellation-prefix", default=CANCELLATION_PREFIX, help="default: %(default)s")
     for each in (report, land):
         each.add_argument("--format", choices=FORMATS, default="csv", help="form of the input")
     for each in (merge, monthly, follow):
@@ -200,6 +202,10 @@ def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_as(spark, path, name)
 
 
+def _enriched(raw: DataFrame, args: Namespace) -> DataFrame:
+    return enrich(raw, args.date_format, args.cancellation_prefix)
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise ArgumentTypeError(f"{text} is not a positive whole number")

@@ -1,13 +1,14 @@
 """Land a CSV export on shared storage as the raw dataset."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.schema import LINE_COLUMNS, LINE_TYPES
-from tillroll.sources import filesystem
+from tillroll.sources import filesystem, invoice_csv
 from tillroll.sources.formats import read_raw_lines
 from tillroll.sources.tables import replace_table
 
@@ -20,16 +21,23 @@ def land_dataset(
     source: str,
     target: str,
     source_format: str = "csv",
+    store_as: Literal["parquet", "csv"] = "parquet",
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Store every record of ``source``, uncleaned, in place of any older copy, and read it back.
 
-    The copy is Parquet, so the text is parsed once and later jobs read only the columns they need.
+    As Parquet, the text is parsed once and later jobs read only the columns they need.
     """
     raw = read_raw_lines(spark, source, source_format)
     if filesystem.contains(spark, target, source):
         raise ValueError(f"Landing in {target} would overwrite the source {source}")
-    stored = replace_table(raw, target, partition_by)
+    if store_as == "parquet":
+        stored = replace_table(raw, target, partition_by)
+    elif partition_by:
+        raise ValueError("CSV fields bind by position, so only a Parquet copy can be partitioned")
+    else:
+        invoice_csv.write_files(raw.select(*LINE_COLUMNS), target, "overwrite")
+        stored = invoice_csv.read_files(spark, target, multi_line=True)
     print(f"Stored in {target}: {filesystem.total_bytes(spark, target):,} bytes, including")
     for entry in filesystem.entries(spark, target, _LISTED_FILES):
         print(f"{entry.size:>15,}  {entry.name}")

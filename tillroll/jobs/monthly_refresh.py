@@ -7,9 +7,11 @@ from tillroll.analytics.reports import monthly_totals
 from tillroll.operators.cleaning import CLEAN_COLUMNS, enrich, first_deliveries, valid_sales
 from tillroll.scratch import materialize
 from tillroll.session import run_together
+from tillroll.sources import filesystem
 from tillroll.sources.tables import replace_table
 from tillroll.sources.versioned import VersionedTable
 
+_STORED_COLUMNS = (*CLEAN_COLUMNS, "pence", "year_month")
 _REPORT_SCHEMA = "year_month string, revenue double, orders bigint, quantity bigint"
 
 
@@ -44,10 +46,12 @@ class MonthlySales:
         The feed must hold all lines sent so far in each of its months. Invoices that the history
         already has are skipped.
         """
+        filesystem.require(self._spark, self._history_invoices, "Loaded history")
         known = self._spark.read.schema("invoice_no string").parquet(self._history_invoices)
-        fresh = first_deliveries(valid_sales(enrich(feed)).join(known, "invoice_no", "anti"))
+        sales = first_deliveries(valid_sales(enrich(feed)).join(known, "invoice_no", "anti"))
         sent = F.trunc("sent_at", "month").alias("sent")
-        fresh = materialize(fresh.select(sent, *CLEAN_COLUMNS, "pence", "year_month").sortWithinPartitions("sent"))
+        # Sorted, each load reads only its own stretch of the files.
+        fresh = materialize(sales.select(sent, *_STORED_COLUMNS).sortWithinPartitions("sent"))
         for (month,) in sorted(fresh.select("sent").distinct().collect()):
             self._load(fresh.where(F.col("sent") == month), f"feed-{month:%Y-%m}")
 
@@ -55,7 +59,7 @@ class MonthlySales:
         return self._report.read()
 
     def _load(self, sales: DataFrame, name: str) -> None:
-        sales = sales.select(*CLEAN_COLUMNS, "pence", "year_month")
+        sales = sales.select(*_STORED_COLUMNS)
         stored = replace_table(sales, f"{self._sales}/load={name}", ["year_month"])
         months = [month for (month,) in stored.select("year_month").distinct().collect()]
         touched = F.col("year_month").isin([month for month in months if month is not None])

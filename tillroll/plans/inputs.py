@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import scratch
 from tillroll.operators.cleaning import enrich, valid_sales
-from tillroll.sources.tables import read_table, table_path
-from tillroll.streaming.runner import StreamTarget, read_feed
+from tillroll.sources.tables import read_feed, read_table, table_path
+from tillroll.streaming.runner import StreamTarget
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "feed_lines"))
+    return enrich(read_feed(spark, table_path(data_dir, "feed_lines")))
 
 
 def one_off_target(spark: SparkSession) -> StreamTarget:

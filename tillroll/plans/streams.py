@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import sql
 from tillroll.plans.customers import SESSIONS_OF_SALES
-from tillroll.plans.inputs import feed_stream, history, one_off_target
+from tillroll.plans.inputs import feed_stream, lines, one_off_target
 from tillroll.plans.sql import DELIVERIES, ORDERS, REVENUE, UNIQUE_FEED, UNITS
 from tillroll.streaming import cancellations, customer_value, ingest, products, sessions, totals
 
@@ -94,7 +94,7 @@ FROM windowed WHERE ts IS NOT NULL GROUP BY window_start, stock_code QUALIFY pos
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for live sales of unknown products or at implausible prices."""
-    feed, stored = feed_stream(spark, data_dir), history(spark, data_dir)
+    feed, stored = feed_stream(spark, data_dir), lines(spark, data_dir)
     return products.start_price_alerts(feed, stored, one_off_target(spark)).wait()
 
 
@@ -109,7 +109,7 @@ FROM sales LEFT JOIN medians m USING (stock_code) WHERE alert IS NOT NULL"""
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's last purchase, frequency and monetary value, from history and feed."""
-    feed, stored = feed_stream(spark, data_dir), history(spark, data_dir)
+    feed, stored = feed_stream(spark, data_dir), lines(spark, data_dir)
     return customer_value.start_customer_rfm(feed, stored, one_off_target(spark)).wait()
 
 

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    storage, location = _locate(spark, path)
+    return storage.exists(location) and storage.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message naming ``what`` unless something matches ``path``, which may be a glob."""
     storage, location = _locate(spark, path)

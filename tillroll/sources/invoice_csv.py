@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import parse_number
 from tillroll.schema import LINE_COLUMNS, LINE_TYPES, heading
 from tillroll.session import configure
-from tillroll.sources import tables
+from tillroll.sources import filesystem, tables
 
 # A quote inside a quoted field is doubled, backslashes mean nothing, and nothing is trimmed.
 DIALECT = {
@@ -48,7 +48,9 @@ def watch_folder(spark: SparkSession, path: str, max_files: int = 1) -> DataFram
 
     Names that start with ``_`` or ``.`` are ignored, so a sender can rename a file when it is done.
     """
-    reader = configure(spark).readStream.options(**DIALECT, maxFilesPerTrigger=max_files)
+    filesystem.require(spark, path, "Watched folder")
+    reader = configure(spark).readStream.options(**DIALECT, **tables.ANY_FILE_AGE)
+    reader = reader.option("maxFilesPerTrigger", max_files)
     return _with_file_name(reader.csv(path, _FIELDS, header=True))
 
 

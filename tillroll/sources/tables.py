@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import LINE_SCHEMA, Schema, as_struct
 from tillroll.session import configure
+from tillroll.sources import filesystem
 
 SCHEMAS = {
     # The stored history: typed, but not cleaned.
@@ -24,6 +25,10 @@ SCHEMAS = {
     ),
 }
 
+BYTES_PER_BATCH = 64 * 2**30
+# Spark would silently skip a file that arrives with a modification time more than a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -39,6 +44,18 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream the raw feed from Parquet at ``path``, in batches of bounded size or of ``max_files``."""
+    filesystem.require(spark, path, "Feed")
+    if filesystem.is_file(spark, path):
+        # Spark streams a single file only if it is named by a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = configure(spark).readStream.schema(SCHEMAS["feed_lines"])
+    return reader.options(**limit, **ANY_FILE_AGE).parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` in place of whatever table is at ``path``, and return them as read back."""
     if partition_by:

@@ -1 +1,4 @@
-"""Structured Streaming jobs over the watched folder and the live feed."""
+"""Structured Streaming jobs over the watched folder and the live feed.
+
+Like the batch analytics they take enriched lines, so both are cleaned by the very same code.
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.cancellations import PURCHASE_KEYS, with_reversed_sale, with_second
-from tillroll.operators.cleaning import cancellations, enrich, first_deliveries, is_sale, timed
+from tillroll.operators.cleaning import cancellations, first_deliveries, is_sale, timed
 from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
 from tillroll.sources.versioned import VersionedTable
@@ -25,7 +25,7 @@ def start_quick_cancellations(
     feed: DataFrame, target: StreamTarget, within_hours: int = 168
 ) -> StreamJob:
     """Keep ``quick_cancellations`` current: each with the latest sale of the preceding hours."""
-    relevant = enrich(feed).where(is_sale() | F.col("is_cancellation")).dropna(subset=PURCHASE_KEYS)
+    relevant = feed.where(is_sale() | F.col("is_cancellation")).dropna(subset=PURCHASE_KEYS)
     lines = with_second(timed(relevant)).select("line_id", *PURCHASE_KEYS, "second", "is_cancellation")
     ledger = target.table(feed.sparkSession, "purchase_ledger", lines.schema)
     reversals = target.table(feed.sparkSession, "quick_cancellations", _REVERSAL_SCHEMA, ["line_id"])

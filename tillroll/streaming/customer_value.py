@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.functions.money import pounds
-from tillroll.operators.cleaning import enrich, identified, valid_sales
+from tillroll.operators.cleaning import identified, valid_sales
 from tillroll.scratch import materialize
 from tillroll.session import run_together
 from tillroll.streaming.ingest import unique_sales
@@ -24,12 +24,12 @@ _ORDER_PART_SCHEMA = "customer_id bigint, invoice_no string, last_purchase times
 
 
 def start_customer_rfm(feed: DataFrame, history: DataFrame, target: StreamTarget) -> StreamJob:
-    """Fill the ``customers`` table from the raw ``history`` once, then follow the feed.
+    """Fill the ``customers`` table from the ``history`` once, then follow the feed.
 
     Invoices that the history holds are skipped, and an order spanning batches counts as one.
     """
     book = _CustomerBook(feed.sparkSession, target)
-    book.open(enrich(history))
+    book.open(history)
     sales = unique_sales(identified(feed), *_ORDER, "invoice_timestamp", "pence")
     return StreamJob([target.each_batch(sales, "order_parts", book.add)], book.read)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.cleaning import CLEAN_COLUMNS, enrich, first_deliveries, valid_sales
+from tillroll.operators.cleaning import CLEAN_COLUMNS, first_deliveries, valid_sales
 from tillroll.streaming.runner import StreamJob, StreamTarget
 
 
@@ -13,10 +13,10 @@ def start_raw_ingest(raw: DataFrame, target: StreamTarget) -> StreamJob:
 
 def start_valid_sales(feed: DataFrame, target: StreamTarget) -> StreamJob:
     """Store every delivery that is a sale under the rules of the batch job."""
-    return target.append(valid_sales(enrich(feed)).select("line_id", *CLEAN_COLUMNS), "sales")
+    return target.append(valid_sales(feed).select("line_id", *CLEAN_COLUMNS), "sales")
 
 
 def unique_sales(feed: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each sale, once. Only sales enter the state, and only these columns move."""
-    sales = valid_sales(enrich(feed)).select("line_id", *columns)
+    sales = valid_sales(feed).select("line_id", *columns)
     return first_deliveries(sales).drop("line_id")

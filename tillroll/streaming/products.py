@@ -1,12 +1,12 @@
 """Live views of the products: what is trending, and which prices look wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.prices import OUTLIER_FACTOR, median_prices, price_verdict
 from tillroll.analytics.reports import DEFAULT_TOP
-from tillroll.functions import measures
-from tillroll.operators.cleaning import enrich, first_deliveries, valid_sales
+from tillroll.functions.money import pounds
+from tillroll.operators.cleaning import first_deliveries, valid_sales
 from tillroll.operators.joins import LookupTable
 from tillroll.operators.ranking import top_per_group
 from tillroll.scratch import materialize
@@ -28,20 +28,15 @@ def start_trending_products(
     Units only ever grow, so a window's new leaders are among its old leaders and the codes that the
     batch changed. No other total is read again.
     """
-    starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day")).alias("window_start")
-    totals = (
-        unique_sales(feed, "day", "stock_code", "quantity", "pence")
-        .select("*", starts)
-        .groupBy("window_start", "stock_code")
-        .agg(measures.units(), measures.revenue())
-    )
+    totals = _window_totals(unique_sales(feed, "day", "stock_code", "quantity", "pence"), days)
     table = target.table(feed.sparkSession, "trending_products", _TRENDING_SCHEMA, ["window_start"])
 
     def leaders(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["window_start"], n, [F.desc("quantity"), "stock_code"])
 
     def publish(changed: DataFrame, batch: int) -> None:
-        risers = materialize(leaders(changed))
+        windows = changed.select("stock_code", F.inline("windows")).where(F.col("quantity") > 0)
+        risers = materialize(leaders(windows))
         holders = table.read(before=batch).join(risers, "window_start", "semi")
         unchanged = holders.join(risers, ["window_start", "stock_code"], "anti")
         table.write(leaders(unchanged.unionByName(risers)), batch)
@@ -54,11 +49,11 @@ def start_price_alerts(
 ) -> StreamJob:
     """Append one alert for each sale of an unknown product or at an implausible price.
 
-    The medians of the raw ``history`` are computed once, at the start. Redeliveries are recognised
+    The medians of the ``history`` are computed once, at the start. Redeliveries are recognised
     in the alerts themselves, which are few, so the job keeps no state for all the other lines.
     """
-    medians = LookupTable(median_prices(valid_sales(enrich(history))))
-    sales = valid_sales(enrich(feed)).select("line_id", "invoice_no", "stock_code", "unit_price")
+    medians = LookupTable(median_prices(valid_sales(history)))
+    sales = valid_sales(feed).select("line_id", "invoice_no", "stock_code", "unit_price")
     unknown = F.col("median_price").isNull()
     alert = F.when(unknown, "unknown_product").otherwise(price_verdict(factor))
     table = target.table(feed.sparkSession, "price_alerts", _ALERT_SCHEMA)
@@ -69,3 +64,24 @@ def start_price_alerts(
         table.write(alerts.join(table.read(before=batch), "line_id", "anti"), batch)
 
     return StreamJob([target.each_batch(sales, "price_alerts", raise_alerts)], table.read)
+
+
+def _window_totals(sales: DataFrame, days: int) -> DataFrame:
+    """Running totals per code, with ``days`` consecutive windows packed into one row of state.
+
+    A sale then updates at most two rows, and not one for each window that it falls into.
+    """
+    day = F.unix_date("day")
+    blocks = F.explode(F.sequence(F.floor((day - days + 1) / days), F.floor(day / days)))
+
+    def window(offset: int) -> Column:
+        start = (F.col("block") * days + offset).cast("int")
+        inside = day.between(start, start + days - 1)
+        return F.struct(
+            F.date_from_unix_date(start).alias("window_start"),
+            F.sum(F.when(inside, F.col("quantity"))).alias("quantity"),
+            pounds(F.sum(F.when(inside, F.col("pence")))).alias("revenue"),
+        )
+
+    windows = F.array(*map(window, range(days))).alias("windows")
+    return sales.withColumn("block", blocks).groupBy("stock_code", "block").agg(windows)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the feed as a source, where they write, and a handle on them.
+"""What all streaming jobs share: where they write, and a handle on them.
 
 No job sets a watermark. The feed delivers lines weeks late and all of them must count, so state is
 kept for good, in RocksDB. Every sink is written per batch number, which makes a replay harmless.
@@ -12,22 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll import scratch
 from tillroll.schema import Schema
-from tillroll.session import configure
 from tillroll.sources import filesystem
-from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.versioned import VersionedTable
 
-BYTES_PER_BATCH = 64 * 2**30
-
-
-def read_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream the feed from Parquet at ``path``, in batches of bounded size or of ``max_files``."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    # Spark streams a single file, as well as a folder, only if it is named by a pattern.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = configure(spark).readStream.schema(SCHEMAS["feed_lines"]).options(**limit)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
-
 
 @dataclass(frozen=True)
 class StreamJob:

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.kpis import cancellation_pct
 from tillroll.functions import measures
 from tillroll.functions.sketches import approx_distinct
-from tillroll.operators.cleaning import (
-    CLEAN_COLUMNS,
-    enrich,
-    first_deliveries,
-    is_sale,
-    only_for_sales,
-    valid_sales,
-)
+from tillroll.operators.cleaning import CLEAN_COLUMNS, first_deliveries, is_sale, only_for_sales, valid_sales
 from tillroll.operators.ranking import numbered
 from tillroll.sources.report_csv import show_report
 from tillroll.streaming.ingest import unique_sales
@@ -25,17 +18,17 @@ _RANKING_SCHEMA = "position int, country string, revenue double, orders bigint,
 _PRINTED_ROWS = 20
 
 
-def start_country_ranking(raw: DataFrame, target: StreamTarget) -> StreamJob:
+def start_country_ranking(lines: DataFrame, target: StreamTarget) -> StreamJob:
     """After each batch, publish all countries by cumulative revenue and print the first twenty.
 
     Orders are estimated, so the state is one row of fixed size per country.
     """
     totals = (
-        valid_sales(enrich(raw))
+        valid_sales(lines)
         .groupBy("country")
         .agg(measures.revenue(), approx_distinct("invoice_no").alias("orders"), measures.units())
     )
-    table = target.table(raw.sparkSession, "country_ranking", _RANKING_SCHEMA)
+    table = target.table(lines.sparkSession, "country_ranking", _RANKING_SCHEMA)
 
     def publish(countries: DataFrame, batch: int) -> None:
         ranking = table.replace(numbered(countries, [F.desc("revenue"), "country"]), batch)
@@ -44,10 +37,10 @@ def start_country_ranking(raw: DataFrame, target: StreamTarget) -> StreamJob:
     return StreamJob([target.each_batch(totals, "country_ranking", publish, "complete")], table.read)
 
 
-def start_country_totals(raw: DataFrame, target: StreamTarget) -> StreamJob:
+def start_country_totals(lines: DataFrame, target: StreamTarget) -> StreamJob:
     """Exact revenue, units and lines per country, in which every delivered row counts once."""
     totals = (
-        valid_sales(enrich(raw))
+        valid_sales(lines)
         .groupBy("country")
         .agg(measures.revenue(), measures.units(), measures.line_count())
     )
@@ -57,7 +50,7 @@ def start_country_totals(raw: DataFrame, target: StreamTarget) -> StreamJob:
 def start_kpis(feed: DataFrame, target: StreamTarget) -> StreamJob:
     """Publish the headline indicators after each batch. The three distinct counts are estimates."""
     distinct = {"orders": "invoice_no", "customers": "customer_id", "products": "stock_code"}
-    totals = only_for_sales(enrich(feed), *distinct.values(), "pence", "quantity").agg(
+    totals = only_for_sales(feed, *distinct.values(), "pence", "quantity").agg(
         measures.line_count("raw_lines"),
         F.count("invoice_no").alias("valid_lines"),
         measures.revenue(),
@@ -77,7 +70,7 @@ def start_hourly_revenue(
     A line is late by its own ``sent_at``. A watermark would depend on how the feed is batched, and
     would drop late lines without a trace.
     """
-    sales = valid_sales(enrich(feed))
+    sales = valid_sales(feed)
     on_time = _is_late(late_after_hours).eqNullSafe(False)
     totals = (
         sales.where(on_time)
@@ -110,7 +103,7 @@ def start_feed_health(
 ) -> StreamJob:
     """Per batch of the sender: deliveries, and how many lines are rejected, untimed or late."""
     deliveries = feed.select("file_no", F.lit(True).alias("is_delivery"))
-    lines = enrich(feed).select(
+    lines = feed.select(
         "line_id",
         "file_no",
         (~is_sale().eqNullSafe(True)).alias("rejected"),
