@@ -25,7 +25,8 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     """
     cells = _additive_cells(sales)
     counts = [f"{name}_{level}" for name in _COUNTED for level in _SUBTOTALS]
-    totals = cells.groupingSets([[*kept, "stock_code"] for kept in _SUBTOTALS.values()], *_DIMENSIONS).agg(
+    groupings = [[*kept, "stock_code"] for kept in _SUBTOTALS.values()]
+    totals = cells.groupingSets(groupings, *_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("subtotal"),
         measures.revenue(),
         measures.units(),

@@ -40,7 +40,8 @@ def rfm(sales: DataFrame) -> DataFrame:
 def rfm_scores(sales: DataFrame) -> DataFrame:
     """Score each measure from 1 to 5 by the share of customers who do strictly worse.
 
-    Only the values at which a score begins leave the cluster: at most five per measure.
+    The values at which each score begins, at most five per measure, are found in parallel. Scoring is
+    then a comparison with those constants, so the customers are never sorted in one task.
     """
     customers = rfm(sales).dropna(subset="recency_days")
     merits = {

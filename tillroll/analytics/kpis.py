@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.analytics.rollup import roll_up
+from tillroll.analytics.rollup import TALLIES, tally
 from tillroll.functions import measures
 from tillroll.functions.money import pounds, two_place_ratio
-from tillroll.operators.cleaning import only_for_sales
 
 # The eleven indicators in their published order, with the labels that the dashboard looks for.
 KPI_LABELS = {
@@ -27,21 +26,13 @@ KPI_LABELS = {
 
 
 def kpi_summary(lines: DataFrame) -> DataFrame:
-    """The eleven indicators in one row, from one scan of the enriched lines."""
-    return kpis_of_rollup(roll_up(lines, ["invoice_no", "customer_id", "country"], ["stock_code"]))
+    """The eleven indicators in one row, from one scan of the enriched lines. With none, all are 0."""
+    return _summarise(tally(lines, "invoice_no", "customer_id", "stock_code", "country"))
 
 
 def kpis_of_rollup(rollup: DataFrame) -> DataFrame:
-    """The eleven indicators from lines that are already rolled up. With no lines, all are 0."""
-    sums = ("raw_lines", "valid_lines", "cancelled_lines", "pence", "quantity")
-    totals = rollup.agg(
-        *(measures.total(F.when(~F.col("by_product"), F.col(name))).alias(name) for name in sums),
-        measures.orders(),
-        measures.customers(),
-        F.count_distinct("stock_code").alias("products"),
-        F.count_distinct("country").alias("countries"),
-    )
-    return _with_ratios(totals).select(*KPI_LABELS)
+    """The same row from rolled-up lines. These hold each line twice, so only the orders are summed."""
+    return _summarise(rollup.withColumns({n: F.when(~F.col("by_product"), F.col(n)) for n in TALLIES}))
 
 
 def kpi_rows(summary: DataFrame, labels: Mapping[str, str] = KPI_LABELS) -> DataFrame:
@@ -60,21 +51,10 @@ def kpi_rows(summary: DataFrame, labels: Mapping[str, str] = KPI_LABELS) -> Data
 def market_month_kpis(lines: DataFrame) -> DataFrame:
     """The indicators for each country and month that has any line, even if none is a sale."""
     cell = ["country", "year_month"]
-    per_order = (
-        only_for_sales(lines, "invoice_no", "customer_id", "pence", "quantity")
-        .groupBy(*cell, "invoice_no", "customer_id")
-        .agg(
-            measures.line_count("raw_lines"),
-            F.count_if("is_cancellation").alias("cancelled_lines"),
-            measures.pence(),
-            measures.units(),
-        )
-    )
-    totals = per_order.groupBy(*cell).agg(
-        *(F.sum(name).alias(name) for name in ("raw_lines", "cancelled_lines", "pence", "quantity")),
-        measures.orders(),
-        measures.customers(),
-    )
+    order = ["invoice_no", "customer_id"]
+    sums = measures.totals(*TALLIES)
+    per_order = tally(lines, *order).groupBy(*cell, *order).agg(*sums)
+    totals = per_order.groupBy(*cell).agg(*sums, measures.orders(), measures.customers())
     ratios = ("avg_order_value", "items_per_order", "cancellation_pct")
     return _with_ratios(totals).select(*cell, "raw_lines", "revenue", "orders", "customers", *ratios)
 
@@ -84,6 +64,17 @@ def cancellation_pct(cancelled_lines: Column, raw_lines: Column) -> Column:
     return two_place_ratio(cancelled_lines * 10_000, raw_lines)
 
 
+def _summarise(tallied: DataFrame) -> DataFrame:
+    totals = tallied.agg(
+        *measures.totals(*TALLIES),
+        measures.orders(),
+        measures.customers(),
+        F.count_distinct("stock_code").alias("products"),
+        F.count_distinct("country").alias("countries"),
+    )
+    return _with_ratios(totals).select(*KPI_LABELS)
+
+
 def _with_ratios(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {

@@ -1,35 +1,37 @@
 """One pass over the lines that condenses them for several reports at once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.operators.cleaning import add_calendar_columns, only_for_sales
 
-ORDER_KEYS = ("invoice_no", "customer_id", "country", "invoice_timestamp")
-PRODUCT_KEYS = ("stock_code", "description")
-
-
-def roll_up(
-    lines: DataFrame,
-    order_keys: Sequence[str] = ORDER_KEYS,
-    product_keys: Sequence[str] = PRODUCT_KEYS,
-) -> DataFrame:
-    """Sum enriched lines per order and, in rows marked ``by_product``, per product.
-
-    Lines that are no sales lose their keys and amounts, so they fold into one row that only counts.
-    """
-    keys = [*order_keys, *product_keys]
-    masked = only_for_sales(lines, *keys, "pence", "quantity")
-    return masked.groupingSets([list(order_keys), list(product_keys)], *keys).agg(
-        (F.grouping(order_keys[0]) == 1).alias("by_product"),
-        measures.line_count("raw_lines"),
-        F.count("quantity").alias("valid_lines"),
-        F.count_if("is_cancellation").alias("cancelled_lines"),
-        measures.pence(),
-        measures.units(),
+# What a tallied line contributes to any total.
+TALLIES = ("raw_lines", "valid_lines", "cancelled_lines", "pence", "quantity")
+
+_ORDER_KEYS = ["invoice_no", "customer_id", "country", "invoice_timestamp"]
+_PRODUCT_KEYS = ["stock_code", "description"]
+
+
+def tally(lines: DataFrame, *keys: str) -> DataFrame:
+    """Give enriched lines their tallies. Lines that are no sales lose ``keys`` and amounts."""
+    return only_for_sales(lines, *keys, "pence", "quantity").withColumns(
+        {
+            "raw_lines": F.lit(1),
+            "valid_lines": F.col("quantity").isNotNull().cast("int"),
+            "cancelled_lines": F.col("is_cancellation").cast("int"),
+        }
+    )
+
+
+def roll_up(lines: DataFrame) -> DataFrame:
+    """Sum the tallies of enriched lines per order and, in rows marked ``by_product``, per product."""
+    keys = [*_ORDER_KEYS, *_PRODUCT_KEYS]
+    by_product = (F.grouping("invoice_no") == 1).alias("by_product")
+    return (
+        tally(lines, *keys)
+        .groupingSets([_ORDER_KEYS, _PRODUCT_KEYS], *keys)
+        .agg(by_product, *measures.totals(*TALLIES))
     )
 
 

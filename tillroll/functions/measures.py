@@ -34,3 +34,8 @@ def pence() -> Column:
 def total(column: Column | str) -> Column:
     """A sum that is 0 where there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))
+
+
+def totals(*names: str) -> list[Column]:
+    """The sum of each column, under that column's name."""
+    return [total(name).alias(name) for name in names]

@@ -11,7 +11,7 @@ reach the threshold leave that task. Three things keep skew out:
   makes a giant basket cost its size and not its size squared.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import slice_of
@@ -88,7 +88,7 @@ def _count_with_large_baskets(
     return _add_up(hopeful.drop("unchecked").unionByName(confirmed), min_count)
 
 
-def _tiles(entries: DataFrame, tile_count) -> DataFrame:
+def _tiles(entries: DataFrame, tile_count: Column) -> DataFrame:
     return (
         entries.withColumn("tiles", tile_count)
         .groupBy("basket", "tiles", slice_of("item", F.col("tiles")).alias("tile"))

@@ -36,11 +36,13 @@ def similar_sets(
         .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
         .where(F.col("size") >= min_size)
     )
-    originals = materialize(sets.groupBy("size", "fingerprint").agg(F.min("id").alias("id")))
+    originals = materialize(
+        sets.groupBy("size", "fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    )
     rows, bands = band_layout(originals.count(), threshold, miss_rate)
-    buckets = _buckets(members.join(originals.drop("fingerprint"), "id"), rows, bands)
+    buckets = _buckets(members.join(originals.select("id", "size"), "id"), rows, bands)
     matches = _verified(_candidates(buckets, threshold, tile_size), members, threshold)
-    return _with_copies(matches, sets, originals)
+    return _with_copies(matches, sets, originals, tile_size)
 
 
 def band_layout(set_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -93,20 +95,25 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> Da
     )
 
 
-def _with_copies(matches: DataFrame, sets: DataFrame, originals: DataFrame) -> DataFrame:
-    """Extend matches between originals to their copies, which also match each other in full."""
-    copies = sets.join(originals.withColumnRenamed("id", "original"), ["size", "fingerprint"])
-    copies = copies.select("original", "id")
+def _with_copies(matches: DataFrame, sets: DataFrame, originals: DataFrame, tile_size: int) -> DataFrame:
+    """Extend matches between originals to their copies, which also match each other in full.
+
+    Every pair made here is a row of the result. Many copies are written out tile by tile in parallel.
+    """
+    tiles = (
+        sets.join(originals.withColumnRenamed("id", "original"), ["size", "fingerprint"])
+        .groupBy("original", slice_of("id", F.ceil(F.col("copies") / tile_size)))
+        .agg(F.collect_list("id"))
+    )
     itself = originals.select("id", "id", "size", F.lit(1.0))
     return (
         matches.union(itself)
-        .join(copies.toDF("set_a", "one"), "set_a")
-        .join(copies.toDF("set_b", "other"), "set_b")
+        .join(tiles.toDF("set_a", "tile_a", "ones"), "set_a")
+        .join(tiles.toDF("set_b", "tile_b", "others"), "set_b")
+        .repartition(shuffle_partitions(sets.sparkSession), "set_a", "tile_a", "set_b", "tile_b")
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
         .where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))
-        .select(
-            F.least("one", "other").alias("set_a"),
-            F.greatest("one", "other").alias("set_b"),
-            "shared",
-            "similarity",
-        )
+        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
+        .toDF("set_a", "set_b", "shared", "similarity")
     )
