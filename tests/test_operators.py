@@ -134,8 +134,8 @@ def test_pagerank_solves_its_equations(spark, edges_per_task):
     assert {row.node: row.neighbours for row in rows} == Counter(n for edge in edges for n in edge[:2])
 
 
-@pytest.mark.parametrize("tile_size", [256, 2])
-def test_similar_sets_are_verified_and_copies_included(spark, tile_size):
+@pytest.mark.parametrize("limits", [{}, {"tile_size": 2, "items_per_part": 7}])
+def test_similar_sets_are_verified_and_copies_included(spark, limits):
     sets = random_sets(6, 60, 18, [2, 6, 9, 12])
     sets += [sets[3]] * 3 + [sets[10]]
     expected = [
@@ -143,7 +143,7 @@ def test_similar_sets_are_verified_and_copies_included(spark, tile_size):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if min(len(a), len(b)) >= 5 and 2 * len(a & b) >= len(a | b)
     ]
-    found = similar_sets(members_of(spark, sets), 0.5, 5, miss_rate=1e-6, tile_size=tile_size)
+    found = similar_sets(members_of(spark, sets), 0.5, 5, miss_rate=1e-6, **limits)
     assert len(expected) > 100
     assert_same_rows(tuples(found), expected)
 

@@ -50,14 +50,11 @@ def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
 
 def price_history(sales: DataFrame) -> DataFrame:
     """Each product's price periods. A day's price is its most charged one, the higher on a tie."""
-    daily = (
-        timed(sales)
-        .groupBy("stock_code", "day", "unit_price")
-        .count()
-        .groupBy("stock_code", "day")
-        .agg(F.max(F.struct("count", "unit_price"))["unit_price"].alias("unit_price"))
-    )
+    charged = timed(sales).groupBy("stock_code", "day", "unit_price").count()
+    # All that follows is per product, and so shares one shuffle of these counts.
     product = Window.partitionBy("stock_code")
+    day_before = F.lag("day").over(product.orderBy("day", F.desc("count"), F.desc("unit_price")))
+    daily = charged.withColumn("leads_day", ~day_before.eqNullSafe(F.col("day"))).where("leads_day")
     changed = ~F.lag("unit_price").over(product.orderBy("day")).eqNullSafe(F.col("unit_price"))
     return (
         daily.withColumn("changed_on", F.when(changed, F.col("day")))

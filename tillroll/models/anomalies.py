@@ -60,20 +60,28 @@ def _order_traits(sales: DataFrame) -> DataFrame:
             F.max(off_price).alias("off_price"),
         )
     )
-    repeats = identified(items).groupBy("customer_id", "stock_code").count()
+    one_offs = (
+        identified(items)
+        .groupBy("customer_id", "stock_code")
+        .agg(F.count("*").alias("times"), F.min("invoice_no").alias("invoice_no"))
+        .where(F.col("times") == 1)
+        .groupBy(*_ORDER)
+        .agg(F.count("*").alias("one_offs"))
+    )
+    products = F.count("stock_code")
     time = F.min("ordered_at")
     return (
-        lookup(items, repeats, ["customer_id", "stock_code"], "left")
+        items.unionByName(one_offs, allowMissingColumns=True)
         .groupBy(*_ORDER)
         .agg(
             time.alias("ordered_at"),
             measures.revenue(),
             F.log1p(F.sum("pence") / 100).alias("value"),
-            F.log(F.count("*")).alias("breadth"),
+            F.log(products).alias("breadth"),
             F.log(F.max("quantity")).alias("bulk"),
             F.max("off_price").alias("price"),
             (F.hour(time) + F.minute(time) / 60).alias("timing"),
-            F.avg((F.col("count") == 1).cast("int")).alias("novelty"),
+            F.when(F.isnotnull("customer_id"), measures.total("one_offs") / products).alias("novelty"),
         )
     )
 

@@ -1,8 +1,8 @@
 """Pairs of sets with a high Jaccard similarity, found by MinHash and then verified exactly.
 
-Sets that agree on a whole band of minimum hashes become candidates (Broder, 1997). No set is ever
-gathered into one row, equal sets are searched for only once, and a crowded bucket is cut into tiles
-and never skipped.
+Sets that agree on a whole band of minimum hashes become candidates (Broder, 1997). A large set is
+signed in parts, equal sets are searched for only once, and a crowded bucket is cut into tiles and
+never skipped.
 """
 
 import math
@@ -14,8 +14,6 @@ from tillroll.operators.joins import lookup, slice_of
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
-_ITEMS_PER_TASK = 10_000
-
 
 def similar_sets(
     members: DataFrame,
@@ -23,6 +21,7 @@ def similar_sets(
     min_size: int = 1,
     miss_rate: float = 0.005,
     tile_size: int = 256,
+    items_per_part: int = 10_000,
 ) -> DataFrame:
     """Rows of ``set_a`` below ``set_b`` with their exact ``shared`` items and ``similarity``.
 
@@ -40,7 +39,7 @@ def similar_sets(
         sets.groupBy("size", "fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     rows, bands = band_layout(originals.count(), threshold, miss_rate)
-    buckets = _buckets(members.join(originals.select("id", "size"), "id"), rows, bands)
+    buckets = _buckets(members.join(originals.select("id", "size"), "id"), rows, bands, items_per_part)
     matches = _verified(_candidates(buckets, threshold, tile_size), members, threshold)
     return _with_copies(matches, sets, originals, tile_size)
 
@@ -53,18 +52,26 @@ def band_layout(set_count: int, threshold: float, miss_rate: float) -> tuple[int
     return rows, math.ceil(math.log(miss_rate) / math.log1p(-(threshold**rows)))
 
 
-def _buckets(members: DataFrame, rows: int, bands: int) -> DataFrame:
-    # With a set's items in few tasks, the minima are nearly final before they are shuffled.
-    part = slice_of("item", F.ceil(F.col("size") / _ITEMS_PER_TASK))
-    minima = (F.min(F.xxhash64("digest", "band", F.lit(row))) for row in range(rows))
-    return materialize(
-        members.repartition(shuffle_partitions(members.sparkSession), "id", part)
-        .withColumn("digest", F.xxhash64("item"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("id", "size", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .drop("band")
+def _buckets(members: DataFrame, rows: int, bands: int, items_per_part: int) -> DataFrame:
+    """One row per set and band. A small set is signed where it lies; a large one in several parts."""
+    parts = F.ceil(F.col("size") / items_per_part)
+    pieces = (
+        members.withColumn("part", slice_of("item", parts))
+        .repartition(shuffle_partitions(members.sparkSession), "id", "part")
+        .groupBy("id", "size", "part")
+        .agg(F.collect_list(F.xxhash64("item")).alias("digests"))
+    )
+    names = [f"minimum_{row}" for row in range(rows)]
+    minima = (
+        pieces.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("digest", F.explode("digests"))
+        .groupBy("id", "size", "part", "band")
+        .agg(*(F.min(F.xxhash64("digest", F.col("band") * rows + i)).alias(n) for i, n in enumerate(names)))
+        .drop("part")
     )
+    merged = minima.where(parts > 1).groupBy("id", "size", "band").agg(*map(F.min, names))
+    signed = minima.where(parts == 1).union(merged)
+    return materialize(signed.select("id", "size", F.xxhash64(*names).alias("bucket")))
 
 
 def _candidates(buckets: DataFrame, threshold: float, tile_size: int) -> DataFrame:
