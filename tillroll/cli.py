@@ -65,9 +65,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of CSV files and keep a live ranking of countries by revenue."""
-    target = StreamTarget(args.output or f"{args.checkpoint}/output", args.checkpoint, args.drain)
     raw = invoice_csv.watch_folder(spark, args.input, args.max_files)
-    totals.start_country_ranking(_enriched(raw, args), target).wait()
+    totals.start_country_ranking(_enriched(raw, args), _target(args)).wait()
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
@@ -124,13 +123,13 @@ def _refresh_monthly(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of CSV files and append their records to a raw table."""
     raw = invoice_csv.watch_folder(spark, args.input, args.max_files)
-    ingest.start_raw_ingest(raw, StreamTarget(args.output, args.checkpoint, args.drain)).wait()
+    ingest.start_raw_ingest(raw, _target(args)).wait()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs over a Parquet folder that receives the feed."""
     feed = _enriched(read_feed(spark, args.input, args.max_files), args)
-    target = StreamTarget(args.output, args.checkpoint, args.drain)
+    target = _target(args)
     if args.job in FEED_JOBS:
         job = FEED_JOBS[args.job](feed, target)
     else:
@@ -194,6 +193,7 @@ def build_parser() -> ArgumentParser:
     for each, default in ((stream, 1), (raw_ingest, 1), (follow, None)):
         each.add_argument("--max-files", type=_positive, default=default, help="files per batch")
         each.add_argument("--drain", action="store_true", help="stop once the input is worked off")
+        each.add_argument("--state-partitions", type=_positive, help="fixed by the first start")
     return parser
 
 
@@ -206,6 +206,11 @@ def _enriched(raw: DataFrame, args: Namespace) -> DataFrame:
     return enrich(raw, args.date_format, args.cancellation_prefix)
 
 
+def _target(args: Namespace) -> StreamTarget:
+    output = args.output or f"{args.checkpoint}/output"
+    return StreamTarget(output, args.checkpoint, args.drain, args.state_partitions)
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise ArgumentTypeError(f"{text} is not a positive whole number")

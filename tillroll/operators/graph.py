@@ -6,9 +6,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import measures
 from tillroll.operators.joins import slice_of
 from tillroll.scratch import materialize
-from tillroll.session import shuffle_partitions
+from tillroll.session import partitions_for, shuffle_width
 
 _STEPS_PER_CUT = 9
 
@@ -43,7 +44,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    edges_per_task: int = 100_000,
+    edges_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Rows of (``node``, ``neighbours``, ``score``) from edges (a, b, weight), each given once.
 
@@ -60,33 +61,41 @@ def pagerank(
         .withColumn("id", F.monotonically_increasing_id())
         .withColumn("slices", F.ceil(F.col("neighbours") / edges_per_task))
     )
-    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("slices") > 1)).first()
-    moves = (
-        arcs.join(nodes, "node")
-        .join(nodes.select("node", "id").toDF("other", "target"), "other")
-        .select("id", slice_of("target", F.col("slices")), "target", F.col("weight") / F.col("strength"))
-    )
-    # A weightless loop hands each node its own last scores, so a step reads them only once.
-    loops = nodes.select("id", F.lit(0), "id", F.lit(0.0))
+    node_count, arc_count, hubs = nodes.agg(
+        F.count("*"), measures.total("neighbours"), F.count_if(F.col("slices") > 1)
+    ).first()
     route = ["id", "slice"] if hubs else ["id"]
-    links = moves.union(loops).toDF("id", "slice", "target", "share")
-    links = links.repartition(shuffle_partitions(edges.sparkSession), *route).persist()
+    width = partitions_for(edges.sparkSession, arc_count, edges_per_task)
+    links = _links(arcs, nodes).repartition(width, *route).persist()
 
     # Scores are kept at a mean of 1 and scaled down at the end.
     scores = nodes.select("id", "slices", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
     try:
         # Spark relies on the partitioning of a cached table only once it is filled.
         links.count()
-        for steps in itertools.batched(range(_steps_needed(damping, tolerance)), _STEPS_PER_CUT):
-            for _ in steps:
-                scores = _pagerank_step(links, scores, route, damping)
-            scores = materialize(scores)
+        with shuffle_width(edges.sparkSession, width):
+            for steps in itertools.batched(range(_steps_needed(damping, tolerance)), _STEPS_PER_CUT):
+                for _ in steps:
+                    scores = _pagerank_step(links, scores, route, damping)
+                scores = materialize(scores)
     finally:
         links.unpersist()
     share = F.try_divide("score", F.lit(node_count))
     return nodes.join(scores, "id").select("node", "neighbours", share.alias("score"))
 
 
+def _links(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of (id, slice, target, share): which share of its score a node passes to which other."""
+    moves = (
+        arcs.join(nodes, "node")
+        .join(nodes.select("node", "id").toDF("other", "target"), "other")
+        .select("id", slice_of("target", F.col("slices")), "target", F.col("weight") / F.col("strength"))
+    )
+    # A weightless loop hands each node its own last scores, so a step reads them only once.
+    loops = nodes.select("id", F.lit(0), "id", F.lit(0.0))
+    return moves.union(loops).toDF("id", "slice", "target", "share")
+
+
 def _pagerank_step(links: DataFrame, scores: DataFrame, route: list[str], damping: float) -> DataFrame:
     if "slice" in route:
         scores = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import scratch
 from tillroll.operators.cleaning import enrich, valid_sales
+from tillroll.session import partitions_for
+from tillroll.sources import filesystem
 from tillroll.sources.tables import read_feed, read_table, table_path
 from tillroll.streaming.runner import StreamTarget
 
+_INPUT_BYTES_PER_STATE_PARTITION = 16 * 2**20
+
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
@@ -28,7 +32,9 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_feed(spark, table_path(data_dir, "feed_lines")))
 
 
-def one_off_target(spark: SparkSession) -> StreamTarget:
-    """Fresh scratch folders for a stream that ends once it has caught up."""
+def one_off_target(spark: SparkSession, data_dir: str, table: str = "feed_lines") -> StreamTarget:
+    """Fresh scratch folders for a stream that ends once it has read ``table``, with state sized to it."""
+    size = filesystem.total_bytes(spark, table_path(data_dir, table))
+    partitions = partitions_for(spark, size, _INPUT_BYTES_PER_STATE_PARTITION)
     folder = scratch.new_path(spark, "stream")
-    return StreamTarget(f"{folder}/output", f"{folder}/checkpoint", drain=True)
+    return StreamTarget(f"{folder}/output", f"{folder}/checkpoint", drain=True, state_partitions=partitions)

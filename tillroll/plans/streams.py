@@ -1,5 +1,7 @@
 """Queries that run a streaming job over the whole feed and return the table that it leaves."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import sql
@@ -7,11 +9,18 @@ from tillroll.plans.customers import SESSIONS_OF_SALES
 from tillroll.plans.inputs import feed_stream, lines, one_off_target
 from tillroll.plans.sql import DELIVERIES, ORDERS, REVENUE, UNIQUE_FEED, UNITS
 from tillroll.streaming import cancellations, customer_value, ingest, products, sessions, totals
+from tillroll.streaming.runner import StreamJob
+
+
+def _run(
+    start: Callable[..., StreamJob], spark: SparkSession, data_dir: str, *history: DataFrame
+) -> DataFrame:
+    return start(feed_stream(spark, data_dir), *history, one_off_target(spark, data_dir)).wait()
 
 
 def stream_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed cleaned with the batch rules and appended to a table."""
-    return ingest.start_valid_sales(feed_stream(spark, data_dir), one_off_target(spark)).wait()
+    return _run(ingest.start_valid_sales, spark, data_dir)
 
 
 STREAM_VALID_SALES_SQL = f"WITH {DELIVERIES} SELECT line_id, {sql.CLEAN_COLUMNS} FROM sales"
@@ -19,7 +28,7 @@ STREAM_VALID_SALES_SQL = f"WITH {DELIVERIES} SELECT line_id, {sql.CLEAN_COLUMNS}
 
 def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue, units and lines per country."""
-    return totals.start_country_totals(feed_stream(spark, data_dir), one_off_target(spark)).wait()
+    return _run(totals.start_country_totals, spark, data_dir)
 
 
 STREAM_COUNTRY_TOTALS_SQL = f"""
@@ -30,18 +39,17 @@ FROM sales GROUP BY country"""
 
 def stream_approx_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running estimate of orders per country, from the live ranking run over the feed."""
-    ranking = totals.start_country_ranking(feed_stream(spark, data_dir), one_off_target(spark))
-    return ranking.wait().select("country", "orders")
+    return _run(totals.start_country_ranking, spark, data_dir).select("country", "orders")
 
 
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline indicators, kept current as the feed arrives."""
-    return totals.start_kpis(feed_stream(spark, data_dir), one_off_target(spark)).wait()
+    return _run(totals.start_kpis, spark, data_dir)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live revenue per hour and country, without sales that were sent more than a day late."""
-    return totals.start_hourly_revenue(feed_stream(spark, data_dir), one_off_target(spark)).wait()
+    return _run(totals.start_hourly_revenue, spark, data_dir)
 
 
 STREAM_HOURLY_REVENUE_SQL = f"""
@@ -53,7 +61,7 @@ FROM sales WHERE sent_at <= ts + INTERVAL 24 HOURS GROUP BY ALL"""
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders assembled from a feed that splits them and delivers lines more than once."""
-    return totals.start_order_totals(feed_stream(spark, data_dir), one_off_target(spark)).wait()
+    return _run(totals.start_order_totals, spark, data_dir)
 
 
 STREAM_ORDER_TOTALS_SQL = f"""
@@ -65,7 +73,7 @@ FROM sales GROUP BY invoice_no"""
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries, rejected lines, unreadable dates and delay for each batch of the feed."""
-    return totals.start_feed_health(feed_stream(spark, data_dir), one_off_target(spark)).wait()
+    return _run(totals.start_feed_health, spark, data_dir)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -80,8 +88,7 @@ FROM lines GROUP BY file_no"""
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of every sliding seven-day window."""
-    feed = feed_stream(spark, data_dir)
-    return products.start_trending_products(feed, one_off_target(spark)).wait()
+    return _run(products.start_trending_products, spark, data_dir)
 
 
 STREAM_TRENDING_PRODUCTS_SQL = f"""
@@ -94,8 +101,7 @@ FROM windowed WHERE ts IS NOT NULL GROUP BY window_start, stock_code QUALIFY pos
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for live sales of unknown products or at implausible prices."""
-    feed, stored = feed_stream(spark, data_dir), lines(spark, data_dir)
-    return products.start_price_alerts(feed, stored, one_off_target(spark)).wait()
+    return _run(products.start_price_alerts, spark, data_dir, lines(spark, data_dir))
 
 
 STREAM_PRICE_ALERTS_SQL = f"""
@@ -109,8 +115,7 @@ FROM sales LEFT JOIN medians m USING (stock_code) WHERE alert IS NOT NULL"""
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's last purchase, frequency and monetary value, from history and feed."""
-    feed, stored = feed_stream(spark, data_dir), lines(spark, data_dir)
-    return customer_value.start_customer_rfm(feed, stored, one_off_target(spark)).wait()
+    return _run(customer_value.start_customer_rfm, spark, data_dir, lines(spark, data_dir))
 
 
 STREAM_CUSTOMER_RFM_SQL = f"""
@@ -121,7 +126,7 @@ FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sessions: runs of sales with no pause longer than 30 minutes."""
-    return sessions.start_order_sessions(feed_stream(spark, data_dir), one_off_target(spark)).wait()
+    return _run(sessions.start_order_sessions, spark, data_dir)
 
 
 STREAM_ORDER_SESSIONS_SQL = f"WITH {UNIQUE_FEED}, {SESSIONS_OF_SALES}"
@@ -129,8 +134,7 @@ STREAM_ORDER_SESSIONS_SQL = f"WITH {UNIQUE_FEED}, {SESSIONS_OF_SALES}"
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations in the feed that reverse a sale of the week before them."""
-    feed = feed_stream(spark, data_dir)
-    return cancellations.start_quick_cancellations(feed, one_off_target(spark)).wait()
+    return _run(cancellations.start_quick_cancellations, spark, data_dir)
 
 
 STREAM_QUICK_CANCELLATIONS_SQL = f"""

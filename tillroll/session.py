@@ -1,11 +1,15 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Only for sessions that this library starts itself.
 _AT_START = {
     # Recording the Python call site of every column expression dominates the planning time.
@@ -57,7 +61,24 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps that multiply their input and must not be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def partitions_for(spark: SparkSession, size: int, per_task: int) -> int:
+    """Enough partitions for ``size`` and for every core, but no more than the session's width."""
+    needed = max(math.ceil(size / per_task), spark.sparkContext.defaultParallelism)
+    return min(needed, shuffle_partitions(spark))
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Plan with that many partitions where adaptive execution cannot merge them: state and loops."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll import scratch
 from tillroll.schema import Schema
+from tillroll.session import shuffle_width
 from tillroll.sources import filesystem
 from tillroll.sources.versioned import VersionedTable
 
@@ -42,17 +43,19 @@ class StreamTarget:
     """Where a job keeps its tables and its progress. The two folders belong together.
 
     A job started again with the same target continues where it stopped; a new target starts from
-    zero. With ``drain`` the job ends once it has worked off the input that is there.
+    zero. With ``drain`` the job ends once it has worked off the input that is there. The first
+    start fixes ``state_partitions`` for good; by default it is the session's shuffle width.
     """
 
     output: str
     checkpoint: str
     drain: bool = False
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame, name: str) -> StreamJob:
         """Add each row of a stream to a table, exactly once."""
         path = f"{self.output}/{name}"
-        query = self._writer(rows, name, "append").start(path, "parquet")
+        query = self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), name)
         return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
     def upsert(self, totals: DataFrame, name: str, keys: Sequence[str]) -> StreamJob:
@@ -78,12 +81,14 @@ class StreamTarget:
             with scratch.short_lived(rows.sparkSession):
                 action(batch, number)
 
-        return self._writer(rows, name, mode).foreachBatch(run).start()
+        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(run), name)
 
-    def _writer(self, rows: DataFrame, name: str, mode: str) -> DataStreamWriter:
-        spark, table, progress = rows.sparkSession, f"{self.output}/{name}", f"{self.checkpoint}/{name}"
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        table, progress = f"{self.output}/{name}", f"{self.checkpoint}/{name}"
         # Batches would be numbered from zero again and be mixed up with those already stored.
         if filesystem.entries(spark, table, 1) and not filesystem.exists(spark, progress):
             raise FileExistsError(f"{table} belongs to another checkpoint; choose a new output too.")
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress)
-        return writer.trigger(availableNow=True) if self.drain else writer
+        if self.drain:
+            writer = writer.trigger(availableNow=True)
+        with shuffle_width(spark, self.state_partitions):
+            return writer.start(checkpointLocation=progress)
