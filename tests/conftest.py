@@ -1,4 +1,5 @@
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from tillroll.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Collected timestamps are shown in the zone of the Python process.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     session = build_session(
         "tillroll-tests",
         {

@@ -51,8 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "follow" and args.job in FEED_JOBS_WITH_HISTORY and not args.history:
         parser.error(f"{args.job} needs --history")
+    spark = build_session(f"tillroll {args.command}")
+    spark.sparkContext.setLogLevel(args.log_level)
     try:
-        args.run(build_session(f"tillroll {args.command}"), args)
+        args.run(spark, args)
     except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
 
@@ -157,6 +159,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         for flag in required:
             added.add_argument(flag, required=True, metavar="PATH")
+        added.add_argument("--log-level", default="ERROR", help="Spark's; default: %(default)s")
         return added
 
     report = command("report", _report, "--input", "--output")
