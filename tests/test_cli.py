@@ -26,6 +26,7 @@ def test_the_stages_can_be_run_one_by_one(run):
     assert "Stored in" in run("land --input {out}/csv --format multi-line-csv --output {out}/raw")
     assert "Lignes brutes" in run("report --input {out}/raw --format parquet --output {out}/r --top 3")
     assert "prodRev" in run("charts --reports {out}/r")
+    assert "prodRev" in run("charts --reports {out}/fresh --input {out}/raw --format parquet --top 3")
 
 
 def test_report_reads_csv_in_other_conventions(run, tmp_path):
@@ -47,6 +48,7 @@ def test_the_watched_folder_is_ranked_and_ingested(spark, run, tmp_path):
     ("command", "printed"),
     [
         ("run-all --input {data}/workbook_rows.parquet", "avg_order_value"),
+        ("tables --input {data}/invoice_lines.parquet --format parquet --only orders", "orders: "),
         ("quarantine --input {data}/export_lines.parquet", "too_few_fields"),
         ("load-drops --input {data}/drop_files.parquet", "duplicate"),
         (f"merge-feed {FEED_AND_HISTORY}", ""),

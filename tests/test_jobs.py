@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import HEADER
 from tests.support import assert_matches_sql, assert_same_rows, frame, line, tuples
-from tillroll.jobs import dashboard, landing, quarantine, reporting, workbook
+from tillroll.jobs import dashboard, derived_tables, landing, quarantine, reporting, workbook
 from tillroll.jobs.drop_folder import DropFolderArchive
 from tillroll.jobs.feed_merge import InvoiceStore
 from tillroll.jobs.monthly_refresh import MonthlySales
@@ -75,7 +75,18 @@ def test_landing_refuses_to_lose_data(spark, tmp_path):
         landing.land_dataset(spark, f"{tmp_path}/missing.csv", str(tmp_path))
     with pytest.raises(ValueError, match="would overwrite the source"):
         landing.land_dataset(spark, str(source), str(tmp_path))
-    assert source.exists()
+    (tmp_path / "home" / "letters").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="holds letters"):
+        landing.land_dataset(spark, str(source), f"{tmp_path}/home")
+    assert source.exists() and (tmp_path / "home" / "letters").exists()
+
+
+@pytest.mark.parametrize("name", derived_tables.BUILDERS)
+def test_a_derived_table_replaces_the_earlier_one(spark, tmp_path, name):
+    rows = [line(), line(invoice_no="2", stock_code="B", customer_id=2, country="Peru")]
+    for count in (2, 1):
+        derived_tables.rebuild_table(enrich(frame(spark, rows[:count])), str(tmp_path), name)
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == count
 
 
 def test_the_batch_job_writes_nine_files_and_empties_them_on_a_rerun(spark, tmp_path, capsys):

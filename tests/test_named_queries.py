@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import AT_SCALE, assert_matches_sql, plan_of, settings
+from tests.support import AT_SCALE, assert_matches_sql, plan_of
 from tillroll.plans.catalog import named_queries
+from tillroll.session import overridden
 
 QUERIES = named_queries()
 # Each folder with the settings that it is read under, so that both kinds of join are covered.
@@ -34,7 +35,7 @@ def run(spark, monkeypatch):
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
 def test_query_matches_its_sql(spark, run, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    with settings(spark, TABLES[tables]):
+    with overridden(spark, TABLES[tables]):
         assert_matches_sql(run(name, data_dir), data_dir, QUERIES[name].sql)
 
 

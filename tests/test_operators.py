@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.accuracy import exact_pagerank
-from tests.support import AT_SCALE, assert_same_rows, frame, settings, tuples
+from tests.support import AT_SCALE, assert_same_rows, frame, tuples
 from tillroll.operators.asof import latest_before
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.graph import connected_components, pagerank
@@ -16,6 +16,7 @@ from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.joins import LookupTable
 from tillroll.operators.ranking import with_running_total
 from tillroll.operators.similarity import band_layout, similar_sets
+from tillroll.session import overridden
 
 
 def members_of(spark, sets: list[set]):
@@ -31,7 +32,7 @@ def random_sets(seed: int, count: int, items: int, sizes: list[int]) -> list[set
 
 def test_running_total_carries_over_ranges(spark):
     rows = [(n, n * n % 7) for n in range(500)]
-    with settings(spark, AT_SCALE):
+    with overridden(spark, AT_SCALE):
         table = frame(spark, rows, "id int, value bigint")
         result = tuples(with_running_total(table, [F.desc("value"), "id"], "value"))
     rows.sort(key=lambda row: (-row[1], row[0]))
@@ -45,7 +46,7 @@ def test_a_lookup_spreads_floods_of_equal_rows_and_keeps_them_all(spark, how):
     key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number % 1_000).cast("int").alias("key")
     rows = spark.range(0, 90_000, 1, 16).select(key)
     table = spark.range(500).select(number.alias("key"), (number * 2).alias("value"))
-    with settings(spark, AT_SCALE | {"spark.sql.shuffle.partitions": "64"}):
+    with overridden(spark, AT_SCALE | {"spark.sql.shuffle.partitions": "64"}):
         joined = LookupTable(table, rows_per_task=1_000).join(rows, "key", how)
         busiest_task = max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect())
         assert Counter(tuples(joined)) == Counter(tuples(rows.join(table, "key", how)))

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import plan_of
 from tillroll.plans import products, reports
 from tillroll.plans.catalog import named_queries
+from tillroll.session import overridden
 
 
 @pytest.mark.parametrize("name", ["top_products_revenue", "top_customers", "customer_rfm", "country_revenue"])
@@ -23,7 +24,7 @@ def test_one_scan_that_skips_the_descriptions(spark, sample_dir, name):
 
 
 def test_the_sales_filter_reaches_the_scan(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(reports.hourly_revenue(spark, sample_dir))
     assert "GreaterThan(quantity,0)" in plan and "GreaterThan(unit_price,0.0)" in plan
 

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import frame, line, sales_of, settings, tuples
+from tests.support import frame, line, sales_of, tuples
 from tillroll.analytics import kpis, reports
 from tillroll.operators.cleaning import cancellations, enrich, valid_sales
 from tillroll.plans import inputs
+from tillroll.session import overridden
 
 # Three sales in two orders, then a cancellation, a free item and a negative quantity.
 SHOP_DAYS = [
@@ -135,5 +136,5 @@ def test_partitioning_changes_no_digit(spark, sample_dir):
 
 def test_the_time_zone_of_the_session_does_not_matter(spark, awkward_dir):
     expected = tuples(inputs.sales(spark, awkward_dir).select("invoice_timestamp", "hour"))
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         assert tuples(inputs.sales(spark, awkward_dir).select("invoice_timestamp", "hour")) == expected

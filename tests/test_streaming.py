@@ -13,12 +13,12 @@ from tests.support import (
     assert_same_rows,
     line,
     run_sql,
-    settings,
     tuples,
 )
 from tillroll.analytics.kpis import kpi_summary
 from tillroll.operators.cleaning import enrich
 from tillroll.plans import inputs, sql, streams
+from tillroll.session import overridden
 from tillroll.sources.invoice_csv import watch_folder
 from tillroll.sources.tables import SCHEMAS, read_feed
 from tillroll.sources.versioned import VersionedTable
@@ -50,7 +50,7 @@ FINAL_RANKING = [(1, "United Kingdom", 35.64, 1, 12), (2, "France", 3.70, 1, 2)]
 
 @pytest.fixture(autouse=True)
 def few_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 

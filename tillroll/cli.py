@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics.reports import DEFAULT_TOP
-from tillroll.jobs import dashboard, landing, reporting, workbook
+from tillroll.jobs import dashboard, derived_tables, landing, reporting, workbook
 from tillroll.jobs.drop_folder import DropFolderArchive
 from tillroll.jobs.feed_merge import InvoiceStore
 from tillroll.jobs.monthly_refresh import MonthlySales
@@ -61,8 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Clean the lines, then write and print the KPIs and the eight standard reports."""
-    raw = read_raw_lines(spark, args.input, args.format)
-    reporting.run_reports(_enriched(raw, args), args.output, args.top)
+    reporting.run_reports(_lines(spark, args), args.output, args.top)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -88,8 +87,19 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 
 def _charts(spark: SparkSession, args: Namespace) -> None:
-    """Shape the dashboard's six series from the reports saved in a folder."""
-    dashboard.publish_series(spark, args.reports, args.home_market).show(truncate=False)
+    """Shape the dashboard's six series from the saved reports; --input rebuilds those first."""
+    if args.input:
+        series = dashboard.refresh_dashboard(_lines(spark, args), args.reports, args.top, args.home_market)
+    else:
+        series = dashboard.publish_series(spark, args.reports, args.home_market)
+    series.show(truncate=False)
+
+
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the tables of orders, products, customers and market summaries."""
+    for name in args.only:
+        table = derived_tables.rebuild_table(_lines(spark, args), args.output, name)
+        print(f"{name}: {table.count():,} rows")
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -168,6 +178,7 @@ def build_parser() -> ArgumentParser:
     command("convert", _convert, "--input", "--output")
     land = command("land", _land, "--input", "--output")
     charts = command("charts", _charts, "--reports")
+    tables = command("tables", _tables, "--input", "--output")
     command("quarantine", _quarantine, "--input", "--output")
     command("load-drops", _load_drops, "--input", "--output")
     merge = command("merge-feed", _merge_feed, "--input", "--output")
@@ -180,14 +191,17 @@ def build_parser() -> ArgumentParser:
     land.add_argument("--store-as", choices=["parquet", "csv"], default="parquet")
     land.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
     charts.add_argument("--home-market", default=HOME_MARKET, help="default: %(default)s")
+    charts.add_argument("--input", metavar="PATH")
+    table_names = list(derived_tables.BUILDERS)
+    tables.add_argument("--only", nargs="+", choices=table_names, default=table_names)
     follow.add_argument("job", choices=[*FEED_JOBS, *FEED_JOBS_WITH_HISTORY])
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    for each in (report, run_all):
+    for each in (report, run_all, charts):
         each.add_argument("--top", type=_positive, default=DEFAULT_TOP, help="length of the rankings")
-    for each in (report, stream, follow):
+    for each in (report, charts, tables, stream, follow):
         each.add_argument("--date-format", default=DATE_FORMAT, help="default: %(default)s")
         each.add_argument("--cancellation-prefix", default=CANCELLATION_PREFIX, help="default: %(default)s")
-    for each in (report, land):
+    for each in (report, land, charts, tables):
         each.add_argument("--format", choices=FORMATS, default="csv", help="form of the input")
     for each in (merge, monthly, follow):
         each.add_argument("--history", metavar="PATH", help="Parquet table of the stored lines")
@@ -205,6 +219,10 @@ def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_as(spark, path, name)
 
 
+def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _enriched(read_raw_lines(spark, args.input, args.format), args)
+
+
 def _enriched(raw: DataFrame, args: Namespace) -> DataFrame:
     return enrich(raw, args.date_format, args.cancellation_prefix)
 

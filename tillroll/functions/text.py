@@ -15,7 +15,8 @@ def parse_number(text: Column, kind: str) -> Column:
     if kind != "double":
         return F.when(text.rlike(_INTEGER), text).try_cast(kind)
     number = F.when(text.rlike(_DECIMAL), text).try_cast(kind)
-    return F.when(F.abs(number) < float("inf"), number)
+    # Only an overflow to infinity makes this NaN. Unlike a condition, it parses the text just once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def plain_number(number: Column) -> Column:

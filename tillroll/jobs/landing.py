@@ -29,8 +29,7 @@ def land_dataset(
     As Parquet, the text is parsed once and later jobs read only the columns they need.
     """
     raw = read_raw_lines(spark, source, source_format)
-    if filesystem.contains(spark, target, source):
-        raise ValueError(f"Landing in {target} would overwrite the source {source}")
+    _check_replaceable(spark, source, target)
     if store_as == "parquet":
         stored = replace_table(raw, target, partition_by)
     elif partition_by:
@@ -55,3 +54,12 @@ def control_totals(stored: DataFrame) -> DataFrame:
         sum(measures.total(F.octet_length(name)) for name in texts).alias("text_bytes"),
         measures.units(),
     )
+
+
+def _check_replaceable(spark: SparkSession, source: str, target: str) -> None:
+    """Only an older copy may be replaced, so a mistyped target cannot cost other data."""
+    if filesystem.contains(spark, target, source):
+        raise ValueError(f"Landing in {target} would overwrite the source {source}")
+    for entry in filesystem.entries(spark, target, _LISTED_FILES):
+        if not (entry.name.startswith("part-") or "=" in entry.name):
+            raise FileExistsError(f"{target} holds {entry.name}, so it is no landed dataset")

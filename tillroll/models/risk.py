@@ -10,7 +10,7 @@ from tillroll.models import regression
 from tillroll.operators.asof import latest_before
 from tillroll.operators.cleaning import cancellations, identified, timed, valid_sales
 from tillroll.operators.joins import lookup, slice_of
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, materialize_together
 
 _ORDERED = ["invoice_no", *PURCHASE_KEYS]
 _FOLDS = 5
@@ -31,11 +31,11 @@ def cancellation_risk(
     lines = with_second(identified(timed(lines)))
     is_example = F.col("second") + within_hours * 3600 < start
     is_scored = F.timestamp_seconds("second").cast("date").between(cutoff, last_day)
-    purchases = _with_outcome(
-        materialize(_purchases(valid_sales(lines), start).where(is_example | is_scored)),
-        materialize(cancellations(lines).select(*PURCHASE_KEYS, "second").distinct()),
-        within_hours * 3600,
+    purchases, reversals = materialize_together(
+        _purchases(valid_sales(lines), start).where(is_example | is_scored),
+        cancellations(lines).select(*PURCHASE_KEYS, "second").distinct(),
     )
+    purchases = _with_outcome(purchases, reversals, within_hours * 3600)
     fold = F.when(is_example, slice_of("invoice_no", F.lit(_FOLDS))).otherwise(_FOLDS)
     purchases = materialize(purchases.withColumns({"is_example": is_example, "fold": fold}))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import slice_of
 from tillroll.operators.ranking import top_per_group
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, materialize_together
 from tillroll.session import shuffle_partitions
 
 
@@ -29,16 +29,16 @@ def frequent_pairs(
     ``item_a`` below ``item_b``, ``together``, and each item's own ``baskets_a`` and ``baskets_b``.
     """
     members = members.toDF("basket", "name")
-    items = materialize(
+    frequent = (
         members.groupBy("name")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_count)
         .withColumn("item", F.monotonically_increasing_id())
     )
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    items, large = materialize_together(frequent, sizes.where(F.col("size") > tile_size))
     shards = F.ceil(F.col("baskets") / baskets_per_shard).alias("shards")
     entries = members.join(items, "name").select("basket", "item", shards)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > tile_size))
     if large.isEmpty():
         counts = _count_partners(_stripes_within(_tiles(entries, F.lit(1))), min_count)
     else:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures
 from tillroll.operators.joins import slice_of
 from tillroll.scratch import materialize
-from tillroll.session import partitions_for, shuffle_width
+from tillroll.session import SHUFFLE_PARTITIONS, overridden, partitions_for
 
-_STEPS_PER_CUT = 9
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+# How many steps of PageRank make one job, after which the lineage is cut.
+_STEPS_PER_CUT = 11
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,13 +73,15 @@ def pagerank(
 
     # Scores are kept at a mean of 1 and scaled down at the end.
     scores = nodes.select("id", "slices", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
+    step = _pagerank_step(links, route, damping)
     try:
         # Spark relies on the partitioning of a cached table only once it is filled.
         links.count()
-        with shuffle_width(edges.sparkSession, width):
+        # The scores must keep the partitioning of the links, so there is nothing to adapt.
+        with overridden(edges.sparkSession, {SHUFFLE_PARTITIONS: width, _ADAPTIVE: "false"}):
             for steps in itertools.batched(range(_steps_needed(damping, tolerance)), _STEPS_PER_CUT):
                 for _ in steps:
-                    scores = _pagerank_step(links, scores, route, damping)
+                    scores = step(scores)
                 scores = materialize(scores)
     finally:
         links.unpersist()
@@ -96,19 +101,21 @@ def _links(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     return moves.union(loops).toDF("id", "slice", "target", "share")
 
 
-def _pagerank_step(links: DataFrame, scores: DataFrame, route: list[str], damping: float) -> DataFrame:
-    if "slice" in route:
-        scores = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+def _pagerank_step(links: DataFrame, route: list[str], damping: float) -> Callable[[DataFrame], DataFrame]:
+    """One step: pass the scores along the links, then overshoot, away from the scores before last."""
     is_loop = F.col("share") == 0
     own = {name: F.max(F.when(is_loop, F.col(name))) for name in ("slices", "score", "before")}
-    plain = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))
+    passed = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))
     stride = 2 / (1 + math.sqrt(1 - damping**2))
-    return (
-        links.join(scores.hint("shuffle_hash"), route)
-        .groupBy("target")
-        .agg(own["slices"], own["before"] + stride * (plain - own["before"]), own["score"])
-        .toDF("id", "slices", "score", "before")
-    )
+    updates = own["slices"], own["before"] + stride * (passed - own["before"]), own["score"]
+
+    def step(scores: DataFrame) -> DataFrame:
+        columns = scores.columns
+        if "slice" in route:
+            scores = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        return links.join(scores.hint("shuffle_hash"), route).groupBy("target").agg(*updates).toDF(*columns)
+
+    return step
 
 
 def _simple(edges: DataFrame) -> DataFrame:

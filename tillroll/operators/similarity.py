@@ -21,7 +21,7 @@ def similar_sets(
     min_size: int = 1,
     miss_rate: float = 0.005,
     tile_size: int = 256,
-    items_per_part: int = 10_000,
+    items_per_part: int = 4_096,
 ) -> DataFrame:
     """Rows of ``set_a`` below ``set_b`` with their exact ``shared`` items and ``similarity``.
 

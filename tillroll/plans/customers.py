@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import cancellations, customers, sessions
+from tillroll.jobs.derived_tables import rebuild_table
 from tillroll.plans import inputs
 from tillroll.plans.sql import CUSTOMERS, HISTORY, ORDERS, REVENUE
 from tillroll.scratch import new_path
-from tillroll.sources.tables import replace_table
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each buyer's current country, history, favourite code and cancellations."""
-    profiles = customers.customer_profile(inputs.lines(spark, data_dir))
-    return replace_table(profiles, new_path(spark, "customers"))
+    return rebuild_table(inputs.lines(spark, data_dir), new_path(spark, "tables"), "customers")
 
 
 CUSTOMER_PROFILE_SQL = f"""

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import estimates, orders
+from tillroll.jobs.derived_tables import rebuild_table
 from tillroll.plans import inputs
 from tillroll.scratch import new_path
-from tillroll.sources.tables import replace_table
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders, customers and products for any month or market, from stored summaries."""
-    summaries = estimates.market_summaries(inputs.sales(spark, data_dir))
-    return estimates.distinct_rollup(replace_table(summaries, new_path(spark, "summaries")))
+    summaries = rebuild_table(inputs.lines(spark, data_dir), new_path(spark, "tables"), "market_summaries")
+    return estimates.distinct_rollup(summaries)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

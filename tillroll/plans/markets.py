@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import cube, kpis, orders, trends
+from tillroll.analytics import cube, kpis, trends
+from tillroll.jobs.derived_tables import rebuild_table
 from tillroll.plans import inputs, sql
 from tillroll.plans.sql import CUSTOMERS, HISTORY, ORDERS, REVENUE, UNITS
 from tillroll.scratch import new_path
-from tillroll.sources.tables import replace_table
 
 
 def order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one row per order, with its totals and a flag for contradictory lines."""
-    return replace_table(orders.order_table(inputs.sales(spark, data_dir)), new_path(spark, "orders"))
+    return rebuild_table(inputs.lines(spark, data_dir), new_path(spark, "tables"), "orders")
 
 
 ORDER_TABLE_SQL = f"""

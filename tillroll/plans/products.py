@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import cancellations, prices, products
+from tillroll.jobs.derived_tables import rebuild_table
 from tillroll.plans import inputs, sql
 from tillroll.plans.sql import HISTORY, REVENUE
 from tillroll.scratch import new_path
-from tillroll.sources.tables import replace_table
 
 # Given links(a, b) in both directions and totals(stock_code, amount): each code's group.
 LINKED_GROUPS = """
@@ -22,8 +22,7 @@ linked_groups AS (
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one agreed label and a typical price per code."""
-    catalog = products.product_catalog(inputs.sales(spark, data_dir))
-    return replace_table(catalog, new_path(spark, "catalog"))
+    return rebuild_table(inputs.lines(spark, data_dir), new_path(spark, "tables"), "products")
 
 
 PRODUCT_CATALOG_SQL = f"""

@@ -9,9 +9,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import run_together
 from tillroll.sources import filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -32,6 +34,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, new_path(rows.sparkSession, "table"))
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize tables that do not depend on each other, side by side."""
+    spark = tables[0].sparkSession
+    return run_together(spark, [partial(_store, rows, new_path(spark, "table")) for rows in tables])
+
+
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     """A materialized table and the bytes that it takes up."""
     path = new_path(rows.sparkSession, "table")

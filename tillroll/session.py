@@ -1,14 +1,14 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Only for sessions that this library starts itself.
 _AT_START = {
@@ -61,7 +61,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps that multiply their input and must not be coalesced."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def partitions_for(spark: SparkSession, size: int, per_task: int) -> int:
@@ -71,14 +71,16 @@ def partitions_for(spark: SparkSession, size: int, per_task: int) -> int:
 
 
 @contextmanager
-def shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Plan with that many partitions where adaptive execution cannot merge them: state and loops."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    usual = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        for key, value in usual.items():
+            spark.conf.set(key, value)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

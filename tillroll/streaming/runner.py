@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll import scratch
 from tillroll.schema import Schema
-from tillroll.session import shuffle_width
+from tillroll.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from tillroll.sources import filesystem
 from tillroll.sources.versioned import VersionedTable
 
@@ -90,5 +90,5 @@ class StreamTarget:
             raise FileExistsError(f"{table} belongs to another checkpoint; choose a new output too.")
         if self.drain:
             writer = writer.trigger(availableNow=True)
-        with shuffle_width(spark, self.state_partitions):
+        with overridden(spark, {SHUFFLE_PARTITIONS: self.state_partitions or shuffle_partitions(spark)}):
             return writer.start(checkpointLocation=progress)
