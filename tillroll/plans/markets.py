@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import cube, kpis, trends
 from tillroll.jobs.derived_tables import rebuild_table
 from tillroll.plans import inputs, sql
-from tillroll.plans.sql import CUSTOMERS, HISTORY, ORDERS, REVENUE, UNITS
+from tillroll.plans.sql import CUSTOMERS, HISTORY, ORDERS, PENCE, REVENUE, UNITS
 from tillroll.scratch import new_path
 
 
@@ -61,11 +61,11 @@ calendar AS (
   SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date
   FROM sales),
 daily AS (
-  SELECT sale_date, coalesce(sum(amount), 0) AS amount, {ORDERS} AS orders
+  SELECT sale_date, {PENCE} AS pence, {ORDERS} AS orders
   FROM calendar LEFT JOIN sales USING (sale_date) GROUP BY sale_date)
-SELECT sale_date, amount::DOUBLE AS revenue, orders,
-  avg(amount::DOUBLE) OVER (ORDER BY sale_date ROWS 6 PRECEDING) AS average_7d,
-  (sum(amount) OVER (PARTITION BY year(sale_date) ORDER BY sale_date))::DOUBLE AS year_to_date
+SELECT sale_date, pence / 100 AS revenue, orders,
+  avg(pence::DOUBLE) OVER (ORDER BY sale_date ROWS 6 PRECEDING) / 100 AS average_7d,
+  sum(pence) OVER (PARTITION BY year(sale_date) ORDER BY sale_date) / 100 AS year_to_date
 FROM daily"""
 
 
@@ -77,11 +77,11 @@ def country_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTRY_GROWTH_SQL = f"""
 WITH {HISTORY},
 monthly AS (
-  SELECT country, year_month, year(ts) * 12 + month(ts) AS n, {REVENUE} AS revenue
+  SELECT country, year_month, year(ts) * 12 + month(ts) AS n, {PENCE} AS pence
   FROM sales WHERE ts IS NOT NULL GROUP BY ALL)
-SELECT m.country, m.year_month, m.revenue,
-  m.revenue / nullif(sum(m.revenue) OVER (PARTITION BY m.n), 0) AS month_share,
-  m.revenue / nullif(a.revenue, 0) AS month_ratio, m.revenue / nullif(b.revenue, 0) AS year_ratio
+SELECT m.country, m.year_month, m.pence / 100 AS revenue,
+  m.pence / nullif(sum(m.pence) OVER (PARTITION BY m.n), 0) AS month_share,
+  m.pence / nullif(a.pence, 0) AS month_ratio, m.pence / nullif(b.pence, 0) AS year_ratio
 FROM monthly m
 LEFT JOIN monthly a ON a.country IS NOT DISTINCT FROM m.country AND a.n = m.n - 1
 LEFT JOIN monthly b ON b.country IS NOT DISTINCT FROM m.country AND b.n = m.n - 12"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import cancellations, prices, products
 from tillroll.jobs.derived_tables import rebuild_table
 from tillroll.plans import inputs, sql
-from tillroll.plans.sql import HISTORY, REVENUE
+from tillroll.plans.sql import HISTORY, PENCE, REVENUE
 from tillroll.scratch import new_path
 
 # Given links(a, b) in both directions and totals(stock_code, amount): each code's group.
@@ -47,7 +47,7 @@ WITH {HISTORY}
 SELECT country,
   {sql.position("sum(amount) DESC, stock_code, description NULLS FIRST", "PARTITION BY country")},
   stock_code, description, {REVENUE} AS revenue,
-  revenue / nullif(sum(sum(amount)) OVER (PARTITION BY country), 0)::DOUBLE AS country_share
+  {PENCE} / nullif(sum({PENCE}) OVER (PARTITION BY country), 0) AS country_share
 FROM sales GROUP BY country, stock_code, description QUALIFY position <= 10"""
 
 
@@ -64,7 +64,7 @@ ranked AS (
   FROM (SELECT stock_code, sum(amount) AS amount FROM sales GROUP BY ALL)
   WINDOW best_first AS (ORDER BY amount DESC, stock_code))
 SELECT stock_code, amount::DOUBLE AS revenue, position,
-  so_far::DOUBLE / nullif(whole, 0)::DOUBLE AS cumulative_share,
+  (so_far * 100)::BIGINT / nullif(whole * 100, 0)::BIGINT AS cumulative_share,
   CASE WHEN so_far - amount < whole * 0.8 THEN 'A' WHEN so_far - amount < whole * 0.95 THEN 'B'
        ELSE 'C' END AS abc_class
 FROM ranked"""

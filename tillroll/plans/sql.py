@@ -8,6 +8,7 @@ CLEAN_COLUMNS = (
     "customer_id, country, amount::DOUBLE AS total_price"
 )
 REVENUE = "coalesce(sum(amount), 0)::DOUBLE"
+PENCE = "coalesce(sum(amount) * 100, 0)::BIGINT"
 UNITS = "coalesce(sum(quantity), 0)::BIGINT"
 ORDERS = "count(DISTINCT invoice_no)"
 CUSTOMERS = "count(DISTINCT customer_id)"
