@@ -16,7 +16,7 @@ def test_rankings_do_not_sort_everything(spark, sample_dir, name):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["kpi_summary", "monthly_revenue", "sales_cube", "weekday_hour_heatmap"])
+@pytest.mark.parametrize("name", ["kpi_summary", "monthly_revenue", "sales_cube", "approx_best_sellers"])
 def test_one_scan_that_skips_the_descriptions(spark, sample_dir, name):
     plan = plan_of(named_queries()[name].run(spark, sample_dir))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)

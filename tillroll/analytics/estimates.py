@@ -1,8 +1,12 @@
-"""Answers from summaries of bounded size, for questions whose exact form needs a large shuffle."""
+"""Answers from summaries of bounded size, for questions whose exact form needs a large shuffle.
+
+Every task makes its own sketch of each group. With hundreds of thousands of tasks these are too many
+for one reducer, so they are merged in two steps: per shard of tasks first, and then over the shards.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.analytics.orders import market_orders
@@ -17,12 +21,15 @@ _SKETCHED = {"orders": "invoice_no", "customers": "customer_id", "products": "st
 _LEVELS = ["month_country", "month", "country", "total"]
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
+_MERGE_SHARDS = 256
 
 
 def market_summaries(sales: DataFrame) -> DataFrame:
     """One row of at most 24 KB per month and country: revenue and three mergeable sketches."""
     sketches = (distinct_sketch(column).alias(name) for name, column in _SKETCHED.items())
-    return sales.groupBy("year_month", "country").agg(measures.pence(), *sketches)
+    shards = _per_shard(sales, "year_month", "country").agg(measures.pence(), *sketches)
+    merged = (F.hll_union_agg(name).alias(name) for name in _SKETCHED)
+    return shards.groupBy("year_month", "country").agg(measures.pence(), *merged)
 
 
 def distinct_rollup(summaries: DataFrame) -> DataFrame:
@@ -38,7 +45,8 @@ def distinct_rollup(summaries: DataFrame) -> DataFrame:
 
 def active_customers(sales: DataFrame, spans: tuple[int, ...] = (7, 28, 90)) -> DataFrame:
     """For every date, about how many customers bought in each span of days that ends with it."""
-    daily = identified(timed(sales)).groupBy("day").agg(distinct_sketch("customer_id").alias("buyers"))
+    shards = _per_shard(timed(identified(sales)), "day").agg(distinct_sketch("customer_id").alias("buyers"))
+    daily = shards.groupBy("day").agg(F.hll_union_agg("buyers").alias("buyers"))
     return fill_days(daily, "day").select(
         F.col("day").alias("sale_date"),
         *(
@@ -65,18 +73,21 @@ def best_sellers(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
     ``min_share``, so cutting at three quarters of it keeps both promises.
     """
     cut = min_share * 0.75
-    leaders = F.call_function(
-        "approx_top_k",
-        F.col("stock_code"),
-        F.lit(math.ceil(2 / min_share)),
-        F.lit(math.ceil(16 / min_share)),
-    )
+    counters, candidates = (F.lit(math.ceil(n / min_share)) for n in (16, 2))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("stock_code"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
-        timed(sales)
-        .groupBy(F.trunc("day", "month").alias("month"))
-        .agg(measures.line_count("month_lines"), leaders.alias("leaders"))
+        _per_shard(timed(sales), F.trunc("day", "month").alias("month"))
+        .agg(measures.line_count(), sketch.alias("sketch"))
+        .groupBy("month")
+        .agg(F.sum("line_count").alias("month_lines"), leaders.alias("leaders"))
         .select("month", "month_lines", F.inline("leaders").alias("stock_code", "line_estimate"))
         .where(F.col("line_estimate") >= F.col("month_lines") * cut)
         .withColumn("year_month", dates.year_month(F.col("month")))
         .select("year_month", "stock_code", "month_lines", "line_estimate")
     )
+
+
+def _per_shard(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    return rows.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS).groupBy("shard", *keys)
