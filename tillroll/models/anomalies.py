@@ -104,4 +104,4 @@ def _departure(trait: str, mean: float | None, variance: float | None) -> Column
     usual = others("sum", value, mean) / orders
     spread = others("squares", value**2, variance + mean**2) / orders - usual**2
     deviation = F.sqrt(F.greatest(spread, F.lit(variance * _MIN_SPREAD**2)))
-    return F.coalesce(F.round((value - usual) / deviation, 3), F.lit(0.0))
+    return F.coalesce(F.rint((value - usual) / deviation * 1_000) / 1_000, F.lit(0.0))

@@ -10,6 +10,7 @@ from tillroll.functions.money import pounds
 from tillroll.models import regression
 from tillroll.operators.series import fill_days
 from tillroll.scratch import materialize
+from tillroll.session import run_together
 
 # A day or week this many times above the usual is a one-off bulk order and is cut back to it.
 _SPIKE_FACTOR = 4
@@ -34,13 +35,22 @@ def product_demand_forecast(
     One product sells too little to show its own seasons. So the seasonal model forecasts the units
     of all products, and each gets its share of them, with recent weeks counting the most.
     """
-    daily = materialize(sales.groupBy("stock_code", "day").agg(measures.units("actual")))
-    week = F.floor(F.datediff("day", F.lit(cutoff)) / 7).cast("int").alias("week")
-    weekly = daily.groupBy("stock_code", week).agg(F.sum("actual").alias("units"))
-    shares = _market_shares(weekly.where(F.col("week") < 0), half_life_weeks)
-
-    market = daily.groupBy("day").agg(F.sum("actual").alias("actual"))
-    ahead = seasonal_forecast(market, cutoff, weeks * 7).groupBy(week).agg(F.sum("forecast"))
+    week = F.floor(F.datediff("day", F.lit(cutoff)) / 7).cast("int")
+    totals = materialize(
+        sales.withColumn("week", week)
+        .groupingSets([["stock_code", "week"], ["day"]], "stock_code", "week", "day")
+        .agg(measures.units("units"))
+    )
+    weekly = totals.select("stock_code", "week", "units").dropna()
+    market = totals.select("day", F.col("units").alias("actual")).dropna()
+    shares, daily = run_together(
+        sales.sparkSession,
+        [
+            lambda: _market_shares(weekly.where(F.col("week") < 0), half_life_weeks),
+            lambda: seasonal_forecast(market, cutoff, weeks * 7),
+        ],
+    )
+    ahead = daily.groupBy(week).agg(F.sum("forecast"))
     market_units = F.lit([units for _, units in sorted(ahead.collect())])
     return (
         shares.select("*", F.posexplode(market_units).alias("week", "market"))

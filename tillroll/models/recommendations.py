@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.analytics.baskets import basket_items
 from tillroll.functions import measures
 from tillroll.operators.cleaning import identified
 from tillroll.operators.cooccurrence import frequent_pairs
@@ -33,10 +32,12 @@ def product_recommendations(
     only win by popularity, so the most popular unbought ones stand in for all of them. The result is
     the exact top of the whole catalog, without scoring every customer against every product.
     """
-    past = materialize(identified(sales).where(F.col("day") < cutoff).select("invoice_no", *_OFFER))
+    past = identified(sales).where(F.col("day") < cutoff)
+    past = materialize(past.select("invoice_no", *_OFFER).distinct())
+    baskets = past.select(F.concat_ws(" ", "customer_id", "invoice_no"), "stock_code")
     (bought, customers, popular), rules = run_together(
         sales.sparkSession,
-        [lambda: _histories(past), lambda: _rules(basket_items(past), min_orders, min_confidence)],
+        [lambda: _histories(past), lambda: _rules(baskets, min_orders, min_confidence)],
     )
     suggested = (
         bought.withColumnRenamed("stock_code", "because")
@@ -65,7 +66,7 @@ def product_recommendations(
 
 def _histories(past: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """How often each customer bought each code, each customer's totals, and the codes by buyers."""
-    bought = materialize(past.groupBy(*_OFFER).agg(measures.orders("times")))
+    bought = materialize(past.groupBy(*_OFFER).agg(F.count("*").alias("times")))
     customers = materialize(
         bought.groupBy("customer_id").agg(F.count("*").alias("codes"), F.sum("times").alias("purchases"))
     )

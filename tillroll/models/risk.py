@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.cancellations import PURCHASE_KEYS, with_second
 from tillroll.models import regression
-from tillroll.operators.asof import latest_before
 from tillroll.operators.cleaning import cancellations, identified, timed, valid_sales
 from tillroll.operators.joins import lookup, slice_of
-from tillroll.scratch import materialize, materialize_together
+from tillroll.scratch import materialize
 
 _ORDERED = ["invoice_no", *PURCHASE_KEYS]
 _FOLDS = 5
@@ -31,11 +30,8 @@ def cancellation_risk(
     lines = with_second(identified(timed(lines)))
     is_example = F.col("second") + within_hours * 3600 < start
     is_scored = F.timestamp_seconds("second").cast("date").between(cutoff, last_day)
-    purchases, reversals = materialize_together(
-        _purchases(valid_sales(lines), start).where(is_example | is_scored),
-        cancellations(lines).select(*PURCHASE_KEYS, "second").distinct(),
-    )
-    purchases = _with_outcome(purchases, reversals, within_hours * 3600)
+    purchases = _purchases(valid_sales(lines), start).where(is_example | is_scored)
+    purchases = _with_outcome(purchases, cancellations(lines), within_hours * 3600)
     fold = F.when(is_example, slice_of("invoice_no", F.lit(_FOLDS))).otherwise(_FOLDS)
     purchases = materialize(purchases.withColumns({"is_example": is_example, "fold": fold}))
 
@@ -44,7 +40,7 @@ def cancellation_risk(
     rated = purchases
     for key in PURCHASE_KEYS:
         rated = lookup(rated, _rates_outside_fold(purchases, key, overall), [key, "fold"])
-    # Rates in steps of a tenth, and sizes in powers of two, leave a few thousand distinct examples.
+    # Rates in steps of a tenth, and sizes in powers of two, bound the number of distinct examples.
     features = [
         *(F.rint(10 * F.log(F.col(f"{key}_rate") / overall)) / 10 for key in PURCHASE_KEYS),
         F.rint(F.log2("quantity")),
@@ -66,15 +62,25 @@ def _purchases(sales: DataFrame, start: Column) -> DataFrame:
     return sales.groupBy(*_ORDERED).agg(F.min("second").alias("second"), *sizes)
 
 
-def _with_outcome(purchases: DataFrame, reversals: DataFrame, within_seconds: int) -> DataFrame:
-    """Add ``cancelled``. With time negated, the as-of join finds the next cancellation."""
-    ever_cancelled = reversals.select(*PURCHASE_KEYS).distinct()
-    at_stake = materialize(lookup(purchases, ever_cancelled, PURCHASE_KEYS, "semi"))
-    probes, events = (rows.withColumn("back", -F.col("second")) for rows in (at_stake, reversals))
-    followed = latest_before(probes, events, PURCHASE_KEYS, "back", "second")
-    in_time = F.col("match.second") - F.col("second") <= within_seconds
-    hits = followed.where(in_time).select(*_ORDERED, F.lit(True).alias("cancelled"))
-    return lookup(purchases, hits, _ORDERED, "left").fillna({"cancelled": False})
+def _with_outcome(purchases: DataFrame, reversals: DataFrame, span: int) -> DataFrame:
+    """Add ``cancelled``: whether a cancellation follows within ``span`` seconds.
+
+    With time cut into periods of that length, only two cancellations can decide this: the last one of
+    the purchase's own period and the first one of the next. So a range join becomes a lookup.
+    """
+    second = F.col("second")
+    period = F.floor(second / span)
+    deciding = (
+        reversals.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(*PURCHASE_KEYS, (period - F.col("ahead")).alias("period"))
+        .agg(
+            F.max(F.when(F.col("ahead") == 0, second)).alias("last_of_own"),
+            F.min(F.when(F.col("ahead") == 1, second)).alias("first_of_next"),
+        )
+    )
+    follows = (F.col("last_of_own") >= second) | (F.col("first_of_next") <= second + span)
+    joined = lookup(purchases.withColumn("period", period), deciding, [*PURCHASE_KEYS, "period"], "left")
+    return joined.select(*purchases.columns, follows.eqNullSafe(True).alias("cancelled"))
 
 
 def _rates_outside_fold(purchases: DataFrame, key: str, overall: float) -> DataFrame:
