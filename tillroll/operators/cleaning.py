@@ -123,4 +123,9 @@ def timed(lines: DataFrame) -> DataFrame:
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each line of the feed once. A stream remembers the ids for good, so no copy is too late."""
+    if feed.isStreaming:
+        # Unlike a batch, a stream drops no copies before the shuffle, so a line that is sent without
+        # end would swamp one task. A salted first step leaves one copy per source partition.
+        salted = feed.withColumn("_salt", F.spark_partition_id())
+        feed = salted.dropDuplicates(["line_id", "_salt"]).drop("_salt")
     return feed.dropDuplicates(["line_id"])
