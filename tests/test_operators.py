@@ -149,6 +149,12 @@ def test_similar_sets_are_verified_and_copies_included(spark, limits):
     assert_same_rows(tuples(found), expected)
 
 
+def test_pairs_right_at_the_threshold_are_rarely_missed(spark):
+    # Each of the 2,000 pairs shares 8 of its 16 items.
+    sets = [{f"{pair}/{n}" for n in range(start, start + 12)} for pair in range(2_000) for start in (0, 4)]
+    assert similar_sets(members_of(spark, sets), 0.5).count() >= 1_980
+
+
 @pytest.mark.parametrize("set_count", [0, 500, 10**5, 10**9])
 def test_bands_keep_the_promised_miss_rate(set_count):
     rows, bands = band_layout(set_count, 0.5, 0.005)

@@ -184,6 +184,14 @@ def test_a_late_line_joins_two_sessions(spark, inbox, target):
     assert send(4, "10:30:00") == [("10:00", 3), ("11:30", 1)]
 
 
+def test_a_flood_of_one_line_over_many_files_counts_once(spark, inbox, target):
+    for number in range(6):
+        flood = arrow_table([line(line_id=7)] * 500, SCHEMAS["feed_lines"])
+        pq.write_table(flood, inbox / f"{number}.parquet")
+    orders = totals.start_order_totals(feed_in(spark, inbox, max_files=4), target).wait()
+    assert tuples(orders.select("invoice_no", "line_count")) == [("1", 1)]
+
+
 def test_the_limit_on_files_sets_the_batches(spark, inbox, target):
     for number, records in enumerate(DROPS):
         drop(inbox, f"{number}.csv", records)

@@ -1,7 +1,5 @@
 """The headline business indicators, overall and per market and month."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ def kpis_of_rollup(rollup: DataFrame) -> DataFrame:
     return _summarise(rollup.withColumns({n: F.when(~F.col("by_product"), F.col(n)) for n in TALLIES}))
 
 
-def kpi_rows(summary: DataFrame, labels: Mapping[str, str] = KPI_LABELS) -> DataFrame:
+def kpi_rows(summary: DataFrame) -> DataFrame:
     """The summary as numbered rows of ``indicator`` and ``value``."""
     rows = [
         F.struct(
@@ -43,7 +41,7 @@ def kpi_rows(summary: DataFrame, labels: Mapping[str, str] = KPI_LABELS) -> Data
             F.lit(label).alias("indicator"),
             F.col(name).cast("double").alias("value"),
         )
-        for position, (name, label) in enumerate(labels.items(), 1)
+        for position, (name, label) in enumerate(KPI_LABELS.items(), 1)
     ]
     return summary.select(F.inline(F.array(*rows)))
 

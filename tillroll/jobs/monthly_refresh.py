@@ -48,7 +48,7 @@ class MonthlySales:
         """
         filesystem.require(self._spark, self._history_invoices, "Loaded history")
         known = self._spark.read.schema("invoice_no string").parquet(self._history_invoices)
-        sales = first_deliveries(valid_sales(enrich(feed)).join(known, "invoice_no", "anti"))
+        sales = first_deliveries(valid_sales(enrich(feed))).join(known, "invoice_no", "anti")
         sent = F.trunc("sent_at", "month").alias("sent")
         # Sorted, each load reads only its own stretch of the files.
         fresh = materialize(sales.select(sent, *_STORED_COLUMNS).sortWithinPartitions("sent"))
