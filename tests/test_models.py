@@ -8,11 +8,12 @@ import pytest
 
 from tests import accuracy
 from tests.accuracy import over_sales
-from tests.support import assert_same_rows, frame, line, sales_of, tuples, write_tables
-from tillroll.models import anomalies, categories, customer_value, forecasts, risk, segments
+from tests.support import AT_SCALE, assert_same_rows, frame, line, sales_of, tuples, write_tables
+from tillroll.models import anomalies, categories, customer_value, evaluation, forecasts, risk, segments
 from tillroll.models.recommendations import product_recommendations
 from tillroll.operators.cleaning import enrich
 from tillroll.plans import predictions
+from tillroll.session import overridden
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -159,6 +160,30 @@ def test_later_lines_do_not_change_a_prediction(spark, data_root, tmp_path, quer
     assert changed and set(changed) <= set(tuples(query(spark, str(data_dir)).drop(outcome)))
 
 
+def test_distributed_metrics_equal_those_of_pandas_despite_ties(spark):
+    chance = random.Random(3)
+    guesses = [chance.randrange(20) / 20 for _ in range(500)]
+    rows = [(guess, chance.randint(1, 4) * (chance.random() < guess)) for guess in guesses]
+    table = frame(spark, rows, "guess double, actual bigint").selectExpr("*", "actual > 0 AS happened")
+    local = table.toPandas()
+    with overridden(spark, AT_SCALE):
+        classified = dict(tuples(evaluation.classifier_metrics(table, "guess", "happened")))
+        forecast = dict(tuples(evaluation.forecast_metrics(table, "guess", "actual")))
+    assert classified == pytest.approx(
+        {
+            "area_under_curve": accuracy.area_under_curve(local.guess, local.happened),
+            "predicted_over_actual": local.guess.sum() / local.happened.sum(),
+        }
+    )
+    assert forecast == pytest.approx(
+        {
+            "rank_correlation": local.guess.rank().corr(local.actual.rank()),
+            "error_over_actual": (local.guess - local.actual).abs().sum() / local.actual.sum(),
+            "predicted_over_actual": local.guess.sum() / local.actual.sum(),
+        }
+    )
+
+
 def test_planted_anomalies_come_first_and_name_their_reason(spark):
     chance = random.Random(0)
 

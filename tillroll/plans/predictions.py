@@ -1,8 +1,11 @@
 """Queries that learn. Each cutoff holds out the end of the history, to test the model against."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.models import (
     anomalies,
@@ -13,7 +16,9 @@ from tillroll.models import (
     risk,
     segments,
 )
+from tillroll.models.evaluation import classifier_metrics, forecast_metrics
 from tillroll.plans import inputs
+from tillroll.session import run_together
 
 QUARTER_CUTOFF = date(2024, 12, 1)
 FOUR_WEEK_CUTOFF = date(2025, 1, 27)
@@ -69,3 +74,21 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and products per month and discovered category."""
     return categories.category_revenue(inputs.sales(spark, data_dir))
+
+
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the churn, risk, spend, demand and revenue models did on their held-out periods."""
+    checks = {
+        churn_scores: (classifier_metrics, "churn_probability", "churned"),
+        cancellation_risk: (classifier_metrics, "risk", "cancelled"),
+        customer_spend_forecast: (forecast_metrics, "predicted_revenue", "actual_revenue"),
+        product_demand_forecast: (forecast_metrics, "forecast_units", "actual_units"),
+        daily_revenue_forecast: (forecast_metrics, "forecast_revenue", "actual_revenue"),
+    }
+
+    def score(model: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        metrics, predicted, outcome = checks[model]
+        measured = metrics(model(spark, data_dir), predicted, outcome)
+        return measured.select(F.lit(model.__name__).alias("model"), "*")
+
+    return reduce(DataFrame.unionByName, run_together(spark, [partial(score, model) for model in checks]))
