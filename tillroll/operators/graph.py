@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
-from tillroll.operators.joins import slice_of
+from tillroll.operators.joins import LookupTable, slice_of
 from tillroll.scratch import materialize
 from tillroll.session import SHUFFLE_PARTITIONS, overridden, partitions_for
 
@@ -30,15 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         neighbours = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         lots = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in "ab")
-        merged = materialize(
+        merged = LookupTable(
             neighbours.groupBy("node").agg(F.min(F.least(*lots))["into"].alias("component"))
         )
         merges.append(merged)
-        edges = _simple(
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-        )
+        moved = edges
+        for end in "ab":
+            moved = merged.join(moved, end, names=[end, f"new_{end}"], like=edges)
+        edges = _simple(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
         if edges.isEmpty():
             return _follow(merges)
 
@@ -123,13 +122,14 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _follow(merges: list[DataFrame]) -> DataFrame:
+def _follow(merges: list[LookupTable]) -> DataFrame:
     """Trace each node through all passes, from the last and smallest back to the first."""
-    labels = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        traced = earlier.join(labels.toDF("component", "final"), "component", "left")
-        labels = traced.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+    first, *later = merges
+    if not later:
+        return first.stored
+    labels = later[0] if len(later) == 1 else LookupTable(_follow(later))
+    traced = labels.join(first.stored, "component", "left", names=["component", "final"])
+    return traced.select("node", F.coalesce("final", "component").alias("component"))
 
 
 def _steps_needed(damping: float, tolerance: float) -> int:

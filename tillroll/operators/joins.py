@@ -1,4 +1,4 @@
-"""Joining many rows to a table of one row per key, when one key may hold much of them."""
+"""Joining many rows to a table of few rows per key, when one key may hold much of them."""
 
 import math
 
@@ -11,8 +11,8 @@ from tillroll.session import broadcast_limit, shuffle_partitions
 ROWS_PER_TASK = 200_000
 
 _SAMPLE_SHARE = 0.01
-# Keys below the hottest few each hold too little to stall a job; adaptive execution splits those.
-_MAX_SALTED_KEYS = 64
+# A hot key also holds more than this share of all rows, so there are fewer than 100,000 of them.
+_HOT_SHARE = 1e-5
 
 
 class LookupTable:
@@ -25,33 +25,52 @@ class LookupTable:
     """
 
     def __init__(self, table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
-        self._stored, self._bytes = materialize_with_size(table)
+        self.stored, self._bytes = materialize_with_size(table)
         self._rows_per_task = rows_per_task
 
-    def join(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of ``rows`` to this table."""
+    def join(
+        self,
+        rows: DataFrame,
+        on: str | list[str],
+        how: str = "inner",
+        names: list[str] | None = None,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` to this table, its columns called ``names``.
+
+        Hot keys are looked for in ``like``, if a table with the same keys is cheaper to read.
+        """
+        table = self.stored.toDF(*names) if names else self.stored
         if self._bytes <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(self._stored), on, how)
+            return rows.join(F.broadcast(table), on, how)
         keys = [on] if isinstance(on, str) else on
         # Both sides must agree on a key's salts, and so must hash it as the same type.
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        salts = self._salts_per_key(rows, key_hash)
+        hot = self._hot_keys(rows if like is None else like, key_hash)
+        if not hot:
+            return rows.join(table, on, how)
+        listed = F.arrays_zip(F.lit(list(hot)), F.lit(list(hot.values())))
+        spread = F.broadcast(rows.sparkSession.range(1).select(F.inline(listed)).toDF("_hash", "_salts"))
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_hash", key_hash).join(spread, "_hash", "left")
+            return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+        copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
         # The source partition tells equal rows apart, and stays the same when a task is retried.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = self._stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return salted(rows, F.spark_partition_id() % salts).join(copies, [*keys, "_salt"], how).drop("_salt")
 
-    def _salts_per_key(self, rows: DataFrame, key: Column) -> Column:
-        """How many tasks share a key. The sample decides only that; every row is joined."""
+    def _hot_keys(self, rows: DataFrame, key: Column) -> dict[int, int]:
+        """How many tasks share each hot key. The sample decides only that; every row is joined."""
         per_task = self._rows_per_task * _SAMPLE_SHARE
-        counts = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
-        hottest = counts.where(F.col("count") > per_task).orderBy(F.desc("count"))
+        sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
+        counts = sample.groupBy("key").count()
+        hot = counts.where(F.col("count") > per_task).orderBy("key").take(round(1 / _HOT_SHARE))
+        if len(hot) * _HOT_SHARE >= 1:
+            hot = counts.where(F.col("count") > max(per_task, sample.count() * _HOT_SHARE)).collect()
         most = shuffle_partitions(rows.sparkSession)
-        hot = {k: min(math.ceil(count / per_task), most) for k, count in hottest.take(_MAX_SALTED_KEYS)}
-        if not hot:
-            return F.lit(1)
-        salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        return F.coalesce(F.try_element_at(salts, key), F.lit(1))
+        return {value: min(math.ceil(count / per_task), most) for value, count in hot}
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -6,16 +6,18 @@ loses nothing. The library makes that folder itself and removes it when the appl
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import run_together
+from tillroll.session import overridden, run_together
 from tillroll.sources import filesystem
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
@@ -46,6 +48,17 @@ def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     return _store(rows, path), filesystem.total_bytes(rows.sparkSession, path)
 
 
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free all the disk that it used on the way.
+
+    Its scratch tables go at the end. The shuffle files of each of its steps go as soon as that
+    step is stored, where Spark would keep them until the next garbage collection.
+    """
+    path = new_path(spark, "table")
+    with short_lived(spark), overridden(spark, {_DROP_SHUFFLE_FILES: "true"}):
+        return _store(compute(), path)
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made in this block at its end, so an endless job piles none up."""
