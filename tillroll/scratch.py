@@ -27,13 +27,13 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{_step_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that back, in another session if one is given.
 
     This cuts the lineage, lets several steps share one computation, and tells Spark the true size,
     which it checks before it broadcasts anything.
     """
-    return _store(rows, new_path(rows.sparkSession, "table"))
+    return _store(rows, new_path(rows.sparkSession, "table"), reader)
 
 
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
@@ -49,14 +49,21 @@ def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``compute`` returns, and free all the disk that it used on the way.
+    """Materialize what ``compute`` returns, and free all the disk that it used on the way."""
+    with workspace(spark) as keep:
+        return keep(compute())
 
-    Its scratch tables go at the end. The shuffle files of each of its steps go as soon as that
-    step is stored, where Spark would keep them until the next garbage collection.
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``short_lived`` block that hands out a function to materialize the one table that outlasts it.
+
+    The shuffle files of each step go as soon as that step ends, where Spark would keep them until
+    the next garbage collection.
     """
     path = new_path(spark, "table")
     with short_lived(spark), overridden(spark, {_DROP_SHUFFLE_FILES: "true"}):
-        return _store(compute(), path)
+        yield partial(_store, path=path)
 
 
 @contextmanager
@@ -82,9 +89,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> str:
