@@ -186,7 +186,7 @@ def _summaries(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """The ``n_links`` and ``component_id`` of each distinct label and vector."""
     degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = materialize(
-        nodes.join(connected_components(linked.select("node", "root")), "node", "left")
+        nodes.join(connected_components(linked.select("root", "node")), "node", "left")
         .join(degrees, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
