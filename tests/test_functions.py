@@ -1,7 +1,7 @@
 """Column expressions against Python's own arithmetic, calendar and strings."""
 
 from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import example, given, settings
@@ -27,20 +27,37 @@ def half_up(number: Decimal, places: int) -> Decimal:
     return number.quantize(Decimal(10) ** -places, ROUND_HALF_UP)
 
 
-prices = st.floats(-1e6, 1e6) | st.integers(-(10**9), 10**9).map(lambda n: (n * 10 + 5) / 100_000)
+prices = (
+    st.floats(-1e6, 1e6)
+    | st.floats(-1e15, 1e15)
+    | st.integers(-(10**9), 10**9).map(lambda n: (n * 10 + 5) / 100_000)
+)
 
 
 @few_examples
 @given(st.lists(st.tuples(st.integers(-(2**31), 2**31 - 1), prices), min_size=50))
 @example([(1, 1.005), (1, 2.675), (-1, 0.125), (1, 0.001), (100, 1.00005), (-3, -0.335), (0, -1.0)])
+@example([(1, 1e14), (2**31 - 1, 5e7), (-(2**31), 1e21), (3, 1000000000.005), (0, 1e15), (7, 1e33)])
 def test_line_amount_equals_decimal_arithmetic(spark, rows):
-    expected = [half_up(units * half_up(Decimal(repr(price)), 4), 2) * 100 for units, price in rows]
+    with localcontext(prec=60):
+        expected = [half_up(units * half_up(Decimal(repr(price)), 4), 2) * 100 for units, price in rows]
+        shown = [float(pence / 100) for pence in expected]
     assert evaluate(spark, money.line_pence, rows, "quantity int, price double") == expected
+    assert evaluate(spark, money.line_pounds, rows, "quantity int, price double") == shown
 
 
 def test_line_amount_is_null_without_a_usable_factor(spark):
-    rows = [(None, 1.0), (1, None), (1, float("nan")), (1, float("inf")), (1, -1e300)]
-    assert evaluate(spark, money.line_pence, rows, "quantity int, price double") == [None] * 5
+    rows = [(None, 1.0), (1, None), (1, float("nan")), (1, float("inf")), (None, -1e300)]
+    for amount in (money.line_pence, money.line_pounds):
+        assert evaluate(spark, amount, rows, "quantity int, price double") == [None] * 5
+
+
+def test_an_amount_too_large_to_add_up_is_shown_and_reported_but_never_dropped(spark):
+    schema = "quantity int, price double"
+    assert evaluate(spark, money.line_pounds, [(2, -1e300)], schema) == [-2e300]
+    assert evaluate(spark, money.line_pence, [(0, 1e300)], schema) == [0]
+    with pytest.raises(Exception, match="2 units at -1.0E300 is too large"):
+        evaluate(spark, money.line_pence, [(2, -1e300)], schema)
 
 
 def test_ratio_goes_up_on_a_tie_and_is_zero_when_undefined(spark):

@@ -7,35 +7,47 @@ from tillroll.functions import dates
 from tillroll.functions.money import exact_price
 from tillroll.operators.cleaning import timed
 from tillroll.operators.joins import lookup
+from tillroll.operators.ranking import with_running_total
+from tillroll.scratch import materialize
 
 OUTLIER_FACTOR = 5
 
 
 def median_prices(sales: DataFrame, weight: Column | None = None) -> DataFrame:
-    """The exact ``median_price`` of each product, as a decimal.
+    """Each product's exact ``median_price``, and ``twice_median`` as a decimal where one holds it.
 
     It is read off a histogram, so a best seller contributes one row per distinct price and not one
-    per sale. ``weight`` tells how many sales a row stands for if they are already counted.
+    per sale, and those rows are summed in ranges over many tasks. ``weight`` tells how many sales
+    a row stands for if they are already counted.
     """
     histogram = sales.groupBy("stock_code", "unit_price").agg(
         F.sum(F.lit(1) if weight is None else weight).alias("lines")
     )
-    product = Window.partitionBy("stock_code")
-    through = F.sum("lines").over(product.orderBy("unit_price"))
-    everything = F.sum("lines").over(product)
-    in_the_middle = everything.between((through - F.col("lines")) * 2, through * 2)
-    return (
-        histogram.withColumn("in_the_middle", in_the_middle)
-        .where("in_the_middle")
-        .groupBy("stock_code")
-        .agg(F.avg(exact_price(F.col("unit_price"))).alias("median_price"))
-    )
+    summed = materialize(with_running_total(histogram, ["stock_code", "unit_price"], "lines"))
+    before, through = F.col("running_total") - F.col("lines"), F.col("running_total")
+    centres = summed.groupBy("stock_code").agg((F.min(before) + F.max(through)).alias("twice_centre"))
+    is_middle = F.col("twice_centre").between(before * 2, through * 2)
+    low, high = F.min("unit_price"), F.max("unit_price")
+    twice = exact_price(low) + exact_price(high)
+    median = F.coalesce(twice.cast("double") / 2, low + (high - low) / 2)
+    middles = lookup(summed, centres, "stock_code").where(is_middle)
+    return middles.groupBy("stock_code").agg(median.alias("median_price"), twice.alias("twice_median"))
 
 
 def price_verdict(factor: int = OUTLIER_FACTOR) -> Column:
-    """'too_high' or 'too_low' if ``unit_price`` is off ``median_price`` by more than ``factor``."""
-    price, median = exact_price(F.col("unit_price")), F.col("median_price")
-    return F.when(price > median * factor, "too_high").when(price * factor < median, "too_low")
+    """'too_high' or 'too_low' if ``unit_price`` is off the median by more than ``factor``.
+
+    Doubles decide, unless it is so close that their rounding could; then the decimals do.
+    """
+    price, median = F.col("unit_price"), F.col("median_price")
+    twice_price, twice_median = exact_price(price) * 2, F.col("twice_median")
+
+    def exceeds(ratio: Column, exactly: Column) -> Column:
+        return F.when(F.abs(ratio - factor) < factor * 1e-15, exactly).otherwise(ratio > factor)
+
+    too_high = exceeds(price / median, twice_price > twice_median * factor)
+    too_low = exceeds(median / price, twice_median > twice_price * factor)
+    return F.when(too_high, "too_high").when(too_low, "too_low")
 
 
 def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
@@ -43,7 +55,6 @@ def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     return (
         lookup(sales, median_prices(sales), "stock_code")
         .where(price_verdict(factor).isNotNull())
-        .withColumn("median_price", F.col("median_price").cast("double"))
         .select("invoice_no", "stock_code", "quantity", "unit_price", "median_price", "total_price")
     )
 
@@ -51,10 +62,10 @@ def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
 def price_history(sales: DataFrame) -> DataFrame:
     """Each product's price periods. A day's price is its most charged one, the higher on a tie."""
     charged = timed(sales).groupBy("stock_code", "day", "unit_price").count()
-    # All that follows is per product, and so shares one shuffle of these counts.
+    usual = F.max(F.struct("count", "unit_price"))["unit_price"].alias("unit_price")
+    daily = charged.groupBy("stock_code", "day").agg(usual)
+    # The windows see one row per product and date, and share one shuffle.
     product = Window.partitionBy("stock_code")
-    day_before = F.lag("day").over(product.orderBy("day", F.desc("count"), F.desc("unit_price")))
-    daily = charged.withColumn("leads_day", ~day_before.eqNullSafe(F.col("day"))).where("leads_day")
     changed = ~F.lag("unit_price").over(product.orderBy("day")).eqNullSafe(F.col("unit_price"))
     return (
         daily.withColumn("changed_on", F.when(changed, F.col("day")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.prices import median_prices
 from tillroll.analytics.reports import DEFAULT_TOP, product_order
 from tillroll.functions import measures
-from tillroll.functions.money import pounds
+from tillroll.functions.money import pounds, share
 from tillroll.operators.graph import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import top_per_group, with_running_total
@@ -47,7 +47,7 @@ def product_catalog(sales: DataFrame) -> DataFrame:
             "stock_code",
             "description",
             F.coalesce("label_count", F.lit(0)).alias("label_count"),
-            F.col("median_price").cast("double"),
+            "median_price",
             "first_sold",
             "last_sold",
             "revenue",
@@ -68,7 +68,7 @@ def top_products_per_market(sales: DataFrame, n: int = DEFAULT_TOP) -> DataFrame
             "stock_code",
             "description",
             pounds(F.col("pence")).alias("revenue"),
-            F.try_divide("pence", "whole").alias("country_share"),
+            share(F.col("pence"), F.col("whole")).alias("country_share"),
         )
     )
 
@@ -77,8 +77,8 @@ def product_abc(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     """Class every code by the share of revenue that the better-selling codes hold before it."""
     totals = sales.groupBy("stock_code").agg(measures.pence())
     ranked = with_running_total(totals, [F.desc("pence"), "stock_code"], "pence")
-    before = (F.col("running_total") - F.col("pence")).cast("decimal(20,0)") * 100
-    whole = F.col("grand_total").cast("decimal(20,0)")
+    before = (F.col("running_total") - F.col("pence")) * 100
+    whole = F.col("grand_total")
     abc_class = (
         F.when(before < whole * a_percent, "A").when(before < whole * b_percent, "B").otherwise("C")
     )
@@ -86,7 +86,7 @@ def product_abc(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         "stock_code",
         pounds(F.col("pence")).alias("revenue"),
         "position",
-        F.try_divide("running_total", "grand_total").alias("cumulative_share"),
+        share(F.col("running_total"), whole).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, measures
-from tillroll.functions.money import divide_down, pounds
+from tillroll.functions.money import divide_down, pounds, share
 from tillroll.operators.cleaning import timed
 from tillroll.operators.series import fill_days, trailing
 
@@ -22,7 +22,7 @@ def daily_revenue_trend(sales: DataFrame) -> DataFrame:
             F.col("day").alias("sale_date"),
             pounds(F.col("pence")).alias("revenue"),
             "orders",
-            pounds(F.avg("pence").over(trailing("day", 7))).alias("average_7d"),
+            pounds(F.avg(F.col("pence").cast("double")).over(trailing("day", 7))).alias("average_7d"),
             pounds(F.sum("pence").over(this_year)).alias("year_to_date"),
         )
     )
@@ -36,13 +36,13 @@ def country_growth(sales: DataFrame) -> DataFrame:
 
     def against(months_back: int) -> Column:
         then = history.rangeBetween(-months_back, -months_back)
-        return F.try_divide("pence", F.sum("pence").over(then))
+        return share(F.col("pence"), F.sum("pence").over(then))
 
     return monthly.select(
         "country",
         dates.year_month(F.col("month")).alias("year_month"),
         pounds(F.col("pence")).alias("revenue"),
-        F.try_divide("pence", F.sum("pence").over(Window.partitionBy("month"))).alias("month_share"),
+        share(F.col("pence"), F.sum("pence").over(Window.partitionBy("month"))).alias("month_share"),
         against(1).alias("month_ratio"),
         against(12).alias("year_ratio"),
     )
@@ -79,7 +79,8 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
 
     Products sold in both months contribute a ``volume_effect``, their change in units at the earlier
     mean price, and a ``price_effect``, the rest. The others are ``gained`` or ``lost``. The four add
-    up exactly to ``revenue`` minus ``previous_revenue``.
+    up exactly to ``revenue`` minus ``previous_revenue``. A fall to nothing is shown too, except
+    after the last month with sales.
     """
     month = F.trunc("day", "month").alias("month")
     monthly = timed(sales).groupBy("stock_code", month).agg(measures.pence(), measures.units())
@@ -92,9 +93,7 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     compared = both_roles.groupBy("stock_code", F.add_months("month", "age").alias("month")).agg(
         figure("pence", 0).alias("now"),
         figure("pence", 1).alias("before"),
-        divide_down(
-            figure("pence", 1).cast("decimal(19,0)") * figure("quantity", 0), figure("quantity", 1)
-        ).alias("at_old_price"),
+        divide_down(figure("pence", 1) * figure("quantity", 0), figure("quantity", 1)).alias("at_old_price"),
     )
     now, before, at_old_price = F.col("now"), F.col("before"), F.col("at_old_price")
     steps = {
@@ -107,7 +106,8 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     }
     return (
         compared.groupBy("month")
-        .agg(F.count(now).alias("sold"), *(pounds(F.sum(step)).alias(n) for n, step in steps.items()))
-        .where(F.col("sold") > 0)
+        .agg(*(pounds(F.sum(step)).alias(name) for name, step in steps.items()))
+        .withColumn("next_month", F.lead("month").over(Window.orderBy("month")))
+        .dropna(subset="next_month")
         .select(dates.year_month(F.col("month")).alias("year_month"), *steps)
     )

@@ -1,49 +1,81 @@
-"""Money as whole pence.
+"""Money as whole pence, in a decimal of 38 digits.
 
-Sums of integers are exact and do not depend on how rows are partitioned, as sums of doubles do, and
-they cost a fraction of decimal arithmetic. They hold amounts up to 9 x 10^16 pounds.
+Sums of whole numbers are exact and do not depend on how rows are partitioned, as sums of doubles do.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PENCE_TYPE = "decimal(38,0)"
+
 _PRICE_STEPS = 10_000
-_PRICE_LIMIT = 1e14
 
 
 def line_pence(quantity: Column, unit_price: Column) -> Column:
     """Quantity times the price at four decimal places, in pence; halves go away from zero.
 
-    Null if a factor is null or the price is no amount of money (NaN, or 10^14 and beyond).
+    Null if a factor is null, NaN or infinite. An amount of 10^34 pounds or more has too many digits
+    to be added up exactly, and is reported as an error that names its factors.
     """
-    units = F.abs(quantity.cast("bigint"))
-    steps = _price_steps(F.abs(unit_price))
-    pence = units * divide_down(steps, 100) + divide_down(units * (steps % 100) + 50, 100)
-    return pence * F.when((quantity < 0) == (unit_price < 0), 1).otherwise(-1)
+    large = (_large_amount(quantity, unit_price) * 100).cast(PENCE_TYPE)
+    message = F.format_string("The amount of %s units at %s is too large to add up", quantity, unit_price)
+    is_number = quantity.isNotNull() & (F.abs(unit_price) < float("inf"))
+    beyond = F.when(is_number, F.when(quantity == 0, 0).otherwise(F.raise_error(message)))
+    ordinary = _ordinary_pence(quantity, unit_price).cast(PENCE_TYPE)
+    return F.when(_is_ordinary(quantity, unit_price), ordinary).otherwise(F.coalesce(large, beyond))
+
+
+def line_pounds(quantity: Column, unit_price: Column) -> Column:
+    """The same amount in pounds, as the nearest double, however large it is."""
+    product = F.when(F.abs(unit_price) < float("inf"), quantity * unit_price)
+    large = F.coalesce(_large_amount(quantity, unit_price).cast("double"), product)
+    ordinary = _ordinary_pence(quantity, unit_price) / 100
+    return F.when(_is_ordinary(quantity, unit_price), ordinary).otherwise(large)
 
 
 def pounds(pence: Column) -> Column:
     """Pence as pounds; a sum over nothing is 0."""
-    return F.coalesce(pence, F.lit(0)) / 100
+    return (F.coalesce(pence, F.lit(0)) * Decimal("0.01")).cast("double")
+
+
+def share(part: Column, whole: Column) -> Column:
+    """One amount over another, to the full precision of a double; null if undefined."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
 def two_place_ratio(hundredths: Column, divisor: Column) -> Column:
     """``hundredths / 100 / divisor``, exactly rounded half-up to two places; 0 if undefined."""
-    nearest = divide_down(hundredths + divide_down(divisor, 2), divisor)
+    nearest = divide_down(hundredths * 2 + divisor, divisor * 2)
     return pounds(F.when(divisor > 0, nearest))
 
 
 def exact_price(price: Column) -> Column:
-    """A price as the decimal number that was typed, for comparisons that must not be off by a bit."""
-    return price.try_cast("decimal(30,10)")
+    """A price as the decimal number that was typed; null if that has more digits than fit."""
+    typed = price.try_cast("decimal(32,20)")
+    return F.when(typed.cast("double") == price, typed)
 
 
 def divide_down(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division that never passes through floating point."""
-    return F.call_function("div", dividend, F.lit(divisor))
+    """Whole-number division that passes through neither floating point nor 64 bits."""
+    wide = dividend.cast(PENCE_TYPE)
+    return ((wide - wide % divisor) / divisor).cast(PENCE_TYPE)
+
+
+def _is_ordinary(quantity: Column, unit_price: Column) -> Column:
+    """Whether 64-bit integers give the same amount as decimals, which cost many times as much."""
+    return (F.abs(unit_price) < 1e9) & (F.abs(quantity * unit_price) < 1e13)
 
 
-def _price_steps(price: Column) -> Column:
+def _ordinary_pence(quantity: Column, unit_price: Column) -> Column:
+    units, price = F.abs(quantity.cast("bigint")), F.abs(unit_price)
     # Comparing with the midpoint, not adding a half, keeps 1.00005 from falling just short of it.
-    below = F.floor(F.when(price < _PRICE_LIMIT, price) * _PRICE_STEPS)
-    return below + (price >= (below + 0.5) / _PRICE_STEPS).cast("bigint")
+    below = F.floor(price * _PRICE_STEPS)
+    steps = below + (price >= (below + 0.5) / _PRICE_STEPS).cast("bigint")
+    pence = F.call_function("div", units * steps + 50, F.lit(100))
+    return pence * F.when((quantity < 0) == (unit_price < 0), 1).otherwise(-1)
+
+
+def _large_amount(quantity: Column, unit_price: Column) -> Column:
+    return F.round(F.try_multiply(quantity, unit_price.try_cast("decimal(38,4)")), 2)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates
-from tillroll.functions.money import line_pence
+from tillroll.functions.money import line_pence, line_pounds
 from tillroll.schema import CANCELLATION_PREFIX, DATE_FORMAT, LINE_COLUMNS
 
 TRIMMED_COLUMNS = ("invoice_no", "stock_code", "description", "country")
@@ -64,8 +64,8 @@ def flag_cancellation(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> Da
 
 def add_line_total(lines: DataFrame) -> DataFrame:
     """Add the signed amount of a line: ``pence`` to compute with, ``total_price`` to show."""
-    amounts = lines.withColumn("pence", line_pence(F.col("quantity"), F.col("unit_price")))
-    return amounts.withColumn("total_price", F.col("pence") / 100)
+    factors = F.col("quantity"), F.col("unit_price")
+    return lines.withColumns({"pence": line_pence(*factors), "total_price": line_pounds(*factors)})
 
 
 def add_calendar_columns(lines: DataFrame) -> DataFrame:
@@ -83,6 +83,11 @@ def add_calendar_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def invoice_key() -> Column:
+    """What tells that lines of different sources are one invoice. A blank number matches nothing."""
+    return F.nullif(F.trim("invoice_no"), F.lit("")).alias("invoice_key")
+
+
 def is_sale() -> Column:
     """True for an enriched line that earns revenue; false or null for any other."""
     return (

@@ -8,7 +8,7 @@ CLEAN_COLUMNS = (
     "customer_id, country, amount::DOUBLE AS total_price"
 )
 REVENUE = "coalesce(sum(amount), 0)::DOUBLE"
-PENCE = "coalesce(sum(amount) * 100, 0)::BIGINT"
+PENCE = "coalesce(sum(amount) * 100, 0)::HUGEINT"
 UNITS = "coalesce(sum(quantity), 0)::BIGINT"
 ORDERS = "count(DISTINCT invoice_no)"
 CUSTOMERS = "count(DISTINCT customer_id)"
@@ -38,7 +38,7 @@ def cleaned(source: str, prefix: str = "") -> str:
     ts::DATE AS sale_date,
     strftime(ts, '%Y-%m') AS year_month,
     starts_with(trim(invoice_no, ' '), 'C') AS is_cancellation,
-    round(quantity * try_cast(unit_price AS DECIMAL(18, 4))::DECIMAL(28, 4), 2) AS amount,
+    round(quantity * unit_price::DECIMAL(28, 4), 2) AS amount,
     coalesce(NOT is_cancellation AND quantity > 0 AND unit_price > 0 AND stock_code IS NOT NULL,
              false) AS is_sale
   FROM {source}),
