@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.accuracy import exact_pagerank
 from tests.support import AT_SCALE, assert_same_rows, frame, tuples
+from tillroll.operators import cooccurrence
 from tillroll.operators.asof import latest_before
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.graph import connected_components, pagerank
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.joins import LookupTable
 from tillroll.operators.ranking import with_running_total
-from tillroll.operators.similarity import band_layout, similar_sets
+from tillroll.operators.similarity import bands_needed, similar_sets
 from tillroll.session import overridden
 
 
@@ -53,6 +54,14 @@ def test_a_lookup_spreads_floods_of_equal_rows_and_keeps_them_all(spark, how):
     assert busiest_task < 10_000
 
 
+def test_a_lookup_salts_every_one_of_many_hot_keys(spark):
+    rows = spark.range(0, 1_000_000, 1, 16).select((F.col("id") % 100).alias("key"))
+    with overridden(spark, AT_SCALE | {"spark.sql.shuffle.partitions": "64"}):
+        joined = LookupTable(spark.range(100).toDF("key"), rows_per_task=1_000).join(rows, "key")
+        tasks = Counter(key for key, _ in joined.select("key", F.spark_partition_id()).distinct().collect())
+    assert len(tasks) == 100 and min(tasks.values()) >= 4
+
+
 def test_as_of_join_finds_the_latest_event_across_days(spark):
     chance = random.Random(1)
 
@@ -97,6 +106,19 @@ def test_giant_baskets_count_without_being_paired_up(spark):
     assert sorted(tuples(frequent_pairs(members, 5))) == [("7", "8", 5, 5, 6), ("8", "9", 5, 6, 5)]
 
 
+def test_one_large_basket_leaves_all_other_items_fully_pruned(spark, monkeypatch):
+    proposed, count_partners = [], cooccurrence._count_partners
+
+    def counting(stripes):
+        proposed.append(count_partners(stripes).count())
+        return count_partners(stripes)
+
+    monkeypatch.setattr(cooccurrence, "_count_partners", counting)
+    baskets = random_sets(7, 300, 60, [2, 5, 9]) + [{f"large {n}" for n in range(600)}]
+    found = frequent_pairs(members_of(spark, baskets), 5).count()
+    assert found > 0 and proposed == [found]
+
+
 def test_itemsets_of_every_size_are_found(spark):
     baskets = random_sets(4, 80, 14, [1, 3, 5, 8]) + [set("abcdefg")] * 4
     counts = Counter(
@@ -155,7 +177,15 @@ def test_pairs_right_at_the_threshold_are_rarely_missed(spark):
     assert similar_sets(members_of(spark, sets), 0.5).count() >= 1_980
 
 
-@pytest.mark.parametrize("set_count", [0, 500, 10**5, 10**9])
-def test_bands_keep_the_promised_miss_rate(set_count):
-    rows, bands = band_layout(set_count, 0.5, 0.005)
+def test_unrelated_sets_change_no_reported_pair(spark):
+    sets = [{f"{pair}/{n}" for n in range(start, start + 12)} for pair in range(100) for start in (0, 4)]
+    others = [{f"other {n}"} for n in range(20_000)]
+    few, many = (similar_sets(members_of(spark, each), 0.5, miss_rate=0.5) for each in (sets, sets + others))
+    assert 20 < few.count() < 80
+    assert_same_rows(tuples(many), tuples(few))
+
+
+@pytest.mark.parametrize("rows", [3, 4, 7])
+def test_bands_keep_the_promised_miss_rate(rows):
+    bands = bands_needed(rows, 0.5, 0.005)
     assert (1 - 0.5**rows) ** bands <= 0.005 < (1 - 0.5**rows) ** (bands - 1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.operators.cleaning import identified, timed
+from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
 
 SESSION_GAP_MINUTES = 30
@@ -40,7 +41,7 @@ def sessions_of_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
         "customer_id", "slot", F.count_if("is_break").over(in_order).alias("session")
     )
     return (
-        slots.join(numbered, ["customer_id", "slot"])
+        lookup(slots, numbered, ["customer_id", "slot"])
         .groupBy("customer_id", "session")
         .agg(
             F.timestamp_seconds(F.min("opens")).alias("session_start"),

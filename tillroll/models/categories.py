@@ -106,10 +106,9 @@ def _nouns(tokens: DataFrame, usage: DataFrame, min_products: int) -> DataFrame:
     closing = usage.select(
         F.col("word").alias("previous"), (F.col("endings") / F.col("uses")).alias("could_end")
     )
+    last_words = tokens.where((F.col("clause") == 0) & F.col("is_last"))
     return (
-        tokens.where((F.col("clause") == 0) & F.col("is_last"))
-        .withColumn("previous", F.get("phrase", 1))
-        .join(closing, "previous", "left")
+        lookup(last_words.withColumn("previous", F.get("phrase", 1)), closing, "previous", "left")
         .groupBy("word")
         .agg(F.count("*").alias("endings"), measures.total("could_end").alias("afterthoughts"))
         .where((F.col("endings") >= min_products) & (F.col("afterthoughts") * 2 < F.col("endings")))

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import measures
 from tillroll.operators.cleaning import identified
 from tillroll.operators.cooccurrence import frequent_pairs
+from tillroll.operators.joins import LookupTable, lookup
 from tillroll.operators.ranking import top_per_group, with_running_total
 from tillroll.scratch import materialize
 from tillroll.session import run_together
@@ -39,42 +39,39 @@ def product_recommendations(
         sales.sparkSession,
         [lambda: _histories(past), lambda: _rules(baskets, min_orders, min_confidence)],
     )
-    suggested = (
-        bought.withColumnRenamed("stock_code", "because")
-        .join(rules, "because")
-        .select(*_OFFER, (F.col("times") * F.col("confidence")).alias("evidence"))
+    # Rules and leaders carry their code's popularity, so the many candidates need no further join.
+    rules = lookup(rules, popular.drop("rank"), "stock_code")
+    habits = customers.join(bought, "customer_id").withColumnRenamed("stock_code", "because")
+    suggested = lookup(habits, rules, "because").select(
+        *_OFFER, "popularity", "purchases", (F.col("times") * F.col("confidence")).alias("evidence")
     )
     # However many of the leaders a customer owns, this many ranks leave n that they do not.
-    ranks = F.explode(F.sequence(F.lit(1), F.col("codes") + n))
-    leaders = customers.withColumn("rank", ranks).join(popular, "rank").select(*_OFFER)
-    candidates = (
+    ranks = customers.stored.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("codes") + n)))
+    leaders = lookup(ranks, popular, "rank").select(*_OFFER, "popularity")
+    affinity = F.coalesce(F.sum("evidence") / _PER_MILLE / F.max("purchases"), F.lit(0))
+    score = F.max("popularity") + affinity_weight * affinity
+    scored = (
         suggested.unionByName(leaders, allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
         .groupBy(*_OFFER)
-        .agg(measures.total("evidence").alias("evidence"), F.count("times").alias("owned"))
+        .agg(score.alias("score"), F.count("times").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    affinity = F.col("evidence") / _PER_MILLE / F.col("purchases")
-    scored = (
-        candidates.join(popular, "stock_code")
-        .join(customers, "customer_id")
-        .withColumn("score", F.col("popularity") + affinity_weight * affinity)
-    )
     best = top_per_group(scored, ["customer_id"], n, [F.desc("score"), "stock_code"])
     return best.select("customer_id", "position", "stock_code", "score")
 
 
-def _histories(past: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _histories(past: DataFrame) -> tuple[DataFrame, LookupTable, DataFrame]:
     """How often each customer bought each code, each customer's totals, and the codes by buyers."""
     bought = materialize(past.groupBy(*_OFFER).agg(F.count("*").alias("times")))
-    customers = materialize(
+    customers = LookupTable(
         bought.groupBy("customer_id").agg(F.count("*").alias("codes"), F.sum("times").alias("purchases"))
     )
     buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     popular = with_running_total(buyers, [F.desc("buyers"), "stock_code"], "buyers").select(
         "stock_code",
         F.col("position").alias("rank"),
-        F.try_divide("buyers", F.lit(customers.count())).alias("popularity"),
+        F.try_divide("buyers", F.lit(customers.stored.count())).alias("popularity"),
     )
     return bought, customers, materialize(popular)
 

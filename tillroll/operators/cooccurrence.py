@@ -11,12 +11,12 @@ reach the threshold leave that task. Three things keep skew out:
   makes a giant basket cost its size and not its size squared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import slice_of
+from tillroll.operators.joins import LookupTable, lookup, slice_of
 from tillroll.operators.ranking import top_per_group
-from tillroll.scratch import materialize, materialize_together
+from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
 
@@ -29,70 +29,69 @@ def frequent_pairs(
     ``item_a`` below ``item_b``, ``together``, and each item's own ``baskets_a`` and ``baskets_b``.
     """
     members = members.toDF("basket", "name")
-    frequent = (
-        members.groupBy("name")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_count)
-        .withColumn("item", F.monotonically_increasing_id())
-    )
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    items, large = materialize_together(frequent, sizes.where(F.col("size") > tile_size))
-    shards = F.ceil(F.col("baskets") / baskets_per_shard).alias("shards")
-    entries = members.join(items, "name").select("basket", "item", shards)
-    if large.isEmpty():
-        counts = _count_partners(_stripes_within(_tiles(entries, F.lit(1))), min_count)
-    else:
-        counts = _count_with_large_baskets(entries, large, min_count, tile_size)
-
-    named = items.select("item", F.struct("name", "baskets"))
+    sized = lookup(members, sizes.where(F.col("size") > tile_size), "basket", "left")
+    in_large = materialize(sized.dropna(subset="size"))
+    items = LookupTable(_frequent_items(members, in_large, min_count))
+
+    def tiles(rows: DataFrame) -> DataFrame:
+        return _tiles(items.join(rows, "name", like=members), tile_size, baskets_per_shard)
+
+    stripes = _stripes_within(tiles(sized)).unionByName(_stripes_across(tiles(in_large)))
+    pairs = proposed = materialize(_count_partners(stripes))
+    for end, side in (("item", "one"), ("partner", "other")):
+        pairs = items.join(pairs, end, names=[f"{side}_name", end, side], like=proposed)
     first, second = F.least("one", "other"), F.greatest("one", "other")
     return (
-        counts.join(named.toDF("item", "one"), "item")
-        .join(named.toDF("partner", "other"), "partner")
+        pairs.join(_deferred_meetings(pairs, in_large, min_count), ["item", "partner"], "left")
         .select(
             first["name"].alias("item_a"),
             second["name"].alias("item_b"),
-            "together",
+            (F.col("together") + F.coalesce("count", F.lit(0))).alias("together"),
             first["baskets"].alias("baskets_a"),
             second["baskets"].alias("baskets_b"),
         )
+        .where(F.col("together") >= min_count)
     )
 
 
-def _count_with_large_baskets(
-    entries: DataFrame, large: DataFrame, min_count: int, tile_size: int
-) -> DataFrame:
-    in_large = materialize(entries.join(large, "basket").select("basket", "item", "size"))
-    largest = top_per_group(in_large, ["item"], min_count - 1, [F.desc("size"), "basket"])
-    deferred = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("deferred")))
-
-    skipped = deferred.select("item", F.explode("deferred").alias("basket"))
-    proposing = entries.join(skipped, ["basket", "item"], "anti").join(large, "basket", "left")
-    tile_count = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    tiles = materialize(_tiles(proposing, tile_count))
-    proposed = _count_partners(_stripes_within(tiles).unionByName(_stripes_across(tiles)), 1)
-
-    unchecked = F.array_union(*(F.coalesce(side, F.array()) for side in ("of_item", "of_partner")))
-    hopeful = materialize(
-        proposed.join(deferred.toDF("item", "of_item"), "item", "left")
-        .join(deferred.toDF("partner", "of_partner"), "partner", "left")
-        .select("item", "partner", "together", unchecked.alias("unchecked"))
-        .where(F.col("together") + F.size("unchecked") >= min_count)
+def _frequent_items(members: DataFrame, in_large: DataFrame, min_count: int) -> DataFrame:
+    """Each frequent name, its ``item`` number, and ``about`` it the baskets in which it is deferred.
+
+    Only an item's own large baskets can add to its pairs later, so the others must bring a pair to
+    the ``needed`` count. For an item in no large basket, that is all of ``min_count``.
+    """
+    largest = top_per_group(in_large, ["name"], min_count - 1, [F.desc("size"), "basket"])
+    deferred = F.coalesce("deferred", F.array()).alias("deferred")
+    about = F.struct("name", "baskets", deferred, (min_count - F.size(deferred)).alias("needed"))
+    return (
+        members.groupBy("name")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_count)
+        .join(largest.groupBy("name").agg(F.collect_list("basket").alias("deferred")), "name", "left")
+        .select("name", F.monotonically_increasing_id().alias("item"), about.alias("about"))
     )
-    confirmed = (
-        hopeful.select("item", "partner", F.explode("unchecked").alias("basket"))
-        .join(in_large, ["basket", "item"], "semi")
-        .join(in_large.withColumnRenamed("item", "partner"), ["basket", "partner"], "semi")
-        .select("item", "partner", F.lit(1).alias("together"))
+
+
+def _deferred_meetings(pairs: DataFrame, in_large: DataFrame, min_count: int) -> DataFrame:
+    """For pairs that can still reach ``min_count``, the ``count`` of deferred baskets with both items."""
+    unchecked = F.array_union("one.deferred", "other.deferred")
+    meetings = pairs.where(F.col("together") + F.size(unchecked) >= min_count).select(
+        "item", "partner", "one_name", "other_name", F.explode(unchecked).alias("basket")
     )
-    return _add_up(hopeful.drop("unchecked").unionByName(confirmed), min_count)
+    for name in ("one_name", "other_name"):
+        meetings = meetings.join(in_large.withColumnRenamed("name", name), ["basket", name], "semi")
+    return meetings.groupBy("item", "partner").count()
 
 
-def _tiles(entries: DataFrame, tile_count: Column) -> DataFrame:
+def _tiles(entries: DataFrame, tile_size: int, baskets_per_shard: int) -> DataFrame:
+    shards = F.ceil(F.col("about.baskets") / baskets_per_shard).alias("shards")
+    entry = F.struct("item", shards, "about.needed")
     return (
-        entries.withColumn("tiles", tile_count)
+        entries.where(~F.array_contains("about.deferred", F.col("basket")))
+        .withColumn("tiles", F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1)))
         .groupBy("basket", "tiles", slice_of("item", F.col("tiles")).alias("tile"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "shards"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .withColumn("items", F.col("entries.item"))
     )
 
@@ -103,7 +102,7 @@ def _stripes_within(tiles: DataFrame) -> DataFrame:
         tiles.select("basket", "items", F.posexplode("entries").alias("index", "entry"))
         .where(F.col("index") + 1 < F.size("items"))
         .select("basket", "entry.*", F.slice("items", F.col("index") + 2, F.size("items")))
-        .toDF("basket", "item", "shards", "partners")
+        .toDF("basket", "item", "shards", "needed", "partners")
     )
 
 
@@ -120,19 +119,19 @@ def _stripes_across(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _count_partners(stripes: DataFrame, min_count: int) -> DataFrame:
+def _count_partners(stripes: DataFrame) -> DataFrame:
     sharded = stripes.withColumn("shard", slice_of("basket", F.col("shards"))).drop("basket")
-    counts = (
+    enough = F.col("together") >= F.col("needed")
+    return (
         sharded.repartition(shuffle_partitions(stripes.sparkSession), "item", "shard")
         .withColumn("partner", F.explode("partners"))
         .where(F.col("partner") > F.col("item"))
-        .groupBy("item", "shard", "shards", "partner")
+        .groupBy("item", "shard", "shards", "needed", "partner")
         .agg(F.count("*").alias("together"))
+        # The count of an item with one shard is already final.
+        .where((F.col("shards") > 1) | enough)
+        .groupBy("item", "needed", "partner")
+        .agg(F.sum("together").alias("together"))
+        .where(enough)
+        .drop("needed")
     )
-    # The count of an item with one shard is already final.
-    return _add_up(counts.where((F.col("shards") > 1) | (F.col("together") >= min_count)), min_count)
-
-
-def _add_up(counts: DataFrame, min_count: int) -> DataFrame:
-    totals = counts.groupBy("item", "partner").agg(F.sum("together").alias("together"))
-    return totals.where(F.col("together") >= min_count)

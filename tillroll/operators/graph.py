@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures
 from tillroll.operators.joins import LookupTable, slice_of
 from tillroll.scratch import materialize
-from tillroll.session import SHUFFLE_PARTITIONS, overridden, partitions_for
+from tillroll.session import SHUFFLE_PARTITIONS, partitions_for, sibling
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 # How many steps of PageRank make one job, after which the lineage is cut.
@@ -57,18 +57,21 @@ def pagerank(
     """
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other")
     arcs = materialize(edges.toDF("a", "b", "weight")).select(both_ways, "weight")
-    nodes = materialize(
+    by_node = LookupTable(
         arcs.groupBy("node")
         .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
         .withColumn("id", F.monotonically_increasing_id())
         .withColumn("slices", F.ceil(F.col("neighbours") / edges_per_task))
     )
+    nodes = by_node.stored
     node_count, arc_count, hubs = nodes.agg(
         F.count("*"), measures.total("neighbours"), F.count_if(F.col("slices") > 1)
     ).first()
     route = ["id", "slice"] if hubs else ["id"]
     width = partitions_for(edges.sparkSession, arc_count, edges_per_task)
-    links = _links(arcs, nodes).repartition(width, *route).persist()
+    # The scores must keep the partitioning of the links, so there is nothing to adapt.
+    fixed = sibling(edges.sparkSession, {SHUFFLE_PARTITIONS: width, _ADAPTIVE: "false"})
+    links = materialize(_links(arcs, by_node), fixed).repartition(width, *route).persist()
 
     # Scores are kept at a mean of 1 and scaled down at the end.
     scores = nodes.select("id", "slices", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
@@ -76,27 +79,25 @@ def pagerank(
     try:
         # Spark relies on the partitioning of a cached table only once it is filled.
         links.count()
-        # The scores must keep the partitioning of the links, so there is nothing to adapt.
-        with overridden(edges.sparkSession, {SHUFFLE_PARTITIONS: width, _ADAPTIVE: "false"}):
-            for steps in itertools.batched(range(_steps_needed(damping, tolerance)), _STEPS_PER_CUT):
-                for _ in steps:
-                    scores = step(scores)
-                scores = materialize(scores)
+        for steps in itertools.batched(range(_steps_needed(damping, tolerance)), _STEPS_PER_CUT):
+            scores = materialize(scores, fixed)
+            for _ in steps:
+                scores = step(scores)
+        scores = materialize(scores, edges.sparkSession)
     finally:
         links.unpersist()
     share = F.try_divide("score", F.lit(node_count))
     return nodes.join(scores, "id").select("node", "neighbours", share.alias("score"))
 
 
-def _links(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _links(arcs: DataFrame, nodes: LookupTable) -> DataFrame:
     """Rows of (id, slice, target, share): which share of its score a node passes to which other."""
-    moves = (
-        arcs.join(nodes, "node")
-        .join(nodes.select("node", "id").toDF("other", "target"), "other")
-        .select("id", slice_of("target", F.col("slices")), "target", F.col("weight") / F.col("strength"))
-    )
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    leaving = nodes.join(arcs, "node").select("id", "slices", "other", share)
+    arriving = nodes.join(leaving.toDF("source", "parts", "node", "share"), "node", like=arcs)
+    moves = arriving.select("source", slice_of("id", F.col("parts")), "id", "share")
     # A weightless loop hands each node its own last scores, so a step reads them only once.
-    loops = nodes.select("id", F.lit(0), "id", F.lit(0.0))
+    loops = nodes.stored.select("id", F.lit(0), "id", F.lit(0.0))
     return moves.union(loops).toDF("id", "slice", "target", "share")
 
 

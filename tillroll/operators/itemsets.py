@@ -43,7 +43,7 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
         useful = useful.where(F.size("useful") > 1)
         if useful.isEmpty():
             return reduce(DataFrame.unionByName, levels)
-        narrowed = projected.join(useful, "items")
+        narrowed = lookup(projected, useful, "items")
         projected = _project(narrowed.withColumn("rest", F.array_intersect("rest", "useful")))
 
 

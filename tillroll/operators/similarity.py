@@ -20,13 +20,16 @@ def similar_sets(
     threshold: float,
     min_size: int = 1,
     miss_rate: float = 0.005,
+    band_hashes: int = 4,
     tile_size: int = 256,
     items_per_part: int = 4_096,
 ) -> DataFrame:
     """Rows of ``set_a`` below ``set_b`` with their exact ``shared`` items and ``similarity``.
 
     ``members`` holds (set, item) rows. Every reported pair reaches ``threshold``. A pair right at
-    the threshold is missed with probability ``miss_rate``, and a closer one far more rarely.
+    the threshold is missed with probability ``miss_rate``, and a closer one far more rarely. Whether
+    a pair is found depends on its two sets alone. More ``band_hashes`` cost more hashing and leave
+    fewer chance candidates to verify, which pays from some millions of sets on.
     """
     members = materialize(members.toDF("id", "item").distinct())
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)))
@@ -38,18 +41,17 @@ def similar_sets(
     originals = materialize(
         sets.groupBy("size", "fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    rows, bands = band_layout(originals.count(), threshold, miss_rate)
-    buckets = _buckets(members.join(originals.select("id", "size"), "id"), rows, bands, items_per_part)
+    signed = lookup(members, originals.select("id", "size"), "id")
+    buckets = _buckets(signed, band_hashes, bands_needed(band_hashes, threshold, miss_rate), items_per_part)
     matches = _verified(_candidates(buckets, threshold, tile_size), members, threshold)
     return _with_copies(matches, sets, originals, tile_size)
 
 
-def band_layout(set_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """Hashes per band and number of bands. More sets get longer bands, to keep chance matches few."""
-    rows = min(max(math.ceil(math.log10(set_count + 1)), 3), 7)
+def bands_needed(band_hashes: int, threshold: float, miss_rate: float) -> int:
+    """The fewest bands with which a pair right at the threshold is missed no more than ``miss_rate``."""
     if threshold >= 1:
-        return rows, 1
-    return rows, math.ceil(math.log(miss_rate) / math.log1p(-(threshold**rows)))
+        return 1
+    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**band_hashes)))
 
 
 def _buckets(members: DataFrame, rows: int, bands: int, items_per_part: int) -> DataFrame:
@@ -80,11 +82,12 @@ def _candidates(buckets: DataFrame, threshold: float, tile_size: int) -> DataFra
     tiles = F.ceil(F.col("count") / tile_size)
     hosts = seated.select("bucket", slice_of("id", tiles), "id", "size")
     guests = seated.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "id", "size")
-    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    # The smaller set comes first, because verification goes through the items of the first.
+    in_order = F.struct("size_a", "set_a") < F.struct("size_b", "set_b")
     return (
         hosts.toDF("bucket", "tile", "set_a", "size_a")
         .join(guests.toDF("bucket", "tile", "set_b", "size_b").hint("merge"), ["bucket", "tile"])
-        .where((F.col("set_a") < F.col("set_b")) & sizes_allow)
+        .where(in_order & (F.col("size_a") / F.col("size_b") >= threshold))
         .select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
         .distinct()
     )
@@ -93,7 +96,7 @@ def _candidates(buckets: DataFrame, threshold: float, tile_size: int) -> DataFra
 def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     return (
-        candidates.join(members.toDF("set_a", "item"), "set_a")
+        lookup(members.toDF("set_a", "item"), candidates, "set_a")
         .join(members.toDF("set_b", "item"), ["set_b", "item"], "semi")
         .groupBy("set_a", "set_b", "sizes")
         .agg(F.count("*").alias("shared"))
@@ -108,7 +111,7 @@ def _with_copies(matches: DataFrame, sets: DataFrame, originals: DataFrame, tile
     Every pair made here is a row of the result. Many copies are written out tile by tile in parallel.
     """
     tiles = (
-        sets.join(originals.withColumnRenamed("id", "original"), ["size", "fingerprint"])
+        lookup(sets, originals.withColumnRenamed("id", "original"), ["size", "fingerprint"])
         .groupBy("original", slice_of("id", F.ceil(F.col("copies") / tile_size)))
         .agg(F.collect_list("id"))
     )

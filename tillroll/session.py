@@ -85,6 +85,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
             spark.conf.set(key, value)
 
 
+def sibling(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which no query of the original notices."""
+    other = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (inherited | settings).items():
+        other.conf.set(key, value)
+    return other
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """spark.sql.autoBroadcastJoinThreshold in bytes; negative if nothing may be broadcast."""
     return spark._jconf.autoBroadcastJoinThreshold()
