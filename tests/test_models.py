@@ -81,13 +81,38 @@ def test_a_weekly_pattern_is_learned_despite_a_spike_and_a_stray_date(spark):
     days = [datetime(2023, 1, 2, 10) + timedelta(n) for n in range(784)]
     rows = [line(invoice_date=str(day), quantity=10 * (5 - day.weekday())) for day in days]
     rows += [line(quantity=10**6), line(invoice_date="1970-01-01 00:00:00")]
-    forecast = forecasts.daily_revenue_forecast(sales_of(spark, rows), date(2025, 1, 27)).collect()
+    sales, cutoff = sales_of(spark, rows), date(2025, 1, 27)
+    forecast = forecasts.daily_revenue_forecast(sales, cutoff, spike_factor=4, skip_gaps=True).collect()
     assert sorted(row.sale_date for row in forecast) == [day.date() for day in days[-28:]]
     for row in forecast:
         assert row.actual_revenue == max(0, 10 * (5 - row.sale_date.weekday()))
         assert row.forecast_revenue == pytest.approx(row.actual_revenue, rel=0.2, abs=1)
 
 
+@pytest.mark.parametrize("history_days", [60, 360, 370, 1_500])
+def test_a_weekly_pattern_is_learned_from_a_history_of_any_length(spark, history_days):
+    days = [datetime(2025, 1, 27, 10) + timedelta(n) for n in range(-history_days, 28)]
+    rows = [line(invoice_date=str(day), quantity=10 * (5 - day.weekday())) for day in days]
+    for row in forecasts.daily_revenue_forecast(sales_of(spark, rows), date(2025, 1, 27)).collect():
+        # The ridge pulls towards the mean, the more so the fewer days there are.
+        assert row.forecast_revenue == pytest.approx(row.actual_revenue, abs=500 / history_days)
+
+
+def test_the_scorecard_holds_each_models_own_metrics(spark, data_root):
+    data_dir, expected = str(data_root / "sf0.001"), {}
+    for model in (predictions.churn_scores, predictions.cancellation_risk):
+        *_, (_, guess), (_, happened) = model(spark, data_dir).toPandas().items()
+        expected[model.__name__, "area_under_curve"] = accuracy.area_under_curve(guess, happened)
+        expected[model.__name__, "predicted_over_actual"] = guess.sum() / happened.sum()
+    for name in ("customer_spend_forecast", "product_demand_forecast", "daily_revenue_forecast"):
+        *_, (_, guess), (_, actual) = getattr(predictions, name)(spark, data_dir).toPandas().items()
+        expected[name, "rank_correlation"] = guess.rank().corr(actual.rank())
+        expected[name, "error_over_actual"] = (guess - actual).abs().sum() / actual.sum()
+        expected[name, "predicted_over_actual"] = guess.sum() / actual.sum()
+    card = predictions.model_scorecard(spark, data_dir).collect()
+    assert {(model, metric): value for model, metric, value in card} == pytest.approx(expected)
+
+
 def test_cancellation_risk_ranks_purchases_well(spark, sample_dir):
     scored = predictions.cancellation_risk(spark, sample_dir).toPandas()
     assert scored.risk.between(0, 1).all()

@@ -1,7 +1,7 @@
 """What each customer will do in the days after a cutoff, learned from the days before it.
 
-The models train on earlier cutoffs whose outcome was known by the real one. Later sales only fill the
-column that the prediction is tested against.
+The models train on every earlier cutoff, a horizon apart, back to the first sale. Later sales only
+fill the column that the prediction is tested against.
 """
 
 from datetime import date
@@ -17,8 +17,6 @@ from tillroll.scratch import materialize
 
 HORIZON_DAYS = 90
 
-# Four horizons make a year, so no season is over-represented in training.
-_TRAINING_PERIODS = 4
 # A customer's own average purchase is blended with this many purchases of average size.
 _PRIOR_VISITS = 2
 
@@ -58,8 +56,11 @@ def spend_forecast(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
 def _customer_periods(sales: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """Each customer before and after the cutoff (period 0) and each earlier horizon (1, 2, ...)."""
     visits = identified(sales).groupBy("customer_id", "day").agg(measures.pence())
-    aged = visits.withColumn("period", F.explode(F.lit(list(range(_TRAINING_PERIODS + 1)))))
-    age = F.datediff(F.lit(cutoff), "day") - F.col("period") * horizon
+    days_ago = F.datediff(F.lit(cutoff), "day")
+    # A visit is the outcome of one period, and part of the past of every later one.
+    periods = F.explode(F.sequence(F.lit(0), F.ceil(days_ago / horizon).cast("int")))
+    aged = visits.where(days_ago > -horizon).withColumn("period", periods)
+    age = days_ago - F.col("period") * horizon
     before, after = age > 0, age.between(1 - horizon, 0)
     return materialize(
         aged.groupBy("customer_id", "period")

@@ -6,25 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, measures
-from tillroll.functions.money import pounds
 from tillroll.models import regression
 from tillroll.operators.series import fill_days
 from tillroll.scratch import materialize
 from tillroll.session import run_together
 
-# A day or week this many times above the usual is a one-off bulk order and is cut back to it.
-_SPIKE_FACTOR = 4
-_TREND_YEARS = 3
 
-
-def daily_revenue_forecast(sales: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
-    """Forecast and actual revenue for each of the ``days`` from the cutoff."""
-    daily = sales.groupBy("day").agg(measures.total("pence").alias("actual"))
-    return seasonal_forecast(daily, cutoff, days).select(
-        F.col("day").alias("sale_date"),
-        pounds(F.col("forecast")).alias("forecast_revenue"),
-        pounds(F.col("actual")).alias("actual_revenue"),
-    )
+def daily_revenue_forecast(sales: DataFrame, cutoff: date, days: int = 28, **options) -> DataFrame:
+    """Forecast and actual revenue for each of the ``days`` from the cutoff, by ``seasonal_forecast``."""
+    daily = sales.groupBy("day").agg(measures.revenue("actual"))
+    forecast = seasonal_forecast(daily, cutoff, days, **options).select("day", "forecast", "actual")
+    return forecast.toDF("sale_date", "forecast_revenue", "actual_revenue")
 
 
 def product_demand_forecast(
@@ -64,51 +56,47 @@ def product_demand_forecast(
     )
 
 
-def seasonal_forecast(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
+def seasonal_forecast(
+    daily: DataFrame, cutoff: date, days: int, spike_factor: float | None = None, skip_gaps: bool = False
+) -> DataFrame:
     """Rows of (day, actual, forecast) from the cutoff on, given a series of (day, actual).
 
-    The model multiplies a trend by effects of the weekday, the month and the year-end holidays.
+    The model multiplies a trend by effects of the weekday, the month and the year-end holidays. It
+    learns from every day as it is, unless asked to cut days back to ``spike_factor`` times the usual,
+    or to ``skip_gaps``: weeks without a sale, where records are known to be missing.
     """
     end = cutoff + timedelta(days - 1)
     edges = daily.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit([cutoff, end])), F.lit(0))
     framed = daily.where(F.col("day") <= end).union(edges).groupBy("day")
     series = materialize(fill_days(framed.agg(F.sum("actual").alias("actual")), "day").fillna(0))
 
-    # A whole week without a sale is taken for a gap in the records, not for demand of zero.
-    week_total = F.sum("actual").over(Window.partitionBy(dates.week_start(F.col("day"))))
-    past = series.where(F.col("day") < cutoff).withColumn("week_total", week_total)
-    past = past.where(F.col("week_total") > 0)
-    usual, known_days = past.agg(F.median(F.nullif("actual", F.lit(0))), F.count("*")).first()
-    usual = usual or 1.0
-    level = F.least(F.col("actual") / usual, F.lit(_SPIKE_FACTOR))
-    # Within a single year, a trend cannot be told from the seasons.
-    features = _calendar_features(cutoff, with_trend=known_days > 365)
-    forecast = regression.fit(past, features, level, "poisson") * usual
+    past = series.where(F.col("day") < cutoff)
+    if skip_gaps:
+        week_total = F.sum("actual").over(Window.partitionBy(dates.week_start(F.col("day"))))
+        past = past.withColumn("week_total", week_total).where(F.col("week_total") > 0)
+    usual = past.agg(F.median(F.nullif("actual", F.lit(0)))).first()[0] or 1.0
+    level = F.least(F.col("actual") / usual, F.lit(spike_factor))
+    forecast = regression.fit(past, _calendar_features(cutoff), level, "poisson") * usual
     return series.where(F.col("day") >= cutoff).withColumn("forecast", forecast)
 
 
-def _calendar_features(cutoff: date, with_trend: bool) -> list[Column]:
+def _calendar_features(cutoff: date) -> list[Column]:
     day = F.col("day")
     features = [
         *(F.weekday(day) == weekday for weekday in range(7)),
         *(F.month(day) == month for month in range(1, 13)),
         ~F.date_format(day, "MM-dd").between("01-02", "12-23"),
     ]
-    years = F.greatest(F.datediff(day, F.lit(cutoff)) / 365, F.lit(-_TREND_YEARS))
-    return [feature.cast("int") for feature in features] + ([years] if with_trend else [])
+    # The trend sets the level at the cutoff and is not carried further, so a short history is safe.
+    years = F.least(F.datediff(day, F.lit(cutoff)) / 365, F.lit(0))
+    return [*(feature.cast("int") for feature in features), years]
 
 
 def _market_shares(weekly: DataFrame, half_life_weeks: float) -> DataFrame:
     """Each code's discounted units over all codes' discounted units since its first sale."""
-    by_size = Window.partitionBy("stock_code").orderBy(F.desc("units"))
-    runner_up = F.nth_value("units", 2).over(
-        by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
     # Whole-number weights keep the sums exact, whatever the order in which they are added.
     weight = F.ceil(1e6 * F.pow(F.lit(2), F.col("week") / half_life_weeks)).cast("decimal(7,0)")
-    weighted = materialize(
-        weekly.withColumn("units", F.least("units", runner_up * _SPIKE_FACTOR) * weight)
-    )
+    weighted = materialize(weekly.withColumn("units", F.col("units") * weight))
     since = F.sum(F.sum("units")).over(Window.orderBy(F.desc("week")))
     market = weighted.groupBy("week").agg(since.alias("market_since"))
     return (
