@@ -14,7 +14,7 @@ from tillroll.jobs.feed_merge import InvoiceStore
 from tillroll.jobs.monthly_refresh import MonthlySales
 from tillroll.operators.cleaning import enrich
 from tillroll.plans import inputs
-from tillroll.plans.loading import FEED_UPSERT_SQL
+from tillroll.plans.loading import FEED_UPSERT_SQL, MONTHLY_REPORT_REFRESH_SQL
 from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.versioned import VersionedTable
 
@@ -81,6 +81,23 @@ def test_landing_refuses_to_lose_data(spark, tmp_path):
     assert source.exists() and (tmp_path / "home" / "letters").exists()
 
 
+@pytest.mark.parametrize("foreign", ["zz-notes.txt", ".git", "country=7/notes.txt"])
+def test_landing_lists_and_checks_every_entry(spark, tmp_path, capsys, foreign):
+    source = tmp_path / "export.csv"
+    source.write_text("\n".join([HEADER, *(SALE.replace("France", str(n)) for n in range(60))]))
+    landing.land_dataset(spark, str(source), f"{tmp_path}/raw", partition_by=["country"])
+    assert capsys.readouterr().out.count("/part-") == 60
+    (tmp_path / "raw" / foreign).write_text("mine")
+    with pytest.raises(FileExistsError, match=f"holds {foreign}"):
+        landing.land_dataset(spark, str(source), f"{tmp_path}/raw")
+
+
+def test_an_exported_line_break_survives_landing_by_default(spark, tmp_path):
+    workbook.export_csv(frame(spark, [line(description="TWO\nLINES")]), f"{tmp_path}/export.csv")
+    stored = landing.land_dataset(spark, f"{tmp_path}/export.csv", f"{tmp_path}/raw", store_as="csv")
+    assert tuples(stored.select("description", "country")) == [("TWO\nLINES", "France")]
+
+
 @pytest.mark.parametrize("name", derived_tables.BUILDERS)
 def test_a_derived_table_replaces_the_earlier_one(spark, tmp_path, name):
     rows = [line(), line(invoice_no="2", stock_code="B", customer_id=2, country="Peru")]
@@ -92,29 +109,32 @@ def test_a_derived_table_replaces_the_earlier_one(spark, tmp_path, name):
 def test_the_batch_job_writes_nine_files_and_empties_them_on_a_rerun(spark, tmp_path, capsys):
     rows = [line(), line(invoice_no="2", stock_code="B", customer_id=2, quantity=3)]
     reporting.run_reports(enrich(frame(spark, rows)), str(tmp_path), top=1)
-    written = {path.stem: text_in(path).splitlines() for path in tmp_path.iterdir()}
+    written = {path.stem: path.read_text("utf-8").splitlines() for path in tmp_path.iterdir()}
     indicators = written.pop("kpis")
     assert len(indicators) == 12
     assert indicators[:2] == ["Indicateur,Valeur", "Lignes brutes,2"]
     assert written == {
-        "monthly_revenue": ["YearMonth,Revenue,Orders,Quantity", "2024-01,4,2,4"],
-        "weekday_revenue": ["DayOfWeek,Revenue", "Monday,4"],
-        "hourly_revenue": ["Hour,Revenue", "10,4"],
-        "top_products_revenue": ["StockCode,Description,Revenue", "B,MUG,3"],
-        "top_products_quantity": ["StockCode,Description,QuantitySold", "B,MUG,3"],
-        "top_customers": ["CustomerID,Revenue,Orders,Quantity", "2,3,1,3"],
-        "customer_rfm": ["CustomerID,RecencyDays,Frequency,Monetary", "2,0,1,3"],
-        "country_revenue": ["Country,Revenue,Orders,Customers", "France,4,2,2"],
+        "ventes_-_ca_par_mois": ["YearMonth,Revenue,Orders,Quantity", "2024-01,4,2,4"],
+        "ventes_-_ca_par_jour_de_semaine": ["DayOfWeek,Revenue", "Monday,4"],
+        "ventes_-_ca_par_heure": ["Hour,Revenue", "10,4"],
+        "produits_-_top_par_chiffre_daffaires": ["StockCode,Description,Revenue", "B,MUG,3"],
+        "produits_-_top_par_quantite_vendue": ["StockCode,Description,QuantitySold", "B,MUG,3"],
+        "clients_-_top_par_chiffre_daffaires": ["CustomerID,Revenue,Orders,Quantity", "2,3,1,3"],
+        "clients_-_analyse_rfm_(meilleurs_clients)": ["CustomerID,RecencyDays,Frequency,Monetary", "2,0,1,3"],
+        "pays_-_ca_par_pays": ["Country,Revenue,Orders,Customers", "France,4,2,2"],
     }
     printed = capsys.readouterr().out
-    assert all(title in printed for title in [*written, "Chiffre d'affaires total (£)"])
+    assert all(report.title in printed for report in reporting.REPORTS.values())
+    assert "Chiffre d'affaires total (£)" in printed
 
+    (tmp_path / "notes.txt").write_text("mine")
     reporting.run_reports(enrich(frame(spark, [])), str(tmp_path))
-    assert all(text_in(tmp_path / f"{name}.csv").splitlines() == old[:1] for name, old in written.items())
+    assert all((tmp_path / f"{name}.csv").read_text() == f"{old[0]}\n" for name, old in written.items())
+    assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def test_charts_make_do_with_the_reports_that_exist(spark, tmp_path):
-    (tmp_path / "hourly_revenue.csv").write_text("Hour,Revenue\n,1\n9,unknown\n")
+    (tmp_path / "ventes_-_ca_par_heure.csv").write_text("Hour,Revenue\n,1\n9,unknown\n")
     series = dashboard.publish_series(spark, str(tmp_path))
     assert tuples(series) == [("hour", 1, "h", 1.0), ("hour", 2, "9h", 0.0)]
 
@@ -202,6 +222,20 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, awkward_dir):
         assert_matches_sql(store.lines(), awkward_dir, FEED_UPSERT_SQL)
 
 
+def test_instalments_of_the_feed_give_the_same_as_one_load(spark, tmp_path, awkward_dir):
+    history, feed = inputs.history(spark, awkward_dir), inputs.feed(spark, awkward_dir)
+    store, monthly = InvoiceStore(spark, f"{tmp_path}/store"), MonthlySales(spark, f"{tmp_path}/monthly")
+    # The instalments cut through invoices and months, and one of them comes twice.
+    for part in (0, 1, 0, 2):
+        instalment = feed.where(F.pmod(F.col("file_no") + F.col("line_id"), 3) == part)
+        store.initialise(history)
+        store.merge(instalment)
+        monthly.load_history(history)
+        monthly.load_feed(instalment)
+    assert_matches_sql(store.lines(), awkward_dir, FEED_UPSERT_SQL)
+    assert_matches_sql(monthly.report(), awkward_dir, MONTHLY_REPORT_REFRESH_SQL)
+
+
 def test_a_load_recounts_only_its_own_months_and_can_be_repeated(spark, tmp_path):
     def sent(line_id, month, **changes):
         return line(line_id=line_id, file_no=1, sent_at=datetime(2024, month, 15), **changes)

@@ -3,16 +3,18 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward import HEADER
-from tests.support import assert_same_rows, frame, line, tuples
+from tests.support import AT_SCALE, assert_same_rows, frame, line, tuples
 from tillroll import scratch
 from tillroll.operators.ranking import numbered
 from tillroll.schema import LINE_COLUMNS
+from tillroll.session import overridden
 from tillroll.sources import filesystem, invoice_csv, report_csv
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.ingest import start_raw_ingest
@@ -27,18 +29,21 @@ RECORDS = {
     "13,B,PEN": ("13", "B", "PEN", None, None, None, None, None),
     '#14, B ,"A\\",1,,"2,5",,"",extra': ("#14", " B ", "A\\", 1, None, None, None, None),
     '15,B,9" BY 4",1,,,,X': ("15", "B", '9" BY 4"', 1, None, None, None, "X"),
+    '16,B,"TWO\rLINES",1,,,,"X"': ("16", "B", "TWO\rLINES", 1, None, None, None, "X"),
+    HEADER: ("InvoiceNo", "StockCode", "Description", None, "InvoiceDate", None, None, "Country"),
+    ' "17" ,B,PEN,1,,,,X ': (' "17" ', "B", "PEN", 1, None, None, None, "X "),
 }
 
 
 def text_of(report: Path) -> list[str]:
-    return [part.read_text("utf-8") for part in sorted(report.glob("part-*"))]
+    return [part.read_text("utf-8") for part in sorted(report.glob("part-*")) or [report]]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_files_streams_and_text_tables_parse_alike(spark, tmp_path, line_end):
     folder = tmp_path / "in"
     folder.mkdir()
-    (folder / "a + 100%.csv").write_bytes(line_end.join([HEADER, *RECORDS, "", ""]).encode())
+    (folder / "a + 100%.csv").write_bytes(line_end.join([HEADER, *RECORDS, " \t ", "", ""]).encode())
     expected = [("a + 100%.csv", *fields) for fields in RECORDS.values()]
     assert tuples(invoice_csv.read_files(spark, str(folder))) == expected
 
@@ -54,7 +59,7 @@ def test_commas_in_quotes_are_not_counted_as_fields(spark):
     records = [*RECORDS, ",", '"",""""', f'"{"long, " * 20_000}",x', 'a" b,c,d" e']
     counted = frame(spark, [(text,) for text in records], "raw_text string")
     counts = tuples(counted.select(invoice_csv.field_count(F.col("raw_text"))))
-    assert [count for (count,) in counts] == [8, 8, 8, 3, 9, 8, 2, 2, 2, 3]
+    assert [count for (count,) in counts] == [8, 8, 8, 3, 9, 8, 8, 8, 8, 2, 2, 2, 3]
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -63,13 +68,21 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path_factory, texts
     path = str(tmp_path_factory.mktemp("csv") / "out")
     rows = [line(invoice_no=text, description=text, country=text) for text in texts]
     invoice_csv.write_files(frame(spark, rows), path)
-    back = invoice_csv.read_files(spark, path, multi_line=True)
+    back = invoice_csv.read_files(spark, path)
     assert_same_rows(
         tuples(back.select("invoice_no", "description", "country")),
         [(text or None,) * 3 for text in texts],
     )
 
 
+def test_a_large_plain_file_is_split_and_loses_only_its_header(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes("\r\n".join([HEADER, *list(RECORDS) * 500]).encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        lines = invoice_csv.read_files(spark, str(tmp_path)).drop("file_name")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 5
+        assert_same_rows(tuples(lines), list(RECORDS.values()) * 500)
+
+
 class TestSavedReports:
     SCHEMA = "stock_code string, description string, revenue double"
     ROWS = [("B", 'TRAY 7", BLUE', 12500000.5), ("A", None, 3.0), ("C", "É", 0.1)]
@@ -89,13 +102,21 @@ class TestSavedReports:
             (1, *self.ROWS[0])
         ]
         report_csv.save_report(self.ranked(spark, []), str(tmp_path), "top")
-        assert text_of(tmp_path / "top.csv") == ["StockCode,Description,Revenue\n"]
+        assert (tmp_path / "top.csv").read_text() == "StockCode,Description,Revenue\n"
+        assert [path.name for path in tmp_path.iterdir()] == ["top.csv"]
 
-    @pytest.mark.parametrize(("limit", "rows_per_file", "parts"), [(None, 500, 1), (None, 40, 5), (7, 40, 1)])
-    def test_a_listing_keeps_its_order_over_parts(self, spark, tmp_path, limit, rows_per_file, parts):
+    def test_a_folder_of_the_same_name_is_left_alone(self, spark, tmp_path):
+        (tmp_path / "top.csv" / "letters").mkdir(parents=True)
+        with pytest.raises(FileExistsError, match="is a folder"):
+            report_csv.save_report(self.ranked(spark, self.ROWS), str(tmp_path), "top")
+        assert (tmp_path / "top.csv" / "letters").exists()
+
+    @pytest.mark.parametrize("limit, in_parts, files", [(None, False, 1), (None, True, 8), (7, False, 1)])
+    def test_a_listing_keeps_its_order_over_ranges(self, spark, tmp_path, limit, in_parts, files):
         rows = spark.range(200).repartition(6)
-        report_csv.save_listing(rows, [F.desc("id")], str(tmp_path), "all", limit, rows_per_file)
-        assert len(text_of(tmp_path / "all.csv")) == parts
+        with overridden(spark, AT_SCALE):
+            report_csv.save_listing(rows, [F.desc("id")], str(tmp_path), "all", limit, in_parts)
+        assert len(text_of(tmp_path / "all.csv")) == files
         back = report_csv.load_report(spark, str(tmp_path), "all", "id bigint")
         assert sorted(tuples(back)) == [(n, 200 - n) for n in range(1, (limit or 200) + 1)]
 
@@ -114,13 +135,17 @@ class TestSavedReports:
         printed = capsys.readouterr().out
         assert "LONG " * 30 in printed and "12500000.5" in printed
 
+    def test_printing_leaves_out_no_row(self, spark, capsys):
+        report_csv.show_report(numbered(spark.range(1_500), ["id"]), "Long")
+        assert capsys.readouterr().out.count("\n|") == 1_501
+
 
 class TestVersionedTable:
     SCHEMA = "key string, value int"
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return VersionedTable(spark, str(tmp_path), self.SCHEMA, ["key"], compact_every=3)
+        return VersionedTable(spark, str(tmp_path), self.SCHEMA, ["key"], merge_at=3)
 
     def write(self, table, rows, version=None):
         table.write(frame(table.spark, rows, self.SCHEMA), version)
@@ -138,8 +163,27 @@ class TestVersionedTable:
                 self.write(table, [(f"own {version}", 0), ("shared", version)], version)
             expected = [(f"own {n}", 0) for n in range(version + 1)] + [("shared", version)]
             assert sorted(tuples(table.read())) == expected
-        assert len(list(tmp_path.glob("*-whole"))) == 2
-        assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+        assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+
+    def test_storage_stays_near_the_live_rows_and_other_runs_keep_their_folders(self, spark, tmp_path):
+        VersionedTable(spark, str(tmp_path), "id bigint").write(spark.range(100))
+        ledger = VersionedTable(spark, str(tmp_path), "id bigint", merge_at=4)
+        for version in range(1, 21):
+            ledger.write(spark.range(version * 100, version * 100 + 100, 1, 1), version)
+            stored = sum(pq.read_metadata(part).num_rows for part in tmp_path.glob("*/*.parquet"))
+            assert stored <= 2 * (version + 1) * 100
+        assert sorted(tuples(ledger.read())) == [(n,) for n in range(2_100)]
+        assert str(min(tmp_path.iterdir())) in ledger.superseded()
+
+    def test_a_lookup_reads_only_its_buckets_and_finds_the_newest_rows(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), "id bigint, value int", ["id"], "id", bucket_bytes=4_096)
+        for value, rows in enumerate([20_000, 2_000, 10]):
+            table.write(spark.range(0, rows, 1, 1).withColumn("value", F.lit(value)))
+        near = table.read(near=frame(spark, [(5,), (500,), (5_000,)], "id int"))
+        assert len(near.inputFiles()) < len(table.read().inputFiles()) / 4
+        found = tuples(near)
+        assert {(5, 2), (500, 1), (5_000, 0)} <= set(found) <= set(tuples(table.read()))
+        assert table.read().count() == 20_000
 
     def test_an_uncommitted_version_is_ignored_and_then_written_over(self, spark, table, tmp_path):
         self.write(table, [("a", 1)])

@@ -62,7 +62,8 @@ def inbox(tmp_path) -> Path:
 
 @pytest.fixture
 def target(tmp_path) -> StreamTarget:
-    return StreamTarget(f"{tmp_path}/output", f"{tmp_path}/progress", drain=True)
+    # Buckets so small that even these tables are split into them.
+    return StreamTarget(f"{tmp_path}/output", f"{tmp_path}/progress", drain=True, bucket_bytes=2_048)
 
 
 def feed_in(spark, inbox: Path, max_files: int | None = None):

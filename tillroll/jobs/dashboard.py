@@ -59,7 +59,7 @@ def workbook_to_dashboard(workbook: DataFrame, folder: str, top: int = DEFAULT_T
     spark = workbook.sparkSession
     csv, landed, reports = (f"{folder}/{stage}" for stage in ("invoices.csv", "landed", "reports"))
     convert_workbook(workbook, csv)
-    raw = land_dataset(spark, csv, landed, "multi-line-csv")
+    raw = land_dataset(spark, csv, landed)
     reporting.run_reports(enrich(raw), reports, top)
     try:
         publish_series(spark, reports)

@@ -22,7 +22,7 @@ class DropFolderArchive:
     """The ``records`` of all dropped files and the ``log`` of each file's fate, under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._records = VersionedTable(spark, f"{folder}/records", _RECORD_SCHEMA, compact_every=None)
+        self._records = VersionedTable(spark, f"{folder}/records", _RECORD_SCHEMA)
         self._log = VersionedTable(spark, f"{folder}/log", _LOG_SCHEMA)
 
     def load(self, files: DataFrame) -> None:

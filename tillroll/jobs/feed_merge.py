@@ -1,46 +1,39 @@
 """Keep the stored invoice lines current from the feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import first_deliveries
+from tillroll.operators.cleaning import first_deliveries, invoice_key
 from tillroll.operators.joins import lookup
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA
 from tillroll.sources.versioned import VersionedTable
 
-_SCHEMA = f"{LINE_SCHEMA}, origin string, invoice_key string, loose_line_id bigint"
-
 
 class InvoiceStore:
-    """Raw lines in which an invoice that is sent again replaces its stored version whole.
+    """Raw lines in which an invoice that the feed sends replaces its version in the history whole.
 
-    A merge writes only the feed, never the history, and takes effect in one commit. So it can be
-    stopped at any point and run again.
+    Feed lines never replace each other, so an invoice may arrive over any number of merges. A merge
+    writes only the lines that are new, in one commit, and can be stopped at any point and run again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, ["invoice_key", "loose_line_id"], join=lookup)
+        self._history = VersionedTable(spark, f"{path}/history", LINE_SCHEMA)
+        feed_schema = f"line_id bigint, {LINE_SCHEMA}"
+        self._feed = VersionedTable(spark, f"{path}/feed", feed_schema, bucket_by="line_id")
 
     def initialise(self, history: DataFrame) -> None:
-        """Store the history, unless the table exists already."""
-        if not self._table.exists():
-            self._table.replace(_keyed(history, "history", F.lit(None)))
+        """Store the history, unless that was done before."""
+        if not self._history.exists():
+            self._history.replace(history)
 
     def merge(self, feed: DataFrame) -> None:
-        """Add the new invoices of the feed and replace those that it sends again."""
-        self._table.write(_keyed(first_deliveries(feed), "feed", F.col("line_id")))
+        """Add the lines of the feed that are not stored yet."""
+        self._feed.write(first_deliveries(feed).join(self._feed.read(near=feed), "line_id", "anti"))
 
     def lines(self) -> DataFrame:
-        return self._table.read().select(*LINE_COLUMNS, "origin")
-
-
-def _keyed(raw: DataFrame, origin: str, line_id: Column) -> DataFrame:
-    # A line without an invoice number replaces nothing but an earlier merge of itself.
-    invoice = F.nullif(F.trim("invoice_no"), F.lit(""))
-    return raw.withColumns(
-        {
-            "origin": F.lit(origin),
-            "invoice_key": invoice,
-            "loose_line_id": F.when(invoice.isNull(), line_id),
-        }
-    )
+        """Every feed line, and the history's lines of all other invoices, with their ``origin``."""
+        feed, history = self._feed.read(), self._history.read().select("*", invoice_key())
+        standing = lookup(history, feed.select(invoice_key()).distinct(), "invoice_key", "anti")
+        return feed.select(*LINE_COLUMNS, F.lit("feed").alias("origin")).union(
+            standing.select(*LINE_COLUMNS, F.lit("history"))
+        )

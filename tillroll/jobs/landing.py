@@ -1,6 +1,6 @@
 """Land a CSV export on shared storage as the raw dataset."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from tillroll.sources import filesystem, invoice_csv
 from tillroll.sources.formats import read_raw_lines
 from tillroll.sources.tables import replace_table
 
-_LISTED_FILES = 50
 _PREVIEW_ROWS = 5
+# How the names begin that Spark leaves in a dataset, finished or not.
+_OWN_NAMES = ("part-", "_SUCCESS", "_temporary", invoice_csv.MULTI_LINE_MARK)
 
 
 def land_dataset(
@@ -36,10 +37,10 @@ def land_dataset(
         raise ValueError("CSV fields bind by position, so only a Parquet copy can be partitioned")
     else:
         invoice_csv.write_files(raw.select(*LINE_COLUMNS), target, "overwrite")
-        stored = invoice_csv.read_files(spark, target, multi_line=True)
-    print(f"Stored in {target}: {filesystem.total_bytes(spark, target):,} bytes, including")
-    for entry in filesystem.entries(spark, target, _LISTED_FILES):
-        print(f"{entry.size:>15,}  {entry.name}")
+        stored = invoice_csv.read_files(spark, target)
+    print(f"Stored in {target}: {filesystem.total_bytes(spark, target):,} bytes")
+    for folder, entry in _contents(spark, target):
+        print(f"{entry.size:>15,}  {folder}{entry.name}")
     stored.show(_PREVIEW_ROWS, truncate=False)
     return stored
 
@@ -60,6 +61,17 @@ def _check_replaceable(spark: SparkSession, source: str, target: str) -> None:
     """Only an older copy may be replaced, so a mistyped target cannot cost other data."""
     if filesystem.contains(spark, target, source):
         raise ValueError(f"Landing in {target} would overwrite the source {source}")
-    for entry in filesystem.entries(spark, target, _LISTED_FILES):
-        if not (entry.name.startswith("part-") or "=" in entry.name):
-            raise FileExistsError(f"{target} holds {entry.name}, so it is no landed dataset")
+    for folder, entry in _contents(spark, target, hidden=True):
+        if not entry.name.removeprefix(".").startswith(_OWN_NAMES):
+            raise FileExistsError(f"{target} holds {folder}{entry.name}, so it is no landed dataset")
+
+
+def _contents(
+    spark: SparkSession, dataset: str, hidden: bool = False, folder: str = ""
+) -> Iterator[tuple[str, filesystem.Entry]]:
+    """Every entry of a dataset and of its partitions, with the partition's path."""
+    for entry in filesystem.entries(spark, f"{dataset}/{folder}", hidden):
+        if entry.is_folder and "=" in entry.name:
+            yield from _contents(spark, dataset, hidden, f"{folder}{entry.name}/")
+        else:
+            yield folder, entry

@@ -1,6 +1,6 @@
 """A sales table split by month, and its monthly report, kept current load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.reports import monthly_totals
@@ -11,15 +11,15 @@ from tillroll.sources import filesystem
 from tillroll.sources.tables import replace_table
 from tillroll.sources.versioned import VersionedTable
 
-_STORED_COLUMNS = (*CLEAN_COLUMNS, "pence", "year_month")
+_STORED_COLUMNS = ("line_id", *CLEAN_COLUMNS, "pence", "year_month")
 _REPORT_SCHEMA = "year_month string, revenue double, orders bigint, quantity bigint"
 
 
 class MonthlySales:
     """Sales under ``sales/load=.../year_month=...`` and the ``report`` over them.
 
-    Each load owns a folder, so repeating it replaces its own rows and no others. Orders cannot be
-    added up across loads; the months that a load touches are recounted, and no other month is read.
+    Each load adds a folder with the lines that no earlier one holds. Orders cannot be added up
+    across loads; the months that a load touches are recounted, and no other month is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -29,21 +29,24 @@ class MonthlySales:
         self._report = VersionedTable(spark, f"{folder}/report", _REPORT_SCHEMA, keys=["year_month"])
 
     def load_history(self, history: DataFrame) -> None:
-        """Store the sales of the raw history, and all its invoice numbers for feed loads to skip."""
-        lines = enrich(history)
-        numbers = lines.select("invoice_no").distinct()
-        run_together(
+        """Store the raw history's sales, and its invoice numbers for feed loads to skip, once."""
+        if self._report.exists():
+            return
+        lines = enrich(history).withColumn("line_id", F.lit(None).cast("bigint"))
+        sales, numbers = valid_sales(lines).select(*_STORED_COLUMNS), lines.select("invoice_no").distinct()
+        stored, _ = run_together(
             self._spark,
             [
-                lambda: self._load(valid_sales(lines), "history"),
+                lambda: replace_table(sales, f"{self._sales}/load=0", ["year_month"]),
                 lambda: replace_table(numbers, self._history_invoices),
             ],
         )
+        self._report.write(monthly_totals(stored))
 
     def load_feed(self, feed: DataFrame) -> None:
         """Add the feed's new sales, in one load per calendar month in which they were sent.
 
-        The feed must hold all lines sent so far in each of its months. Invoices that the history
+        The feed may come in any instalments, and they may overlap. Invoices that the history
         already has are skipped.
         """
         filesystem.require(self._spark, self._history_invoices, "Loaded history")
@@ -51,19 +54,27 @@ class MonthlySales:
         sales = first_deliveries(valid_sales(enrich(feed))).join(known, "invoice_no", "anti")
         sent = F.trunc("sent_at", "month").alias("sent")
         # Sorted, each load reads only its own stretch of the files.
-        fresh = materialize(sales.select(sent, *_STORED_COLUMNS).sortWithinPartitions("sent"))
-        for (month,) in sorted(fresh.select("sent").distinct().collect()):
-            self._load(fresh.where(F.col("sent") == month), f"feed-{month:%Y-%m}")
+        arrived = materialize(sales.select(sent, *_STORED_COLUMNS).sortWithinPartitions("sent"))
+        touched = arrived.select("sent", "year_month").distinct().collect()
+        for load in sorted({row.sent for row in touched}):
+            months = {row.year_month for row in touched if row.sent == load}
+            self._load(arrived.where(F.col("sent") == load).drop("sent"), _is_in(months))
 
     def report(self) -> DataFrame:
         return self._report.read()
 
-    def _load(self, sales: DataFrame, name: str) -> None:
-        sales = sales.select(*_STORED_COLUMNS)
-        stored = replace_table(sales, f"{self._sales}/load={name}", ["year_month"])
-        months = [month for (month,) in stored.select("year_month").distinct().collect()]
-        touched = F.col("year_month").isin([month for month in months if month is not None])
-        if None in months:
-            touched |= F.col("year_month").isNull()
-        all_loads = self._spark.read.schema(sales.schema).parquet(self._sales)
-        self._report.write(monthly_totals(all_loads.where(touched)))
+    def _load(self, sales: DataFrame, touched: Column) -> None:
+        """Months are recounted even if no line is new, which completes a load that stopped halfway."""
+        loads = [f"{self._sales}/{name}" for name in filesystem.finished_folders(self._spark, self._sales)]
+        earlier = self._spark.read.schema(sales.schema).option("basePath", self._sales).parquet(*loads)
+        # Copies of a line belong to the same month, so no other month can hold one.
+        earlier = earlier.where(touched).drop("load")
+        unseen = sales.join(earlier.dropna(subset="line_id"), "line_id", "anti")
+        added = replace_table(unseen, f"{self._sales}/load={len(loads)}", ["year_month"])
+        self._report.write(monthly_totals(earlier.unionByName(added)))
+
+
+def _is_in(months: set[str | None]) -> Column:
+    month = F.col("year_month")
+    dated = month.isin(sorted(months - {None}))
+    return dated | month.isNull() if None in months else dated

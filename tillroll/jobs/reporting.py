@@ -4,11 +4,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics import kpis, reports
 from tillroll.analytics.rollup import order_sales, product_sales, roll_up
+from tillroll.functions import measures
 from tillroll.functions.text import label
 from tillroll.scratch import materialize
 from tillroll.session import run_together
@@ -21,8 +22,12 @@ _KPI_HEADER = {"indicator": "indicateur", "value": "valeur"}
 
 @dataclass(frozen=True)
 class Report:
-    """A standard report: how it is built, from which sales, and how its file is read again."""
+    """A standard report: how it is built, from which sales, and how its file is read again.
 
+    The file is named after the ``title``, by which people and the dashboard look for it.
+    """
+
+    title: str
     build: Callable[..., DataFrame]
     sales: Callable[[DataFrame], DataFrame]
     schema: str
@@ -36,40 +41,54 @@ class Report:
 
 REPORTS = {
     "monthly_revenue": Report(
+        "Ventes - CA par mois",
         reports.monthly_revenue,
         order_sales,
         "year_month string, revenue double, orders bigint, quantity bigint",
         is_ranking=False,
     ),
     "weekday_revenue": Report(
-        reports.weekday_revenue, order_sales, "day_of_week string, revenue double", is_ranking=False
+        "Ventes - CA par jour de semaine",
+        reports.weekday_revenue,
+        order_sales,
+        "day_of_week string, revenue double",
+        is_ranking=False,
     ),
     "hourly_revenue": Report(
-        reports.hourly_revenue, order_sales, "hour int, revenue double", is_ranking=False
+        "Ventes - CA par heure",
+        reports.hourly_revenue,
+        order_sales,
+        "hour int, revenue double",
+        is_ranking=False,
     ),
     "top_products_revenue": Report(
+        "Produits - Top par chiffre d'affaires",
         reports.top_products_revenue,
         product_sales,
         "stock_code string, description string, revenue double",
     ),
     "top_products_quantity": Report(
+        "Produits - Top par quantite vendue",
         reports.top_products_quantity,
         product_sales,
         "stock_code string, description string, quantity_sold double",
         measure="quantity_sold",
     ),
     "top_customers": Report(
+        "Clients - Top par chiffre d'affaires",
         reports.top_customers,
         order_sales,
         "customer_id bigint, revenue double, orders bigint, quantity bigint",
     ),
     "customer_rfm": Report(
+        "Clients - Analyse RFM (meilleurs clients)",
         reports.customer_rfm,
         order_sales,
         "customer_id bigint, recency_days int, frequency bigint, monetary double",
         measure="monetary",
     ),
     "country_revenue": Report(
+        "Pays - CA par pays",
         reports.country_revenue,
         order_sales,
         "country string, revenue double, orders bigint, customers bigint",
@@ -88,7 +107,7 @@ def run_reports(lines: DataFrame, folder: str, top: int = reports.DEFAULT_TOP) -
         ],
     )
     for name, report in saved.items():
-        report_csv.show_report(report, name, max(top, report_csv.PRINTED_ROWS))
+        report_csv.show_report(report, REPORTS[name].title)
     return saved
 
 
@@ -97,14 +116,14 @@ def save_reports(rollup: DataFrame, folder: str, names: Sequence[str], top: int)
     spark = rollup.sparkSession
 
     def save(name: str) -> DataFrame:
-        report_csv.save_report(REPORTS[name].of(rollup, top), folder, name)
+        report_csv.save_report(REPORTS[name].of(rollup, top), folder, REPORTS[name].title)
         return load_report(spark, folder, name)
 
     return dict(zip(names, run_together(spark, [partial(save, name) for name in names])))
 
 
 def load_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return report_csv.load_report(spark, folder, name, REPORTS[name].schema)
+    return report_csv.load_report(spark, folder, REPORTS[name].title, REPORTS[name].schema)
 
 
 def report_digest(saved: Mapping[str, DataFrame]) -> DataFrame:
@@ -121,6 +140,25 @@ def report_digest(saved: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, digests)
 
 
+def file_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """For each of the nine files, opened by name: its header, its rows, and the total of its main measure."""
+
+    def digest(title: str, saved: DataFrame, measure: Column) -> DataFrame:
+        name = report_csv.file_name(title)
+        text = spark.read.text(f"{folder}/{name}", wholetext=True)
+        header = text.select(F.substring_index("value", "\n", 1).alias("header"))
+        rows = saved.select("position", measure.cast("decimal(38,2)").alias("measure"))
+        return rows.unionByName(header, allowMissingColumns=True).withColumn("file_name", F.lit(name))
+
+    revenue = F.when(F.col("indicator") == kpis.KPI_LABELS["revenue"], F.col("value"))
+    files = [digest(KPI_TITLE, load_kpis(spark, folder), revenue)]
+    for name, report in REPORTS.items():
+        files.append(digest(report.title, load_report(spark, folder, name), F.col(report.measure)))
+    total = measures.total("measure").cast("double").alias("total")
+    by_file = reduce(DataFrame.union, files).groupBy("file_name")
+    return by_file.agg(F.max("header").alias("header"), F.count("position").alias("data_rows"), total)
+
+
 def publish_kpis(summary: DataFrame, folder: str) -> DataFrame:
     """Write the indicators as the labelled KPI file, then print and return what it holds."""
     report_csv.save_report(kpis.kpi_rows(summary).withColumnsRenamed(_KPI_HEADER), folder, KPI_TITLE)

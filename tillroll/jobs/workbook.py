@@ -1,9 +1,8 @@
 """Convert the decoded spreadsheet into the CSV dataset that the other jobs read."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import measures
 from tillroll.schema import DATE_FORMAT, LINE_COLUMNS
 from tillroll.sources import filesystem, invoice_csv
 
@@ -30,12 +29,9 @@ def export_csv(raw: DataFrame, path: str) -> int | None:
     if filesystem.exists(spark, path):
         print(f"Keeping the existing CSV dataset {path}")
         return None
-    written = Observation()
-    counted = raw.select(*LINE_COLUMNS).observe(written, measures.line_count("rows"))
     with filesystem.temporary_folder(spark, filesystem.parent_of(spark, path), "_export") as staging:
-        invoice_csv.write_files(counted, f"{staging}/csv")
+        rows = invoice_csv.write_files(raw.select(*LINE_COLUMNS), f"{staging}/csv")
         filesystem.rename(spark, f"{staging}/csv", path)
-    rows = written.get["rows"]
     print(f"Wrote {rows:,} rows to {path}")
     return rows
 

@@ -19,7 +19,7 @@ def workbook_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the decoded workbook to the headed CSV dataset; returns its rows as read back."""
     path = f"{new_path(spark, 'export')}/invoices.csv"
     workbook.convert_workbook(read_table(spark, data_dir, "workbook_rows"), path)
-    return invoice_csv.read_files(spark, path, multi_line=True).drop("file_name")
+    return invoice_csv.read_files(spark, path).drop("file_name")
 
 
 WORKBOOK_TO_CSV_SQL = f"""
@@ -33,7 +33,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored history as CSV that the batch job can read; returns it as read back."""
     path = f"{new_path(spark, 'export')}/invoices.csv"
     workbook.export_csv(inputs.history(spark, data_dir), path)
-    return invoice_csv.read_files(spark, path, multi_line=True).drop("file_name")
+    return invoice_csv.read_files(spark, path).drop("file_name")
 
 
 CSV_EXPORT_SQL = f"""

@@ -1,12 +1,11 @@
 """The few file operations that jobs need, on any storage that Hadoop can reach.
 
-There is no general delete: only the two kinds of temporary folder made here are ever removed.
+There is no general delete: only folders that were made here, in this run, are ever removed.
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import SparkSession
 class Entry(NamedTuple):
     name: str
     size: int
+    is_folder: bool
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -40,13 +40,17 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return inner.startswith(outer)
 
 
-def entries(spark: SparkSession, path: str, limit: int) -> list[Entry]:
-    """Up to ``limit`` of the names that Spark sees at ``path``; none if the path is missing."""
+def entries(spark: SparkSession, path: str, hidden: bool = False) -> Iterator[Entry]:
+    """Everything that Spark sees at ``path``, or with ``hidden`` all there is, a page at a time."""
     storage, location = _locate(spark, path)
     if not storage.exists(location):
-        return []
-    found = (Entry(item.getPath().getName(), item.getLen()) for item in storage.listStatus(location))
-    return sorted(islice((entry for entry in found if not entry.name.startswith(("_", "."))), limit))
+        return
+    listing = storage.listStatusIterator(location)
+    while listing.hasNext():
+        item = listing.next()
+        name = item.getPath().getName()
+        if hidden or not name.startswith(("_", ".")):
+            yield Entry(name, item.getLen(), item.isDirectory())
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -54,16 +58,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
-def finished_folders(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names of the folders under ``path`` whose write was committed, from the last name back.
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders under ``path`` whose write was committed."""
+    storage, marks = _locate(spark, f"{path}/*/_SUCCESS")
+    return [mark.getPath().getParent().getName() for mark in storage.globStatus(marks) or []]
 
-    They are looked at one by one, so a caller that stops early does not pay for the old ones.
-    """
-    storage, children = _locate(spark, f"{path}/*")
-    for child in reversed(storage.globStatus(children) or []):
-        folder = child.getPath()
-        if storage.exists(folder.suffix("/_SUCCESS")):
-            yield folder.getName()
+
+def make_file(spark: SparkSession, path: str) -> None:
+    storage, location = _locate(spark, path)
+    storage.createNewFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -88,6 +91,40 @@ def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     return made.toString()
 
 
+def removable_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Make a folder that does not exist yet, and return the function that removes it again."""
+    storage, made = _locate(spark, path)
+    if storage.exists(made):
+        raise FileExistsError(f"{path} exists already")
+    storage.mkdirs(made)
+    return lambda: storage.delete(made, True)
+
+
+def concatenate(spark: SparkSession, opening: bytes, parts: Iterable[str], target: str) -> None:
+    """Stream ``opening`` and the files ``parts`` into the new file ``target``."""
+    storage, location = _locate(spark, target)
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    # A local checksum file would make the result unreadable once somebody edits it.
+    plain = storage.getRawFileSystem() if storage.getUri().getScheme() == "file" else storage
+    with closing(plain.create(location, False)) as output:
+        output.write(opening)
+        for part in parts:
+            with closing(storage.open(_locate(spark, part)[1])) as source:
+                copy(source, output, 2**20, False)
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``source`` the name ``target``, in place of any file, but no folder, of that name."""
+    if exists(spark, target) and not is_file(spark, target):
+        raise FileExistsError(f"{target} is a folder, so no file can take its name")
+    hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    storage, location = _locate(spark, target)
+    files = hadoop.FileContext.getFileContext(storage.getUri(), spark._jsc.hadoopConfiguration())
+    files.rename(_locate(spark, source)[1], storage.makeQualified(location), options)
+
+
 def parent_of(spark: SparkSession, path: str) -> str:
     storage, location = _locate(spark, path)
     return storage.makeQualified(location).getParent().toString()

@@ -4,7 +4,7 @@ All forms share one dialect and one typing step. Fields bind by position, a miss
 field is null, extra fields are dropped, and text keeps its padding.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import parse_number
@@ -23,7 +23,12 @@ DIALECT = {
 }
 # What this library writes: records end in LF, and quoted text may hold line breaks of any kind.
 MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
+# An empty file of this name lies beside written files in which some record spans lines.
+MULTI_LINE_MARK = "_MULTI_LINE"
 
+# Without quotes, and with Unicode noncharacters as separator, the CSV reader hands over whole lines.
+# Unlike the text reader it leaves out each file's header, even if the file is split over tasks.
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "quote": "", "sep": "\ufdd0\ufdd1"}
 _FIELDS = ", ".join(f"{name} string" for name in LINE_COLUMNS)
 _QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 
@@ -35,12 +40,17 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Raw lines with their ``file_name``, from headed CSV files.
+    """Raw lines with their ``file_name``, from headed CSV files. Blank lines are skipped.
 
     ``multi_line`` allows line breaks in quoted text, but then a file cannot be split over tasks.
+    This library's own exports are read in that way by themselves, if they need it.
     """
-    reader = configure(spark).read.options(**DIALECT, **(MULTI_LINE if multi_line else {}))
-    return _with_file_name(reader.csv(path, _FIELDS, header=True))
+    reader = configure(spark).read
+    folders = path, filesystem.parent_of(spark, path)
+    if multi_line or any(filesystem.exists(spark, f"{folder}/{MULTI_LINE_MARK}") for folder in folders):
+        fields = reader.options(**DIALECT, **MULTI_LINE).csv(path, _FIELDS, header=True)
+        return type_fields(fields.select(_file_name(), *LINE_COLUMNS))
+    return _parse_lines(reader.options(**_WHOLE_LINES).csv(path, "raw_text string"))
 
 
 def watch_folder(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
@@ -49,15 +59,20 @@ def watch_folder(spark: SparkSession, path: str, max_files: int = 1) -> DataFram
     Names that start with ``_`` or ``.`` are ignored, so a sender can rename a file when it is done.
     """
     filesystem.require(spark, path, "Watched folder")
-    reader = configure(spark).readStream.options(**DIALECT, **tables.ANY_FILE_AGE)
-    reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_file_name(reader.csv(path, _FIELDS, header=True))
+    reader = configure(spark).readStream.options(**_WHOLE_LINES, **tables.ANY_FILE_AGE)
+    return _parse_lines(reader.option("maxFilesPerTrigger", max_files).csv(path, "raw_text string"))
 
 
-def write_files(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write any rows as headed CSV files in the shared dialect."""
-    headed = rows.toDF(*map(heading, rows.columns))
+def write_files(rows: DataFrame, path: str, mode: str = "error") -> int:
+    """Write any rows as headed CSV files in the shared dialect, and return how many."""
+    written = Observation()
+    has_break = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string")).contains("\n")
+    counted = rows.observe(written, F.count("*").alias("rows"), F.count_if(has_break).alias("broken"))
+    headed = counted.toDF(*map(heading, rows.columns))
     headed.write.options(**DIALECT, **MULTI_LINE).csv(path, mode, header=True)
+    if written.get["broken"]:
+        filesystem.make_file(rows.sparkSession, f"{path}/{MULTI_LINE_MARK}")
+    return written.get["rows"]
 
 
 def records(text_lines: DataFrame) -> DataFrame:
@@ -93,7 +108,11 @@ def field_count(raw_text: Column) -> Column:
     return F.regexp_count(F.regexp_replace(raw_text, _QUOTED_FIELD, ""), F.lit(",")) + 1
 
 
-def _with_file_name(fields: DataFrame) -> DataFrame:
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    text = F.regexp_replace("raw_text", r"\r\z", "").alias("raw_text")
+    return parse_records(lines.select(_file_name(), text)).drop("raw_text")
+
+
+def _file_name() -> Column:
     # Spark reports the name as part of a URI, where a plus sign is no encoded space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return type_fields(fields.select(name.alias("file_name"), *LINE_COLUMNS))
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -1,19 +1,17 @@
 """Reports saved as ordered, headed CSV, and read back leniently."""
 
-import math
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from tillroll.functions.text import parse_number, plain_number
-from tillroll.schema import Schema, as_struct
-from tillroll.scratch import materialize
+from tillroll.schema import Schema, as_struct, heading
 from tillroll.sources import filesystem, invoice_csv
 from tillroll.sources.tables import empty_table
 
-ROWS_PER_FILE = 5_000_000
-PRINTED_ROWS = 1_000
+_ALL_ROWS = 2**31 - 1
 
 # What a file name makes of a title's spaces, slashes and apostrophes.
 _TITLE_TO_NAME = str.maketrans({" ": "_", "/": "_", "'": None})
@@ -24,7 +22,7 @@ def file_name(title: str) -> str:
 
 
 def save_report(report: DataFrame, folder: str, title: str, limit: int | None = None) -> None:
-    """Save a numbered report as one CSV named after its title, replacing an earlier one.
+    """Save a numbered report as one plain CSV file named after its title, replacing an earlier one.
 
     ``position`` decides the order and is not written. An empty report leaves just the header.
     """
@@ -39,16 +37,18 @@ def save_listing(
     folder: str,
     title: str,
     limit: int | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    in_parts: bool = False,
 ) -> None:
     """Save a report that grows with the data, such as a row per product, in the given order.
 
-    It is one file up to ``rows_per_file`` rows. A longer one continues in further parts, which are
-    sorted and written in parallel and whose names keep the order.
+    Ranges of it are sorted and formatted in parallel, and then streamed into one file of any size.
+    With ``in_parts`` they stay a folder of headed files, whose names keep the order.
     """
-    rows = materialize(rows if limit is None else rows.orderBy(*order).limit(limit))
-    files = max(1, math.ceil(rows.count() / rows_per_file))
-    _write(rows.repartitionByRange(files, *order).sortWithinPartitions(*order), folder, title)
+    ordered = rows.orderBy(*order) if limit is None else rows.orderBy(*order).limit(limit)
+    if in_parts:
+        invoice_csv.write_files(_readable(ordered), f"{folder}/{file_name(title)}", "overwrite")
+    else:
+        _write(ordered, folder, title)
 
 
 def load_report(spark: SparkSession, folder: str, title: str, schema: Schema) -> DataFrame:
@@ -59,7 +59,7 @@ def load_report(spark: SparkSession, folder: str, title: str, schema: Schema) ->
     path = f"{folder}/{file_name(title)}"
     fields = as_struct(schema).fields
     as_text = ", ".join(f"{field.name} string" for field in fields)
-    parts = len(filesystem.entries(spark, path, limit=2))
+    parts = len(list(islice(filesystem.entries(spark, path), 2)))
     if parts:
         reader = spark.read.options(**invoice_csv.DIALECT, **invoice_csv.MULTI_LINE)
         rows = _with_position(reader.csv(path, as_text, header=True), is_one_file=parts == 1)
@@ -68,14 +68,23 @@ def load_report(spark: SparkSession, folder: str, title: str, schema: Schema) ->
     return rows.select("position", *map(_typed, fields))
 
 
-def show_report(report: DataFrame, title: str, rows: int = PRINTED_ROWS) -> None:
-    """Print the first rows of a numbered report, with no value cut short."""
+def show_report(report: DataFrame, title: str, rows: int = _ALL_ROWS) -> None:
+    """Print a numbered report, whole or its first ``rows``, with no value cut short."""
     print(f"\n{title}")
-    _readable(report.orderBy("position").limit(rows + 1)).show(rows, truncate=False)
+    _readable(report.coalesce(1).sortWithinPartitions("position")).show(rows, truncate=False)
 
 
 def _write(ordered: DataFrame, folder: str, title: str) -> None:
-    invoice_csv.write_files(_readable(ordered), f"{folder}/{file_name(title)}", "overwrite")
+    """The file gets its name only when it is complete, so a reader sees the old report or the new."""
+    spark = ordered.sparkSession
+    header = f"{','.join(map(heading, ordered.columns))}\n".encode()
+    with filesystem.temporary_folder(spark, folder, "_report") as staging:
+        _readable(ordered).write.options(**invoice_csv.DIALECT, lineSep="\n").csv(f"{staging}/parts")
+        parts = [f"{staging}/parts/{part.name}" for part in filesystem.entries(spark, f"{staging}/parts")]
+        # Part numbers grow longer after 99,999.
+        in_order = sorted(parts, key=lambda part: (len(part), part))
+        filesystem.concatenate(spark, header, in_order, f"{staging}/whole")
+        filesystem.replace_file(spark, f"{staging}/whole", f"{folder}/{file_name(title)}")
 
 
 def _readable(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """A Parquet table that takes appends and upserts without being rewritten."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -11,88 +12,153 @@ from tillroll.schema import Schema, as_struct
 from tillroll.sources import filesystem
 from tillroll.sources.tables import empty_table, replace_table
 
-_WHOLE, _CHANGES = "whole", "changes"
 
+class _Folder(NamedTuple):
+    """Holds the versions from ``first`` to ``last``, in hash ``buckets`` if there is more than one."""
 
-def _plain_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
-    return rows.join(table, on, how)
+    last: int
+    first: int
+    buckets: int = 1
+
+    def __str__(self) -> str:
+        return f"{self.last:012d}-{self.first:012d}-{self.buckets}"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Numbered folders of rows. With ``keys``, the newest version of a key holds all of its rows.
 
-    A write costs as much as the change, not the table. A version counts only once it is committed,
-    and writing it again replaces it, so a stopped job can simply repeat its last step. To keep reading
-    cheap, the table is written whole every ``compact_every`` versions, if that is set. Nothing is
-    deleted here: folders before the last two whole copies can be left to the storage's retention rules.
+    A version counts only once it is committed, and writing it again replaces it, so a stopped job
+    can simply repeat its last step. Folders are merged ``merge_at`` or more at a time, and only when
+    the newer ones outweigh the oldest, so a row is rewritten a logarithmic number of times. Large
+    folders are split by the hash of ``bucket_by``, one of the keys if there are any, so that a
+    lookup reads only its own buckets.
+
+    A folder that was merged or replaced is removed one write later, if this object wrote it. Those
+    of earlier runs are only listed, by ``superseded``.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: Sequence[str] = ()
-    compact_every: int | None = 32
-    # How rows meet their key's newest version; a table in which one key can be hot passes its own.
-    join: Callable[[DataFrame, DataFrame, str, str], DataFrame] = _plain_join
+    bucket_by: str | None = None
+    merge_at: int = 8
+    bucket_bytes: int = 32 * 2**20
+    _removers: dict[_Folder, Callable[[], object]] = field(default_factory=dict, init=False, compare=False)
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows``, replacing the older rows of their keys, and return them as read back."""
         version = self.next_version() if version is None else version
-        written = self._store(rows, version, _CHANGES)
-        if self.compact_every and len(self._live_folders()) > self.compact_every:
-            self.replace(self.read(), version)
+        written = self._store(rows, _Folder(version, version))
+        self._retire(version)
+        self._merge(self._live(before=version))
         return written
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        return self._store(rows, self.next_version() if version is None else version, _WHOLE)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were just before the given version."""
-        folders = self._live_folders(before)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        rows = self._scan(folders)
-        if self.keys and len(folders) > 1:
-            # Inside a struct, null keys are equal to each other.
-            key = F.struct(*self.keys).alias("_key")
-            newest = self._scan(folders[1:]).groupBy(key).agg(F.max("_version").alias("_newest"))
-            dated = self.join(rows.select("*", key), newest, "_key", "left")
-            rows = dated.where(F.col("_newest").isNull() | (F.col("_version") == F.col("_newest")))
-        return rows.drop("_key", "_version", "_newest")
+        version = self.next_version() if version is None else version
+        written = self._store(rows, _Folder(version, 0))
+        self._retire(version)
+        self._merge([_Folder(version, 0)])
+        return written
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were just before the latest version, if that is given.
+
+        With ``near``, rows that share no bucket with any of its rows may be left out.
+        """
+        return self._resolve(self._live(before), near)
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return bool(self._live())
 
     def next_version(self) -> int:
         """The version after the last committed one; 0 for a table that was never written."""
-        return max(map(_version_of, self._live_folders()), default=-1) + 1
+        return max((folder.last for folder in self._committed()), default=-1) + 1
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last whole copy and the changes since. By name, a copy follows its version's changes."""
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last write needs."""
+        needed = {*self._live(), *self._live(before=self.next_version() - 1)}
+        return [f"{self.path}/{folder}" for folder in self._committed() if folder not in needed]
+
+    def _committed(self) -> list[_Folder]:
+        names = filesystem.finished_folders(self.spark, self.path)
+        return [_Folder(*map(int, name.split("-"))) for name in names]
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The fewest folders that hold each version once, oldest first."""
         live = []
-        for name in filesystem.finished_folders(self.spark, self.path):
-            if before is None or _version_of(name) < before:
-                live.append(name)
-                if name.endswith(_WHOLE):
-                    break
-        return live[::-1]
-
-    def _store(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        folder = f"{version:012d}-{kind}"
-        stamped = rows.withColumn("_version", F.lit(version))
-        typed = [F.col(field.name).cast(field.dataType) for field in self._stored_schema()]
-        replace_table(stamped.select(*typed), f"{self.path}/{folder}")
-        return self._scan([folder]).drop("_version")
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in folders]
-        return self.spark.read.schema(self._stored_schema()).parquet(*paths)
+        for folder in sorted(self._committed(), key=lambda each: (-each.last, each.first, -each.buckets)):
+            if before is None or folder.last < before:
+                live.insert(0, folder)
+                before = folder.first
+        return live
+
+    def _retire(self, version: int) -> None:
+        for folder in self._removers.keys() - {*self._live(), *self._live(before=version)}:
+            self._removers.pop(folder)()
+
+    def _merge(self, folders: list[_Folder]) -> None:
+        """Merge from the oldest folder that the newer ones outweigh, and split any that is too large."""
+        sizes = {folder: filesystem.total_bytes(self.spark, f"{self.path}/{folder}") for folder in folders}
+        groups = [[folder] for folder in folders]
+        for start in range(len(folders) - self.merge_at + 1):
+            if sizes[folders[start]] <= sum(map(sizes.get, folders[start + 1 :])):
+                groups[start:] = [folders[start:]]
+                break
+        for group in groups:
+            doublings = (sum(map(sizes.get, group)) // self.bucket_bytes).bit_length()
+            merged = _Folder(group[-1].last, group[0].first, 2**doublings if self.bucket_by else 1)
+            if len(group) > 1 or merged.buckets > group[0].buckets == 1:
+                self._store(self._resolve(group), merged)
+
+    def _resolve(self, folders: list[_Folder], near: DataFrame | None = None) -> DataFrame:
+        most = max((folder.buckets for folder in folders), default=1)
+        touched = range(most)
+        if near is not None and most > 1:
+            touched = [bucket for (bucket,) in near.select(self._bucket(most)).distinct().collect()]
+        rows = self._scan(folders, touched)
+        if len(touched) < most:
+            # A folder with fewer buckets brings along rows whose newer versions were not read.
+            rows = rows.where(self._bucket(most).isin(touched))
+        if self.keys and len(folders) > 1:
+            # Inside a struct, null keys are equal to each other.
+            key = F.struct(*self.keys).alias("_key")
+            newest = self._scan(folders[1:], touched).groupBy(key).agg(F.max("_version").alias("_newest"))
+            dated = rows.select("*", key).join(newest, "_key", "left")
+            rows = dated.where(F.col("_newest").isNull() | (F.col("_version") == F.col("_newest")))
+        return rows.drop("_key", "_version", "_newest")
+
+    def _bucket(self, buckets: int) -> Column:
+        key = F.col(self.bucket_by).cast(as_struct(self.schema)[self.bucket_by].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+    def _store(self, rows: DataFrame, folder: _Folder) -> DataFrame:
+        stamped = rows.withColumn("_version", F.lit(folder.last))
+        typed = stamped.select(*(F.col(each.name).cast(each.dataType) for each in self._stored_schema()))
+        path = f"{self.path}/{folder}"
+        if not filesystem.exists(self.spark, path):
+            self._removers[folder] = filesystem.removable_folder(self.spark, path)
+        if folder.buckets > 1:
+            replace_table(typed.withColumn("_bucket", self._bucket(folder.buckets)), path, ["_bucket"])
+        else:
+            replace_table(typed, path)
+        return self._resolve([folder])
+
+    def _scan(self, folders: list[_Folder], touched: Sequence[int]) -> DataFrame:
+        paths = []
+        for folder in folders:
+            path = f"{self.path}/{folder}"
+            if folder.buckets == 1:
+                paths.append(path)
+                continue
+            # Bucket counts are powers of two, so a finer bucket lies within one coarser bucket.
+            wanted = {f"_bucket={bucket % folder.buckets}" for bucket in touched}
+            paths += [f"{path}/{name}" for name in wanted if filesystem.exists(self.spark, f"{path}/{name}")]
+        if not paths:
+            return empty_table(self.spark, self._stored_schema())
+        return self.spark.read.schema(self._stored_schema()).parquet(*paths, recursiveFileLookup=True)
 
     def _stored_schema(self) -> StructType:
         return StructType([*as_struct(self.schema).fields, StructField("_version", LongType())])
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])

@@ -27,7 +27,7 @@ def start_quick_cancellations(
     """Keep ``quick_cancellations`` current: each with the latest sale of the preceding hours."""
     relevant = feed.where(is_sale() | F.col("is_cancellation")).dropna(subset=PURCHASE_KEYS)
     lines = with_second(timed(relevant)).select("line_id", *PURCHASE_KEYS, "second", "is_cancellation")
-    ledger = target.table(feed.sparkSession, "purchase_ledger", lines.schema)
+    ledger = target.table(feed.sparkSession, "purchase_ledger", lines.schema, bucket_by="customer_id")
     reversals = target.table(feed.sparkSession, "quick_cancellations", _REVERSAL_SCHEMA, ["line_id"])
     update = partial(_update, ledger, reversals, within_hours * 3600)
     return StreamJob([target.each_batch(lines, "quick_cancellations", update)], reversals.read)
@@ -40,7 +40,7 @@ def _update(
     first, last = map(F.lit, arrived.agg(F.min("second"), F.max("second")).first())
     if batch > 0:
         # As constants, the bounds let the scan skip the files of older batches.
-        nearby = ledger.read().where(F.col("second").between(first - seconds, last + seconds))
+        nearby = ledger.read(near=arrived).where(F.col("second").between(first - seconds, last + seconds))
         touched = arrived.select(*PURCHASE_KEYS).distinct()
         related = materialize(lookup(nearby, touched, PURCHASE_KEYS, "semi"))
     cancelled = first_deliveries(cancellations(related).where(F.col("second") >= first))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
-from tillroll.functions.money import pounds
+from tillroll.functions.money import PENCE_TYPE, pounds
 from tillroll.operators.cleaning import identified, valid_sales
 from tillroll.scratch import materialize
 from tillroll.session import run_together
@@ -19,8 +19,8 @@ from tillroll.streaming.ingest import unique_sales
 from tillroll.streaming.runner import StreamJob, StreamTarget
 
 _ORDER = ["customer_id", "invoice_no"]
-_CUSTOMER_SCHEMA = "customer_id bigint, last_purchase timestamp, frequency bigint, pence bigint"
-_ORDER_PART_SCHEMA = "customer_id bigint, invoice_no string, last_purchase timestamp, pence bigint"
+_CUSTOMER_SCHEMA = f"customer_id bigint, last_purchase timestamp, frequency bigint, pence {PENCE_TYPE}"
+_ORDER_PART_SCHEMA = f"customer_id bigint, invoice_no string, last_purchase timestamp, pence {PENCE_TYPE}"
 
 
 def start_customer_rfm(feed: DataFrame, history: DataFrame, target: StreamTarget) -> StreamJob:
@@ -38,9 +38,10 @@ class _CustomerBook:
     """The job's tables. Version 0 of the customers is the history, and batch n makes version n + 1."""
 
     def __init__(self, spark: SparkSession, target: StreamTarget) -> None:
-        self._customers = target.table(spark, "customers", _CUSTOMER_SCHEMA, ["customer_id"])
-        self._history_invoices = target.table(spark, "history_invoices", "invoice_no string")
-        self._order_parts = target.table(spark, "order_parts", _ORDER_PART_SCHEMA)
+        table = partial(target.table, spark)
+        self._customers = table("customers", _CUSTOMER_SCHEMA, ["customer_id"], bucket_by="customer_id")
+        self._history_invoices = table("history_invoices", "invoice_no string", bucket_by="invoice_no")
+        self._order_parts = table("order_parts", _ORDER_PART_SCHEMA, bucket_by="invoice_no")
 
     def open(self, history: DataFrame) -> None:
         totals = identified(valid_sales(history)).groupBy("customer_id").agg(
@@ -58,17 +59,17 @@ class _CustomerBook:
             F.max("invoice_timestamp").alias("last_purchase"), measures.pence()
         )
         gains = materialize(self._gains(self._order_parts.write(parts, batch), batch))
-        current = self._customers.read(before=batch + 1).join(gains, "customer_id", "semi")
+        current = self._customers.read(before=batch + 1, near=gains).join(gains, "customer_id", "semi")
         self._customers.write(_add_up(current.unionByName(gains)), batch + 1)
 
     def read(self) -> DataFrame:
         return self._customers.read().withColumn("monetary", pounds(F.col("pence"))).drop("pence")
 
     def _gains(self, parts: DataFrame, batch: int) -> DataFrame:
-        # The large tables are cut down to this batch's invoices first, so they are only scanned.
+        # Of the large tables only this batch's buckets are read, and cut down to its invoices.
         invoices = parts.select("invoice_no").distinct()
-        resent = self._history_invoices.read().join(invoices, "invoice_no", "semi")
-        earlier = self._order_parts.read(before=batch).join(parts, _ORDER, "semi")
+        resent = self._history_invoices.read(near=parts).join(invoices, "invoice_no", "semi")
+        earlier = self._order_parts.read(before=batch, near=parts).join(parts, _ORDER, "semi")
         counted = earlier.select(*_ORDER, F.lit(0).alias("frequency")).distinct()
         fresh = parts.join(resent, "invoice_no", "anti").join(counted, _ORDER, "left")
         return _add_up(fresh.fillna({"frequency": 1}))

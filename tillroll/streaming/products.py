@@ -54,14 +54,15 @@ def start_price_alerts(
     """
     medians = LookupTable(median_prices(valid_sales(history)))
     sales = valid_sales(feed).select("line_id", "invoice_no", "stock_code", "unit_price")
+    # Every product that was sold has a median, so only a miss in the join leaves it null.
     unknown = F.col("median_price").isNull()
     alert = F.when(unknown, "unknown_product").otherwise(price_verdict(factor))
-    table = target.table(feed.sparkSession, "price_alerts", _ALERT_SCHEMA)
+    table = target.table(feed.sparkSession, "price_alerts", _ALERT_SCHEMA, bucket_by="line_id")
 
     def raise_alerts(arrived: DataFrame, batch: int) -> None:
         checked = medians.join(arrived, "stock_code", "left").withColumn("alert", alert)
         alerts = first_deliveries(checked.dropna(subset="alert"))
-        table.write(alerts.join(table.read(before=batch), "line_id", "anti"), batch)
+        table.write(alerts.join(table.read(before=batch, near=alerts), "line_id", "anti"), batch)
 
     return StreamJob([target.each_batch(sales, "price_alerts", raise_alerts)], table.read)
 

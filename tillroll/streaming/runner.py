@@ -45,12 +45,14 @@ class StreamTarget:
     A job started again with the same target continues where it stopped; a new target starts from
     zero. With ``drain`` the job ends once it has worked off the input that is there. The first
     start fixes ``state_partitions`` for good; by default it is the session's shuffle width.
+    Tables in which a batch looks rows up are split into buckets of about ``bucket_bytes``.
     """
 
     output: str
     checkpoint: str
     drain: bool = False
     state_partitions: int | None = None
+    bucket_bytes: int = VersionedTable.bucket_bytes
 
     def append(self, rows: DataFrame, name: str) -> StreamJob:
         """Add each row of a stream to a table, exactly once."""
@@ -64,9 +66,16 @@ class StreamTarget:
         return StreamJob([self.each_batch(totals, name, table.write, "update")], table.read)
 
     def table(
-        self, spark: SparkSession, name: str, schema: Schema, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: Schema,
+        keys: Sequence[str] = (),
+        bucket_by: str | None = None,
     ) -> VersionedTable:
-        return VersionedTable(spark, f"{self.output}/{name}", schema, keys)
+        return VersionedTable(
+            spark, f"{self.output}/{name}", schema, keys, bucket_by, bucket_bytes=self.bucket_bytes
+        )
 
     def each_batch(
         self,
@@ -86,7 +95,7 @@ class StreamTarget:
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         table, progress = f"{self.output}/{name}", f"{self.checkpoint}/{name}"
         # Batches would be numbered from zero again and be mixed up with those already stored.
-        if filesystem.entries(spark, table, 1) and not filesystem.exists(spark, progress):
+        if any(filesystem.entries(spark, table)) and not filesystem.exists(spark, progress):
             raise FileExistsError(f"{table} belongs to another checkpoint; choose a new output too.")
         if self.drain:
             writer = writer.trigger(availableNow=True)

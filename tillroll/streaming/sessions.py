@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.sessions import SESSION_GAP_MINUTES, order_slots, sessions_of_slots
+from tillroll.functions.money import PENCE_TYPE
 from tillroll.operators.cleaning import identified
 from tillroll.scratch import materialize
 from tillroll.sources.versioned import VersionedTable
@@ -18,7 +19,7 @@ from tillroll.streaming.ingest import unique_sales
 from tillroll.streaming.runner import StreamJob, StreamTarget
 
 _SLOT_SCHEMA = (
-    "customer_id bigint, slot bigint, invoice_no string, opens bigint, closes bigint, pence bigint"
+    f"customer_id bigint, slot bigint, invoice_no string, opens bigint, closes bigint, pence {PENCE_TYPE}"
 )
 _SESSION_SCHEMA = (
     "customer_id bigint, session_start timestamp, session_end timestamp, orders bigint, revenue double"
@@ -30,8 +31,9 @@ def start_order_sessions(
     feed: DataFrame, target: StreamTarget, gap_minutes: int = SESSION_GAP_MINUTES
 ) -> StreamJob:
     """Keep ``order_sessions`` current. However late a line is, it can still join two sessions."""
-    slots = target.table(feed.sparkSession, "order_slots", _SLOT_SCHEMA)
-    sessions = target.table(feed.sparkSession, "order_sessions", _SESSION_SCHEMA, _SESSION_KEYS)
+    table = partial(target.table, feed.sparkSession, bucket_by="customer_id")
+    slots = table("order_slots", _SLOT_SCHEMA)
+    sessions = table("order_sessions", _SESSION_SCHEMA, _SESSION_KEYS)
     sales = unique_sales(identified(feed), "customer_id", "invoice_no", "invoice_timestamp", "pence")
     query = target.each_batch(sales, "order_sessions", partial(_update, slots, sessions, gap_minutes))
     return StreamJob([query], lambda: _standing(sessions.read()))
@@ -47,7 +49,7 @@ def _update(
     earliest = materialize(_earliest(arrived))
     within_reach = F.unix_seconds("session_end") >= F.col("since") - gap_minutes * 60
     reopened = materialize(
-        _standing(sessions.read(before=batch))
+        _standing(sessions.read(before=batch, near=earliest))
         .join(earliest, "customer_id")
         .where(within_reach)
         .select(*_SESSION_KEYS)
@@ -55,7 +57,7 @@ def _update(
     starts = reopened.select("customer_id", F.unix_seconds("session_start").alias("opens"))
     reach = materialize(_earliest(starts.union(earliest)))
     # As a constant, the overall bound lets the scan skip the files of older batches.
-    recent = slots.read().where(F.col("opens") >= F.lit(reach.agg(F.min("since")).first()[0]))
+    recent = slots.read(near=reach).where(F.col("opens") >= F.lit(reach.agg(F.min("since")).first()[0]))
     affected = materialize(recent.join(reach, "customer_id").where(F.col("opens") >= F.col("since")))
     redone = sessions_of_slots(affected, gap_minutes)
     sessions.write(redone.join(reopened, _SESSION_KEYS, "full"), batch)
