@@ -23,9 +23,9 @@ def run(spark, tmp_path, awkward_dir, capsys):
 
 def test_the_stages_can_be_run_one_by_one(run):
     assert "Wrote 400 rows" in run("convert --input {data}/workbook_rows.parquet --output {out}/csv")
-    assert "Stored in" in run("land --input {out}/csv --format multi-line-csv --output {out}/raw")
+    assert "Stored in" in run("land --input {out}/csv --output {out}/raw")
     assert "Lignes brutes" in run("report --input {out}/raw --format parquet --output {out}/r --top 3")
-    assert "prodRev" in run("charts --reports {out}/r")
+    assert all(f"|{series}" in run("charts --reports {out}/r") for series in ("prodRev", "country"))
     assert "prodRev" in run("charts --reports {out}/fresh --input {out}/raw --format parquet --top 3")
 
 
@@ -53,6 +53,9 @@ def test_the_watched_folder_is_ranked_and_ingested(spark, run, tmp_path):
         ("load-drops --input {data}/drop_files.parquet", "duplicate"),
         (f"merge-feed {FEED_AND_HISTORY}", ""),
         (f"refresh-monthly {FEED_AND_HISTORY}", "2023-12"),
+        ("consolidate --data {data}", "workbook"),
+        (f"restate {FEED_AND_HISTORY}", "journal: "),
+        ("star-schema --input {data}/invoice_lines.parquet --format parquet", "sales: "),
     ],
 )
 def test_batch_commands(run, tmp_path, command, printed):

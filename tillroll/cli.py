@@ -7,14 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics.reports import DEFAULT_TOP
-from tillroll.jobs import dashboard, derived_tables, landing, reporting, workbook
+from tillroll.jobs import dashboard, derived_tables, landing, ledger, reporting, workbook
 from tillroll.jobs.drop_folder import DropFolderArchive
 from tillroll.jobs.feed_merge import InvoiceStore
 from tillroll.jobs.monthly_refresh import MonthlySales
 from tillroll.jobs.quarantine import quarantine_export
-from tillroll.operators.cleaning import enrich
+from tillroll.jobs.star_schema import load_star_schema
+from tillroll.operators.cleaning import enrich, valid_sales
 from tillroll.operators.ranking import numbered
 from tillroll.plans.catalog import named_queries
+from tillroll.plans.inputs import all_sources
 from tillroll.schema import CANCELLATION_PREFIX, DATE_FORMAT, HOME_MARKET
 from tillroll.session import build_session
 from tillroll.sources import invoice_csv
@@ -92,7 +94,7 @@ def _charts(spark: SparkSession, args: Namespace) -> None:
         series = dashboard.refresh_dashboard(_lines(spark, args), args.reports, args.top, args.home_market)
     else:
         series = dashboard.publish_series(spark, args.reports, args.home_market)
-    series.show(truncate=False)
+    series.show(series.count(), truncate=False)
 
 
 def _tables(spark: SparkSession, args: Namespace) -> None:
@@ -132,6 +134,23 @@ def _refresh_monthly(spark: SparkSession, args: Namespace) -> None:
     show_report(numbered(store.report(), ["year_month"]), "monthly_revenue")
 
 
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge the five source tables into one ledger that takes each invoice from one source."""
+    summary = ledger.consolidate(all_sources(spark, args.data), args.output)
+    show_report(numbered(summary, ["source", "year_month"]), "ledger")
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Write the daily journal of how the feed changes each month's revenue."""
+    history, feed = _table(spark, args.history, "invoice_lines"), _table(spark, args.input, "feed_lines")
+    print(f"journal: {ledger.book_restatements(history, feed, args.output).count():,} rows")
+
+
+def _star_schema(spark: SparkSession, args: Namespace) -> None:
+    """Load the sales into a fact table with product and customer dimensions."""
+    print(f"sales: {load_star_schema(valid_sales(_lines(spark, args)), args.output).count():,} rows")
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of CSV files and append their records to a raw table."""
     raw = invoice_csv.watch_folder(spark, args.input, args.max_files)
@@ -147,16 +166,16 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     else:
         history = _enriched(_table(spark, args.history, "invoice_lines"), args)
         job = FEED_JOBS_WITH_HISTORY[args.job](feed, history, target)
-    job.wait().show(truncate=False)
+    job.wait().show(args.preview, truncate=False)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of source tables; print it, or store it in a new folder."""
+    """Run a named query over a folder of source tables; preview it, or store it in a new folder."""
     result = named_queries()[args.name].run(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        result.show(args.preview, truncate=False)
 
 
 def build_parser() -> ArgumentParser:
@@ -183,6 +202,9 @@ def build_parser() -> ArgumentParser:
     command("load-drops", _load_drops, "--input", "--output")
     merge = command("merge-feed", _merge_feed, "--input", "--output")
     monthly = command("refresh-monthly", _refresh_monthly, "--input", "--output")
+    command("consolidate", _consolidate, "--data", "--output")
+    command("restate", _restate, "--history", "--input", "--output")
+    star = command("star-schema", _star_schema, "--input", "--output")
     raw_ingest = command("ingest", _ingest, "--input", "--output", "--checkpoint")
     follow = command("follow", _follow, "--input", "--output", "--checkpoint")
     query = command("query", _query, "--data")
@@ -198,13 +220,15 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     for each in (report, run_all, charts):
         each.add_argument("--top", type=_positive, default=DEFAULT_TOP, help="length of the rankings")
-    for each in (report, charts, tables, stream, follow):
+    for each in (report, charts, tables, star, stream, follow):
         each.add_argument("--date-format", default=DATE_FORMAT, help="default: %(default)s")
         each.add_argument("--cancellation-prefix", default=CANCELLATION_PREFIX, help="default: %(default)s")
-    for each in (report, land, charts, tables):
+    for each in (report, land, charts, tables, star):
         each.add_argument("--format", choices=FORMATS, default="csv", help="form of the input")
     for each in (merge, monthly, follow):
         each.add_argument("--history", metavar="PATH", help="Parquet table of the stored lines")
+    for each in (follow, query):
+        each.add_argument("--preview", type=_positive, default=20, help="rows to print; default: %(default)s")
     for each in (stream, query):
         each.add_argument("--output", metavar="PATH")
     for each, default in ((stream, 1), (raw_ingest, 1), (follow, None)):

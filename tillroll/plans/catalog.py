@@ -19,6 +19,7 @@ from tillroll.plans import (
     quality,
     reports,
     streams,
+    warehouse,
 )
 
 _MODULES = (
@@ -34,6 +35,7 @@ _MODULES = (
     estimates,
     predictions,
     streams,
+    warehouse,
 )
 
 

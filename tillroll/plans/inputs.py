@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import scratch
+from tillroll.jobs.ledger import ranked_sources
 from tillroll.operators.cleaning import enrich, valid_sales
 from tillroll.session import partitions_for
 from tillroll.sources import filesystem
@@ -28,6 +29,11 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
 
 
+def all_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    names = "feed_lines", "invoice_lines", "drop_files", "export_lines", "workbook_rows"
+    return ranked_sources(*(read_table(spark, data_dir, name) for name in names))
+
+
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_feed(spark, table_path(data_dir, "feed_lines")))
 

@@ -40,6 +40,35 @@ SELECT report, position, coalesce(label, '') AS label, value::DOUBLE AS value FR
 ) digest(report, position, label, value)"""
 
 
+def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the KPIs and the eight reports as nine plain files; returns figures read back from each."""
+    folder = new_path(spark, "reports")
+    reporting.run_reports(inputs.lines(spark, data_dir), folder)
+    return reporting.file_digest(spark, folder)
+
+
+REPORT_FILES_SQL = f"""
+WITH {sql.HISTORY}, {REPORTS_OF_SALES}
+SELECT name || '.csv' AS file_name, header, data_rows, coalesce(total, 0)::DOUBLE AS total FROM (
+  SELECT 'kpis', 'Indicateur,Valeur', 11, sum(amount) FROM sales UNION ALL
+  SELECT 'ventes_-_ca_par_mois', 'YearMonth,Revenue,Orders,Quantity', count(*), sum(revenue)
+    FROM monthly_revenue UNION ALL
+  SELECT 'ventes_-_ca_par_jour_de_semaine', 'DayOfWeek,Revenue', count(*), sum(revenue)
+    FROM weekday_revenue UNION ALL
+  SELECT 'ventes_-_ca_par_heure', 'Hour,Revenue', count(*), sum(revenue) FROM hourly_revenue UNION ALL
+  SELECT 'produits_-_top_par_chiffre_daffaires', 'StockCode,Description,Revenue', count(*), sum(revenue)
+    FROM top_products_revenue UNION ALL
+  SELECT 'produits_-_top_par_quantite_vendue', 'StockCode,Description,QuantitySold', count(*),
+    sum(quantity_sold) FROM top_products_quantity UNION ALL
+  SELECT 'clients_-_top_par_chiffre_daffaires', 'CustomerID,Revenue,Orders,Quantity', count(*), sum(revenue)
+    FROM top_customers UNION ALL
+  SELECT 'clients_-_analyse_rfm_(meilleurs_clients)', 'CustomerID,RecencyDays,Frequency,Monetary', count(*),
+    sum(monetary) FROM customer_rfm UNION ALL
+  SELECT 'pays_-_ca_par_pays', 'Country,Revenue,Orders,Customers', count(*), sum(revenue)
+    FROM country_revenue
+) digest(name, header, data_rows, total)"""
+
+
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's six series straight from the stored lines, with no report files between."""
     rollup = materialize(roll_up(inputs.lines(spark, data_dir)))
