@@ -5,12 +5,14 @@ but the last return rows of ``docs``. ``sf_dir`` is the folder with the tables `
 ``labels``, from which the two classifiers learn.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import jaccard, mixing, queries
 from tillroll.scratch import distil
+from tillroll.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +55,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = distil(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args()
+    run(build_session("tillroll corpus pipeline"), args.data).write.parquet(args.output)
