@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, measures
-from tillroll.functions.money import divide_down
 from tillroll.operators.cleaning import identified, only_for_sales, timed, valid_sales
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import with_running_total
@@ -161,7 +160,7 @@ def _score_thresholds(customers: DataFrame, names: list[str]) -> list:
     histogram = customers.unpivot([], names, "name", "merit").groupBy("name", "merit").count()
     ranked = with_running_total(histogram, ["name", "merit"], "count")
     # The measures follow each other in the running total, and each counts every customer once.
-    population = divide_down(F.col("grand_total"), len(names))
+    population = F.call_function("div", "grand_total", F.lit(len(names)))
     worse = (F.col("running_total") - F.col("count")) % population
-    score = 1 + divide_down(worse * _SCORE_LEVELS, population)
+    score = 1 + F.call_function("div", worse * _SCORE_LEVELS, population)
     return sorted(ranked.groupBy("name", score).agg(F.min("merit")).collect())
