@@ -57,10 +57,12 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        version = self.next_version() if version is None else version
-        written = self._store(rows, _Folder(version, 0))
-        self._retire(version)
-        self._merge([_Folder(version, 0)])
+        whole = _Folder(self.next_version() if version is None else version, 0)
+        written = self._store(rows, whole)
+        self._retire(whole.last)
+        # A version that the caller numbers may be written again, so it is split only by the next write.
+        if version is None:
+            self._merge([whole])
         return written
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
