@@ -13,6 +13,7 @@ sets are compared (multiple global orders: Rong et al., 2013).
 Shingles are compared by 64-bit hashes, and texts by SHA-256.
 """
 
+from collections.abc import Callable
 from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ from tillroll.scratch import distil, materialize
 
 # Leaders per bucket in the first passes, and in all later ones. Up to 1,000, Spark picks them map-side.
 _FIRST_LEADERS, _MOST_LEADERS = (1, 64), 1000
+_INDEX_ORDER, *_OTHER_ORDERS = ORDERS
 
 
 def components(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -68,14 +70,36 @@ def deduplicate(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     return kept.select("row.*")
 
 
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """Every link between different texts, as ``doc_a`` below ``doc_b`` with their exact ``similarity``.
+
+    The smallest doc_id of a text stands for its copies, and rows without an id are ignored. Near
+    copies all link with each other, so where only the groups matter, ``components`` is far cheaper.
+    """
+    docs = docs.select("doc_id", readable("text").alias("text")).dropna()
+
+    def compute() -> DataFrame:
+        texts = signatures(docs, shingle_words, min_percent).where(F.size("shared") > 0)
+        members = _members(texts)
+        # The smaller text of a pair leads, and must have room to match one of its own size.
+        may_lead = _enough(F.col("rest"), F.col("size"), F.col("size"), min_percent)
+        leads = F.struct("leader.size", "leader.node") < F.struct("size", "node")
+        met = _as_leaders(members.where(may_lead)).join(members, "bucket").where(leads)
+        links = materialize(_verifier(texts, min_percent)(_candidates(met, min_percent)))
+        firsts = docs.groupBy(fingerprint("text").alias("fingerprint")).agg(F.min("doc_id").alias("doc_id"))
+        named = _with_both(links, LookupTable(texts.join(firsts, "fingerprint").select("node", "doc_id")))
+        ends = F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b")
+        return named.select(*ends, "similarity")
+
+    return distil(docs.sparkSession, compute)
+
+
 def _row_key() -> Column:
     return F.struct("doc_id", fingerprint(readable("text")).alias("fingerprint"))
 
 
 def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's ``key``, the ``size`` of its set, and a ``group`` that stands for its component."""
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
     texts = signatures(docs.select(readable("text").alias("text")), shingle_words, percent)
     labels = _link(texts.where(F.size("shared") > 0), percent)
     classes = texts.join(labels, "node", "left").select(
@@ -87,36 +111,54 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
 
 
 def _link(texts: DataFrame, percent: int) -> DataFrame:
-    """Rows of (node, component) for texts with signatures."""
-    index_order, *other_orders = ORDERS
-    prefixes = LookupTable(texts.select("node", F.struct("size", *other_orders).alias("text")))
-    sets = LookupTable(texts.select("node", F.struct("size", "shared").alias("text")))
+    """Rows of (node, component) for texts with prefixes."""
+    verify, members = _verifier(texts, percent), _members(texts)
     labels = texts.select("node", F.col("node").alias("component"))
-    # "rest" counts the shingles from this one on: all that a pair that first meets here can share.
-    rest = (F.size("shared") - F.col("place")).alias("rest")
-    placed = texts.select("node", "size", "shared", F.posexplode(index_order).alias("place", "bucket"))
-    members = placed.select("bucket", "node", "size", rest, F.col("node").alias("component"))
-
     for count in chain(_FIRST_LEADERS, repeat(_MOST_LEADERS)):
         members = materialize(_unsettled(members, percent))
         if members.isEmpty():
             return labels
         # The text with the fewest rarer shingles is the likeliest original of the others.
         order = [F.desc("outsider"), F.col("size") - F.col("rest"), "node"]
-        chosen = top_per_group(members, ["bucket"], count, order)
-        leader = F.struct("node", "size", "rest", "component").alias("leader")
-        leaders = LookupTable(chosen.select("bucket", leader))
-        pairs = materialize(_candidates(leaders.join(members, "bucket"), percent))
-        agreeing = _with_both(pairs, prefixes).where(_prefixes_agree(other_orders, percent))
-        pairs = materialize(agreeing.drop("x", "y"))
-        overlap = F.size(F.array_intersect("x.shared", "y.shared"))
-        links = _with_both(pairs, sets).where(_enough(overlap, F.col("x.size"), F.col("y.size"), percent))
+        leaders = _as_leaders(top_per_group(members, ["bucket"], count, order))
+        links = verify(_candidates(leaders.join(members, "bucket"), percent))
         merged = LookupTable(connected_components(links.select("component_a", "component_b")))
         labels = _renamed(labels, merged, labels)
         waiting = members.join(leaders.stored.select("bucket", "leader.node"), ["bucket", "node"], "anti")
         members = materialize(_renamed(waiting.drop("outsider"), merged, members))
 
 
+def _members(texts: DataFrame) -> DataFrame:
+    """A row for each shingle of a text's first prefix, whose ``bucket`` it joins.
+
+    ``rest`` counts the shingles from this one on: all that a pair that first meets here can share.
+    """
+    rest = (F.size("shared") - F.col("place")).alias("rest")
+    placed = texts.select("node", "size", "shared", F.posexplode(_INDEX_ORDER).alias("place", "bucket"))
+    return placed.select("bucket", "node", "size", rest, F.col("node").alias("component"))
+
+
+def _as_leaders(members: DataFrame) -> LookupTable:
+    leader = F.struct("node", "size", "rest", "component").alias("leader")
+    return LookupTable(members.select("bucket", leader))
+
+
+def _verifier(texts: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
+    """Narrows candidates down by the other orders, then by their sets, and adds their ``similarity``."""
+    prefixes = LookupTable(texts.select("node", F.struct("size", *_OTHER_ORDERS).alias("text")))
+    sets = LookupTable(texts.select("node", F.struct("size", "shared").alias("text")))
+    size, other_size = F.col("x.size"), F.col("y.size")
+    overlap = F.size(F.array_intersect("x.shared", "y.shared"))
+
+    def verify(candidates: DataFrame) -> DataFrame:
+        agreeing = _with_both(materialize(candidates), prefixes).where(_prefixes_agree(percent))
+        compared = _with_both(materialize(agreeing.drop("x", "y")), sets)
+        links = compared.where(_enough(overlap, size, other_size, percent))
+        return links.withColumn("similarity", overlap / (size + other_size - overlap)).drop("x", "y")
+
+    return verify
+
+
 def _enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
     return overlap.cast("long") * 100 >= percent * (size + other_size - overlap)
 
@@ -154,11 +196,11 @@ def _with_both(pairs: DataFrame, table: LookupTable) -> DataFrame:
     return table.join(table.join(pairs, "a", names=["a", "x"]), "b", names=["b", "y"], like=pairs)
 
 
-def _prefixes_agree(orders: list[str], percent: int) -> Column:
+def _prefixes_agree(percent: int) -> Column:
     """Under every order, the prefixes share so much that the longer suffix could make up the rest."""
     size, other_size = F.col("x.size"), F.col("y.size")
     suffix = F.ceil(F.greatest(size, other_size) * percent / 100) - 1
-    common = F.array_min(F.array(*(F.size(F.array_intersect(f"x.{name}", f"y.{name}")) for name in orders)))
+    common = F.least(*(F.size(F.array_intersect(f"x.{name}", f"y.{name}")) for name in _OTHER_ORDERS))
     return _enough(common + suffix, size, other_size, percent)
 
 

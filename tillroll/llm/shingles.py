@@ -49,6 +49,8 @@ def signatures(texts: DataFrame, width: int, percent: int, flood_texts: int = 10
     If the text can reach ``percent`` with any other, ``shared`` lists its shingles that others have
     too, and there is a column for each of the ``ORDERS`` with those of them in its prefix.
     """
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
     addressed = texts.select(F.xxhash64("text").alias("address"), "text")
 
     def compute() -> DataFrame:
