@@ -5,7 +5,8 @@ ends does. A text's ids are then those of its words in order, so the tokenizer h
 distinct word of the corpus only once. The file is read where the job starts and sent to the tasks.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from functools import reduce
 from pathlib import Path
 
@@ -16,63 +17,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.vocabulary import head_words
-from tillroll.llm.words import as_lists, chunks, lengths, readable, slices, sum_runs
+from tillroll.llm.vocabulary import head_words, places_in
+from tillroll.llm.words import Words, as_lists, chunks, lengths, readable, slices, split, sum_runs
 from tillroll.operators.joins import slice_of
-from tillroll.scratch import distil, materialize
+from tillroll.scratch import materialize, workspace
 
-_WORDS_PER_CHUNK = 500_000
+_KEY = "key struct<doc_id: long, text_hash: long>"
+# How many words or ids a task works on at a time.
+_CHUNK_LENGTH = 500_000
 # In a list of head words, stands for a word outside the head; in a list of ids, closes a word.
 _GAP = -1
 
 
-def encode(docs: DataFrame, tokenizer_path: str, head_bytes: int = 12 * 2**20, waves: int = 3) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, audit: bool = False, head_bytes: int = 12 * 2**20, waves: int = 3
+) -> DataFrame:
     """Rows of (doc_id, ``ids``), one for each row of ``docs``, repeats and null ids included.
 
     The ids are those of the whole text, without added special tokens, truncation or padding. A
-    text that is null or only white space has none.
+    text that is null or only white space has none. With ``audit``, the same tasks add the ids'
+    ``decoded`` text and ``ids_sha256``, the digest of the ids in decimal with spaces between them.
 
     The commonest words, up to ``head_bytes``, are joined where the text lies. The others go through
     a shuffle by word and come back by position, for one of ``waves`` parts of the documents at a
     time, which divides the disk that this needs. Neither setting changes the result.
     """
-    spark, encode_words = docs.sparkSession, _word_encoder(_load(tokenizer_path))
+    tokenizer = _load(tokenizer_path)
     # Rows with equal keys are copies, and so can share their rare words.
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    texts = docs.select(key.alias("key"), _words("text").alias("words"))
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    table = distil(spark, lambda: counts.withColumn("ids", encode_words("word")))
-    head = head_words(table, head_bytes).select("word", "ids")
-
-    def rare_ids() -> DataFrame:
+    texts = docs.select(key.alias("key"), readable("text").alias("text"))
+    counts = texts.select(F.explode(_words("text")).alias("word")).groupBy("word").count()
+    with workspace(docs.sparkSession) as keep:
+        table = materialize(counts.withColumn("ids", _word_encoder(tokenizer)("word")))
+        head_rows = head_words(table, head_bytes).select("word", "ids").toArrow()
+        head, head_ids = (column.combine_chunks() for column in head_rows.columns)
         parts = (texts.where(slice_of("key", F.lit(waves)) == wave) for wave in range(waves))
-        return reduce(DataFrame.union, [materialize(_rare_ids(part, head, table)) for part in parts])
+        rare = keep(reduce(DataFrame.union, [materialize(_rare_ids(part, head, table)) for part in parts]))
+    derived = {"ids_sha256": _digests, "decoded": _piece_joiner(tokenizer)} if audit else {}
+    return _expand(_as_head_numbers(texts, head).join(rare, "key", "left"), head_ids, derived)
+
+
+def decode(ids: Column | str, tokenizer_path: str) -> Column:
+    """The pieces of a list of ids, special ones too, joined by spaces.
+
+    Ids that are null or not in the vocabulary are skipped, and a null list gives an empty text.
+    """
+    join_pieces = _piece_joiner(_load(tokenizer_path))
+
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield from (join_pieces(lists[part]) for part in slices(lengths(lists), _CHUNK_LENGTH))
 
-    patches = distil(spark, rare_ids)
-    head_list, head_ids = (column.combine_chunks() for column in head.toArrow().columns)
-    return _expand(_as_head_numbers(texts, head_list).join(patches, "key", "left"), head_ids)
+    return decoded(ids)
 
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Replace the column ``ids`` by ``text``: their pieces, special ones too, joined by spaces.
+def _piece_joiner(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """The id-to-piece join, for a batch of id lists.
 
-    Other columns are kept, but for an earlier ``text``. Ids that are null or not in the vocabulary
-    are skipped, and a null list gives an empty text. The vocabulary is as large as the tokenizer
-    file, whatever the corpus, so it is broadcast and the ids never leave their task or their order.
+    The vocabulary is as large as the tokenizer file, whatever the corpus, so it goes to the tasks,
+    and the ids never leave their place or their order.
     """
-    vocabulary = _load(tokenizer_path).get_vocab(with_added_tokens=True)
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    kept = [f"`{name.replace('`', '``')}`" for name in encoded.drop("ids", "text").columns]
-    rows = encoded.select(F.struct(*kept, F.lit(True).alias("text")).alias("row"), "ids")
-    # Only the first id of a row carries its other columns, which also marks where a row begins.
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
-    joined = (
-        rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-        .select(opening, "piece")
-    )
-    texts = joined.mapInArrow(_join_pieces, joined.withColumnRenamed("piece", "text").schema)
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    ids, pieces = pa.array(vocabulary.values(), pa.int32()), pa.array(list(vocabulary))
+
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        found = pieces.take(pc.index_in(lists.flatten(), ids))
+        counts = sum_runs(np.asarray(found.is_valid()), lengths(lists))
+        return pc.binary_join(as_lists(found.drop_null(), counts), " ")
+
+    return join_pieces
+
+
+def _digests(lists: pa.Array) -> pa.Array:
+    written = pc.binary_join(as_lists(lists.flatten().cast(pa.string()), lengths(lists)), " ")
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in written], pa.string())
 
 
 def _load(path: str) -> Tokenizer:
@@ -88,7 +107,7 @@ def _load(path: str) -> Tokenizer:
 
 def _words(text: str) -> Column:
     """Splitting at a plain space is several times faster than at a pattern. Empty words have no ids."""
-    spaced = readable(text)
+    spaced = F.col(text)
     for gap in "\t\n\v\f\r":
         spaced = F.replace(spaced, F.lit(gap), F.lit(" "))
     return F.split(spaced, " ")
@@ -107,12 +126,29 @@ def _word_encoder(tokenizer: Tokenizer):
     return encode_words
 
 
-def _rare_ids(texts: DataFrame, head: DataFrame, table: DataFrame) -> DataFrame:
+def _looked_up(
+    batches: Iterator[pa.RecordBatch], head: pa.Array
+) -> Iterator[tuple[pa.Array, Words, np.ndarray]]:
+    """For each chunk of texts: their keys, their words, and each word's number in ``head``, or a gap."""
+    for batch in batches:
+        for part in chunks(batch["text"], 2**22):
+            words = split(batch["text"][part])
+            yield batch["key"][part], words, places_in(head, words.distinct)[words.index]
+
+
+def _rare_ids(texts: DataFrame, head: pa.Array, table: DataFrame) -> DataFrame:
     """For each text, the ids of its words outside the head, in order, with a gap after each word."""
+
+    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, words, numbers in _looked_up(batches, head):
+            is_rare = numbers == _GAP
+            rare = as_lists(words.distinct.take(words.index[is_rare]), sum_runs(is_rare, words.per_text))
+            yield pa.record_batch({"key": keys, "words": rare})
+
     placed = F.struct("position", F.array_append("ids", _GAP).alias("ids"))
     return (
-        texts.select("key", F.posexplode("words").alias("position", "word"))
-        .join(F.broadcast(head.select("word")), "word", "anti")
+        texts.mapInArrow(list_rare, f"{_KEY}, words array<string>")
+        .select("key", F.posexplode("words").alias("position", "word"))
         .join(table, "word")
         .groupBy("key")
         .agg(F.flatten(F.sort_array(F.collect_set(placed))["ids"]).alias("rare_ids"))
@@ -120,23 +156,21 @@ def _rare_ids(texts: DataFrame, head: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _as_head_numbers(texts: DataFrame, head: pa.Array) -> DataFrame:
-    """Each word as its number in ``head``, or a gap: half the size of the text, for the way to its join."""
+    """Each word as its number in ``head``, or a gap: smaller than the text, for the way to its join."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch["words"]
-            numbers = as_lists(pc.index_in(words.flatten(), head).fill_null(_GAP), lengths(words))
-            yield pa.record_batch({"key": batch["key"], "numbers": numbers})
+        for keys, words, numbers in _looked_up(batches, head):
+            yield pa.record_batch({"key": keys, "numbers": as_lists(numbers, words.per_text)})
 
-    return texts.mapInArrow(number, "key struct<doc_id: long, text_hash: long>, numbers array<int>")
+    return texts.mapInArrow(number, f"{_KEY}, numbers array<int>")
 
 
-def _expand(numbered: DataFrame, head_ids: pa.ListArray) -> DataFrame:
+def _expand(numbered: DataFrame, head_ids: pa.ListArray, derived: dict[str, Callable]) -> DataFrame:
     """Put the ids of each head word in its place, and those of the rare words into the gaps."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for part in slices(lengths(whole["numbers"]), _WORDS_PER_CHUNK):
+            for part in slices(lengths(whole["numbers"]), _CHUNK_LENGTH):
                 batch = whole[part]
                 patch = batch["rare_ids"].flatten().to_numpy()
                 rare = as_lists(patch[patch != _GAP], np.diff(np.flatnonzero(patch == _GAP), prepend=-1) - 1)
@@ -144,29 +178,9 @@ def _expand(numbered: DataFrame, head_ids: pa.ListArray) -> DataFrame:
                 numbers[numbers == _GAP] = len(head_ids) + np.arange(len(rare))
                 by_word = pa.concat_arrays([head_ids.cast(rare.type), rare]).take(numbers)
                 ids = as_lists(by_word.flatten(), sum_runs(lengths(by_word), lengths(batch["numbers"])))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+                further = {name: derive(ids) for name, derive in derived.items()}
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **further})
 
     rows = numbered.select("key.doc_id", "numbers", "rare_ids")
-    return rows.mapInArrow(expand, "doc_id long, ids array<int>")
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the consecutive pieces of each row, holding back a row that may go on in the next batch."""
-
-    def finished(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_arrays([part["row"].drop_null() for part in parts])
-        opens = np.flatnonzero(np.concatenate([part["row"].is_valid() for part in parts]))
-        pieces = pa.concat_arrays([part["piece"] for part in parts])
-        counts = sum_runs(np.asarray(pieces.is_valid()), np.diff(opens, append=len(pieces)))
-        texts = pc.binary_join(as_lists(pieces.drop_null(), counts), " ")
-        return pa.record_batch({"row": rows, "text": texts})
-
-    waiting, size = [], 0
-    for batch in batches:
-        if size >= _WORDS_PER_CHUNK and (cut := pc.index(batch["row"].is_valid(), True).as_py()) >= 0:
-            yield finished([*waiting, batch[:cut]])
-            waiting, size, batch = [], 0, batch[cut:]
-        waiting.append(batch)
-        size += len(batch)
-    if waiting:
-        yield finished(waiting)
+    columns = ["doc_id long", "ids array<int>", *(f"{name} string" for name in derived)]
+    return rows.mapInArrow(expand, ", ".join(columns))

@@ -134,13 +134,12 @@ def mix_recipe() -> dict:
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode ``docs``, and keep SHA-256 digests by which to audit a tokenised corpus."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    encoded = bpe.encode(docs, path).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-        }
+    return bpe.encode(docs, path, audit=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return bpe.decode(encoded, path).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def _held_out(folds: int, fold: int) -> Column:

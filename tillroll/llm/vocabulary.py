@@ -7,6 +7,9 @@ the text, and only the remaining words go through a shuffle.
 
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +28,10 @@ def head_words(table: DataFrame, max_bytes: int) -> DataFrame:
     levels = by_count.orderBy(F.desc("count")).take(max_bytes // _BYTES_PER_ENTRY)
     fitting = sum(total <= max_bytes for total in accumulate(level[1] for level in levels))
     return short.where(F.col("count") >= levels[fitting - 1][0]) if fitting else table.limit(0)
+
+
+def places_in(head: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """The place of each distinct word in ``head``, or -1. The words are fewer, so they are hashed."""
+    places = np.full(len(distinct) + 1, -1, np.int32)
+    places[pc.index_in(head, distinct).fill_null(-1).to_numpy()] = np.arange(len(head))
+    return places[:-1]
