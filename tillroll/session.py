@@ -30,6 +30,8 @@ _DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # By default a batch of many small files is listed with one task for each file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A batch for Python is held several times over outside the heap, so the default 64 MB is costly.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Feed jobs remember every line id, which outgrows the default on-heap state store.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
