@@ -94,8 +94,7 @@ def test_a_weekly_pattern_is_learned_from_a_history_of_any_length(spark, history
     days = [datetime(2025, 1, 27, 10) + timedelta(n) for n in range(-history_days, 28)]
     rows = [line(invoice_date=str(day), quantity=10 * (5 - day.weekday())) for day in days]
     for row in forecasts.daily_revenue_forecast(sales_of(spark, rows), date(2025, 1, 27)).collect():
-        # The ridge pulls towards the mean, the more so the fewer days there are.
-        assert row.forecast_revenue == pytest.approx(row.actual_revenue, abs=500 / history_days)
+        assert row.forecast_revenue == pytest.approx(row.actual_revenue, rel=0.1, abs=1)
 
 
 def test_the_scorecard_holds_each_models_own_metrics(spark, data_root):

@@ -2,15 +2,20 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, measures
-from tillroll.models import regression
 from tillroll.operators.series import fill_days
 from tillroll.scratch import materialize
 from tillroll.session import run_together
 
+_LEVEL_HALF_LIFE_DAYS = 91
+# Every calendar effect starts from this many average days, so one that was never seen is 1.
+_PRIOR_DAYS = 0.25
+_FITTING_PASSES = 20
+
 
 def daily_revenue_forecast(sales: DataFrame, cutoff: date, days: int = 28, **options) -> DataFrame:
     """Forecast and actual revenue for each of the ``days`` from the cutoff, by ``seasonal_forecast``."""
@@ -61,9 +66,9 @@ def seasonal_forecast(
 ) -> DataFrame:
     """Rows of (day, actual, forecast) from the cutoff on, given a series of (day, actual).
 
-    The model multiplies a trend by effects of the weekday, the month and the year-end holidays. It
-    learns from every day as it is, unless asked to cut days back to ``spike_factor`` times the usual,
-    or to ``skip_gaps``: weeks without a sale, where records are known to be missing.
+    The model multiplies the recent level by effects of the weekday, the month and the year-end
+    holidays. It learns from every day as it is, unless asked to cut days back to ``spike_factor`` times
+    the usual, or to ``skip_gaps``: weeks without a sale, where records are known to be missing.
     """
     end = cutoff + timedelta(days - 1)
     edges = daily.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit([cutoff, end])), F.lit(0))
@@ -74,22 +79,43 @@ def seasonal_forecast(
     if skip_gaps:
         week_total = F.sum("actual").over(Window.partitionBy(dates.week_start(F.col("day"))))
         past = past.withColumn("week_total", week_total).where(F.col("week_total") > 0)
-    usual = past.agg(F.median(F.nullif("actual", F.lit(0)))).first()[0] or 1.0
-    level = F.least(F.col("actual") / usual, F.lit(spike_factor))
-    forecast = regression.fit(past, _calendar_features(cutoff), level, "poisson") * usual
-    return series.where(F.col("day") >= cutoff).withColumn("forecast", forecast)
+    if spike_factor:
+        usual = past.select(F.median(F.nullif("actual", F.lit(0)))).scalar()
+        past = past.withColumn("actual", F.least("actual", usual * spike_factor))
+    return series.where(F.col("day") >= cutoff).withColumn("forecast", _fit_seasons(past, cutoff))
+
 
+def _fit_seasons(past: DataFrame, cutoff: date) -> Column:
+    """Iterative proportional fitting on the totals of at most 98 calendar cells.
 
-def _calendar_features(cutoff: date) -> list[Column]:
+    It solves the same equations as a Poisson regression, but no spike can make it diverge.
+    """
     day = F.col("day")
-    features = [
-        *(F.weekday(day) == weekday for weekday in range(7)),
-        *(F.month(day) == month for month in range(1, 13)),
-        ~F.date_format(day, "MM-dd").between("01-02", "12-23"),
-    ]
-    # The trend sets the level at the cutoff and is not carried further, so a short history is safe.
-    years = F.least(F.datediff(day, F.lit(cutoff)) / 365, F.lit(0))
-    return [*(feature.cast("int") for feature in features), years]
+    is_holiday = ~F.date_format(day, "MM-dd").between("01-02", "12-23")
+    calendar = F.weekday(day), F.month(day) - 1, is_holiday.cast("int")
+    recency = F.pow(0.5, F.datediff(F.lit(cutoff), day) / _LEVEL_HALF_LIFE_DAYS)
+    sums = F.sum("actual"), F.count("*"), F.sum(F.col("actual") * recency), F.sum(recency)
+    cells = np.array(sorted(past.groupBy(*calendar).agg(*sums).collect()), float).reshape(-1, 7).T
+    places, (actual, days, recent_actual, recent_days) = cells[:3].astype(int), cells[3:]
+    if not recent_actual.any():
+        return F.lit(0.0)
+
+    effects = np.ones((3, 12))
+
+    def seasonality() -> np.ndarray:
+        return np.take_along_axis(effects, places, axis=1).prod(axis=0)
+
+    mean_days = actual / actual.sum() * days.sum()
+    for _ in range(_FITTING_PASSES):
+        for effect, place in zip(effects, places):
+            effect[:] = 1
+            seen, expected = (np.bincount(place, each, 12) for each in (mean_days, days * seasonality()))
+            effect[:] = (seen + _PRIOR_DAYS) / (expected + _PRIOR_DAYS)
+    # The last digits depend on the order of the sums. Without them, equal sales give equal forecasts.
+    forecast = F.lit(float(f"{recent_actual.sum() / (recent_days @ seasonality()):.6e}"))
+    for effect, place in zip(effects, calendar):
+        forecast *= F.get(F.lit(effect.round(6).tolist()), place)
+    return forecast
 
 
 def _market_shares(weekly: DataFrame, half_life_weeks: float) -> DataFrame:
