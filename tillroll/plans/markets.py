@@ -128,5 +128,5 @@ SELECT strftime(month, '%Y-%m') AS year_month,
   coalesce(sum(later - at_old_price), 0) / 100 AS price_effect,
   coalesce(sum(later) FILTER (earlier IS NULL), 0) / 100 AS gained,
   coalesce(-sum(earlier) FILTER (later IS NULL), 0) / 100 AS lost,
-  sum(later) / 100 AS revenue
-FROM compared GROUP BY month HAVING count(later) > 0"""
+  coalesce(sum(later), 0) / 100 AS revenue
+FROM compared WHERE month <= (SELECT max(month) FROM monthly) GROUP BY month"""
