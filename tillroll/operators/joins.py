@@ -45,7 +45,8 @@ class LookupTable:
             return rows.join(F.broadcast(table), on, how)
         keys = [on] if isinstance(on, str) else on
         # Both sides must agree on a key's salts, and so must hash it as the same type.
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
+        kinds = dict(rows.dtypes)
+        key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
         hot = self._hot_keys(rows if like is None else like, key_hash)
         if not hot:
             return rows.join(table, on, how)
