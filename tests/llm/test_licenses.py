@@ -52,6 +52,7 @@ CASES = {
     "This file is not licensed under the MIT License.": ([], None),
     "Harvard and MIT issue no driving licence.": ([], None),
     "And MIT issues no driving licence.": ([], None),
+    "No. And MIT issues no driving licence.": ([], None),
     "Released under mitigating circumstances, on licence.": ([], None),
 }
 

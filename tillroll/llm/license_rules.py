@@ -92,7 +92,7 @@ _NAMED = {
     },
 }
 # A name follows "licensed under", or joins on to the name just read, as in "MIT or Apache 2.0".
-_DECLARATION = r"(?:licensed under|\G ?(?:license )?(?:or|and)(?: the)?)"
+_DECLARATION = r"(?:licensed under|\G (?:license )?(?:or|and)(?: the)?)"
 
 # Identifier -> pattern of a sentence in normal form. Where two start in one place, the first wins.
 SENTENCES = {
