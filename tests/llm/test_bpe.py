@@ -30,7 +30,7 @@ def test_ids_and_decoding_match_the_library_wherever_the_head_ends(spark, head_b
     decoded = [TOKENIZER.decode(own, skip_special_tokens=False) for own in ids]
     expected = list(zip((doc_id for doc_id, _ in rows), ids, decoded))
     with overridden(spark, AT_SCALE):
-        encoded = bpe.encode(table(spark, "documents", rows), PATH, head_bytes)
+        encoded = bpe.encode(table(spark, "documents", rows), PATH, head_bytes=head_bytes)
         assert_same_rows(tuples(encoded.select("*", bpe.decode("ids", PATH))), expected)
 
 
