@@ -23,16 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. In each pass every node merges into the neighbour
     with the smallest hash, which removes a constant share of the nodes whatever the graph's shape,
     so even a long chain needs only logarithmically many passes, each smaller than the last
-    (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    (randomised contraction: Bögeholz, Brand and Todor, 2020). The very first pass merges into first
+    ends only, so stars that are given hub first need no second one.
     """
-    edges = _simple(edges.toDF("a", "b"))
+    edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
     merges = []
     for seed in itertools.count():
         neighbours = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         lots = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in "ab")
-        merged = LookupTable(
-            neighbours.groupBy("node").agg(F.min(F.least(*lots))["into"].alias("component"))
-        )
+        into = F.min(F.least(*lots))["into"] if seed else F.min("a")
+        merged = LookupTable(neighbours.groupBy("node").agg(into.alias("component")))
         merges.append(merged)
         moved = edges
         for end in "ab":
