@@ -112,10 +112,9 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
 
 def _link(texts: DataFrame, percent: int) -> DataFrame:
     """Rows of (node, component) for texts with prefixes."""
-    verify, members = _verifier(texts, percent), _members(texts)
+    verify, members = _verifier(texts, percent), _members(texts).withColumn("outsider", F.lit(True))
     labels = texts.select("node", F.col("node").alias("component"))
     for count in chain(_FIRST_LEADERS, repeat(_MOST_LEADERS)):
-        members = materialize(_unsettled(members, percent))
         if members.isEmpty():
             return labels
         # The text with the fewest rarer shingles is the likeliest original of the others.
@@ -125,7 +124,8 @@ def _link(texts: DataFrame, percent: int) -> DataFrame:
         merged = LookupTable(connected_components(links.select("component_a", "component_b")))
         labels = _renamed(labels, merged, labels)
         waiting = members.join(leaders.stored.select("bucket", "leader.node"), ["bucket", "node"], "anti")
-        members = materialize(_renamed(waiting.drop("outsider"), merged, members))
+        waiting = materialize(_renamed(waiting.drop("outsider"), merged, members))
+        members = materialize(_unsettled(waiting, percent))
 
 
 def _members(texts: DataFrame) -> DataFrame:
