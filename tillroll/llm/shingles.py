@@ -1,6 +1,5 @@
 """Shingle sets of texts, reduced to what a similarity join needs: shared shingles and prefixes."""
 
-import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -32,7 +31,7 @@ ORDERS = {
     "shuffled": lambda shingles, frequency: scramble(shingles.view(np.uint64)),
 }
 
-# The shingles of this much text are counted by one task at a time.
+# The shingles of at most this much text are counted by one task at a time.
 _BYTES_PER_SHARD = 8 * 2**20
 # Shingles in so many texts that they would flood a task are spotted beforehand, on this share.
 _PROBE_SHARE = 0.01
@@ -109,7 +108,8 @@ def _shared_shingles(addressed: DataFrame, width: int, floods: pa.Table) -> Data
     Shingles travel to their shard in arrays, at little more than their eight bytes each.
     """
     total_bytes = addressed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(total_bytes / _BYTES_PER_SHARD), 2 * shuffle_partitions(addressed.sparkSession))
+    tasks = shuffle_partitions(addressed.sparkSession)
+    shards = tasks * (total_bytes // (tasks * _BYTES_PER_SHARD) + 1)
     flooding = floods["shingle"].combine_chunks()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,13 +122,13 @@ def _shared_shingles(addressed: DataFrame, width: int, floods: pa.Table) -> Data
                 batch = whole[part].take(pa.array(new.values(), pa.int64()))
                 shingles, sizes = shingle_sets(batch["text"], width)
                 calm = np.flatnonzero(pc.invert(pc.is_in(shingles, flooding)))
-                order, shard, counts = _runs(shingles[calm] % shards)
+                order, shard, counts = _runs((shingles[calm] % shards).astype(np.int32))
                 sources = np.repeat(batch["address"].to_numpy(), sizes)
                 lists = (as_lists(values[calm[order]], counts) for values in (shingles, sources))
                 yield pa.record_batch([shard, *lists], ["shard", "shingles", "addresses"])
 
-    dealt = addressed.mapInArrow(deal, "shard long, shingles array<long>, addresses array<long>")
-    return dealt.groupBy("shard").applyInArrow(
+    dealt = addressed.mapInArrow(deal, "shard int, shingles array<long>, addresses array<long>")
+    return dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(
         _count_shard, "address long, counted array<struct<shingle: long, frequency: long>>"
     )
 
