@@ -14,7 +14,7 @@ from tillroll.operators.asof import latest_before
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.graph import connected_components, pagerank
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.joins import LookupTable
+from tillroll.operators.joins import LookupTable, salted_join
 from tillroll.operators.ranking import with_running_total
 from tillroll.operators.similarity import bands_needed, similar_sets
 from tillroll.session import overridden
@@ -62,6 +62,19 @@ def test_a_lookup_salts_every_one_of_many_hot_keys(spark):
     assert len(tasks) == 100 and min(tasks.values()) >= 4
 
 
+def test_known_counts_salt_the_hottest_keys_however_many_are_hot(spark):
+    number = F.col("id")
+    rows = spark.range(0, 1_600, 1, 16).select((number % 2).alias("key"))
+    count = F.when(number == 1, 10**9).otherwise(300_000).alias("count")
+    counts = spark.range(150_000).select(number.alias("key"), count)
+    with overridden(spark, AT_SCALE | {"spark.sql.shuffle.partitions": "16"}):
+        for known in (counts, counts.where("key < 50000")):
+            joined = salted_join(rows, spark.range(2).toDF("key"), "key", counts=known)
+            placed = tuples(joined.select("key", F.spark_partition_id()))
+            assert Counter(key for key, _ in placed) == {0: 800, 1: 800}
+            assert len({task for key, task in placed if key == 1}) >= 6
+
+
 def test_as_of_join_finds_the_latest_event_across_days(spark):
     chance = random.Random(1)
 

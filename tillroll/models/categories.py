@@ -128,10 +128,9 @@ def _names(chosen: DataFrame, usage: DataFrame) -> DataFrame:
         F.col("holders") >= F.col("uses") * _NAME_SPECIFICITY
     )
     longest = F.max(F.struct("length", "phrase"))["phrase"]
+    sized = lookup(phrases, sizes, "noun").withColumn("word", F.get("phrase", 0))
     return (
-        lookup(phrases, sizes, "noun")
-        .withColumn("word", F.get("phrase", 0))
-        .join(usage, "word")
+        lookup(sized, usage, "word")
         .where((F.col("length") == 1) | is_typical)
         .groupBy("noun")
         .agg(title_case(F.array_join(longest, " ")).alias("category"))

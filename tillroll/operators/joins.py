@@ -1,5 +1,6 @@
 """Joining many rows to a table of few rows per key, when one key may hold much of them."""
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,7 @@ class LookupTable:
     """A computed table, written out once so that its real size can decide how it is joined.
 
     Within the session's broadcast limit it is broadcast, and the rows stay where they are. Beyond
-    that both sides are shuffled, and each hot key is salted over as many tasks as its rows need.
-    Adaptive execution alone would not do: it measures skew in compressed bytes, and so overlooks a
-    flood of equal rows.
+    that it takes a ``salted_join``.
     """
 
     def __init__(self, table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
@@ -43,35 +42,7 @@ class LookupTable:
         table = self.stored.toDF(*names) if names else self.stored
         if self._bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(table), on, how)
-        keys = [on] if isinstance(on, str) else on
-        # Both sides must agree on a key's salts, and so must hash it as the same type.
-        kinds = dict(rows.dtypes)
-        key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
-        hot = self._hot_keys(rows if like is None else like, key_hash)
-        if not hot:
-            return rows.join(table, on, how)
-        listed = F.arrays_zip(F.lit(list(hot)), F.lit(list(hot.values())))
-        spread = F.broadcast(rows.sparkSession.range(1).select(F.inline(listed)).toDF("_hash", "_salts"))
-        salts = F.coalesce("_salts", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_hash", key_hash).join(spread, "_hash", "left")
-            return marked.withColumn("_salt", salt).drop("_hash", "_salts")
-
-        copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        # The source partition tells equal rows apart, and stays the same when a task is retried.
-        return salted(rows, F.spark_partition_id() % salts).join(copies, [*keys, "_salt"], how).drop("_salt")
-
-    def _hot_keys(self, rows: DataFrame, key: Column) -> dict[int, int]:
-        """How many tasks share each hot key. The sample decides only that; every row is joined."""
-        per_task = self._rows_per_task * _SAMPLE_SHARE
-        sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
-        counts = sample.groupBy("key").count()
-        hot = counts.where(F.col("count") > per_task).orderBy("key").take(round(1 / _HOT_SHARE))
-        if len(hot) * _HOT_SHARE >= 1:
-            hot = counts.where(F.col("count") > max(per_task, sample.count() * _HOT_SHARE)).collect()
-        most = shuffle_partitions(rows.sparkSession)
-        return {value: min(math.ceil(count / per_task), most) for value, count in hot}
+        return salted_join(rows, table, on, how, like, rows_per_task=self._rows_per_task)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -79,6 +50,59 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return LookupTable(table).join(rows, on, how)
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    counts: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over as many tasks as its rows need.
+
+    Adaptive execution alone would not do: it measures skew in compressed bytes, and so overlooks a
+    flood of equal rows.
+
+    Hot keys are read from ``counts``, if the keys have a ``count`` already. Otherwise a sample of
+    ``like``, or of the rows themselves, finds them. It decides only that; every row is joined.
+    """
+    keys = [on] if isinstance(on, str) else on
+    # Both sides must agree on a key's salts, and so must hash it as the same type.
+    kinds = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
+    if counts is None:
+        sample = (rows if like is None else like).select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0)
+        by_hash = sample.groupBy("key").agg((F.count("*") / _SAMPLE_SHARE).alias("count"))
+    else:
+        by_hash = counts.select(key_hash.alias("key"), "count")
+    hot = _hot_keys(by_hash, rows_per_task)
+    if not hot:
+        return rows.join(table, on, how)
+    # As one text, thousands of keys are one literal in the plan and one call into the JVM.
+    listed = F.from_json(F.lit(json.dumps(hot)), "array<struct<_hash: long, _salts: int>>")
+    spread = F.broadcast(rows.sparkSession.range(1).select(F.inline(listed)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(spread, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # The source partition tells equal rows apart, and stays the same when a task is retried.
+    return salted(rows, F.spark_partition_id() % salts).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def slice_of(value: Column | str, slices: Column) -> Column:
     """Assign a value to one of ``slices`` parts, the same one each time a task is retried."""
     return F.pmod(F.xxhash64(value), slices)
+
+
+def _hot_keys(counts: DataFrame, rows_per_task: int) -> list[dict[str, int]]:
+    """The hash of each hot key, and how many tasks share it."""
+    hot = counts.where(F.col("count") > rows_per_task).orderBy("key").take(round(1 / _HOT_SHARE))
+    if len(hot) * _HOT_SHARE >= 1:
+        total = counts.agg(F.sum("count")).first()[0]
+        hot = counts.where(F.col("count") > max(rows_per_task, total * _HOT_SHARE)).collect()
+    most = shuffle_partitions(counts.sparkSession)
+    return [{"_hash": key, "_salts": min(math.ceil(count / rows_per_task), most)} for key, count in hot]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.sessions import SESSION_GAP_MINUTES, order_slots, sessions_of_slots
 from tillroll.functions.money import PENCE_TYPE
 from tillroll.operators.cleaning import identified
+from tillroll.operators.joins import LookupTable
 from tillroll.scratch import materialize
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.ingest import unique_sales
@@ -46,19 +47,16 @@ def _update(
     if batch == 0:
         sessions.write(sessions_of_slots(arrived, gap_minutes), batch)
         return
-    earliest = materialize(_earliest(arrived))
+    earliest = LookupTable(_earliest(arrived))
     within_reach = F.unix_seconds("session_end") >= F.col("since") - gap_minutes * 60
-    reopened = materialize(
-        _standing(sessions.read(before=batch, near=earliest))
-        .join(earliest, "customer_id")
-        .where(within_reach)
-        .select(*_SESSION_KEYS)
-    )
+    standing = _standing(sessions.read(before=batch, near=earliest.stored))
+    reopened = materialize(earliest.join(standing, "customer_id").where(within_reach).select(*_SESSION_KEYS))
     starts = reopened.select("customer_id", F.unix_seconds("session_start").alias("opens"))
-    reach = materialize(_earliest(starts.union(earliest)))
+    reach = LookupTable(_earliest(starts.union(earliest.stored)))
     # As a constant, the overall bound lets the scan skip the files of older batches.
-    recent = slots.read(near=reach).where(F.col("opens") >= F.lit(reach.agg(F.min("since")).first()[0]))
-    affected = materialize(recent.join(reach, "customer_id").where(F.col("opens") >= F.col("since")))
+    bound = F.lit(reach.stored.agg(F.min("since")).first()[0])
+    recent = slots.read(near=reach.stored).where(F.col("opens") >= bound)
+    affected = materialize(reach.join(recent, "customer_id").where(F.col("opens") >= F.col("since")))
     redone = sessions_of_slots(affected, gap_minutes)
     sessions.write(redone.join(reopened, _SESSION_KEYS, "full"), batch)
 
