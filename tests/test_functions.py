@@ -6,10 +6,12 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import frame
 from tillroll.functions import dates, money, sketches, text
+from tillroll.session import built_once
 
 few_examples = settings(max_examples=15, deadline=None, database=None, derandomize=True)
 
@@ -113,5 +115,13 @@ def test_title_case_splits_on_any_white_space(spark):
     assert mapped(spark, text.title_case, list(expected)) == expected
 
 
+def test_an_expression_is_kept_for_its_arguments_but_not_for_a_new_context(spark, monkeypatch):
+    scaled = built_once(lambda factor: F.col("id") * factor)
+    doubled = scaled(2)
+    assert scaled(2) is doubled and spark.range(5, 6).select(doubled, scaled(3)).first() == (10, 15)
+    monkeypatch.setattr(SparkContext, "getOrCreate", object)
+    assert scaled(2) is not doubled
+
+
 def test_sketch_counts_empty_text_but_not_null(spark):
     assert evaluate(spark, sketches.approx_distinct, [("",), ("a",), ("a",), (None,)], "x string") == [2]

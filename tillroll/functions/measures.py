@@ -4,28 +4,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import pounds
+from tillroll.session import built_once
 
 
+@built_once
 def revenue(name: str = "revenue") -> Column:
     return pounds(F.sum("pence")).alias(name)
 
 
+@built_once
 def units(name: str = "quantity") -> Column:
     return total("quantity").alias(name)
 
 
+@built_once
 def orders(name: str = "orders") -> Column:
     return F.count_distinct("invoice_no").alias(name)
 
 
+@built_once
 def customers(name: str = "customers") -> Column:
     return F.count_distinct("customer_id").alias(name)
 
 
+@built_once
 def line_count(name: str = "line_count") -> Column:
     return F.count("*").alias(name)
 
 
+@built_once
 def pence() -> Column:
     """Revenue that is still to be added up further."""
     return total("pence").alias("pence")
@@ -36,6 +43,7 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def totals(*names: str) -> list[Column]:
+@built_once
+def totals(*names: str) -> tuple[Column, ...]:
     """The sum of each column, under that column's name."""
-    return [total(name).alias(name) for name in names]
+    return tuple(total(name).alias(name) for name in names)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import dates
 from tillroll.functions.money import line_pence, line_pounds
 from tillroll.schema import CANCELLATION_PREFIX, DATE_FORMAT, LINE_COLUMNS
+from tillroll.session import built_once
 
 TRIMMED_COLUMNS = ("invoice_no", "stock_code", "description", "country")
 CALENDAR_COLUMNS = ("year", "month", "year_month", "day_of_week", "hour")
@@ -48,7 +49,7 @@ def enrich(
 
 def trim_text(lines: DataFrame) -> DataFrame:
     """Remove spaces, but no other white space, around codes and names. The date is left alone."""
-    return lines.withColumns({name: F.trim(name) for name in TRIMMED_COLUMNS})
+    return lines.withColumns(_trimmed())
 
 
 def parse_timestamp(lines: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
@@ -64,23 +65,12 @@ def flag_cancellation(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> Da
 
 def add_line_total(lines: DataFrame) -> DataFrame:
     """Add the signed amount of a line: ``pence`` to compute with, ``total_price`` to show."""
-    factors = F.col("quantity"), F.col("unit_price")
-    return lines.withColumns({"pence": line_pence(*factors), "total_price": line_pounds(*factors)})
+    return lines.withColumns(_amounts())
 
 
 def add_calendar_columns(lines: DataFrame) -> DataFrame:
     """Add the date (``day``) and the calendar parts of ``invoice_timestamp``."""
-    time = F.col("invoice_timestamp")
-    return lines.withColumns(
-        {
-            "day": time.cast("date"),
-            "year": F.year(time),
-            "month": F.month(time),
-            "year_month": dates.year_month(time),
-            "day_of_week": dates.weekday_name(F.weekday(time)),
-            "hour": F.hour(time),
-        }
-    )
+    return lines.withColumns(_calendar())
 
 
 def invoice_key() -> Column:
@@ -88,6 +78,7 @@ def invoice_key() -> Column:
     return F.nullif(F.trim("invoice_no"), F.lit("")).alias("invoice_key")
 
 
+@built_once
 def is_sale() -> Column:
     """True for an enriched line that earns revenue; false or null for any other."""
     return (
@@ -134,3 +125,27 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
         salted = feed.withColumn("_salt", F.spark_partition_id())
         feed = salted.dropDuplicates(["line_id", "_salt"]).drop("_salt")
     return feed.dropDuplicates(["line_id"])
+
+
+@built_once
+def _trimmed() -> dict[str, Column]:
+    return {name: F.trim(name) for name in TRIMMED_COLUMNS}
+
+
+@built_once
+def _amounts() -> dict[str, Column]:
+    factors = F.col("quantity"), F.col("unit_price")
+    return {"pence": line_pence(*factors), "total_price": line_pounds(*factors)}
+
+
+@built_once
+def _calendar() -> dict[str, Column]:
+    time = F.col("invoice_timestamp")
+    return {
+        "day": time.cast("date"),
+        "year": F.year(time),
+        "month": F.month(time),
+        "year_month": dates.year_month(time),
+        "day_of_week": dates.weekday_name(F.weekday(time)),
+        "hour": F.hour(time),
+    }

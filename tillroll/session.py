@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import lru_cache, wraps
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -55,6 +56,24 @@ def build_session(name: str = "tillroll", settings: dict[str, str] | None = None
     return configure(builder.getOrCreate())
 
 
+def built_once[**P, T](build: Callable[P, T]) -> Callable[P, T]:
+    """Keep the column expressions that ``build`` makes from plain arguments, for each Spark context.
+
+    Every node of an expression takes several calls into the JVM, so building the cleaning rules anew
+    can take longer than running a short report or a micro-batch. Expressions hold no data.
+    """
+
+    @lru_cache
+    def in_context(context: SparkContext, /, *args: P.args, **options: P.kwargs) -> T:
+        return build(*args, **options)
+
+    @wraps(build)
+    def built(*args: P.args, **options: P.kwargs) -> T:
+        return in_context(SparkContext.getOrCreate(), *args, **options)
+
+    return built
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import parse_number
 from tillroll.schema import LINE_COLUMNS, LINE_TYPES, heading
-from tillroll.session import configure
+from tillroll.session import built_once, configure
 from tillroll.sources import filesystem, tables
 
 # A quote inside a quoted field is doubled, backslashes mean nothing, and nothing is trimmed.
@@ -99,8 +99,7 @@ def split_fields(rows: DataFrame) -> DataFrame:
 
 def type_fields(fields: DataFrame) -> DataFrame:
     """Turn the numeric fields into numbers. A bad field becomes null and spoils no other."""
-    numeric = {name: kind for name, kind in LINE_TYPES.items() if kind != "string"}
-    return fields.withColumns({n: parse_number(F.col(n), kind) for n, kind in numeric.items()})
+    return fields.withColumns(_numbers())
 
 
 def field_count(raw_text: Column) -> Column:
@@ -108,6 +107,11 @@ def field_count(raw_text: Column) -> Column:
     return F.regexp_count(F.regexp_replace(raw_text, _QUOTED_FIELD, ""), F.lit(",")) + 1
 
 
+@built_once
+def _numbers() -> dict[str, Column]:
+    return {name: parse_number(F.col(name), kind) for name, kind in LINE_TYPES.items() if kind != "string"}
+
+
 def _parse_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace("raw_text", r"\r\z", "").alias("raw_text")
     return parse_records(lines.select(_file_name(), text)).drop("raw_text")

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from tillroll.functions.text import parse_number, plain_number
 from tillroll.schema import Schema, as_struct, heading
+from tillroll.session import built_once
 from tillroll.sources import filesystem, invoice_csv
 from tillroll.sources.tables import empty_table
 
@@ -88,10 +89,15 @@ def _write(ordered: DataFrame, folder: str, title: str) -> None:
 
 
 def _readable(rows: DataFrame) -> DataFrame:
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: plain_number(F.col(name)) for name in doubles})
+    return rows.withColumns({name: _plain(name) for name, kind in rows.dtypes if kind == "double"})
 
 
+@built_once
+def _plain(name: str) -> Column:
+    return plain_number(F.col(name))
+
+
+@built_once
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == DoubleType():
@@ -106,7 +112,7 @@ def _with_position(rows: DataFrame, is_one_file: bool) -> DataFrame:
     if is_one_file:
         return rows.withColumn("position", row_id + 1)
     rows = rows.withColumns({"_part": F.col("_metadata.file_name"), "_id": row_id})
-    before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    before = F.sum("count").over(Window.orderBy(F.length("_part"), "_part")) - F.col("count")
     offsets = rows.groupBy("_part").count().select("_part", before.alias("_before"))
     place = F.row_number().over(Window.partitionBy("_part").orderBy("_id"))
     return rows.join(offsets, "_part").withColumn("position", F.col("_before") + place)
