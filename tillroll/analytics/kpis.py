@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.analytics.rollup import TALLIES, tally
+from tillroll.analytics.rollup import TALLIES, roll_up, tally
 from tillroll.functions import measures
 from tillroll.functions.money import pounds, two_place_ratio
+from tillroll.session import built_once
 
 # The eleven indicators in their published order, with the labels that the dashboard looks for.
 KPI_LABELS = {
@@ -25,12 +26,21 @@ KPI_LABELS = {
 
 def kpi_summary(lines: DataFrame) -> DataFrame:
     """The eleven indicators in one row, from one scan of the enriched lines. With none, all are 0."""
-    return _summarise(tally(lines, "invoice_no", "customer_id", "stock_code", "country"))
+    # Four distinct counts copy their input five times, so they get orders and products and not lines.
+    return kpis_of_rollup(roll_up(lines, ["invoice_no", "customer_id", "country"], ["stock_code"]))
 
 
 def kpis_of_rollup(rollup: DataFrame) -> DataFrame:
     """The same row from rolled-up lines. These hold each line twice, so only the orders are summed."""
-    return _summarise(rollup.withColumns({n: F.when(~F.col("by_product"), F.col(n)) for n in TALLIES}))
+    is_order = ~F.col("by_product")
+    totals = rollup.withColumns({name: F.when(is_order, F.col(name)) for name in TALLIES}).agg(
+        *measures.totals(*TALLIES),
+        measures.orders(),
+        measures.customers(),
+        F.count_distinct("stock_code").alias("products"),
+        F.count_distinct("country").alias("countries"),
+    )
+    return totals.withColumns(_ratios()).select(*KPI_LABELS)
 
 
 def kpi_rows(summary: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def market_month_kpis(lines: DataFrame) -> DataFrame:
     per_order = tally(lines, *order).groupBy(*cell, *order).agg(*sums)
     totals = per_order.groupBy(*cell).agg(*sums, measures.orders(), measures.customers())
     ratios = ("avg_order_value", "items_per_order", "cancellation_pct")
-    return _with_ratios(totals).select(*cell, "raw_lines", "revenue", "orders", "customers", *ratios)
+    return totals.withColumns(_ratios()).select(*cell, "raw_lines", "revenue", "orders", "customers", *ratios)
 
 
 def cancellation_pct(cancelled_lines: Column, raw_lines: Column) -> Column:
@@ -62,23 +72,11 @@ def cancellation_pct(cancelled_lines: Column, raw_lines: Column) -> Column:
     return two_place_ratio(cancelled_lines * 10_000, raw_lines)
 
 
-def _summarise(tallied: DataFrame) -> DataFrame:
-    totals = tallied.agg(
-        *measures.totals(*TALLIES),
-        measures.orders(),
-        measures.customers(),
-        F.count_distinct("stock_code").alias("products"),
-        F.count_distinct("country").alias("countries"),
-    )
-    return _with_ratios(totals).select(*KPI_LABELS)
-
-
-def _with_ratios(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {
-            "revenue": pounds(F.col("pence")),
-            "avg_order_value": two_place_ratio(F.col("pence"), F.col("orders")),
-            "items_per_order": two_place_ratio(F.col("quantity") * 100, F.col("orders")),
-            "cancellation_pct": cancellation_pct(F.col("cancelled_lines"), F.col("raw_lines")),
-        }
-    )
+@built_once
+def _ratios() -> dict[str, Column]:
+    return {
+        "revenue": pounds(F.col("pence")),
+        "avg_order_value": two_place_ratio(F.col("pence"), F.col("orders")),
+        "items_per_order": two_place_ratio(F.col("quantity") * 100, F.col("orders")),
+        "cancellation_pct": cancellation_pct(F.col("cancelled_lines"), F.col("raw_lines")),
+    }

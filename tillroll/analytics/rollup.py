@@ -1,5 +1,7 @@
 """One pass over the lines that condenses them for several reports at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tillroll.operators.cleaning import add_calendar_columns, only_for_sales
 # What a tallied line contributes to any total.
 TALLIES = ("raw_lines", "valid_lines", "cancelled_lines", "pence", "quantity")
 
-_ORDER_KEYS = ["invoice_no", "customer_id", "country", "invoice_timestamp"]
-_PRODUCT_KEYS = ["stock_code", "description"]
+_ORDER_KEYS = ("invoice_no", "customer_id", "country", "invoice_timestamp")
+_PRODUCT_KEYS = ("stock_code", "description")
 
 
 def tally(lines: DataFrame, *keys: str) -> DataFrame:
@@ -24,13 +26,15 @@ def tally(lines: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def roll_up(lines: DataFrame) -> DataFrame:
+def roll_up(
+    lines: DataFrame, order_keys: Sequence[str] = _ORDER_KEYS, product_keys: Sequence[str] = _PRODUCT_KEYS
+) -> DataFrame:
     """Sum the tallies of enriched lines per order and, in rows marked ``by_product``, per product."""
-    keys = [*_ORDER_KEYS, *_PRODUCT_KEYS]
+    keys = [*order_keys, *product_keys]
     by_product = (F.grouping("invoice_no") == 1).alias("by_product")
     return (
         tally(lines, *keys)
-        .groupingSets([_ORDER_KEYS, _PRODUCT_KEYS], *keys)
+        .groupingSets([order_keys, product_keys], *keys)
         .agg(by_product, *measures.totals(*TALLIES))
     )
 
