@@ -7,7 +7,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, table, words_of
 from tests.support import AT_SCALE, tuples
 from tillroll.llm import mixing
 from tillroll.llm.queries import mix_recipe
-from tillroll.session import overridden
+from tillroll.session import overridden, sibling
 
 SOURCES = {"b": 300, "B": 20, "a10": 90, "a9": 150, "é": 5, "\U0001f600": 60, "\uffff": 80, "": 40, None: 100}
 ROWS = [
@@ -52,6 +52,22 @@ def test_the_mix_repeats_whole_rows_as_planned_on_any_partitioning(spark):
     assert mixed.columns == docs.columns and Counter(tuples(mixed)) == +Counter(planned)
 
 
+@pytest.mark.parametrize("equals", [0, 400])
+def test_a_plan_holds_when_the_files_are_split_anew_before_it_is_applied(spark, tmp_path, equals):
+    # The loss of an executor has this effect, since the number of cores decides the size of a split.
+    rows = [*ROWS, *((7, "two words", f"variant {i}", "b") for i in range(equals))]
+    tagged = table(spark, "documents", rows).withColumn("tags", F.create_map("key", "lang"))
+    tagged.write.parquet(f"{tmp_path}/docs")
+    session = sibling(spark, {"spark.sql.files.minPartitionNum": 1})
+    docs = session.read.parquet(f"{tmp_path}/docs")
+    planned = mixing.plan(docs, [1], mixing.word_count(), F.col("lang").isNotNull(), 0.2, 1)
+    whole = tuples(planned.select("row.doc_id", "row.lang", "copies"))
+    session.conf.set("spark.sql.files.minPartitionNum", 3)
+    assert docs.select(F.spark_partition_id()).distinct().count() == 3
+    assert Counter(tuples(planned.select("row.doc_id", "row.lang", "copies"))) == Counter(whole)
+    assert not equals or 0 < sum(copies for _, variant, copies in whole if variant) < equals
+
+
 def test_a_flood_of_equal_rows_is_cut_at_the_target(spark):
     rows = [(1, "two words", None, "a")] * 1000 + [(2, prose(1, 200_000), None, "b")]
     docs = table(spark, "documents", rows)

@@ -41,8 +41,8 @@ def plan(
 
     Documents are taken whole, so a source misses its target by at most half of one. A null or
     negative size is 0, and such a document is never taken. One whose quality is null, NaN or not
-    positive is drawn last. The draw depends on doc_id, size and quality alone, so reruns agree; rows
-    that are equal in all three are drawn one by one, in the order in which they are read.
+    positive is drawn last. The draw depends on doc_id, size and quality alone, so reruns agree however
+    the rows are split into tasks. Rows that are equal in all three are drawn one by one.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -52,12 +52,16 @@ def plan(
         F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(1e-300)).alias("quality"),
     )
     key = -F.log(uniform("row.doc_id", "size", "quality")) / F.col("quality")
-    rows = rows.withColumn("turn", F.struct(key.alias("key"), F.monotonically_increasing_id().alias("tie")))
+    rows = rows.withColumn("turn", F.struct(key.alias("key"), "size"))
     keyed = materialize(rows.select("source", "size", "turn"))
     quotas = LookupTable(distil(spark, lambda: _quotas(keyed, _targets(keyed, weights, volume, max_epochs))))
-    drawn = F.coalesce(F.col("turn") <= F.col("last_turn"), F.lit(False)).cast("long")
-    copies = F.when(F.col("size") > 0, F.col("epochs") + drawn).otherwise(0).alias("copies")
-    return quotas.join(rows, "source", like=keyed).select("row", "size", "source_size", "target", copies)
+    placed = quotas.join(rows, "source", like=keyed)
+    in_time = F.col("turn") <= F.col("last.turn")
+    ends_among_equals = F.col("last.taken") < F.col("last.rows")
+    if quotas.stored.where(ends_among_equals).isEmpty():
+        return _with_copies(placed, in_time)
+    is_tied = (ends_among_equals & (F.col("turn") == F.col("last.turn"))).eqNullSafe(True)
+    return _with_copies(placed.where(~is_tied), in_time).union(_draw_among_equals(placed.where(is_tied)))
 
 
 def mix(
@@ -69,6 +73,19 @@ def mix(
     return planned.select("row", F.explode(repeats)).select("row.*")
 
 
+def _with_copies(placed: DataFrame, is_drawn: Column) -> DataFrame:
+    copies = F.when(F.col("size") > 0, F.col("epochs") + F.when(is_drawn, 1).otherwise(0)).otherwise(0)
+    return placed.select("row", "size", "source_size", "target", copies.alias("copies"))
+
+
+def _draw_among_equals(tied: DataFrame) -> DataFrame:
+    """Equal rows can be told apart only by a number, which holds only once it is stored."""
+    marks = {"content": F.xxhash64(F.col("row").cast("string")), "number": F.monotonically_increasing_id()}
+    queue = with_running_total(materialize(tied.withColumns(marks)), ["source", *marks], "size")
+    # The positions of one source's rows are consecutive, so each remainder occurs once.
+    return _with_copies(queue, F.col("position") % F.col("last.rows") < F.col("last.taken"))
+
+
 def _targets(keyed: DataFrame, weights: Weights, volume: float, max_epochs: float) -> DataFrame:
     """Each source's size and target, and the ``start`` of its sizes among those of all sources in order."""
     sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -105,12 +122,19 @@ def _weight(weights: Weights) -> Column:
 
 
 def _quotas(keyed: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add each source's complete ``epochs``, and the ``last_turn`` that its fractional epoch takes."""
+    """Add each source's complete ``epochs``, and the ``last`` draw of its fractional epoch.
+
+    That is a ``turn``, the number of equal ``rows`` that share it, and how many of those are ``taken``.
+    """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     quotas = targets.withColumn("epochs", epochs)
     end = F.col("start") + F.col("target") - F.col("epochs") * F.col("source_size")
+    drawable = keyed.where(F.col("size") > 0).groupBy("source", "turn")
+    turns = drawable.agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     # Ranges of (source, key) are summed side by side, so a large source is spread over many tasks.
-    queue = with_running_total(keyed.where(F.col("size") > 0), ["source", "turn"], "size")
+    queue = with_running_total(turns, ["source", "turn"], "size")
     queue = lookup(materialize(queue), quotas.select("source", end.alias("end")), "source")
-    taken = queue.where(F.col("running_total") - F.col("size") / 2 <= F.col("end"))
-    return quotas.join(taken.groupBy("source").agg(F.max("turn").alias("last_turn")), "source", "left")
+    room = F.col("end") - (F.col("running_total") - F.col("size"))
+    taken = F.least("rows", F.floor(room / F.col("turn.size") + 0.5))
+    last = F.max(F.struct("turn", "rows", taken.alias("taken"))).alias("last")
+    return quotas.join(queue.where(taken > 0).groupBy("source").agg(last), "source", "left")
