@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose, table
-from tests.support import AT_SCALE, assert_same_rows, tuples
+from tests.support import AT_SCALE, assert_same_rows, plan_of, tuples
 from tillroll.llm import bpe
 from tillroll.llm.queries import TOKENIZER_FILE
 from tillroll.session import overridden
@@ -34,6 +34,24 @@ def test_ids_and_decoding_match_the_library_wherever_the_head_ends(spark, head_b
         assert_same_rows(tuples(encoded.select("*", bpe.decode("ids", PATH))), expected)
 
 
+def test_a_flood_of_one_row_with_a_word_too_long_for_the_head_is_salted(spark, monkeypatch):
+    plans, join = [], bpe.salted_join
+
+    def recording(*args, **options):
+        joined = join(*args, **options)
+        plans.append(plan_of(joined))
+        return joined
+
+    monkeypatch.setattr(bpe, "salted_join", recording)
+    texts = [f"see {'qz' * 600} here", prose(1)]
+    docs = table(spark, "documents", [(0, texts[0])] * 2_000 + [(1, texts[1])])
+    with overridden(spark, AT_SCALE):
+        found = tuples(bpe.encode(docs, PATH, waves=1, rows_per_task=500).groupBy("doc_id", "ids").count())
+    ids = [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(found) == [(0, ids[0], 2_000), (1, ids[1], 1)]
+    assert ["_salt" in plan for plan in plans] == [True, True]
+
+
 def test_decoding_skips_ids_that_are_null_or_unknown(spark):
     hello = TOKENIZER.token_to_id("hello</w>")
     encoded = spark.createDataFrame([([hello, None, 10**6, -1, hello],), (None,), ([],)], "ids array<int>")

@@ -7,7 +7,7 @@ distinct word of the corpus only once. The file is read where the job starts and
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.vocabulary import head_words, places_in
 from tillroll.llm.words import Words, as_lists, chunks, lengths, readable, slices, split, sum_runs
-from tillroll.operators.joins import slice_of
+from tillroll.operators.joins import ROWS_PER_TASK, salted_join, slice_of
 from tillroll.scratch import materialize, workspace
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
@@ -30,7 +30,12 @@ _GAP = -1
 
 
 def encode(
-    docs: DataFrame, tokenizer_path: str, audit: bool = False, head_bytes: int = 12 * 2**20, waves: int = 3
+    docs: DataFrame,
+    tokenizer_path: str,
+    audit: bool = False,
+    head_bytes: int = 12 * 2**20,
+    waves: int = 3,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Rows of (doc_id, ``ids``), one for each row of ``docs``, repeats and null ids included.
 
@@ -40,7 +45,8 @@ def encode(
 
     The commonest words, up to ``head_bytes``, are joined where the text lies. The others go through
     a shuffle by word and come back by position, for one of ``waves`` parts of the documents at a
-    time, which divides the disk that this needs. Neither setting changes the result.
+    time, which divides the disk that this needs. A shuffled word, or a repeated row, that occurs
+    more than ``rows_per_task`` times is spread over several tasks. No setting changes the result.
     """
     tokenizer = _load(tokenizer_path)
     # Rows with equal keys are copies, and so can share their rare words.
@@ -49,12 +55,18 @@ def encode(
     counts = texts.select(F.explode(_words("text")).alias("word")).groupBy("word").count()
     with workspace(docs.sparkSession) as keep:
         table = materialize(counts.withColumn("ids", _word_encoder(tokenizer)("word")))
-        head_rows = head_words(table, head_bytes).select("word", "ids").toArrow()
-        head, head_ids = (column.combine_chunks() for column in head_rows.columns)
+        common = head_words(table, head_bytes).select("word", "ids")
+        head, head_ids = (column.combine_chunks() for column in common.toArrow().columns)
+        # A word that is too long for the head can still stand in a large share of all texts.
+        hot = materialize(table.where(F.col("count") > rows_per_task).join(common, "word", "anti"))
+        with_ids = partial(salted_join, table=table, on="word", counts=hot, rows_per_task=rows_per_task)
         parts = (texts.where(slice_of("key", F.lit(waves)) == wave) for wave in range(waves))
-        rare = keep(reduce(DataFrame.union, [materialize(_rare_ids(part, head, table)) for part in parts]))
+        found = [materialize(_rare_ids(part, head, with_ids)) for part in parts]
+        rare = keep(reduce(DataFrame.union, found))
     derived = {"ids_sha256": _digests, "decoded": _piece_joiner(tokenizer)} if audit else {}
-    return _expand(_as_head_numbers(texts, head).join(rare, "key", "left"), head_ids, derived)
+    numbered = _as_head_numbers(texts, head)
+    patched = salted_join(numbered, rare, "key", "left", like=texts, rows_per_task=rows_per_task)
+    return _expand(patched, head_ids, derived)
 
 
 def decode(ids: Column | str, tokenizer_path: str) -> Column:
@@ -136,7 +148,7 @@ def _looked_up(
             yield batch["key"][part], words, places_in(head, words.distinct)[words.index]
 
 
-def _rare_ids(texts: DataFrame, head: pa.Array, table: DataFrame) -> DataFrame:
+def _rare_ids(texts: DataFrame, head: pa.Array, with_ids: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For each text, the ids of its words outside the head, in order, with a gap after each word."""
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +161,7 @@ def _rare_ids(texts: DataFrame, head: pa.Array, table: DataFrame) -> DataFrame:
     return (
         texts.mapInArrow(list_rare, f"{_KEY}, words array<string>")
         .select("key", F.posexplode("words").alias("position", "word"))
-        .join(table, "word")
+        .transform(with_ids)
         .groupBy("key")
         .agg(F.flatten(F.sort_array(F.collect_set(placed))["ids"]).alias("rare_ids"))
     )
