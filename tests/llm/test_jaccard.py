@@ -57,12 +57,14 @@ def test_crowded_buckets_of_unlike_texts_match_brute_force(spark, width, percent
     assert_same_rows(found(spark, rows, width, percent), brute_force(rows, width, percent))
 
 
-def test_the_pairs_lose_no_link_between_different_texts(spark):
+@pytest.mark.parametrize("tile_rows", [1_024, 8])
+def test_the_pairs_lose_no_link_between_different_texts(spark, tile_rows):
     draw = random.Random(0)
     texts = [" ".join(draw.choices("abcdefghij", k=draw.randint(0, 12))) for _ in range(150)]
     firsts = [(i, shingle_set(text, 1)) for i, text in enumerate(texts) if text and texts.index(text) == i]
     measured = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(firsts, 2)]
-    pairs = jaccard.similar_pairs(table(spark, "documents", [*enumerate(texts), (None, "a a"), (0, None)]), 1)
+    docs = table(spark, "documents", [*enumerate(texts), (None, "a a"), (0, None)])
+    pairs = jaccard.similar_pairs(docs, 1, tile_rows=tile_rows)
     assert_same_rows(tuples(pairs), [pair for pair in measured if pair[2] >= 0.8])
 
 

@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.shingles import ORDERS, fingerprint, signatures
+from tillroll.llm.vectors import each_of
 from tillroll.llm.words import readable
 from tillroll.operators.graph import connected_components
-from tillroll.operators.joins import LookupTable, lookup
+from tillroll.operators.joins import LookupTable, lookup, slice_of
 from tillroll.operators.ranking import top_per_group
 from tillroll.scratch import distil, materialize
+from tillroll.session import shuffle_partitions
 
 # Leaders per bucket in the first passes, and in all later ones. Up to 1,000, Spark picks them map-side.
 _FIRST_LEADERS, _MOST_LEADERS = (1, 64), 1000
@@ -70,21 +72,20 @@ def deduplicate(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     return kept.select("row.*")
 
 
-def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, tile_rows: int = 1_024
+) -> DataFrame:
     """Every link between different texts, as ``doc_a`` below ``doc_b`` with their exact ``similarity``.
 
     The smallest doc_id of a text stands for its copies, and rows without an id are ignored. Near
     copies all link with each other, so where only the groups matter, ``components`` is far cheaper.
+    A crowded bucket is cut into tiles of ``tile_rows`` by ``tile_rows``, which changes no result.
     """
     docs = docs.select("doc_id", readable("text").alias("text")).dropna()
 
     def compute() -> DataFrame:
         texts = signatures(docs, shingle_words, min_percent).where(F.size("shared") > 0)
-        members = _members(texts)
-        # The smaller text of a pair leads, and must have room to match one of its own size.
-        may_lead = _enough(F.col("rest"), F.col("size"), F.col("size"), min_percent)
-        leads = F.struct("leader.size", "leader.node") < F.struct("size", "node")
-        met = _as_leaders(members.where(may_lead)).join(members, "bucket").where(leads)
+        met = _meet_in_tiles(_members(texts), min_percent, tile_rows)
         links = materialize(_verifier(texts, min_percent)(_candidates(met, min_percent)))
         firsts = docs.groupBy(fingerprint("text").alias("fingerprint")).agg(F.min("doc_id").alias("doc_id"))
         named = _with_both(links, LookupTable(texts.join(firsts, "fingerprint").select("node", "doc_id")))
@@ -119,7 +120,7 @@ def _link(texts: DataFrame, percent: int) -> DataFrame:
             return labels
         # The text with the fewest rarer shingles is the likeliest original of the others.
         order = [F.desc("outsider"), F.col("size") - F.col("rest"), "node"]
-        leaders = _as_leaders(top_per_group(members, ["bucket"], count, order))
+        leaders = LookupTable(top_per_group(members, ["bucket"], count, order).select("bucket", _leader()))
         links = verify(_candidates(leaders.join(members, "bucket"), percent))
         merged = LookupTable(connected_components(links.select("component_a", "component_b")))
         labels = _renamed(labels, merged, labels)
@@ -138,9 +139,22 @@ def _members(texts: DataFrame) -> DataFrame:
     return placed.select("bucket", "node", "size", rest, F.col("node").alias("component"))
 
 
-def _as_leaders(members: DataFrame) -> LookupTable:
-    leader = F.struct("node", "size", "rest", "component").alias("leader")
-    return LookupTable(members.select("bucket", leader))
+def _leader() -> Column:
+    return F.struct("node", "size", "rest", "component").alias("leader")
+
+
+def _meet_in_tiles(members: DataFrame, percent: int, tile_rows: int) -> DataFrame:
+    """Each member beside each smaller one of its bucket that has room to match a text of its own size."""
+    seated = lookup(members, members.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    tiles, tile = F.ceil(F.col("count") / tile_rows), ["bucket", "row", "column"]
+    own, every = slice_of("node", tiles), each_of(tiles)
+    may_lead = _enough(F.col("rest"), F.col("size"), F.col("size"), percent)
+    leaders = seated.where(may_lead).select("bucket", own.alias("row"), every.alias("column"), _leader())
+    others = seated.select(*members.columns, every.alias("row"), own.alias("column"))
+    # Tiles are light to move but heavy to compare, so they must not be merged by size.
+    width = shuffle_partitions(members.sparkSession)
+    met = leaders.repartition(width, *tile).join(others.repartition(width, *tile).hint("merge"), tile)
+    return met.where(F.struct("leader.size", "leader.node") < F.struct("size", "node"))
 
 
 def _verifier(texts: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
