@@ -32,6 +32,16 @@ def test_recall_against_brute_force_and_exact_distances(spark, length, offset):
     assert hits / 300 >= 0.97
 
 
+def test_the_measured_recall_is_the_true_one_even_for_a_bound_that_is_too_tight(spark):
+    vectors = np.float32(np.random.default_rng(0).normal(size=(3000, 64)))
+    rows, index = indexed(spark, vectors)
+    queries = rows.where("vec_id < 30")
+    nearest = (np.argsort(np.linalg.norm(vectors.astype(float) - own, axis=1))[1:11] for own in vectors[:30])
+    truth = {(query, vec_id) for query, ids in enumerate(nearest) for vec_id in ids}
+    found = tuples(neighbours.search(index, queries, confidence=0).select("query_id", "vec_id"))
+    assert neighbours.recall(index, queries, confidence=0) == len(truth.intersection(found)) / 300 < 0.97
+
+
 def test_estimates_are_unbiased_and_mostly_within_their_bound(spark):
     vectors = np.random.default_rng(0).normal(size=(2000, 128))
     _, index = indexed(spark, vectors)

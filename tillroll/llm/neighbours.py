@@ -23,11 +23,15 @@ from tillroll.llm.vectors import as_matrix, by_length, directions, each_of, is_u
 from tillroll.llm.words import as_lists
 from tillroll.operators.joins import slice_of
 from tillroll.operators.ranking import top_per_group
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, short_lived
 from tillroll.session import shuffle_partitions
 
+# The default error bound, in standard deviations.
+CONFIDENCE = 2.2
+
 _QUERY_BITS = 4
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
+_Neighbours = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Quantiser(NamedTuple):
@@ -78,7 +82,7 @@ def search(
     index: BitIndex,
     queries: DataFrame,
     k: int = 10,
-    confidence: float = 2.2,
+    confidence: float | None = CONFIDENCE,
     shard_rows: int = 16_384,
     block_rows: int = 4_096,
 ) -> DataFrame:
@@ -87,6 +91,7 @@ def search(
     Distances are Euclidean and exact in double precision, and ties go to the smaller vec_id. A
     query never finds its own id, or a vector of another length. Queries are screened like indexed
     rows. The error bound is ``confidence`` standard deviations: higher finds more and measures more.
+    With None, every vector is measured.
     """
     queries = materialize(_usable(queries))
     shards, blocks = index.codes.count() // shard_rows + 1, queries.count() // block_rows + 1
@@ -102,7 +107,10 @@ def search(
     def search_tile(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
-        found = _search_shard(shard, block, quantisers[key[0].as_py()], k, confidence)
+        if confidence is None:
+            found = _scan_shard(shard, block, k)
+        else:
+            found = _search_shard(shard, block, quantisers[key[0].as_py()], k, confidence)
         return pa.table(list(map(np.concatenate, zip(*found))), _FOUND)
 
     found = (
@@ -114,6 +122,18 @@ def search(
     return nearest.select("query_id", F.col("position").alias("rank"), "vec_id", "distance")
 
 
+def recall(index: BitIndex, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE) -> float:
+    """The share of the true ``k`` nearest that ``search`` finds, or 1 if there are none.
+
+    The truth comes from measuring every vector, so some hundred queries are the way to tune ``confidence``.
+    """
+    with short_lived(queries.sparkSession):
+        found = search(index, queries, k, confidence).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        truth = search(index, queries, k, None).join(found, ["query_id", "vec_id"], "left")
+        hits, wanted = truth.agg(F.count("hit"), F.count("*")).first()
+    return hits / wanted if wanted else 1.0
+
+
 def estimate_cosines(bits: np.ndarray, alignment: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Estimated products of a rotated unit ``query`` with the directions that ``bits`` encode.
 
@@ -129,7 +149,7 @@ def estimate_cosines(bits: np.ndarray, alignment: np.ndarray, query: np.ndarray)
 
 def _search_shard(
     shard: pa.Table, block: pa.Table, quantiser: Quantiser, k: int, confidence: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[_Neighbours]:
     ids, radius, alignment = (shard[name].to_numpy() for name in ("vec_id", "radius", "alignment"))
     vectors, bits = as_matrix(shard["embedding"]), as_matrix(shard["bits"], np.uint64)
     error = confidence * np.sqrt(np.maximum(alignment**-2 - 1, 0) / (64 * bits.shape[1] - 1))
@@ -143,9 +163,19 @@ def _search_shard(
             likeliest = others[np.argpartition(lower[others], 4 * k)[: 4 * k]]
             bar = np.sort(((vectors[likeliest] - query) ** 2).sum(axis=1))[k - 1]
             others = np.union1d(likeliest, others[lower[others] <= bar * (1 + 1e-9)])
-        distance = np.sqrt(((vectors[others] - query) ** 2).sum(axis=1))
-        best = np.lexsort((ids[others], distance))[:k]
-        yield np.full(len(best), query_id), ids[others[best]], distance[best]
+        yield _nearest(query_id, query, ids[others], vectors[others], k)
+
+
+def _scan_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[_Neighbours]:
+    ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
+    for query_id, query in zip(block["vec_id"].to_numpy(), as_matrix(block["embedding"])):
+        yield _nearest(query_id, query, ids[ids != query_id], vectors[ids != query_id], k)
+
+
+def _nearest(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> _Neighbours:
+    distance = np.sqrt(((vectors - query) ** 2).sum(axis=1))
+    best = np.lexsort((ids, distance))[:k]
+    return np.full(len(best), query_id), ids[best], distance[best]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
