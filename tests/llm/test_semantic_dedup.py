@@ -27,6 +27,30 @@ def test_no_link_is_lost_at_a_boundary_or_counted_twice(spark, length):
         assert_same_rows(tuples(semantic_dedup.near_duplicates(rows, block_rows=64)), expected)
 
 
+def test_a_tight_crowd_is_counted_without_being_multiplied(spark, monkeypatch):
+    shipped, in_tiles = [], semantic_dedup._in_tiles
+
+    def counting(*args):
+        side = in_tiles(*args)
+        shipped.append(side.count())
+        return side
+
+    monkeypatch.setattr(semantic_dedup, "_in_tiles", counting)
+    draw = np.random.default_rng(0)
+    centre, spread = draw.normal(size=32), draw.normal(size=(100, 32))
+    crowd, fringe = centre + draw.normal(0, 0.02, (3000, 32)), centre + draw.normal(0, 0.2, (20, 32))
+    vectors = np.float32(np.vstack([crowd, crowd[:100], fringe, spread]))
+    units, _ = directions(vectors.astype(float))
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+
+    rows = table(spark, "embeddings", [(i, vector, 1) for i, vector in enumerate(vectors.tolist())])
+    found = sorted(semantic_dedup.near_duplicates(rows, block_rows=64).collect())
+    assert [row.n_links for row in found] == links.tolist()
+    assert {row.component_id for row in found[:3100]} == {0}
+    # Block against block, each vector of the crowd would go to some 100 tiles.
+    assert sum(shipped) < 8 * len(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     alone = [(i, vector, 1) for i, vector in enumerate(unusable)]
@@ -41,3 +65,9 @@ def test_kmeans_finds_separate_directions():
     draw = np.random.default_rng(0)
     units, _ = directions(np.tile(np.eye(3), (200, 1)) + draw.normal(0, 0.2, (600, 3)))
     assert semantic_dedup.spherical_kmeans(units, 3) == pytest.approx(np.eye(3), abs=0.05)
+
+
+def test_kmeans_gives_a_crowd_one_centroid():
+    draw = np.random.default_rng(0)
+    units, _ = directions(np.tile(np.eye(2, 3), (200, 1)) + draw.normal(0, 0.01, (400, 3)))
+    assert semantic_dedup.spherical_kmeans(units, 10, same_from=0.98) == pytest.approx(np.eye(2, 3), abs=0.01)

@@ -6,6 +6,9 @@ is that near, and is compared with the residents there, and no link is lost.
 
 A cell of any size is cut into blocks, and a task multiplies one block by another. It reports link
 counts and a spanning forest and never the pairs, so a crowd of near copies gives few rows.
+
+Such a crowd also draws a centroid to its middle. The residents within half the linking angle of a
+centroid are the cell's core: any two of them link, so they are counted and never multiplied.
 """
 
 import math
@@ -57,7 +60,8 @@ def near_duplicates(
                 "node", F.monotonically_increasing_id()
             )
         )
-        placed = materialize(_assign(nodes, _centroids(nodes, max_cells, sample_rows), min_cosine))
+        centroids = _centroids(nodes, max_cells, sample_rows, min_cosine)
+        placed = materialize(_assign(nodes, centroids, min_cosine))
         linked = materialize(_compare(placed, min_cosine, block_rows))
         found = lookup(rows.where(takes_part), _summaries(nodes, linked), ["label", "embedding"])
         alone = rows.where(~takes_part).select("vec_id", F.lit(0), "vec_id")
@@ -67,9 +71,14 @@ def near_duplicates(
     return distil(vectors.sparkSession, compute).withColumn("kept", kept)
 
 
-def spherical_kmeans(units: np.ndarray, cells: int, steps: int = 10) -> np.ndarray:
-    """Unit centroids for unit vectors in random order. A cell that runs empty keeps its centroid."""
-    centroids = units[:cells]
+def spherical_kmeans(units: np.ndarray, cells: int, steps: int = 10, same_from: float = 1.0) -> np.ndarray:
+    """Up to ``cells`` unit centroids for unit vectors in random order. An empty cell keeps its centroid.
+
+    Starting points with a cosine of ``same_from`` or more count as one. Otherwise a crowd would be
+    split over many cells, and each of its vectors would visit them all.
+    """
+    seeds = units[:cells]
+    centroids = seeds[~np.tril(seeds @ seeds.T >= same_from, -1).any(axis=1)]
     blocks = np.array_split(units, math.ceil(len(units) / _ASSIGNED_AT_ONCE))
     for _ in range(steps):
         sums = np.zeros_like(centroids)
@@ -80,7 +89,9 @@ def spherical_kmeans(units: np.ndarray, cells: int, steps: int = 10) -> np.ndarr
     return centroids
 
 
-def _centroids(nodes: DataFrame, max_cells: int, sample_rows: int) -> dict[int, np.ndarray]:
+def _centroids(
+    nodes: DataFrame, max_cells: int, sample_rows: int, min_cosine: float
+) -> dict[int, np.ndarray]:
     """Centroids for each length of vector in the sample, more of them the larger the largest label."""
     largest, total = nodes.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
     if not total:
@@ -89,23 +100,25 @@ def _centroids(nodes: DataFrame, max_cells: int, sample_rows: int) -> dict[int,
     drawn = nodes.select("embedding").sample(min(1.2 * sample_rows / total, 1.0), seed=0)
     sample = drawn.orderBy(F.xxhash64("embedding")).limit(sample_rows).toArrow()
     return {
-        length: spherical_kmeans(directions(as_matrix(part["embedding"]))[0], cells)
+        length: spherical_kmeans(directions(as_matrix(part["embedding"]))[0], cells, same_from=min_cosine)
         for length, part in by_length(sample).items()
     }
 
 
 def _assign(nodes: DataFrame, centroids: dict[int, np.ndarray], min_cosine: float) -> DataFrame:
-    """Add each vector's ``home`` cell, and all the ``cells`` that it is in, as resident or visitor."""
+    """Add each vector's ``home`` cell, whether it is ``central`` there, and all ``cells`` that it is in."""
+    # The sine and cosine of half the linking angle. The margin keeps rounding from making a link.
     reach = math.sqrt(2 - 2 * min_cosine) / 2
+    core_cosine = math.sqrt(2 + 2 * min_cosine) / 2 + 1e-9
 
     def place(batch: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
         scores = directions(as_matrix(batch["embedding"]))[0] @ centres.T
-        home = scores.argmax(axis=1)
+        home, best = scores.argmax(axis=1), scores.max(axis=1)
         apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
         # The gap in score over the distance of two centroids is the distance to their boundary.
-        near = scores.max(axis=1, keepdims=True) - scores <= reach * apart + 1e-7
+        near = best[:, None] - scores <= reach * apart + 1e-7
         cells = as_lists(np.nonzero(near)[1], near.sum(axis=1))
-        return pa.record_batch([*batch.columns, home, cells], schema.names)
+        return pa.record_batch([*batch.columns, home, best >= core_cosine, cells], schema.names)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for mixed in batches:
@@ -115,24 +128,30 @@ def _assign(nodes: DataFrame, centroids: dict[int, np.ndarray], min_cosine: floa
                     yield place(batch.slice(start, _ASSIGNED_AT_ONCE), centres)
 
     rows = nodes.drop("first_id")
-    schema = StructType([*rows.schema, *StructType.fromDDL("home long, cells array<long>")])
+    schema = StructType([*rows.schema, *StructType.fromDDL("home long, central boolean, cells array<long>")])
     return rows.mapInArrow(assign, schema)
 
 
 def _compare(placed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """Rows of (node, ``links``, ``root``) from each block of a cell's residents against its members."""
-    members = placed.withColumn("length", F.size("embedding")).withColumn("cell", F.explode("cells"))
+    """Rows of (node, ``links``, ``root``) from each core, and from each tile of residents by members."""
     at_home = F.col("cell") == F.col("home")
-    sizes = members.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(at_home) / block_rows).alias("rows"),
-        F.ceil(F.count("*") / block_rows).alias("columns"),
+    members = (
+        placed.withColumn("length", F.size("embedding"))
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("core", at_home & F.col("central"))
     )
-    members = lookup(members, sizes.where(F.col("rows") > 0), _CELL)
-    left = members.where(at_home).withColumn("row", slice_of("node", F.col("rows")))
-    right = members.withColumn("column", slice_of("node", F.col("columns")))
-    sides = left.withColumn("column", each_of(F.col("columns"))).withColumn("left", F.lit(True)).unionByName(
-        right.withColumn("row", each_of(F.col("rows"))).withColumn("left", F.lit(False))
+    core = F.col("core")
+    sizes = members.groupBy(*_CELL).agg(
+        F.ceil(F.count_if(at_home & ~core) / block_rows).alias("row_blocks"),
+        F.ceil(F.count_if(~core) / block_rows).alias("column_blocks"),
+        F.ceil(F.count_if(core) / block_rows).alias("core_blocks"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(core, F.col("node"))).alias("core_root"),
     )
+    members = lookup(members, sizes.where(F.col("row_blocks") + F.col("core_blocks") > 0), _CELL)
+    within_cores = members.where(core).select("node", F.col("core_copies") - F.col("copies"), "core_root")
+    left = _in_tiles(members.where(at_home), "row", "column").withColumn("left", F.lit(True))
+    sides = left.unionByName(_in_tiles(members, "column", "row").withColumn("left", F.lit(False)))
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         is_left = tile["left"].to_numpy()
@@ -142,7 +161,19 @@ def _compare(placed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame
 
     tile = *_CELL, "row", "column"
     tiles = sides.repartition(shuffle_partitions(placed.sparkSession), *tile).groupBy(*tile)
-    return tiles.applyInArrow(compare_tile, "node long, links long, root long")
+    return tiles.applyInArrow(compare_tile, "node long, links long, root long").union(within_cores)
+
+
+def _in_tiles(members: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each vector in one block of its ``own`` axis, and repeat it for the blocks that it has to meet.
+
+    On both axes the core's blocks come last, and they do not meet each other.
+    """
+    core, core_blocks, own_blocks = F.col("core"), F.col("core_blocks"), F.col(f"{own}_blocks")
+    block = F.when(core, own_blocks + slice_of("node", core_blocks)).otherwise(slice_of("node", own_blocks))
+    to_meet = F.col(f"{other}_blocks") + F.when(core, 0).otherwise(core_blocks)
+    vector = "node", "embedding", "copies", "home", "cells"
+    return members.where(to_meet > 0).select(*_CELL, *vector, block.alias(own), each_of(to_meet).alias(other))
 
 
 def _compare_blocks(residents: pa.Table, members: pa.Table, min_cosine: float) -> pa.Table:
