@@ -68,6 +68,22 @@ def test_the_pairs_lose_no_link_between_different_texts(spark, tile_rows):
     assert_same_rows(tuples(pairs), [pair for pair in measured if pair[2] >= 0.8])
 
 
+def test_link_counts_weigh_copies_and_name_their_representative(spark):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("abcdefg", k=draw.randint(0, 9))) for _ in range(80)]
+    numbered = list(enumerate([*texts, *texts[:30], *ODD_TEXTS * 2]))
+    rows = [*numbered, numbered[0], (None, texts[1])]
+    sets = [shingle_set(text, 1) for _, text in rows]
+    links = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    firsts = {text or "": doc_id for doc_id, text in reversed(numbered)}
+    counted = jaccard.link_counts(table(spark, "documents", rows), 1, tile_rows=8)
+    assert_same_rows(tuples(counted), [(i, firsts[text or ""], n) for (i, text), n in zip(rows, links)])
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert jaccard.link_counts(table(spark, "documents", [])).collect() == []
+
+
 def test_a_crowd_of_near_copies_costs_one_comparison_each(spark, monkeypatch):
     compared, candidates = [], jaccard._candidates
 

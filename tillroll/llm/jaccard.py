@@ -77,16 +77,17 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between different texts, as ``doc_a`` below ``doc_b`` with their exact ``similarity``.
 
-    The smallest doc_id of a text stands for its copies, and rows without an id are ignored. Near
-    copies all link with each other, so where only the groups matter, ``components`` is far cheaper.
+    The smallest doc_id of a text stands for its copies (``link_counts`` lists those), and rows
+    without an id are ignored. Near copies all link with each other, so where only the groups matter,
+    ``components`` is far cheaper.
+
     A crowded bucket is cut into tiles of ``tile_rows`` by ``tile_rows``, which changes no result.
     """
     docs = docs.select("doc_id", readable("text").alias("text")).dropna()
 
     def compute() -> DataFrame:
         texts = signatures(docs, shingle_words, min_percent).where(F.size("shared") > 0)
-        met = _meet_in_tiles(_members(texts), min_percent, tile_rows)
-        links = materialize(_verifier(texts, min_percent)(_candidates(met, min_percent)))
+        links = _every_link(texts, min_percent, tile_rows)
         firsts = docs.groupBy(fingerprint("text").alias("fingerprint")).agg(F.min("doc_id").alias("doc_id"))
         named = _with_both(links, LookupTable(texts.join(firsts, "fingerprint").select("node", "doc_id")))
         ends = F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b")
@@ -95,6 +96,41 @@ def similar_pairs(
     return distil(docs.sparkSession, compute)
 
 
+def link_counts(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, tile_rows: int = 1_024
+) -> DataFrame:
+    """Rows of (doc_id, ``representative``, ``n_links``), one for each row of ``docs``.
+
+    The representative is the smallest doc_id with the same text, as in ``similar_pairs``, whose cost
+    this shares. ``n_links`` counts the other rows that a row links with, repeats and rows without an
+    id included; copies are counted, never paired. Null is an empty text, which links with nothing.
+    """
+
+    def compute() -> DataFrame:
+        texts = signatures(docs.select(readable("text").alias("text")), shingle_words, min_percent)
+        rows = materialize(docs.select(_row_key().alias("key")).select("key.*"))
+        copies = rows.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("representative"), F.count("*").alias("copies")
+        )
+        classes = materialize(texts.select("fingerprint", "node", "size").join(copies, "fingerprint"))
+        links = _every_link(texts.where(F.size("shared") > 0), min_percent, tile_rows)
+        weighed = _with_both(links, LookupTable(classes.select("node", "copies")))
+        ends = weighed.select(F.stack(F.lit(2), "a", "y", "b", "x").alias("node", "others"))
+        degrees = ends.groupBy("node").agg(F.sum("others").alias("others"))
+        linked = F.coalesce("others", F.lit(0)) + F.col("copies") - 1
+        n_links = F.when(F.col("size") > 0, linked).otherwise(0).alias("n_links")
+        counted = classes.join(degrees, "node", "left").select("fingerprint", "representative", n_links)
+        return lookup(rows, counted, "fingerprint").select("doc_id", "representative", "n_links")
+
+    return distil(docs.sparkSession, compute)
+
+
+def _every_link(texts: DataFrame, percent: int, tile_rows: int) -> DataFrame:
+    """Each linked pair of texts with prefixes once, as nodes ``a`` and ``b`` with their ``similarity``."""
+    met = _meet_in_tiles(_members(texts), percent, tile_rows)
+    return materialize(_verifier(texts, percent)(_candidates(met, percent)))
+
+
 def _row_key() -> Column:
     return F.struct("doc_id", fingerprint(readable("text")).alias("fingerprint"))
 
