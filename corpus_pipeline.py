@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import jaccard, mixing, queries
+from tillroll.llm import bpe, jaccard, mixing, queries
 from tillroll.scratch import distil
 from tillroll.session import build_session
 
@@ -51,8 +51,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared scratch folder."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same mix as rows of (doc_id, ``ids``): what a trainer reads, and what ``run`` gives digests of."""
+    return bpe.encode(_apply(spark, sf_dir, STAGES[:-1]), queries.tokenizer_path())
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = distil(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
@@ -61,5 +70,7 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with the tables documents and labels")
     parser.add_argument("output", help="new folder for the result")
+    parser.add_argument("--ids", action="store_true", help="write the token ids and not their digests")
     args = parser.parse_args()
-    run(build_session("tillroll corpus pipeline"), args.data).write.parquet(args.output)
+    job = token_ids if args.ids else run
+    job(build_session("tillroll corpus pipeline"), args.data).write.parquet(args.output)

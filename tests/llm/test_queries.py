@@ -92,6 +92,13 @@ def test_the_pipeline_encodes_a_mix_of_the_clean_documents_only(spark, planted):
         assert row[1:] == (len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in spelt))
 
 
+def test_the_pipeline_hands_out_the_token_ids_of_its_mix(spark, planted):
+    folder, texts = planted
+    result = corpus_pipeline.token_ids(spark, folder).collect()
+    assert len(result) == pytest.approx(300, abs=2) and max(row.doc_id for row in result) < 200
+    assert all(row.ids == TOKENIZER.encode(texts[row.doc_id], add_special_tokens=False).ids for row in result)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, nothing_dir):
     assert corpus_pipeline.run(spark, nothing_dir).collect() == []
 

@@ -131,10 +131,14 @@ def mix_recipe() -> dict:
     }
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's file, in the given folder or else in the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode ``docs``, and keep SHA-256 digests by which to audit a tokenised corpus."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return bpe.encode(docs, path, audit=True).select(
+    return bpe.encode(docs, tokenizer_path(tokenizer_dir), audit=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids_sha256",
