@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.accuracy import exact_pagerank
 from tests.support import AT_SCALE, assert_same_rows, frame, tuples
-from tillroll.operators import cooccurrence
+from tillroll.operators import cooccurrence, similarity
 from tillroll.operators.asof import latest_before
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.graph import connected_components, pagerank
@@ -198,6 +198,22 @@ def test_unrelated_sets_change_no_reported_pair(spark):
     assert_same_rows(tuples(many), tuples(few))
 
 
+@pytest.mark.parametrize(("step", "tile_size", "most"), [("_verified", 256, 10), ("_candidates", 4, 1_000)])
+def test_popular_items_alone_make_no_candidates(spark, monkeypatch, step, tile_size, most):
+    received, original = [], getattr(similarity, step)
+
+    def counting(rows, *others):
+        received.append(rows.count())
+        return original(rows, *others)
+
+    monkeypatch.setattr(similarity, step, counting)
+    sets = [{*"abcdefgh", *(f"{owner}/{n}" for n in range(8))} for owner in range(1_000)]
+    sets.append(sets[0] | {"one more"})
+    found = similar_sets(members_of(spark, sets), 0.5, tile_size=tile_size)
+    assert tuples(found) == [(0, 1_000, 16, 16 / 17)]
+    assert received[0] <= most
+
+
 @pytest.mark.parametrize("rows", [3, 4, 7])
 def test_bands_keep_the_promised_miss_rate(rows):
     bands = bands_needed(rows, 0.5, 0.005)

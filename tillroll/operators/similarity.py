@@ -1,19 +1,28 @@
 """Pairs of sets with a high Jaccard similarity, found by MinHash and then verified exactly.
 
 Sets that agree on a whole band of minimum hashes become candidates (Broder, 1997). A large set is
-signed in parts, equal sets are searched for only once, and a crowded bucket is cut into tiles and
-never skipped.
+signed in parts, and equal sets are searched for only once.
+
+Popular items bring a fixed share of all sets into the same buckets, so chance candidates grow with
+the square of the sets. Two filters remove them, and neither can lose a pair that reaches the threshold:
+
+- In a crowded bucket, sets meet only if they share one of their rarest items (prefix filtering:
+  Chaudhuri et al., 2006). What stays crowded is cut into tiles and never skipped.
+- Where two sets meet, short bitmaps of their items bound their similarity (Sandes et al., 2020), and
+  only pairs that can reach the threshold leave that task.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup, slice_of
+from tillroll.operators.joins import LookupTable, lookup, slice_of
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
+_BITMAP_WORDS = [f"word_{number}" for number in range(8)]
+
 
 def similar_sets(
     members: DataFrame,
@@ -35,7 +44,7 @@ def similar_sets(
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)))
     sets = materialize(
         members.groupBy("id")
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"), _bitmap().alias("bitmap"))
         .where(F.col("size") >= min_size)
     )
     originals = materialize(
@@ -43,8 +52,9 @@ def similar_sets(
     )
     signed = lookup(members, originals.select("id", "size"), "id")
     buckets = _buckets(signed, band_hashes, bands_needed(band_hashes, threshold, miss_rate), items_per_part)
-    matches = _verified(_candidates(buckets, threshold, tile_size), members, threshold)
-    return _with_copies(matches, sets, originals, tile_size)
+    seats = _split_crowds(_shared(buckets), members, threshold, tile_size)
+    candidates = _candidates(seats.join(sets.select("id", "bitmap"), "id"), threshold, tile_size)
+    return _with_copies(_verified(candidates, members, threshold), sets.drop("bitmap"), originals, tile_size)
 
 
 def bands_needed(band_hashes: int, threshold: float, miss_rate: float) -> int:
@@ -76,19 +86,63 @@ def _buckets(members: DataFrame, rows: int, bands: int, items_per_part: int) ->
     return materialize(signed.select("id", "size", F.xxhash64(*names).alias("bucket")))
 
 
-def _candidates(buckets: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    seated = lookup(buckets, shared, "bucket")
+def _bitmap() -> Column:
+    """An aggregate in which each item flips one bit. Two sets differ in no fewer items than bits."""
+    place = slice_of("item", F.lit(64 * len(_BITMAP_WORDS))).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    return F.struct(
+        *(F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_BITMAP_WORDS))
+    )
+
+
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows of the buckets that hold several sets, with their ``count``."""
+    counts = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    return materialize(lookup(buckets, counts, "bucket"))
+
+
+def _split_crowds(seats: DataFrame, members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Replace each bucket of more than one tile with a bucket per rare item, if that makes fewer pairs."""
+    is_crowded = F.col("count") > tile_size
+    crowds = seats.where(is_crowded).withColumnsRenamed({"bucket": "crowd", "count": "crowd_size"})
+    if crowds.isEmpty():
+        return seats
+    rarest = _rarest_items(members, crowds.select("id", "size").distinct(), threshold)
+    by_item = F.xxhash64("crowd", "item").alias("bucket")
+    split = _shared(lookup(rarest, crowds, "id").select(*crowds.columns, by_item))
+    # Near copies share most of their rare items, and would meet once for each of them.
+    meetings = split.groupBy("crowd", "crowd_size").agg(F.sum("count").alias("meetings"))
+    tight = LookupTable(meetings.where(F.col("meetings") >= F.col("crowd_size") ** 2).select("crowd"))
+    return (
+        seats.where(~is_crowded)
+        .unionByName(tight.join(seats.where(is_crowded), "bucket", "semi", names=["bucket"]))
+        .unionByName(tight.join(split, "crowd", "anti").select(*seats.columns))
+    )
+
+
+def _rarest_items(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """So many of the rarest items of each of ``sets`` that any two similar ones have one in common."""
+    items = lookup(materialize(lookup(members, sets, "id")), members.groupBy("item").count(), "item")
+    position = F.row_number().over(Window.partitionBy("id").orderBy("count", "item"))
+    needed = F.col("size") - F.floor(F.col("size") * threshold) + 1
+    rarest = items.withColumn("position", position).where(F.col("position") <= needed)
+    return materialize(rarest.select("id", "item"))
+
+
+def _candidates(seats: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     tiles = F.ceil(F.col("count") / tile_size)
-    hosts = seated.select("bucket", slice_of("id", tiles), "id", "size")
-    guests = seated.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "id", "size")
+    hosts = seats.select("bucket", slice_of("id", tiles), "id", "size", "bitmap")
+    guests = seats.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "id", "size", "bitmap")
     # The smaller set comes first, because verification goes through the items of the first.
     in_order = F.struct("size_a", "set_a") < F.struct("size_b", "set_b")
+    sizes = F.col("size_a") + F.col("size_b")
+    unshared = sum(F.bit_count(F.col("a")[word].bitwiseXOR(F.col("b")[word])) for word in _BITMAP_WORDS)
     return (
-        hosts.toDF("bucket", "tile", "set_a", "size_a")
-        .join(guests.toDF("bucket", "tile", "set_b", "size_b").hint("merge"), ["bucket", "tile"])
+        hosts.toDF("bucket", "tile", "set_a", "size_a", "a")
+        .join(guests.toDF("bucket", "tile", "set_b", "size_b", "b").hint("merge"), ["bucket", "tile"])
         .where(in_order & (F.col("size_a") / F.col("size_b") >= threshold))
-        .select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .where((sizes - unshared) / (sizes + unshared) >= threshold)
+        .select("set_a", "set_b", sizes.alias("sizes"))
         .distinct()
     )
 
