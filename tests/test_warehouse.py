@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import AT_SCALE, assert_matches_sql, assert_same_rows, frame, line, sales_of, tuples
 from tillroll.jobs import ledger, star_schema
+from tillroll.operators import joins
 from tillroll.plans import warehouse
 from tillroll.session import overridden
 from tillroll.sources.tables import SCHEMAS
@@ -25,6 +26,26 @@ def test_each_invoice_comes_from_its_first_source_even_on_a_rerun(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path)).count() == 6
 
 
+def test_only_lines_of_invoices_in_several_sources_are_shuffled(spark, tmp_path, monkeypatch):
+    shuffled, salted_join = [], joins.salted_join
+
+    def counting(rows, *others, **options):
+        shuffled.append(rows.count())
+        return salted_join(rows, *others, **options)
+
+    monkeypatch.setattr(joins, "salted_join", counting)
+    numbers = {"first": range(10), "second": range(7, 500), "third": [0, 7, 499, 500, ""]}
+    sources = {
+        name: frame(spark, [line(invoice_no=None), *(line(invoice_no=str(n)) for n in each)])
+        for name, each in numbers.items()
+    }
+    with overridden(spark, AT_SCALE):
+        summary = ledger.consolidate(sources, str(tmp_path)).select("source", "kept", "superseded")
+    assert sorted(tuples(summary)) == [("first", 11, 0), ("second", 491, 3), ("third", 3, 3)]
+    # Invoices 7, 8, 9 and 499 of the second source, and 0, 7 and 499 of the third.
+    assert shuffled == [7]
+
+
 def test_a_line_lost_on_its_way_into_the_ledger_fails_the_job(tmp_path, sources, monkeypatch):
     monkeypatch.setattr(ledger, "replace_table", lambda rows, _: rows.limit(5))
     with pytest.raises(RuntimeError, match="does not account for every line"):

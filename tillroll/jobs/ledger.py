@@ -10,7 +10,7 @@ from tillroll.functions import measures
 from tillroll.functions.money import pounds
 from tillroll.jobs.workbook import as_raw_lines
 from tillroll.operators.cleaning import enrich, first_deliveries, invoice_key, only_for_sales, valid_sales
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import LookupTable, lookup
 from tillroll.schema import LINE_COLUMNS
 from tillroll.scratch import materialize, materialize_together
 from tillroll.session import run_together
@@ -45,8 +45,7 @@ def consolidate(sources: Mapping[str, DataFrame], path: str) -> DataFrame:
         for rank, (name, raw) in enumerate(sources.items())
     )
     lines = reduce(DataFrame.union, ranked)
-    owners = lines.groupBy("invoice_key").agg(F.min("rank").alias("owner"))
-    judged = lookup(lines, owners, "invoice_key", "left")
+    judged = _with_owners(lines)
     is_superseded = F.col("rank") > F.coalesce("owner", "rank")
 
     cell = ["source", "year_month"]
@@ -97,3 +96,21 @@ def book_restatements(history: DataFrame, feed: DataFrame, path: str) -> DataFra
         pounds(after).alias("revenue_after"),
     )
     return replace_table(journal, path)
+
+
+def _with_owners(lines: DataFrame) -> DataFrame:
+    """Add ``owner``, the first rank that has the invoice, to the lines that may be superseded.
+
+    Those are the lines of invoices in several sources, unless they are in the very first source.
+    No other line has to be shuffled.
+    """
+    rank = F.col("rank")
+    contested = LookupTable(
+        lines.dropna(subset="invoice_key")
+        .groupBy("invoice_key")
+        .agg(F.min(rank).alias("owner"), F.max(rank).alias("last"))
+        .where(F.col("owner") < F.col("last"))
+        .drop("last")
+    )
+    later = contested.sparse_join(lines.where(rank > 0), "invoice_key")
+    return later.unionByName(lines.where(rank == 0), allowMissingColumns=True)

@@ -2,11 +2,12 @@
 
 import json
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.scratch import materialize_with_size
+from tillroll.scratch import materialize, materialize_with_size
 from tillroll.session import broadcast_limit, shuffle_partitions
 
 ROWS_PER_TASK = 200_000
@@ -14,6 +15,8 @@ ROWS_PER_TASK = 200_000
 _SAMPLE_SHARE = 0.01
 # A hot key also holds more than this share of all rows, so there are fewer than 100,000 of them.
 _HOT_SHARE = 1e-5
+# The 64-bit words of a Bloom filter. Beyond some millions of keys it lets more and more rows through.
+_FILTER_WORDS = 2**18
 
 
 class LookupTable:
@@ -44,6 +47,25 @@ class LookupTable:
             return rows.join(F.broadcast(table), on, how)
         return salted_join(rows, table, on, how, like, rows_per_task=self._rows_per_task)
 
+    def sparse_join(self, rows: DataFrame, on: str) -> DataFrame:
+        """A left join of ``rows`` of which few have a match. Those without one stay where they are.
+
+        If the table is too large to broadcast, a Bloom filter of bounded size is sent in its place,
+        and only the rows that pass it are shuffled. The rows are then read more than once.
+        """
+        if self._bytes <= broadcast_limit(rows.sparkSession):
+            return self.join(rows, on, "left")
+        digest = F.xxhash64(F.col(on).try_cast(dict(rows.dtypes)[on]))
+        word = F.pmod(digest, F.lit(_FILTER_WORDS)).alias("_word")
+        places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+        words = materialize(self.stored.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
+        marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+        passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+        joined = self.join(marked.where(passes).select(*rows.columns), on, "left")
+        return joined.unionByName(marked.where(~passes).select(*rows.columns), allowMissingColumns=True)
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` once to a computed ``table``, in the way of a ``LookupTable``."""
