@@ -1,7 +1,9 @@
 """The models beat their baselines on held-out data, and cannot see beyond their cutoff."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from tests.support import AT_SCALE, assert_same_rows, frame, line, sales_of, tup
 from tillroll.models import anomalies, categories, customer_value, evaluation, forecasts, risk, segments
 from tillroll.models.recommendations import product_recommendations
 from tillroll.operators.cleaning import enrich
+from tillroll.operators.ranking import top_per_group
 from tillroll.plans import predictions
 from tillroll.session import overridden
 
@@ -158,6 +161,40 @@ def test_a_companion_product_outranks_a_more_popular_one(spark):
     assert sorted(tuples(offers.where("customer_id >= 9").drop("score"))) == [(9, 1, "lid"), (9, 2, "mug")]
 
 
+@pytest.mark.parametrize(("limits", "shards"), [({}, 1), ({"codes_per_shard": 6}, 3)])
+def test_offers_are_the_exact_top_and_only_finalists_are_ranked(spark, monkeypatch, limits, shards):
+    ranked = []
+
+    def counting(rows, *others):
+        ranked.append(rows.count())
+        return top_per_group(rows, *others)
+
+    monkeypatch.setattr("tillroll.models.recommendations.top_per_group", counting)
+    chance, codes = random.Random(8), [str(n) for n in range(60)]
+    orders = [(n % 100, chance.sample(codes, 6)) for n in range(300)] + [(100, ["rare"]), (101, codes)]
+    rows = [
+        line(invoice_no=str(n), customer_id=customer, stock_code=code)
+        for n, (customer, basket) in enumerate(orders)
+        for code in basket
+    ]
+    offers = product_recommendations(sales_of(spark, rows), date(2025, 1, 1), n=3, **limits)
+
+    alone = Counter(code for _, basket in orders for code in basket)
+    pairs = Counter(pair for _, basket in orders for pair in permutations(basket, 2))
+    shares = {(a, b): n / alone[a] for (a, b), n in pairs.items() if n >= 3}
+    rules = {pair: int(share * 1_000) for pair, share in shares.items() if share >= 0.1}
+    times = Counter((customer, code) for customer, basket in orders for code in basket)
+    buyers, expected = Counter(code for _, code in times), []
+    for customer in range(102):
+        own = {code: n for (buyer, code), n in times.items() if buyer == customer}
+        evidence = {b: sum(n * rules.get((a, b), 0) for a, n in own.items()) for b in alone if b not in own}
+        scores = {b: buyers[b] / 102 + 10 * (e / 1_000 / sum(own.values())) for b, e in evidence.items()}
+        best = sorted(scores.items(), key=lambda offer: (-offer[1], offer[0]))[:3]
+        expected += [(customer, position, *offer) for position, offer in enumerate(best, 1)]
+    assert sorted(tuples(offers)) == expected
+    assert ranked[0] <= 2 * shards * len(expected)
+
+
 @pytest.mark.parametrize(
     ("query", "cutoff", "outcome"),
     [

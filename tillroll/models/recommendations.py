@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import identified
@@ -10,11 +10,16 @@ from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.joins import LookupTable, lookup
 from tillroll.operators.ranking import top_per_group, with_running_total
 from tillroll.scratch import materialize
-from tillroll.session import run_together
+from tillroll.session import partitions_at_least, run_together
 
 _OFFER = ["customer_id", "stock_code"]
 # Confidences are kept as whole thousandths, so that their sums are exact and ties are stable.
 _PER_MILLE = 1_000
+# One task adds up and ranks the candidates of one shard. Most customers have only one.
+_SHARD = ["customer_id", "shard"]
+_TARGET = ["rank", "buyers", "confidence"]
+_RULES_PER_ROW = 256
+_CANDIDATES_PER_TASK = 1_500_000
 
 
 def product_recommendations(
@@ -24,6 +29,7 @@ def product_recommendations(
     min_orders: int = 3,
     min_confidence: float = 0.1,
     affinity_weight: float = 10,
+    codes_per_shard: int = 4_096,
 ) -> DataFrame:
     """The ``n`` best codes per customer, learned from identified sales before the cutoff.
 
@@ -31,6 +37,9 @@ def product_recommendations(
     make it to come along with an average purchase of this customer. A code that no rule reaches can
     only win by popularity, so the most popular unbought ones stand in for all of them. The result is
     the exact top of the whole catalog, without scoring every customer against every product.
+
+    Rules travel to a customer as arrays, and are added up and cut to the best where they arrive. A
+    customer with more than ``codes_per_shard`` codes is scored in several tasks.
     """
     past = identified(sales).where(F.col("day") < cutoff)
     past = materialize(past.select("invoice_no", *_OFFER).distinct())
@@ -39,43 +48,100 @@ def product_recommendations(
         sales.sparkSession,
         [lambda: _histories(past), lambda: _rules(baskets, min_orders, min_confidence)],
     )
-    # Rules and leaders carry their code's popularity, so the many candidates need no further join.
-    rules = lookup(rules, popular.drop("rank"), "stock_code")
-    habits = customers.join(bought, "customer_id").withColumnRenamed("stock_code", "because")
-    suggested = lookup(habits, rules, "because").select(
-        *_OFFER, "popularity", "purchases", (F.col("times") * F.col("confidence")).alias("evidence")
-    )
-    # However many of the leaders a customer owns, this many ranks leave n that they do not.
-    ranks = customers.stored.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("codes") + n)))
-    leaders = lookup(ranks, popular, "rank").select(*_OFFER, "popularity")
-    affinity = F.coalesce(F.sum("evidence") / _PER_MILLE / F.max("purchases"), F.lit(0))
-    score = F.max("popularity") + affinity_weight * affinity
-    scored = (
-        suggested.unionByName(leaders, allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy(*_OFFER)
-        .agg(score.alias("score"), F.count("times").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
+    popularity = F.try_divide("buyers", F.lit(customers.count()))
+    affinity = F.coalesce(F.col("evidence") / _PER_MILLE / F.col("purchases"), F.lit(0))
+    customers = customers.withColumn("shards", F.ceil(F.col("codes") / codes_per_shard).cast("int"))
+    candidates = _candidates(bought, customers, popular, rules, n)
+    finalists = _finalists(candidates, popularity + affinity_weight * affinity, n)
+    scored = lookup(finalists, popular, "rank").withColumn("score", F.coalesce("score", popularity))
     best = top_per_group(scored, ["customer_id"], n, [F.desc("score"), "stock_code"])
     return best.select("customer_id", "position", "stock_code", "score")
 
 
-def _histories(past: DataFrame) -> tuple[DataFrame, LookupTable, DataFrame]:
+def _histories(past: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """How often each customer bought each code, each customer's totals, and the codes by buyers."""
     bought = materialize(past.groupBy(*_OFFER).agg(F.count("*").alias("times")))
-    customers = LookupTable(
+    customers = materialize(
         bought.groupBy("customer_id").agg(F.count("*").alias("codes"), F.sum("times").alias("purchases"))
     )
     buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     popular = with_running_total(buyers, [F.desc("buyers"), "stock_code"], "buyers").select(
-        "stock_code",
-        F.col("position").alias("rank"),
-        F.try_divide("buyers", F.lit(customers.stored.count())).alias("popularity"),
+        "stock_code", F.col("position").cast("int").alias("rank"), F.col("buyers").cast("int")
     )
     return bought, customers, materialize(popular)
 
 
+def _targets(popular: DataFrame, rules: DataFrame) -> LookupTable:
+    """The ``targets`` of each code's rules, in short arrays. One without confidence is the code itself."""
+    itself = popular.withColumn("because", F.col("stock_code"))
+    position = F.row_number().over(Window.partitionBy("because").orderBy("rank"))
+    target = F.struct("rank", "buyers", F.col("confidence").cast("short").alias("confidence"))
+    return LookupTable(
+        lookup(rules, popular, "stock_code")
+        .unionByName(itself, allowMissingColumns=True)
+        .withColumn("part", F.ceil(position / _RULES_PER_ROW))
+        .groupBy("because", "part")
+        .agg(F.collect_list(target).alias("targets"))
+        .select(F.col("because").alias("stock_code"), "targets")
+    )
+
+
+def _suggestions(habits: DataFrame, customers: DataFrame) -> DataFrame:
+    """Deal the ``targets`` of each bought code out to the shards of its buyer, by their rank."""
+    shards, targets = F.col("shards"), F.col("targets")
+    large = LookupTable(customers.where(shards > 1).select("customer_id", "shards"))
+    reached = F.array_distinct(F.transform(targets["rank"], lambda rank: rank % shards))
+    in_shard = F.filter(targets, lambda target: target["rank"] % shards == F.col("shard"))
+    return (
+        large.join(habits, "customer_id", "left")
+        .withColumn("shard", F.explode(F.when(shards > 1, reached).otherwise(F.array(F.lit(0)))))
+        .withColumn("targets", F.when(shards > 1, in_shard).otherwise(targets))
+        # An array for each field takes a quarter of the bytes of an array of structs.
+        .select(*_SHARD, "times", *(targets[name].alias(name) for name in _TARGET))
+    )
+
+
+def _candidates(
+    bought: DataFrame, customers: DataFrame, popular: DataFrame, rules: DataFrame, n: int
+) -> DataFrame:
+    """Each customer's unbought candidates. Only those that a rule reaches have buyers and evidence."""
+    targets = _targets(popular, rules)
+    habits = targets.join(bought, "stock_code")
+    shard, shards = F.col("shard"), F.col("shards")
+    sharded = customers.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    # However many of the leaders a customer owns, this many ranks leave n that they do not.
+    ranks = F.sequence(F.when(shard > 0, shard).otherwise(shards), (F.col("codes") + n).cast("int"), shards)
+    unknown = (F.array().alias(name) for name in ("buyers", "confidence"))
+    leaders = sharded.select(*_SHARD, ranks.alias("rank"), *unknown)
+
+    reach = F.sum(F.col("buyers").cast("bigint") * (F.size("targets") + 1))
+    expected = targets.stored.join(popular, "stock_code").agg(reach).first()[0] or 0
+    tasks = partitions_at_least(bought.sparkSession, expected, _CANDIDATES_PER_TASK)
+    totals = sharded.select(*_SHARD, "purchases").repartition(tasks, *_SHARD)
+    return (
+        _suggestions(habits, customers)
+        .unionByName(leaders, allowMissingColumns=True)
+        .repartition(tasks, *_SHARD)
+        .join(totals.hint("merge"), _SHARD)
+        .select(*_SHARD, "purchases", "times", F.inline(F.arrays_zip(*_TARGET)))
+        .groupBy(*_SHARD, "purchases", "rank")
+        .agg(
+            F.max("buyers").alias("buyers"),
+            F.sum(F.col("times") * F.col("confidence")).alias("evidence"),
+            F.bool_or(F.col("buyers").isNotNull() & F.col("confidence").isNull()).alias("owned"),
+        )
+        .where(~F.col("owned"))
+    )
+
+
+def _finalists(candidates: DataFrame, score: Column, n: int) -> DataFrame:
+    """Of each shard, the ``n`` best scores with their ties, and the ``n`` first leaders without a score."""
+    unscored = F.col("score").isNull()
+    order = Window.partitionBy(*_SHARD, unscored).orderBy(F.desc("score"), F.when(unscored, F.col("rank")))
+    placed = candidates.withColumn("score", score).withColumn("place", F.rank().over(order))
+    return materialize(placed.where(F.col("place") <= n).select("customer_id", "rank", "score"))
+
+
 def _rules(items: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """Rows of (because, stock_code, confidence).
 

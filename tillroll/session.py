@@ -93,6 +93,11 @@ def partitions_for(spark: SparkSession, size: int, per_task: int) -> int:
     return min(needed, shuffle_partitions(spark))
 
 
+def partitions_at_least(spark: SparkSession, size: int, per_task: int) -> int:
+    """The session's shuffle width, or more if a task would otherwise get over ``per_task`` of ``size``."""
+    return max(math.ceil(size / per_task), shuffle_partitions(spark))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change session settings for the length of a block."""
