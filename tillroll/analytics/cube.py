@@ -3,71 +3,125 @@
 Distinct counts do not add up, so a plain cube with two of them copies every sale 24 times. Here an
 order or customer that occurs in several (month, country) cells is counted, for each subtotal, only in
 the first of its cells. Such counts do add up, and the subtotals are sums over the finished cells.
+
+A sale travels to the task of its product, which finishes that product's cells. Only a product that is
+too large for one task, and the total over all products, is spread: its parts are reduced to one row per
+cell and order or customer, and those are counted in a second step.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
+from tillroll.operators.joins import slice_of
+from tillroll.session import partitions_at_least
 
 _CELL = ["year_month", "country"]
 _DIMENSIONS = [*_CELL, "stock_code"]
 _COUNTED = {"orders": "invoice_no", "customers": "customer_id"}
 # The dimensions that each level keeps, apart from the product.
 _SUBTOTALS = {0: _CELL, 2: ["year_month"], 4: ["country"], 6: []}
+_COUNTS = [f"{name}_{level}" for name in _COUNTED for level in _SUBTOTALS]
+_SAMPLE_SHARE = 0.01
+_MOST_SPREAD_PRODUCTS = 100_000
 
 
-def sales_cube(sales: DataFrame) -> DataFrame:
+def sales_cube(sales: DataFrame, sales_per_task: int = 300_000) -> DataFrame:
     """All eight groupings, with exact distinct counts, from one scan of the sales.
 
     A dimension that is summed over is null, and adds 4 (month), 2 (country) or 1 (product) to
     ``level``, which keeps subtotals apart from months and countries that are really unknown.
+
+    The call first reads a sample of the codes, to find the products with more than ``sales_per_task``
+    sales. That decides only which task counts a sale; every sale is counted.
     """
-    cells = _additive_cells(sales)
-    counts = [f"{name}_{level}" for name in _COUNTED for level in _SUBTOTALS]
-    groupings = [[*kept, "stock_code"] for kept in _SUBTOTALS.values()]
-    totals = cells.groupingSets(groupings, *_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("subtotal"),
-        measures.revenue(),
-        measures.units(),
-        *(F.sum(count).alias(count) for count in counts),
+
+    def subtotal(level: int) -> Column:
+        return F.struct(
+            (F.col("stock_code").isNull().cast("int") + level).alias("level"),
+            *(F.when(F.lit(name in _SUBTOTALS[level]), F.col(name)).alias(name) for name in _CELL),
+            *(F.col(f"{name}_{level}").alias(name) for name in _COUNTED),
+        )
+
+    return (
+        _additive_cells(sales, sales_per_task)
+        .select("stock_code", "pence", "quantity", F.inline(F.array(*map(subtotal, _SUBTOTALS))))
+        .groupBy("level", *_DIMENSIONS)
+        .agg(measures.revenue(), measures.units(), *measures.totals(*_COUNTED))
     )
 
-    def at_own_level(name: str) -> Column:
-        choices = (F.when(F.col("subtotal") == level, F.col(f"{name}_{level}")) for level in _SUBTOTALS)
-        return F.coalesce(*choices).alias(name)
 
-    level = F.col("subtotal") + F.col("stock_code").isNull().cast("int")
-    return totals.select(
-        level.alias("level"), *_DIMENSIONS, "revenue", "quantity", *map(at_own_level, _COUNTED)
+def _additive_cells(sales: DataFrame, sales_per_task: int) -> DataFrame:
+    """Rows that add up to the totals per cell and product, and over all products, where the code is null."""
+    tasks, is_large = _layout(sales, sales_per_task)
+    place, members = ["stock_code", "part"], list(_COUNTED.values())
+    occurrences = _occurrences(sales, tasks, is_large).withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
+    # An order or customer of a spread product may be in other parts too, and so keeps its own row.
+    unsettled = (F.when(F.col("part").isNotNull(), F.col(name)).alias(name) for name in members)
+    reduced = (
+        _count_firsts(occurrences, place)
+        .groupBy(*place, *_CELL, *unsettled)
+        .agg(*measures.totals("pence", "quantity", *_COUNTS))
+        .drop("part")
     )
+    return _count_firsts(reduced.repartition(tasks, "stock_code", *members), ["stock_code"])
+
+
+def _layout(sales: DataFrame, sales_per_task: int) -> tuple[int, Column]:
+    """How many tasks the sales need, and whether a product is too large for one of them."""
+    sample = sales.select(F.xxhash64("stock_code").alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    sizes = sample.rollup("key").agg((F.count("*") / _SAMPLE_SHARE).alias("size"))
+    largest = sizes.where(F.col("size") > sales_per_task).orderBy(F.desc("size"))
+    large = dict(largest.take(_MOST_SPREAD_PRODUCTS))
+    tasks = partitions_at_least(sales.sparkSession, large.pop(None, 0), sales_per_task)
+    # As one text, thousands of keys are one call into the JVM.
+    listed = ", ".join(map(str, large))
+    return tasks, F.expr(f"xxhash64(stock_code) IN ({listed})") if large else F.lit(False)
 
 
-def _additive_cells(sales: DataFrame) -> DataFrame:
-    """Totals per cell and product, and per cell over all products, where the code is null."""
-    groupings = [[*kept, column] for kept in (_DIMENSIONS, _CELL) for column in _COUNTED.values()]
-    occurrences = sales.groupingSets(groupings, *_DIMENSIONS, *_COUNTED.values()).agg(
-        measures.pence(), measures.units()
+def _occurrences(sales: DataFrame, tasks: int, is_large: Column) -> DataFrame:
+    """Per product, ``part`` and cell, a row for each order, with its amounts, and for each customer."""
+    code, order, customer = F.col("stock_code"), F.col("invoice_no"), F.col("customer_id")
+    # The source partition spreads a flood of one order. More parts than tasks fill the tasks evenly.
+    part = slice_of(F.struct(order, F.spark_partition_id()), F.lit(4 * tasks))
+    is_order = F.col("is_order")
+    of_order = {name: F.when(is_order, F.col(name)) for name in ("invoice_no", "pence", "quantity")}
+    return (
+        sales.select(*_DIMENSIONS, order, customer, "pence", "quantity")
+        .withColumn("stock_code", F.explode(F.array(code, F.lit(None))))
+        .withColumn("part", F.when(code.isNull() | is_large, part))
+        .repartition(tasks, "stock_code", "part")
+        .withColumn("is_order", F.explode(F.lit([True, False])))
+        .where(is_order | customer.isNotNull())
+        .withColumns(of_order | {"customer_id": F.when(~is_order, customer)})
+        .groupBy(*_DIMENSIONS, "part", *_COUNTED.values())
+        .agg(measures.pence(), measures.units())
     )
-    # A window holds the cells of one order or customer: at most one row per month and country.
-    own_cells = Window.partitionBy("stock_code", *_COUNTED.values())
-    by_month, by_country = own_cells.orderBy("year_month"), own_cells.orderBy("country")
+
+
+def _count_firsts(rows: DataFrame, place: list[str]) -> DataFrame:
+    """Count each order and customer of a ``place`` once per subtotal. Other rows keep their counts."""
+    owner = [*place, *_COUNTED.values()]
+    # A window holds the cells of one order, customer or finished product: at most a row per cell and
+    # part. With a digest in front, sorting seldom has to compare texts.
+    own_cells = Window.partitionBy("digest", *owner)
+    by_cell, by_country = own_cells.orderBy(*_CELL), own_cells.orderBy("country")
+    ordered = {
+        "number": F.row_number().over(by_cell),
+        "cell_start": F.rank().over(by_cell),
+        "month_before": F.lag("year_month").over(by_cell),
+        "starts_country": F.row_number().over(by_country) == F.rank().over(by_country),
+    }
+    number = F.col("number")
     firsts = {
-        "first_0": F.lit(True),
-        "first_2": F.row_number().over(by_month) == F.rank().over(by_month),
-        "first_4": F.row_number().over(by_country) == F.rank().over(by_country),
-        "first_6": F.row_number().over(by_month) == 1,
+        0: number == F.col("cell_start"),
+        2: (number == 1) | ~F.col("month_before").eqNullSafe(F.col("year_month")),
+        4: F.col("starts_country"),
+        6: number == 1,
     }
-    is_order = F.col("invoice_no").isNotNull()
-    return (
-        occurrences.withColumns(firsts)
-        .groupBy(*_DIMENSIONS)
-        .agg(
-            *(F.sum(F.when(is_order, F.col(name))).alias(name) for name in ("pence", "quantity")),
-            *(
-                F.count_if(F.col(column).isNotNull() & F.col(f"first_{level}")).alias(f"{name}_{level}")
-                for name, column in _COUNTED.items()
-                for level in _SUBTOTALS
-            ),
-        )
-    )
+    counts = {
+        f"{name}_{level}": F.nvl2(column, is_first.cast("bigint"), f"{name}_{level}")
+        for name, column in _COUNTED.items()
+        for level, is_first in firsts.items()
+    }
+    return rows.withColumn("digest", F.xxhash64(*owner)).withColumns(ordered).withColumns(counts)
