@@ -21,7 +21,8 @@ from tillroll.operators.joins import LookupTable, lookup, slice_of
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
-_BITMAP_WORDS = [f"word_{number}" for number in range(8)]
+# The words of two independent bitmaps: items that cancel out in one seldom do so in the other.
+_BITMAPS = [[f"word_{seed}_{number}" for number in range(8)] for seed in range(2)]
 
 
 def similar_sets(
@@ -87,18 +88,19 @@ def _buckets(members: DataFrame, rows: int, bands: int, items_per_part: int) ->
 
 
 def _bitmap() -> Column:
-    """An aggregate in which each item flips one bit. Two sets differ in no fewer items than bits."""
-    place = slice_of("item", F.lit(64 * len(_BITMAP_WORDS))).cast("int")
-    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
-    return F.struct(
-        *(F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_BITMAP_WORDS))
-    )
+    """An aggregate in which each item flips one bit per bitmap, so sets differ in no fewer items."""
+    words = []
+    for seed, names in enumerate(_BITMAPS):
+        place = F.pmod(F.xxhash64(F.lit(seed), "item"), F.lit(64 * len(names))).cast("int")
+        word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+        words += [F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(names)]
+    return F.struct(*words)
 
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """The rows of the buckets that hold several sets, with their ``count``."""
-    counts = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    return materialize(lookup(buckets, counts, "bucket"))
+def _shared(buckets: DataFrame, is_anchor: Column | bool = True) -> DataFrame:
+    """The rows of the buckets that hold several sets, an anchor among them, with their ``count``."""
+    counts = buckets.groupBy("bucket").agg(F.when(F.bool_or(F.lit(is_anchor)), F.count("*")).alias("count"))
+    return materialize(lookup(buckets, counts.where(F.col("count") > 1), "bucket"))
 
 
 def _split_crowds(seats: DataFrame, members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
@@ -109,7 +111,7 @@ def _split_crowds(seats: DataFrame, members: DataFrame, threshold: float, tile_s
         return seats
     rarest = _rarest_items(members, crowds.select("id", "size").distinct(), threshold)
     by_item = F.xxhash64("crowd", "item").alias("bucket")
-    split = _shared(lookup(rarest, crowds, "id").select(*crowds.columns, by_item))
+    split = _shared(lookup(rarest, crowds, "id").select(*crowds.columns, by_item, "early"), F.col("early"))
     # Near copies share most of their rare items, and would meet once for each of them.
     meetings = split.groupBy("crowd", "crowd_size").agg(F.sum("count").alias("meetings"))
     tight = LookupTable(meetings.where(F.col("meetings") >= F.col("crowd_size") ** 2).select("crowd"))
@@ -121,12 +123,16 @@ def _split_crowds(seats: DataFrame, members: DataFrame, threshold: float, tile_s
 
 
 def _rarest_items(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """So many of the rarest items of each of ``sets`` that any two similar ones have one in common."""
+    """So many of the rarest items of each of ``sets`` that any two similar ones have one in common.
+
+    The smaller of the two shares more of its items, so there the common one is also ``early``.
+    """
     items = lookup(materialize(lookup(members, sets, "id")), members.groupBy("item").count(), "item")
     position = F.row_number().over(Window.partitionBy("id").orderBy("count", "item"))
     needed = F.col("size") - F.floor(F.col("size") * threshold) + 1
     rarest = items.withColumn("position", position).where(F.col("position") <= needed)
-    return materialize(rarest.select("id", "item"))
+    if_smaller = F.col("size") - F.floor(F.col("size") * 2 * threshold / (1 + threshold)) + 1
+    return materialize(rarest.select("id", "item", (F.col("position") <= if_smaller).alias("early")))
 
 
 def _candidates(seats: DataFrame, threshold: float, tile_size: int) -> DataFrame:
@@ -136,7 +142,8 @@ def _candidates(seats: DataFrame, threshold: float, tile_size: int) -> DataFrame
     # The smaller set comes first, because verification goes through the items of the first.
     in_order = F.struct("size_a", "set_a") < F.struct("size_b", "set_b")
     sizes = F.col("size_a") + F.col("size_b")
-    unshared = sum(F.bit_count(F.col("a")[word].bitwiseXOR(F.col("b")[word])) for word in _BITMAP_WORDS)
+    a, b = F.col("a"), F.col("b")
+    unshared = F.greatest(*(sum(F.bit_count(a[w].bitwiseXOR(b[w])) for w in words) for words in _BITMAPS))
     return (
         hosts.toDF("bucket", "tile", "set_a", "size_a", "a")
         .join(guests.toDF("bucket", "tile", "set_b", "size_b", "b").hint("merge"), ["bucket", "tile"])
