@@ -1,14 +1,19 @@
 """Building small inputs, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillroll.operators.cleaning import enrich, valid_sales
+from tillroll.session import overridden
 from tillroll.sources.tables import SCHEMAS
 
 # As on a cluster: nothing is small enough to be broadcast or to fit into one partition.
@@ -71,6 +76,35 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Step(NamedTuple):
+    text: str
+    columns: list[str]
+    shuffled_rows: int
+
+
+@contextmanager
+def steps_of_writes(spark: SparkSession) -> Iterator[list[Step]]:
+    """The plan nodes behind every Parquet table that the block writes, intermediate ones included."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def note(node) -> None:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        shuffled = metric.get().value() if metric.isDefined() else 0
+        steps.append(Step(node.simpleString(100), list(node.schema().fieldNames()), shuffled))
+        for number in range(children.size()):
+            note(children.apply(number))
+
+    def noted_write(writer: DataFrameWriter, *args, **options) -> None:
+        rows = writer._df.select("*")
+        rows.collect()
+        note(rows._jdf.queryExecution().executedPlan())
+        write(writer, *args, **options)
+
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}
+    with overridden(spark, plain), patch.object(DataFrameWriter, "parquet", noted_write):
+        yield steps
+
+
 def run_sql(data_dir: str | Path, statement: str) -> list[tuple]:
     with duckdb.connect() as database:
         for name in SCHEMAS:

monthly_report_refresh: stop shuffling whole sales

Symptom: Loading 73 MB of history and feed shuffled 620 MB.
Evidence: Gathering the history by month before writing it took 275 MB, and every feed sale crossed four shuffles whole: to drop copies, skip known invoices, skip stored ids and gather by month.
Fix: Tasks write their own sales into the month folders, one file per task and month. Ids and invoice numbers are compared on their own, and only lines that may have to go are shuffled whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1130 -> 927 s, shuffle 6.54 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.09 GB, longest task 22 -> 38 s, peak JVM execution memory of a task 470 -> 254 MB; at 6 GB of input CPU 4720 -> 4335 s, shuffle 41.08 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 11.20 -> 14.46 GB, longest task 22 -> 44 s, peak JVM execution memory of a task 805 -> 648 MB; with hot keys, at 1 GB of input CPU 973 -> 863 s, shuffle 6.16 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.08 GB, longest task 18 -> 31 s, peak JVM execution memory of a task 403 -> 254 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.reports import monthly_totals
 from tillroll.operators.cleaning import CLEAN_COLUMNS, enrich, first_deliveries, valid_sales
+from tillroll.operators.joins import LookupTable
 from tillroll.scratch import materialize
 from tillroll.session import run_together
 from tillroll.sources import filesystem
@@ -37,7 +38,7 @@ class MonthlySales:
         stored, _ = run_together(
             self._spark,
             [
-                lambda: replace_table(sales, f"{self._sales}/load=0", ["year_month"]),
+                lambda: self._store(sales, 0),
                 lambda: replace_table(numbers, self._history_invoices),
             ],
         )
@@ -51,10 +52,10 @@ class MonthlySales:
         """
         filesystem.require(self._spark, self._history_invoices, "Loaded history")
         known = self._spark.read.schema("invoice_no string").parquet(self._history_invoices)
-        sales = first_deliveries(valid_sales(enrich(feed))).join(known, "invoice_no", "anti")
         sent = F.trunc("sent_at", "month").alias("sent")
+        sales = _new_sales(valid_sales(enrich(feed)).select(sent, *_STORED_COLUMNS), known)
         # Sorted, each load reads only its own stretch of the files.
-        arrived = materialize(sales.select(sent, *_STORED_COLUMNS).sortWithinPartitions("sent"))
+        arrived = materialize(sales.sortWithinPartitions("sent"))
         touched = arrived.select("sent", "year_month").distinct().collect()
         for load in sorted({row.sent for row in touched}):
             months = {row.year_month for row in touched if row.sent == load}
@@ -69,10 +70,37 @@ class MonthlySales:
         earlier = self._spark.read.schema(sales.schema).option("basePath", self._sales).parquet(*loads)
         # Copies of a line belong to the same month, so no other month can hold one.
         earlier = earlier.where(touched).drop("load")
-        unseen = sales.join(earlier.dropna(subset="line_id"), "line_id", "anti")
-        added = replace_table(unseen, f"{self._sales}/load={len(loads)}", ["year_month"])
+        seen = sales.select("line_id").join(earlier.dropna(subset="line_id"), "line_id", "semi")
+        unseen = _mark(sales, seen).where(~F.col("is_marked")).select(*sales.columns)
+        added = self._store(unseen, len(loads))
         self._report.write(monthly_totals(earlier.unionByName(added)))
 
+    def _store(self, sales: DataFrame, load: int) -> DataFrame:
+        return replace_table(sales, f"{self._sales}/load={load}", ["year_month"], gather=False)
+
+
+def _new_sales(sales: DataFrame, known: DataFrame) -> DataFrame:
+    """Each line once, unless its invoice is ``known``.
+
+    Ids and invoice numbers alone tell which lines may have to go, so only those are shuffled whole.
+    """
+    doubtful = (
+        sales.groupBy("line_id")
+        .agg(F.first("invoice_no").alias("invoice_no"), (F.count("*") > 1).alias("is_repeated"))
+        .join(known.withColumn("is_known", F.lit(True)), "invoice_no", "left")
+        .where(F.col("is_repeated") | F.col("is_known"))
+    )
+    marked = _mark(sales, doubtful)
+    is_doubtful = F.col("is_marked") | F.col("line_id").isNull()
+    cleared = first_deliveries(marked.where(is_doubtful)).join(known, "invoice_no", "anti")
+    return marked.where(~is_doubtful).unionByName(cleared).select(*sales.columns)
+
+
+def _mark(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``is_marked``: whether a sale is among the few ``lines``, which hold no id twice."""
+    ids = LookupTable(lines.select("line_id", F.lit(True).alias("is_marked")))
+    return ids.sparse_join(sales, "line_id").fillna({"is_marked": False})
+
 
 def _is_in(months: set[str | None]) -> Column:
     month = F.col("year_month")

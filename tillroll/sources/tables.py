@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import LINE_SCHEMA, Schema, as_struct
-from tillroll.session import configure
+from tillroll.session import configure, overridden
 from tillroll.sources import filesystem
 
 SCHEMAS = {
@@ -28,6 +28,10 @@ SCHEMAS = {
 BYTES_PER_BATCH = 64 * 2**30
 # Spark would silently skip a file that arrives with a modification time more than a week old.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A task that may keep a file open for each partition value need not sort. Beyond so many it does.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 64}
+# Together, the row groups of those files take the 128 MB that Parquet gives a single one.
+_SMALL_BUFFERS = {"parquet.block.size": 2 * 2**20, "parquet.page.size": 32 * 2**10}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,17 +60,25 @@ def read_feed(spark: SparkSession, path: str, max_files: int | None = None) -> D
     return reader.options(**limit, **ANY_FILE_AGE).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` in place of whatever table is at ``path``, and return them as read back."""
-    if partition_by:
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True
+) -> DataFrame:
+    """Store ``rows`` in place of whatever table is at ``path``, and return them as read back.
+
+    Without ``gather`` nothing is shuffled, and each task writes a file for each partition value it has.
+    """
+    if partition_by and gather:
         # Few files for each partition value, while a hot value is still written by many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path, partitionBy=list(partition_by) or None)
-    )
+    settings, buffers = ({}, {}) if gather else (_OPEN_FILES, _SMALL_BUFFERS)
+    with overridden(rows.sparkSession, settings):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .options(**buffers)
+            .parquet(path, partitionBy=list(partition_by) or None)
+        )
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
