stream_trending_products: shuffle window totals as integers

Symptom: Ranking 15 MB of feed shuffled 110 MB.
Evidence: 65 MB of it were 0.95 million rows of partly summed window totals, each with seven 38-digit decimal sums that compress badly.
Fix: Amounts are summed as integer groups of nine digits and put together afterwards, so revenue stays exact and best sellers are still summed before the shuffle. The stored state changes with it, so an existing job needs a new checkpoint and output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 747 -> 765 s, shuffle 1.23 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 3571 -> 3559 s, shuffle 8.95 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 723 -> 775 s, shuffle 1.23 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -3,6 +3,7 @@
 Sums of whole numbers are exact and do not depend on how rows are partitioned, as sums of doubles do.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 PENCE_TYPE = "decimal(38,0)"
 
 _PRICE_STEPS = 10_000
+_BILLION = 10**9
 
 
 def line_pence(quantity: Column, unit_price: Column) -> Column:
@@ -40,6 +42,26 @@ def pounds(pence: Column) -> Column:
     return (F.coalesce(pence, F.lit(0)) * Decimal("0.01")).cast("double")
 
 
+def digit_groups(pence: Column) -> list[Column]:
+    """The 36 digits of a line's amount as four integers of nine digits each, lowest first.
+
+    Their sums are exact over nine billion lines, and much cheaper to shuffle than a decimal sum.
+    """
+    groups, rest = [], pence
+    for if_short in (pence, 0, 0, 0):
+        groups.append(F.when(F.abs(pence) < _BILLION, if_short).otherwise(rest % _BILLION).cast("bigint"))
+        rest = divide_down(rest, _BILLION)
+    return groups
+
+
+def from_digit_groups(sums: Sequence[Column]) -> Column:
+    """The pence that sums of ``digit_groups`` stand for."""
+    pence = sums[-1].cast(PENCE_TYPE)
+    for lower in reversed(sums[:-1]):
+        pence = pence * _BILLION + lower
+    return F.when(F.greatest(*map(F.abs, sums[1:])) == 0, sums[0]).otherwise(pence)
+
+
 def share(part: Column, whole: Column) -> Column:
     """One amount over another, to the full precision of a double; null if undefined."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.prices import OUTLIER_FACTOR, median_prices, price_verdict
 from tillroll.analytics.reports import DEFAULT_TOP
-from tillroll.functions.money import pounds
+from tillroll.functions.measures import total
+from tillroll.functions.money import digit_groups, from_digit_groups, pounds
 from tillroll.operators.cleaning import first_deliveries, valid_sales
 from tillroll.operators.joins import LookupTable
 from tillroll.operators.ranking import top_per_group
@@ -28,7 +29,9 @@ def start_trending_products(
     Units only ever grow, so a window's new leaders are among its old leaders and the codes that the
     batch changed. No other total is read again.
     """
-    totals = _window_totals(unique_sales(feed, "day", "stock_code", "quantity", "pence"), days)
+    amounts = {f"pence_{place}": group for place, group in enumerate(digit_groups(F.col("pence")))}
+    sales = unique_sales(feed.withColumns(amounts), "day", "stock_code", "quantity", *amounts)
+    totals = _window_totals(sales, list(amounts), days)
     table = target.table(feed.sparkSession, "trending_products", _TRENDING_SCHEMA, ["window_start"])
 
     def leaders(rows: DataFrame) -> DataFrame:
@@ -67,10 +70,11 @@ def start_price_alerts(
     return StreamJob([target.each_batch(sales, "price_alerts", raise_alerts)], table.read)
 
 
-def _window_totals(sales: DataFrame, days: int) -> DataFrame:
+def _window_totals(sales: DataFrame, amounts: list[str], days: int) -> DataFrame:
     """Running totals per code, with ``days`` consecutive windows packed into one row of state.
 
-    A sale then updates at most two rows, and not one for each window that it falls into.
+    A sale then updates at most two rows, and not one for each window that it falls into. Decimal sums
+    would be most of what those rows take to shuffle, so the ``amounts`` come as groups of digits.
     """
     day = F.unix_date("day")
     blocks = F.explode(F.sequence(F.floor((day - days + 1) / days), F.floor(day / days)))
@@ -78,10 +82,11 @@ def _window_totals(sales: DataFrame, days: int) -> DataFrame:
     def window(offset: int) -> Column:
         start = (F.col("block") * days + offset).cast("int")
         inside = day.between(start, start + days - 1)
+        units, *groups = (total(F.when(inside, F.col(name)).otherwise(0)) for name in ["quantity", *amounts])
         return F.struct(
             F.date_from_unix_date(start).alias("window_start"),
-            F.sum(F.when(inside, F.col("quantity"))).alias("quantity"),
-            pounds(F.sum(F.when(inside, F.col("pence")))).alias("revenue"),
+            units.alias("quantity"),
+            pounds(from_digit_groups(groups)).alias("revenue"),
         )
 
     windows = F.array(*map(window, range(days))).alias("windows")
