@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import AT_SCALE, assert_same_rows, line, sales_of, tuples
+from tests.support import AT_SCALE, assert_same_rows, line, sales_of, steps_of_writes, tuples
 from tillroll.analytics.cube import sales_cube
 from tillroll.functions import measures
+from tillroll.plans import inputs
 from tillroll.scratch import materialize
 from tillroll.session import overridden
 
@@ -30,15 +31,10 @@ def sales(spark):
     return materialize(sales_of(spark, rows).repartition(4))
 
 
-def shuffled_rows(rows: DataFrame) -> int:
-    def below(node) -> int:
-        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        written = own.get().value() if own.isDefined() else 0
-        return written + sum(below(children.apply(n)) for n in range(children.size()))
-
-    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        rows.collect()
-    return below(rows._jdf.queryExecution().executedPlan())
+def shuffled_rows(sales: DataFrame) -> int:
+    with steps_of_writes(sales.sparkSession) as steps:
+        materialize(sales_cube(sales))
+    return sum(step.shuffled_rows for step in steps)
 
 
 @pytest.mark.parametrize("limits", [{}, {"sales_per_task": 1_000}])
@@ -53,4 +49,40 @@ def test_the_cube_equals_a_plain_one_whether_or_not_a_product_is_spread(spark, s
 
 def test_a_sale_is_shuffled_once_for_its_product_and_once_for_the_total(spark):
     rows = [line(invoice_no=str(n), customer_id=n, stock_code=str(c)) for n in range(200) for c in range(20)]
-    assert shuffled_rows(sales_cube(sales_of(spark, rows))) < 2.5 * len(rows)
+    assert shuffled_rows(sales_of(spark, rows)) < 2.5 * len(rows)
+
+
+def test_totals_travel_per_order_and_finished_cells_not_at_all(spark):
+    rows = [
+        line(invoice_no=str(n), customer_id=n, country=str(n), stock_code=str(c))
+        for n in range(50)
+        for c in range(80)
+    ]
+    assert len(rows) < shuffled_rows(sales_of(spark, rows)) < 1.25 * len(rows)
+
+
+def test_all_steps_together_scan_the_lines_once_and_skip_the_descriptions(spark, awkward_dir):
+    with steps_of_writes(spark) as steps:
+        materialize(sales_cube(inputs.sales(spark, awkward_dir)))
+    (scan,) = [step for step in steps if "invoice_lines.parquet" in step.text]
+    assert "description" not in scan.columns
+
+
+@pytest.mark.parametrize("limits", [{}, {"sales_per_task": 500}])
+def test_blank_texts_missing_amounts_and_a_flood_of_one_line(spark, limits):
+    blank = line(invoice_no=" ", stock_code="", country=" ", customer_id=None, unit_price=float("inf"))
+    cube = sales_cube(sales_of(spark, [line()] * 3_000 + [blank] * 2).repartition(4), **limits)
+    assert_same_rows(
+        tuples(cube.where("level IN (5, 6, 7)").drop("year_month")),
+        [
+            (5, "France", None, 3_000.0, 3_000, 1, 1),
+            (5, "", None, 0.0, 2, 1, 0),
+            (6, None, "A", 3_000.0, 3_000, 1, 1),
+            (6, None, "", 0.0, 2, 1, 0),
+            (7, None, None, 3_000.0, 3_002, 2, 1),
+        ],
+    )
+
+
+def test_no_sales_give_no_cells(spark):
+    assert sales_cube(sales_of(spark, [])).isEmpty()

sales_cube: shuffle each sale only once

Symptom: Building the cube from 58 MB of lines shuffled 392 MB.
Evidence: Every sale was shuffled twice, for its product and for the totals over all products (231 MB), and finished product cells then rode along with those totals through two more shuffles (81 and 78 MB).
Fix: Products and totals take separate paths from a stored copy of the needed columns. A product's task finishes its cells and subtotals, and the totals are summed per order and customer before they are shuffled. Very large products are still spread.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 1093 s, shuffle 4.20 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 2.08 GB, longest task 15 -> 28 s, peak JVM execution memory of a task 1049 -> 583 MB; at 6 GB of input CPU 6952 -> 5558 s, shuffle 32.19 -> 17.17 GB, spill 15.10 -> 6.74 GB, read 3.83 -> 12.72 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1309 -> 906 MB; with hot keys, at 1 GB of input CPU 1057 -> 1116 s, shuffle 3.72 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.92 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 847 -> 516 MB.

@@ -4,9 +4,9 @@ Distinct counts do not add up, so a plain cube with two of them copies every sal
 order or customer that occurs in several (month, country) cells is counted, for each subtotal, only in
 the first of its cells. Such counts do add up, and the subtotals are sums over the finished cells.
 
-A sale travels to the task of its product, which finishes that product's cells. Only a product that is
-too large for one task, and the total over all products, is spread: its parts are reduced to one row per
-cell and order or customer, and those are counted in a second step.
+A sale travels once, to the task of its product, which finishes that product's cells and subtotals. The
+total over all products, and a product that is too large for one task, is spread instead: it is reduced
+to one row per cell and order or customer, and those are counted where each order or customer meets.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.operators.joins import slice_of
-from tillroll.session import partitions_at_least
+from tillroll.scratch import materialize, workspace
+from tillroll.session import SHUFFLE_PARTITIONS, overridden, partitions_at_least
 
+_COLUMNS = ["customer_id", "country", "year_month", "invoice_no", "stock_code", "pence", "quantity"]
 _CELL = ["year_month", "country"]
 _DIMENSIONS = [*_CELL, "stock_code"]
 _COUNTED = {"orders": "invoice_no", "customers": "customer_id"}
+_OWNER = ["stock_code", *_COUNTED.values()]
 # The dimensions that each level keeps, apart from the product.
 _SUBTOTALS = {0: _CELL, 2: ["year_month"], 4: ["country"], 6: []}
 _COUNTS = [f"{name}_{level}" for name in _COUNTED for level in _SUBTOTALS]
@@ -32,9 +35,22 @@ def sales_cube(sales: DataFrame, sales_per_task: int = 300_000) -> DataFrame:
     A dimension that is summed over is null, and adds 4 (month), 2 (country) or 1 (product) to
     ``level``, which keeps subtotals apart from months and countries that are really unknown.
 
-    The call first reads a sample of the codes, to find the products with more than ``sales_per_task``
-    sales. That decides only which task counts a sale; every sale is counted.
+    The call stores the columns that it needs until the cube is done. A sample of their codes finds
+    the products with more than ``sales_per_task`` sales. That decides only which task counts a sale;
+    every sale is counted.
     """
+    spark = sales.sparkSession
+    with workspace(spark) as keep:
+        stored = materialize(sales.select(*_COLUMNS))
+        tasks, is_large = _layout(stored, sales_per_task)
+        whole = _occurrences(stored.where(~is_large).repartition(tasks, "stock_code"))
+        spread = _spread(stored, tasks, is_large)
+        with overridden(spark, {SHUFFLE_PARTITIONS: tasks}):
+            return keep(_subtotals(whole).union(_subtotals(spread)))
+
+
+def _subtotals(occurrences: DataFrame) -> DataFrame:
+    """The cube's rows. Nothing is shuffled if each product is within one task already."""
 
     def subtotal(level: int) -> Column:
         return F.struct(
@@ -44,27 +60,17 @@ def sales_cube(sales: DataFrame, sales_per_task: int = 300_000) -> DataFrame:
         )
 
     return (
-        _additive_cells(sales, sales_per_task)
+        _additive_cells(occurrences)
         .select("stock_code", "pence", "quantity", F.inline(F.array(*map(subtotal, _SUBTOTALS))))
         .groupBy("level", *_DIMENSIONS)
         .agg(measures.revenue(), measures.units(), *measures.totals(*_COUNTED))
     )
 
 
-def _additive_cells(sales: DataFrame, sales_per_task: int) -> DataFrame:
-    """Rows that add up to the totals per cell and product, and over all products, where the code is null."""
-    tasks, is_large = _layout(sales, sales_per_task)
-    place, members = ["stock_code", "part"], list(_COUNTED.values())
-    occurrences = _occurrences(sales, tasks, is_large).withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
-    # An order or customer of a spread product may be in other parts too, and so keeps its own row.
-    unsettled = (F.when(F.col("part").isNotNull(), F.col(name)).alias(name) for name in members)
-    reduced = (
-        _count_firsts(occurrences, place)
-        .groupBy(*place, *_CELL, *unsettled)
-        .agg(*measures.totals("pence", "quantity", *_COUNTS))
-        .drop("part")
-    )
-    return _count_firsts(reduced.repartition(tasks, "stock_code", *members), ["stock_code"])
+def _additive_cells(occurrences: DataFrame) -> DataFrame:
+    """A row per cell and product, with amounts and counts that add up to each subtotal."""
+    cells = _count_firsts(occurrences).groupBy(*_DIMENSIONS)
+    return cells.agg(*measures.totals("pence", "quantity", *_COUNTS))
 
 
 def _layout(sales: DataFrame, sales_per_task: int) -> tuple[int, Column]:
@@ -79,32 +85,38 @@ def _layout(sales: DataFrame, sales_per_task: int) -> tuple[int, Column]:
     return tasks, F.expr(f"xxhash64(stock_code) IN ({listed})") if large else F.lit(False)
 
 
-def _occurrences(sales: DataFrame, tasks: int, is_large: Column) -> DataFrame:
-    """Per product, ``part`` and cell, a row for each order, with its amounts, and for each customer."""
-    code, order, customer = F.col("stock_code"), F.col("invoice_no"), F.col("customer_id")
+def _spread(sales: DataFrame, tasks: int, is_large: Column) -> DataFrame:
+    """The occurrences of large products, and over all products, where the code is null."""
+
+    def reduced(rows: DataFrame, *within: str) -> DataFrame:
+        groups = _occurrences(rows).groupBy(*within, *_CELL, *_OWNER)
+        return groups.agg(measures.pence(), measures.units()).drop(*within)
+
+    # The lines of an order become one row before any shuffle.
+    overall = reduced(sales.withColumn("stock_code", F.lit(None).cast("string")))
+    # Within a product they hardly would, so its sales are first cut into parts of a size that fits.
     # The source partition spreads a flood of one order. More parts than tasks fill the tasks evenly.
-    part = slice_of(F.struct(order, F.spark_partition_id()), F.lit(4 * tasks))
-    is_order = F.col("is_order")
+    part = slice_of(F.struct("invoice_no", F.spark_partition_id()), F.lit(4 * tasks))
+    parts = sales.where(is_large).withColumn("part", part).repartition(tasks, "stock_code", "part")
+    return overall.union(reduced(parts, "part")).repartition(tasks, *_OWNER)
+
+
+def _occurrences(sales: DataFrame) -> DataFrame:
+    """For each sale, a row for its order, with the amounts, and one for its customer."""
+    is_order, customer = F.col("is_order"), F.col("customer_id")
     of_order = {name: F.when(is_order, F.col(name)) for name in ("invoice_no", "pence", "quantity")}
     return (
-        sales.select(*_DIMENSIONS, order, customer, "pence", "quantity")
-        .withColumn("stock_code", F.explode(F.array(code, F.lit(None))))
-        .withColumn("part", F.when(code.isNull() | is_large, part))
-        .repartition(tasks, "stock_code", "part")
-        .withColumn("is_order", F.explode(F.lit([True, False])))
+        sales.withColumn("is_order", F.explode(F.lit([True, False])))
         .where(is_order | customer.isNotNull())
         .withColumns(of_order | {"customer_id": F.when(~is_order, customer)})
-        .groupBy(*_DIMENSIONS, "part", *_COUNTED.values())
-        .agg(measures.pence(), measures.units())
     )
 
 
-def _count_firsts(rows: DataFrame, place: list[str]) -> DataFrame:
-    """Count each order and customer of a ``place`` once per subtotal. Other rows keep their counts."""
-    owner = [*place, *_COUNTED.values()]
-    # A window holds the cells of one order, customer or finished product: at most a row per cell and
-    # part. With a digest in front, sorting seldom has to compare texts.
-    own_cells = Window.partitionBy("digest", *owner)
+def _count_firsts(rows: DataFrame) -> DataFrame:
+    """Count each order and customer of a product once per subtotal."""
+    # A window holds one order or customer: some sales of a product that fits a task, or at most a row
+    # per cell and part. With a digest in front, sorting seldom has to compare texts.
+    own_cells = Window.partitionBy("digest", *_OWNER)
     by_cell, by_country = own_cells.orderBy(*_CELL), own_cells.orderBy("country")
     ordered = {
         "number": F.row_number().over(by_cell),
@@ -120,8 +132,8 @@ def _count_firsts(rows: DataFrame, place: list[str]) -> DataFrame:
         6: number == 1,
     }
     counts = {
-        f"{name}_{level}": F.nvl2(column, is_first.cast("bigint"), f"{name}_{level}")
+        f"{name}_{level}": (F.col(column).isNotNull() & is_first).cast("bigint")
         for name, column in _COUNTED.items()
         for level, is_first in firsts.items()
     }
-    return rows.withColumn("digest", F.xxhash64(*owner)).withColumns(ordered).withColumns(counts)
+    return rows.withColumn("digest", F.xxhash64(*_OWNER)).withColumns(ordered).withColumns(counts)
